@@ -107,5 +107,6 @@ OPTION_TYPES = {
     Sequence[str]: {"nargs": "+"},
     Sequence[search.Search]: {"nargs": 3, "action": "append", "metavar": ("TABLE", "COLUMN", "PATTERN")},
     Crm: _from_json_file(Crm),
+    Crm | None: _from_json_file(Crm),
     database.Database: _from_json_file(database.Database),
 }

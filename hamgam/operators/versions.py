@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamgam.functions.text import non_zero
 from hamgam.operators.paging import first_rows
 from hamgam.tables import SKIPPED, SourceTable
 
@@ -56,14 +55,14 @@ def latest(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     )
 
 
+def stored_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Each non-null `key` with the `target_id` on its newest row, of any status."""
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(newest("target_id").alias("target_id"))
+
+
 def current_ids(rows: DataFrame, key: str) -> DataFrame:
-    """`key` and `target_id` of the records whose newest row, of any status, has an id other than 0."""
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(non_zero(newest("target_id")).alias("target_id"))
-        .where(F.col("target_id").isNotNull())
-    )
+    """The `stored_ids` that other records may point to: all but null and 0."""
+    return stored_ids(rows, key).where(F.col("target_id") != 0)
 
 
 def units(rows: DataFrame, table: SourceTable, carry: Sequence[str] = (), pending: Column | None = None) -> DataFrame:

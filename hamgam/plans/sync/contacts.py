@@ -19,7 +19,8 @@ from hamgam.operators.answers import (
 )
 from hamgam.operators.mappings import ACQUAINTANCE, DEFAULT_CITY, GENDER, translate, with_default
 from hamgam.operators.verdicts import first_of, rule
-from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob, write_documents
+from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
+from hamgam.plans.sync.outboxes import write_documents
 from hamgam.plans.work import with_answers
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
@@ -243,9 +244,14 @@ def contact_create_documents(
 def contact_edit_documents(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, owner_id: int = DEFAULT_OWNER_ID
 ) -> DataFrame:
-    """What would be sent to update the core data of each changed person who has a contact."""
+    """What would be sent to update the core data of each changed person who has a contact.
+
+    The address has a call of its own, so this document needs no city.
+    """
     job = ContactSync(Store(spark, data_dir, state_dir), owner_id)
-    people = job.write_documents("contact_edit", job.sendable().where(F.col("known_id").isNotNull()))
+    is_translated = first_of(GENDER.required(), ACQUAINTANCE.if_garbled()).isNull()
+    editable = job.resolve(job.units()).where(F.col("known_id").isNotNull() & is_translated)
+    people = job.write_documents("contact_edit", editable)
     return people.select(
         F.col("group_key").alias("person_vid"),
         F.col("known_id").alias("contact_id"),

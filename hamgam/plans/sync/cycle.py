@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hamgam.plans.sync.contacts import ContactSync
+from hamgam.plans.sync.deals import link_answered_deals
+from hamgam.plans.sync.delivery import deliver, gather_answers
 from hamgam.plans.sync.duplicates import DuplicateMarking
 from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
 from hamgam.plans.sync.products import ProductSync
@@ -15,6 +18,7 @@ from hamgam.plans.sync.store_invoices import StoreInvoiceSync
 from hamgam.plans.sync.summary import log_summary, summarise
 from hamgam.plans.work import stacked_rows
 from hamgam.session import constant_rows, in_parallel
+from hamgam.sources.crm import Crm
 from hamgam.sources.folders import materialize
 from hamgam.sources.run_log import resumable_run
 from hamgam.sources.store import Store
@@ -25,21 +29,23 @@ JOB_IDS = (DuplicateMarking.job_id, *(job.job_id for job in SYNC_JOBS))
 _SUMMARY = "job_id string, successful long, failed long, skipped long, waiting long, run_status string, message string"
 
 
-def run_cycle(
-    store: Store, jobs: Sequence[str] = JOB_IDS, owner_id: int = DEFAULT_OWNER_ID, batch_size: int | None = None
-) -> None:
-    """Run the named jobs in dependency order, each on the state that those before it left.
+def run_cycle(store: Store, jobs: Sequence[DuplicateMarking | SyncJob], crm: Crm | None = None) -> None:
+    """Run jobs one after another, each on the state that those before it left.
 
     After a stop, the next call resumes that run: finished jobs are passed over, and the
     interrupted one skips the writes that it had committed.
     """
-    if unknown := sorted(set(jobs) - set(JOB_IDS)):
-        raise ValueError(f"Unknown jobs {unknown}; choose from {JOB_IDS}")
-    in_order = [DuplicateMarking(store), *(job(store, owner_id, batch_size) for job in SYNC_JOBS)]
     with resumable_run(store, "cycle") as run:
-        for job in in_order:
-            if job.job_id in jobs and not run.has_finished(job.job_id):
+        for job in jobs:
+            if run.has_finished(job.job_id):
+                continue
+            if crm and isinstance(job, SyncJob):
+                job.run(run, prepare=partial(gather_answers, job, crm))
+            else:
                 job.run(run)
+        if crm:
+            deliver(store, crm)
+            link_answered_deals(store)
 
 
 def nightly_sync_cycle(
@@ -47,16 +53,22 @@ def nightly_sync_cycle(
     data_dir: str,
     state_dir: str | None = None,
     jobs: Sequence[str] = JOB_IDS,
+    crm: Crm | None = None,
     owner_id: int = DEFAULT_OWNER_ID,
     batch_size: int | None = None,
 ) -> DataFrame:
-    """Mark duplicates, then sync contacts, products, both kinds of invoice and receipts.
+    """Mark duplicates, then sync contacts, products, both kinds of invoice and receipts, or the named `jobs`.
 
-    A contact or product settled tonight releases its invoices tonight. Returns the status and
-    CRM id of every row of the five tables afterwards.
+    A contact or product settled tonight releases its invoices tonight. With a `crm`, each job
+    sends its calls and has their answers before the next starts. Without one, the jobs go by
+    the replies on record and leave the rest in their outboxes. Returns the status and CRM id
+    of every row of the five tables afterwards.
     """
+    if unknown := sorted(set(jobs) - set(JOB_IDS)):
+        raise ValueError(f"Unknown jobs {unknown}; choose from {JOB_IDS}")
     store = Store(spark, data_dir, state_dir)
-    run_cycle(store, jobs, owner_id, batch_size)
+    in_order = [DuplicateMarking(store), *(job(store, owner_id, batch_size) for job in SYNC_JOBS)]
+    run_cycle(store, [job for job in in_order if job.job_id in jobs], crm)
     final_state = stacked_rows(store, ["idd", "fetch_status", "target_id"])
     return final_state.select("source_table", "idd", "record_key", "fetch_status", "target_id")
 

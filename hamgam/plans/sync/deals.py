@@ -10,8 +10,8 @@ from hamgam.operators.answers import DEAL, answer_to
 from hamgam.operators.dependencies import live_lines
 from hamgam.operators.joins import lookup, stack, unused_id
 from hamgam.operators.ordering import ranked
-from hamgam.operators.versions import current_ids, latest
-from hamgam.plans.sync.job import queue
+from hamgam.operators.versions import latest, stored_ids
+from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.work import open_answers
 from hamgam.session import run_all
 from hamgam.sources.outbox import Call, as_requests
@@ -40,13 +40,14 @@ def is_active_trigger(store: Store) -> Column:
 
 
 def active_triggers(store: Store) -> DataFrame:
+    """`product_id` and `funnel_level_id` of the triggers that open deals. The placeholder 0 is no product."""
     triggers = store.table("deal_triggers", missing_ok=True)
-    return triggers.where(is_active_trigger(store)).select("product_id", "funnel_level_id")
+    return triggers.where(is_active_trigger(store) & (F.col("product_id") != 0)).select("product_id", "funnel_level_id")
 
 
 def trigger_services(store: Store, triggers: DataFrame) -> DataFrame:
     """The triggers by the `product_vid` values that stand for them, to filter sales before any shuffle."""
-    products = current_ids(store.table("services"), "service_vid").toDF("product_vid", "product_id")
+    products = stored_ids(store.table("services"), "service_vid").toDF("product_vid", "product_id")
     return products.join(triggers, "product_id")
 
 

@@ -1,51 +1,47 @@
 """Emptying the outboxes into the CRM."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamgam.operators.answers import CALL_KEY
 from hamgam.operators.joins import stack, unused_id
-from hamgam.plans.sync.job import outbox
+from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.sync.outboxes import outbox, outbox_names, queue
+from hamgam.session import no_rows
 from hamgam.sources.crm import Crm, send_all
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import REQUEST, unanswered
 from hamgam.sources.schemas import SCHEMAS
 from hamgam.sources.store import Store
 
+WAVE_SIZE = 100_000
 
-def undelivered(store: Store) -> DataFrame:
-    """One request per call that some outbox lists and the CRM hasn't answered.
+
+def undelivered(store: Store, outboxes: Sequence[str] | None = None) -> DataFrame:
+    """One request per call that the named outboxes, or any, list and the CRM hasn't answered.
 
     Requests without a record key stay behind: no reply could be matched to them, so they would
     be sent again on every run.
     """
-    queued = [outbox(store, name).read() for name in (store.state / "outbox").glob("*")]
-    requests = stack(queued or [store.dataset("outbox").read(REQUEST, [])]).where(F.col("record_key").isNotNull())
+    queued = (outbox(store, name).read() for name in outboxes or outbox_names(store))
+    requests = stack([no_rows(store.spark, REQUEST), *queued]).where(F.col("record_key").isNotNull())
     request = F.struct(*(name for name in REQUEST.names if name not in CALL_KEY))
     owed = unanswered(requests, store.table("api_responses", missing_ok=True))
     return owed.groupBy(*CALL_KEY).agg(F.max(request).alias("request")).select(*CALL_KEY, "request.*")
 
 
-def deliver_requests(
-    spark: SparkSession,
-    data_dir: str,
-    state_dir: str | None = None,
-    *,
-    crm: Crm,
-    connections: int = 8,
-    wave_size: int = 100_000,
-) -> DataFrame:
-    """Send everything undelivered, add the replies to `api_responses`, and return them.
+def deliver(store: Store, crm: Crm, outboxes: Sequence[str] | None = None, wave_size: int = WAVE_SIZE) -> DataFrame:
+    """Send what is `undelivered`, add the replies to `api_responses`, and return them.
 
-    Replies are committed after each wave of about `wave_size` requests. A stop therefore
-    repeats one wave at most, and a second delivery sends nothing.
+    Replies are committed after each wave of about `wave_size` requests, so a stop repeats one
+    wave at most.
     """
-    if spark.conf.get("spark.speculation", "false").lower() == "true":
+    if store.spark.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("Turn spark.speculation off for a delivery: a speculative task would send twice.")
-    store = Store(spark, data_dir, state_dir)
-    requests = materialize(undelivered(store))
+    requests = materialize(undelivered(store, outboxes))
     waves = math.ceil(requests.count() / wave_size)
     requests = requests.withColumn("wave", F.pmod(F.xxhash64(*CALL_KEY), F.lit(max(waves, 1))))
     if waves > 1:
@@ -54,7 +50,26 @@ def deliver_requests(
     responses = store.table_writes("api_responses")
     earlier_writes = len(responses.versions())
     for wave in range(waves):
-        replies = send_all(requests.where(F.col("wave") == wave), crm, connections)
+        replies = send_all(requests.where(F.col("wave") == wave), crm)
         response_id = unused_id(store.table("api_responses", missing_ok=True), "response_id")
         store.append_to_table("api_responses", replies.withColumn("response_id", response_id))
     return responses.read(SCHEMAS["api_responses"], responses.versions()[earlier_writes:])
+
+
+def gather_answers(job: SyncJob, crm: Crm) -> None:
+    """Send what a job owes, and then what the replies call for, until it owes nothing.
+
+    A unit needs three calls in a row at most. The job's table isn't touched meanwhile, so the
+    run that follows rewrites it once.
+    """
+    while True:
+        queue(job.store, job.job_id, job.owed_requests(materialize(job.outcomes())))
+        if deliver(job.store, crm, [job.job_id]).isEmpty():
+            return
+
+
+def deliver_requests(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm, wave_size: int = WAVE_SIZE
+) -> DataFrame:
+    """Send every unanswered request of every outbox and record the replies; a second delivery sends nothing."""
+    return deliver(Store(spark, data_dir, state_dir), crm, wave_size=wave_size)

@@ -16,7 +16,8 @@ from hamgam.operators.answers import (
 )
 from hamgam.operators.joins import stack
 from hamgam.plans.sync.cycle import SYNC_JOBS
-from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob, queue
+from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
+from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.work import GROUP, RECORD, open_units, with_answers
 from hamgam.session import in_parallel
 from hamgam.sources.folders import materialize

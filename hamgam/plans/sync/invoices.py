@@ -28,7 +28,8 @@ from hamgam.operators.mappings import (
 )
 from hamgam.operators.verdicts import first_of, rule
 from hamgam.plans.sync.deals import open_deals
-from hamgam.plans.sync.job import SyncJob, queue
+from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.work import RECORD, open_answers, open_units
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests

@@ -12,32 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.functions.text import sentence
-from hamgam.operators.answers import (
-    ADDRESS,
-    CALL_KEY,
-    CREATE,
-    CUSTOM_FIELDS,
-    DEAL,
-    EDIT,
-    answer_to,
-    first_call,
-    with_call,
-)
+from hamgam.operators.answers import CREATE, EDIT, answer_to, first_call, with_call
 from hamgam.operators.joins import stack
 from hamgam.operators.verdicts import first_of, verdict
 from hamgam.operators.write_back import apply_outcomes
+from hamgam.plans.sync.outboxes import queue, write_documents
 from hamgam.plans.sync.summary import log_summary, summarise
 from hamgam.plans.work import open_units, outcome_history, with_answers
 from hamgam.session import run_all
 from hamgam.sources.folders import materialize
-from hamgam.sources.outbox import Call, Outbox, as_requests, unanswered
+from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.run_log import Run, resumable_run
 from hamgam.sources.store import Store
 from hamgam.tables import FAILED, SYNCED, WAITING, SourceTable
 
 DEFAULT_OWNER_ID = 1
-# Calls that can still be owed when their unit is settled, and so can't be derived again.
-FOLLOW_UP_CALLS = (ADDRESS, CUSTOM_FIELDS, DEAL)
 
 
 class SyncJob(ABC):
@@ -147,7 +136,7 @@ class SyncJob(ABC):
 
     def write_documents(self, name: str, units: DataFrame) -> DataFrame:
         """Write sendable units as JSON under `documents/`, for a look before sending, and return them."""
-        stored = materialize(self.with_contents(units))
+        stored = materialize(self.with_contents(units).withColumn("call_type", first_call()))
         write_documents(self.store, name, self.requests(stored))
         return stored
 
@@ -155,8 +144,8 @@ class SyncJob(ABC):
         in_scope = self.store.settings.in_scope(self.table)
         return apply_outcomes(self.store.table(self.table.name), outcomes, self.table, in_scope)
 
-    def run(self, run: Run) -> DataFrame:
-        """Do the job within `run` and return its outcomes.
+    def run(self, run: Run, prepare: Callable[[], None] | None = None) -> DataFrame:
+        """Do the job within `run`, starting with `prepare`, and return its outcomes.
 
         The outcomes are stored first and everything else is derived from that copy, so a
         restarted run finishes the same decisions. The table changes last: a unit stays
@@ -164,6 +153,8 @@ class SyncJob(ABC):
         """
         store = self.store
         with run.logged(self.job_id) as log:
+            if prepare:
+                prepare()
             outcomes = outcome_history(store, self.table).append(self.outcomes(), log.tag)
             summary, *_ = run_all(
                 store.spark,
@@ -184,22 +175,3 @@ class SyncJob(ABC):
         """The outcomes as the run log lists them."""
         action = F.when(F.col("call_type") == EDIT, "UPDATE").otherwise("CREATE")
         return outcomes.select("idd", self.label().alias("item"), action.alias("action"), "outcome", "message")
-
-
-def outbox(store: Store, name: str) -> Outbox:
-    return Outbox(store.dataset(f"outbox/{name}"))
-
-
-def queue(store: Store, name: str, requests: DataFrame, tag: str | None = None) -> None:
-    """Make `requests` the named outbox, along with its earlier follow-ups that are still unanswered."""
-    box = outbox(store, name)
-    if box.is_written():
-        earlier = box.read().where(F.col("call_type").isin(*FOLLOW_UP_CALLS))
-        still_owed = unanswered(earlier, store.table("api_responses")).join(requests, CALL_KEY, "left_anti")
-        requests = stack([requests, still_owed])
-    box.replace(requests, tag)
-
-
-def write_documents(store: Store, name: str, requests: DataFrame) -> None:
-    """Write requests in the outbox's format, but where no delivery picks them up."""
-    Outbox(store.dataset(f"documents/{name}")).replace(requests)

@@ -17,7 +17,8 @@ from hamgam.operators.answers import (
 from hamgam.operators.joins import lookup
 from hamgam.operators.mappings import LISTED_CATEGORY, PRODUCT_TYPE, PRODUCT_UNIT, merge_mappings, translate
 from hamgam.operators.verdicts import first_of, rule
-from hamgam.plans.sync.job import SyncJob, queue
+from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.work import open_answers, open_units
 from hamgam.session import run_all
 from hamgam.sources.folders import materialize

@@ -43,12 +43,16 @@ def http_transport(method: str, url: str, body: str, headers: dict[str, str], ti
 
 @dataclass(frozen=True)
 class Crm:
-    """Where the CRM is and how to log in: `credentials` are posted to `login_url` for an `access_token`."""
+    """Where the CRM is and how many calls it takes at once.
+
+    `credentials` are posted to `login_url` in exchange for an `access_token`.
+    """
 
     api_url: str
     login_url: str
     credentials: dict[str, str] = field(repr=False)
     transport: Callable[[str, str, str, dict[str, str], float], tuple[int, str]] = http_transport
+    connections: int = 8
 
     def log_in(self) -> str:
         status, body = self.transport("POST", self.login_url, json.dumps(self.credentials), {}, LOGIN_TIMEOUT_S)
@@ -95,8 +99,8 @@ class Connection:
         }
 
 
-def send_all(requests: DataFrame, crm: Crm, connections: int) -> DataFrame:
-    """The replies to outbox rows, sent over this many connections at once, in the order of each one's calls.
+def send_all(requests: DataFrame, crm: Crm) -> DataFrame:
+    """The replies to outbox rows, one task per connection, each in the order of its calls.
 
     Every action on the result sends the requests, so write it once and read that. A task that
     is retried after a lost executor repeats its calls under the same idempotency keys.
@@ -112,7 +116,7 @@ def send_all(requests: DataFrame, crm: Crm, connections: int) -> DataFrame:
 
     key = F.sha2(F.to_json(F.struct(*CALL_KEY, "after_response_id", "body")), 256)
     keyed = requests.withColumn("idempotency_key", key)
-    return keyed.repartition(connections, "idempotency_key").mapInArrow(send_partition, REPLY)
+    return keyed.repartition(crm.connections, "idempotency_key").mapInArrow(send_partition, REPLY)
 
 
 def _fault_name(error: Exception) -> str:

@@ -11,9 +11,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hamgam.session import no_rows
 from hamgam.sources.folders import Folder
 
 MARKER = "_COMMITTED"
@@ -79,7 +79,7 @@ class Dataset:
         """The present contents, or the given versions; empty before the first write."""
         versions = self.current() if versions is None else versions
         if not versions:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
 

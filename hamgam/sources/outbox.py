@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hamgam.operators.answers import CALL_KEY
 from hamgam.operators.joins import lookup
+from hamgam.session import no_rows
 from hamgam.sources.datasets import Dataset
 from hamgam.sources.schemas import LONG, TEXT, schema_of
 
@@ -69,5 +70,5 @@ class Outbox:
         """The present requests; none before the first run."""
         versions = self.dataset.current()
         if not versions:
-            return self.dataset.read(REQUEST, [])
+            return no_rows(self.dataset.spark, REQUEST)
         return self.dataset.spark.read.schema(REQUEST).json(versions[-1].path, mode="FAILFAST")

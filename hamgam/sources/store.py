@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamgam.session import tune
+from hamgam.session import no_rows, tune
 from hamgam.settings import Settings
 from hamgam.sources.datasets import FULL, Dataset
 from hamgam.sources.folders import Folder, new_folder
@@ -48,7 +48,7 @@ class Store:
         if paths := self.table_paths(name):
             return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
         if missing_ok:
-            return self.table_writes(name).read(SCHEMAS[name], [])
+            return no_rows(self.spark, SCHEMAS[name])
         raise FileNotFoundError(f"No table {name!r} in {self.data.path} or {self.state.path}")
 
     def replace_table(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:

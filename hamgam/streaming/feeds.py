@@ -32,9 +32,12 @@ class StreamJob:
     def __init__(self, store: Store, name: str):
         self.store = store
         self.folder = store.state / f"streams/{name}"
+        self._results: list[Dataset] = []
 
     def dataset(self, name: str) -> Dataset:
-        return Dataset(self.folder / name)
+        """A result of this job, which batches write to under their `batch_tag`."""
+        self._results.append(Dataset(self.folder / name))
+        return self._results[-1]
 
     def arrivals(self, table: str, columns: Sequence[str]) -> DataFrame:
         """Some columns of a table as a stream: its rows as of the job's first start, then its inbox.
@@ -53,7 +56,8 @@ class StreamJob:
             options = {"maxFilesPerTrigger": min(files_per_batch, MAX_FILES_PER_BATCH), "maxFileAge": "36500d"}
             return reader.options(**options).parquet(folder.path)
 
-        backfill = Folder(self.store.spark, self.dataset(f"backfill/{table}").commit(write_backfill, tag="start").path)
+        copy = Dataset(self.folder / f"backfill/{table}").commit(write_backfill, tag="start")
+        backfill = Folder(self.store.spark, copy.path)
         new_files = inbox(self.store, table)
         new_files.touch("_KEEP")
         files_per_batch = math.ceil(backfill.file_count("*.parquet") / BACKFILL_BATCHES)
@@ -61,11 +65,19 @@ class StreamJob:
 
     def catch_up(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch's new or changed rows to `on_batch` until nothing is left to read."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            if any(dataset.tagged(batch_tag(batch_id)) for dataset in self._results):
+                # On a replay `on_batch` finds its writes done and may never look at the rows.
+                # They must be computed all the same, since that is what advances the stream's state.
+                batch.write.format("noop").mode("append").save()
+            on_batch(batch, batch_id)
+
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(availableNow=True)
-            .foreachBatch(on_batch)
+            .foreachBatch(process)
             .start()
         )
         try:
