@@ -10,7 +10,8 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from hamgam.plans.admin import actions, export, mappings, triggers
+from hamgam.errors import Refused
+from hamgam.plans.admin import actions, export, mappings, triggers, upkeep
 from hamgam.plans.members import history, identity
 from hamgam.plans.reports import (
     audit,
@@ -21,12 +22,14 @@ from hamgam.plans.reports import (
     finance,
     mapping_gaps,
     readiness,
+    reconciliation,
     records,
     runs,
     search,
 )
 from hamgam.plans.sync import (
     contacts,
+    crm_lists,
     cycle,
     deals,
     delivery,
@@ -44,13 +47,15 @@ from hamgam.sources.crm import Crm
 from hamgam.streaming import records as record_streams
 from hamgam.streaming import replies as reply_streams
 
-JOB_MODULES = (
-    *(cycle, duplicates, contacts, products, store_invoices, service_invoices, invoices, receipts, deals),
-    *(exchange, delivery, extracts, database, migration, mappings, triggers, actions, export),
-    *(records, readiness, mapping_gaps, dashboard, search, runs, audit, finance, estimates, conversions, failure_risk),
-    *(identity, history, record_streams, reply_streams),
-)
+SYNC_MODULES = (cycle, duplicates, contacts, products, store_invoices, service_invoices, invoices, receipts, deals)
+TRANSFER_MODULES = (exchange, delivery, crm_lists, extracts, database, migration)
+ADMIN_MODULES = (mappings, triggers, actions, export, upkeep)
+REPORT_MODULES = (records, readiness, mapping_gaps, dashboard, search, runs, audit, reconciliation, finance)
+ANALYSIS_MODULES = (conversions, estimates, failure_risk, identity, history)
+STREAM_MODULES = (record_streams, reply_streams)
+JOB_MODULES = SYNC_MODULES + TRANSFER_MODULES + ADMIN_MODULES + REPORT_MODULES + ANALYSIS_MODULES + STREAM_MODULES
 COMMON_PARAMETERS = ["spark", "data_dir", "state_dir"]
+SHOWN_ROWS = 40
 
 
 def jobs() -> dict[str, Callable]:
@@ -71,8 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
         command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
-        command.add_argument("--state", dest="state_dir", help="folder that keeps what jobs write; omit for a trial run")
+        command.add_argument("--state", dest="state_dir", help="folder for what jobs write; omit for a trial run")
         command.add_argument("--output", help="new folder for the result as Parquet; omit to print its first rows")
+        command.add_argument("--show", type=int, default=SHOWN_ROWS, metavar="ROWS", help="how many rows to print")
         for parameter in list(inspect.signature(function).parameters.values())[len(COMMON_PARAMETERS) :]:
             if option := OPTION_TYPES.get(parameter.annotation):
                 is_required = parameter.default is parameter.empty
@@ -81,16 +87,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    name, output = options.pop("job"), options.pop("output", None)
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    name, output, shown_rows = options.pop("job"), options.pop("output", None), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hamgam").setLevel(logging.INFO)
 
-    result = jobs()[name](build_session(f"hamgam {name}"), **options)
+    try:
+        result = jobs()[name](build_session(f"hamgam {name}"), **options)
+    except Refused as refusal:
+        parser.error(str(refusal))
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=60)
+        result.show(shown_rows, truncate=False)
 
 
 def _from_json_file(settings_class: type) -> dict:

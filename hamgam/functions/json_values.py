@@ -7,39 +7,39 @@ different things in them. Text is parsed once into a variant, which keeps these
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hamgam.functions.text import BLANK_CHARACTERS
 
-def parse_json(text: Column | str) -> Column:
-    """The text as a variant, or null unless it is exactly one valid JSON value.
-
-    Spark's parser stops after the first value and overlooks whatever follows. Parsing the
-    text as a member of an enclosing object makes trailing rubbish a syntax error.
-    """
-    enclosed = F.try_parse_json(enclose(text))
-    return F.when(F.try_variant_get(enclosed, "$.closed", "boolean"), F.try_variant_get(enclosed, "$.value", "variant"))
 
+def parse_object(text: Column | str) -> Column:
+    """The text as a variant, or null unless it is one valid JSON object.
 
-def enclose(text: Column | str) -> Column:
-    """JSON with `text` as its `value`, and a `closed` flag that a parser only reaches past a clean end."""
-    return F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    Spark's parser stops after the first value and overlooks whatever follows. Parsing the text
+    inside brackets that have yet to be closed makes trailing rubbish a syntax error. Text that
+    plainly is no object is spared the parser, whose errors are slow.
+    """
+    trimmed = F.btrim(text, F.lit(BLANK_CHARACTERS))
+    enclosed = F.try_parse_json(F.concat(F.lit('[[{"value":'), text, F.lit("}]]")))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), _member(enclosed, "$[0][0].value"))
 
 
 def is_json_object(value: Column | str) -> Column:
     return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
-def _typed(value: Column | str, path: str, sql_type: str) -> Column:
-    member = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(member) == sql_type, member.try_cast(sql_type))
-
-
 def json_integer(value: Column | str, path: str) -> Column:
     """The JSON integer at `path`; null for text, fractions and anything else."""
-    return _typed(value, path, "BIGINT")
+    return F.when(_has_type(value, path, "BIGINT"), F.try_variant_get(value, path, "bigint"))
+
+
+def json_id(value: Column | str, path: str) -> Column:
+    """The JSON integer at `path` unless it is 0, which stands for no id."""
+    number = F.try_variant_get(value, path, "bigint")
+    return F.when((number != 0) & _has_type(value, path, "BIGINT"), number)
 
 
 def json_string(value: Column | str, path: str) -> Column:
     """The JSON string at `path`; null for numbers and anything else."""
-    return _typed(value, path, "STRING")
+    return F.when(_has_type(value, path, "STRING"), json_text(value, path))
 
 
 def json_text(value: Column | str, path: str) -> Column:
@@ -62,5 +62,13 @@ def to_document(fields: dict[str, object]) -> Column:
     return F.to_json(record(fields), {"ignoreNullFields": "false"})
 
 
+def _member(value: Column | str, path: str) -> Column:
+    return F.try_variant_get(value, path, "variant")
+
+
+def _has_type(value: Column | str, path: str, sql_type: str) -> Column:
+    return F.schema_of_variant(_member(value, path)) == sql_type
+
+
 def _constant(value: object) -> Column:
     return value if isinstance(value, Column) else F.lit(value)

@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLANK_CHARACTERS = " \t\r\n"
 BLANKS = r"[ \t\r\n]*"
 SPACES = " \N{ZERO WIDTH NON-JOINER}"
 ARABIC_YEH_AND_KAF = "\N{ARABIC LETTER YEH}\N{ARABIC LETTER KAF}"

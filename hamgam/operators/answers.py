@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import is_json_object, json_integer, json_string, parse_json
-from hamgam.functions.text import filled, non_zero, sentence, to_integer
+from hamgam.functions.json_values import json_id, json_integer, json_string, parse_object
+from hamgam.functions.text import filled, sentence, to_integer
 from hamgam.operators.verdicts import first_of, rule
 from hamgam.tables import FAILED, INVOICE_TABLES, RECEIPTS, SERVICES, WAITING, names
 
@@ -58,18 +58,22 @@ def read_replies(api_responses: DataFrame) -> DataFrame:
 
     stated = F.coalesce(json_string("_json", "$.message"), json_string("_json", "$.error"), F.lit(NO_ERROR_TEXT))
     quoted = F.coalesce(F.substring(filled("body"), 1, QUOTED_CHARACTERS), F.lit(NO_BODY))
-    error_text = F.when(status.isNull(), fault_text).when(is_json_object("_json"), stated).otherwise(quoted)
+    error_text = F.when(status.isNull(), fault_text).when(F.isnotnull("_json"), stated).otherwise(quoted)
     bare_number = to_integer("body")
 
     parsed = api_responses.withColumns(
-        {"_json": parse_json("body"), "ok": status.isNotNull() & (status < 300), "code": F.coalesce(status, fault_code)}
+        {
+            "_json": parse_object("body"),
+            "ok": status.isNotNull() & (status < 300),
+            "code": F.coalesce(status, fault_code),
+        }
     )
     return parsed.withColumns(
         {
             "error_message": F.when(~ok, sentence(API_ERROR, "code", error_text)),
-            "returned_id": F.when(ok, non_zero(json_integer("_json", "$.id"))),
+            "returned_id": F.when(ok, json_id("_json", "$.id")),
             "address_id": F.when(ok, json_integer("_json", "$.addresses[0].id")),
-            "income_id": F.when(ok, non_zero(json_integer("_json", "$.addedIncomes[0].id"))),
+            "income_id": F.when(ok, json_id("_json", "$.addedIncomes[0].id")),
             "business_error": F.when(ok, filled(json_string("_json", "$.error"))),
             "deal_id": F.when(ok & (bare_number > 0), bare_number),
         }

@@ -1,5 +1,7 @@
 """Choosing one member among those who share a phone number or national code."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,28 +40,20 @@ def with_activity(members: DataFrame, activity: DataFrame) -> DataFrame:
     return lookup(members, activity.select(F.col("person_ref").alias("member_vid"), "last_activity"), "member_vid")
 
 
-def contenders(memberships: DataFrame, activity: DataFrame) -> DataFrame:
-    """The rows that no job has touched yet, with just what their ranking needs."""
-    untouched = memberships.where(F.col("fetch_status").isNull()).select("idd", "member_vid", *IDENTIFIERS)
+def contenders(memberships: DataFrame, activity: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows that no job has touched yet, with just what their ranking needs and the `carry` columns."""
+    untouched = memberships.where(F.col("fetch_status").isNull()).select("idd", "member_vid", *IDENTIFIERS, *carry)
     return with_activity(untouched, activity)
 
 
 def find_duplicates(rows: DataFrame, collation: str | None = None) -> DataFrame:
-    """`member_vid` and `duplicate_by` of the `contenders` that lose to a more recently active row.
+    """`member_vid` and `duplicate_by` of the `contenders` that lose to a more recently active row."""
+    return stack(_members(losers) for losers, _ in _passes(rows, collation))
 
-    One pass per identifier; who loses one takes no part in the next. The winner is an
-    aggregate, and the losers are matched by their unique `idd`, so a placeholder number that
-    millions share never gathers in one task. Values compare exactly, or under `collation`.
-    """
-    passes = []
-    for column, label in IDENTIFIERS.items():
-        holders = rows.where(is_filled(column))
-        value = F.collate(column, collation) if collation else F.col(column)
-        winners = holders.groupBy(value).agg(F.max(F.struct("last_activity", "idd"))["idd"].alias("idd"))
-        losers = holders.join(winners.select("idd"), "idd", "left_anti").select("member_vid").dropna().distinct()
-        passes.append(losers.withColumn("duplicate_by", F.lit(label)))
-        rows = lookup(rows, losers, "member_vid", "left_anti")
-    return stack(passes)
+
+def explain_duplicates(rows: DataFrame, about_winner: Sequence[str], collation: str | None = None) -> DataFrame:
+    """The losing `contenders`, each with `duplicate_by`, the `shared_value` and a struct about its `winner`."""
+    return stack(lookup(losers, winners, "shared_value") for losers, winners in _passes(rows, collation, about_winner))
 
 
 def mark_duplicates(memberships: DataFrame, duplicates: DataFrame) -> DataFrame:
@@ -72,3 +66,26 @@ def mark_duplicates(memberships: DataFrame, duplicates: DataFrame) -> DataFrame:
             "fetch_message": F.when(is_duplicate, message).otherwise(F.col("fetch_message")),
         }
     )
+
+
+def _passes(
+    rows: DataFrame, collation: str | None, about_winner: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The losers and the winners under each identifier. Who loses one pass takes no part in the next.
+
+    The winner is an aggregate, and the losers are told from it by their unique `idd`, so a
+    placeholder number that millions share never gathers in one task. Values compare exactly,
+    or under `collation`.
+    """
+    for column, label in IDENTIFIERS.items():
+        value = F.collate(column, collation) if collation else F.col(column)
+        holders = rows.where(is_filled(column)).withColumns({"duplicate_by": F.lit(label), "shared_value": value})
+        best = F.max(F.struct("last_activity", "idd", *about_winner))
+        winners = holders.groupBy("shared_value").agg(best.alias("winner"))
+        losers = holders.where(F.col("member_vid").isNotNull()).join(winners.select("winner.idd"), "idd", "left_anti")
+        yield losers, winners
+        rows = lookup(rows, _members(losers), "member_vid", "left_anti")
+
+
+def _members(losers: DataFrame) -> DataFrame:
+    return losers.select("member_vid", "duplicate_by").distinct()

@@ -43,6 +43,15 @@ class Translation:
     def text(self) -> Column:
         return F.col(self.text_column)
 
+    def entry(self, source_id: Column, target_id: Column) -> list[Column]:
+        """The columns of an edit that saves one mapping of this type."""
+        return [
+            F.lit(self.map_type).alias("map_type"),
+            source_id.alias("source_id"),
+            source_id.alias("source_name"),
+            target_id.cast("string").alias("target_value"),
+        ]
+
     def absent_message(self, source_id: Column) -> Column:
         message = sentence(NO_MAPPING, F.lit(self.map_type), source_id)
         if self.names_null:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hamgam.errors import Refused
 from hamgam.operators.joins import lookup
 from hamgam.operators.ordering import ranked
 
@@ -19,7 +20,7 @@ class Pages:
 
     def __post_init__(self):
         if self.size < 1 or not 1 <= self.first <= self.last:
-            raise ValueError(f"No such pages: {self}")
+            raise Refused(f"No such pages: {self}")
 
 
 def first_rows(rows: DataFrame, lists: list[str], order: list[Column | str], count: int, name: str) -> DataFrame:

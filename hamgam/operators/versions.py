@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamgam.errors import Refused
 from hamgam.operators.paging import first_rows
 from hamgam.tables import SKIPPED, SourceTable
 
@@ -103,19 +104,22 @@ def sync_action() -> Column:
     return F.when(F.col("known_id").isNull(), "CREATE").otherwise("UPDATE")
 
 
-def next_batch(rows: DataFrame, group_key: str, in_scope: Column, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def next_batch(
+    rows: DataFrame, group_key: str, in_scope: Column, size: int = DEFAULT_BATCH_SIZE, pending: Column | None = None
+) -> DataFrame:
     """The in-scope rows of the first `size` groups with pending work, with their `slot` and `is_unit`.
 
     A group whose pending rows are all out of scope takes a slot and has no unit.
     """
     if size < 1:
-        raise ValueError(f"A batch holds at least one group, not {size}")
+        raise Refused(f"A batch holds at least one group, not {size}")
+    pending = is_pending() if pending is None else pending
     eligible = (
         rows.where(F.col(group_key).isNotNull())
         .groupBy(group_key)
         .agg(
-            (F.bool_or(is_pending()) & F.bool_or(in_scope)).alias("is_eligible"),
-            F.max(F.when(is_pending() & in_scope, F.col("idd"))).alias("_unit_idd"),
+            (F.bool_or(pending) & F.bool_or(in_scope)).alias("is_eligible"),
+            F.max(F.when(pending & in_scope, F.col("idd"))).alias("_unit_idd"),
         )
         .where("is_eligible")
         .drop("is_eligible")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamgam.errors import Refused
 from hamgam.operators.joins import lookup
 from hamgam.tables import FAILED, IGNORED, SKIPPED, SUPERSEDED, SYNCED, SourceTable
 
@@ -62,7 +63,7 @@ ACTIONS = {action.name: action for action in (RETRY_ACTION, IGNORE_ACTION)}
 
 def action_named(name: str) -> Action:
     if name not in ACTIONS:
-        raise ValueError(f"{name!r} is not an action; choose from {list(ACTIONS)}")
+        raise Refused(f"{name!r} is not an action; choose from {list(ACTIONS)}")
     return ACTIONS[name]
 
 
@@ -71,6 +72,11 @@ def apply_to_all(rows: DataFrame, action: Action) -> DataFrame:
     return _moved(rows, _move(action, F.lit(True), action.message_for_all))
 
 
+def apply_to_record(rows: DataFrame, action: Action, table: SourceTable, key: str) -> DataFrame:
+    """The table after an action on the rows of one record, with a `changed` flag."""
+    return _moved(rows, _move(action, F.col(table.record_key) == key, action.message_for_one))
+
+
 def apply_to_records(rows: DataFrame, requests: DataFrame, table: SourceTable) -> DataFrame:
     """The table after requests (`request_type`, `record_key`) for single records, with a `changed` flag."""
     asked = requests.groupBy(F.col("record_key").alias(table.record_key)).agg(

@@ -1 +1 @@
-"""What operators do between runs: mappings, deal triggers, retries, exports and loading."""
+"""What operators do between runs: mappings, deal triggers, retries, exports and upkeep."""

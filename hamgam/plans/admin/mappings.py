@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import is_json_object, json_list, parse_json
-from hamgam.functions.text import filled, is_filled
+from hamgam.functions.json_values import is_json_object, json_list, parse_object
+from hamgam.functions.text import filled, is_filled, to_integer
 from hamgam.operators.joins import stack
 from hamgam.operators.mappings import MAPPING_KEY, mapping_changes, merge_mappings, saved_mappings
 from hamgam.operators.ordering import numbered, range_blocks
@@ -47,7 +47,7 @@ def hand_kept_entries(store: Store) -> DataFrame:
     """Each hand-kept entry with its `label`, `default`, `choices` and saved `target_value`, if any."""
     schema = "map_type string, source_id string, label string, default string, choices array<string>"
     entries = constant_rows(store.spark, [entry._asdict() for entry in HAND_KEPT], schema)
-    return entries.join(saved_mappings(store.table("id_mappings")), MAPPING_KEY, "left")
+    return entries.join(saved_mappings(store.table("id_mappings", missing_ok=True)), MAPPING_KEY, "left")
 
 
 def discover_mapping_values(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -83,6 +83,23 @@ def mapping_review(
     )
 
 
+def faulty_mappings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The saved mappings that translate nothing, with how often their value occurs in the source.
+
+    The `fault` is 'empty', 'not an integer' or 'unused'. The first two pass for saved in every
+    list, and only show when a run fails on them; the last is often a mistyped source id.
+    """
+    store = Store(spark, data_dir, state_dir)
+    saved = saved_mappings(store.table("id_mappings")).where(F.col("map_type").isin(DISCOVERED_TYPES))
+    fault = (
+        F.when(F.col("target_value") == "", "empty")
+        .when(to_integer("target_value").isNull(), "not an integer")
+        .when(F.col("occurrences") == 0, "unused")
+    )
+    in_use = saved.join(discovered_values(store), MAPPING_KEY, "left").fillna(0, ["occurrences"])
+    return in_use.select(*MAPPING_KEY, "target_value", "occurrences", fault.alias("fault")).dropna(subset="fault")
+
+
 def effective_settings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each hand-kept entry as operators see it and as the jobs would use it.
 
@@ -99,8 +116,15 @@ def effective_settings(spark: SparkSession, data_dir: str, state_dir: str | None
         .when((F.col("map_type") == START_POINT) & source_id.isin(without_start), None)
         .otherwise(F.col("target_value"))
     )
-    shown_value = F.coalesce("target_value", "default")
-    return hand_kept_entries(store).select(*MAPPING_KEY, shown_value.alias("shown_value"), used_value.alias("used_value"))
+    return hand_kept_entries(store).select(
+        *MAPPING_KEY, F.coalesce("target_value", "default").alias("shown_value"), used_value.alias("used_value")
+    )
+
+
+def setting_choices(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The form for the hand-kept entries: each one's label, default, allowed choices and saved value."""
+    entries = hand_kept_entries(Store(spark, data_dir, state_dir))
+    return entries.select(*MAPPING_KEY, "label", "default", "choices", "target_value")
 
 
 def seed_default_mappings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -108,7 +132,7 @@ def seed_default_mappings(spark: SparkSession, data_dir: str, state_dir: str | N
     store = Store(spark, data_dir, state_dir)
     absent = hand_kept_entries(store).where(F.col("mapping_id").isNull())
     defaults = absent.select(*MAPPING_KEY, F.col("label").alias("source_name"), F.col("default").alias("target_value"))
-    mappings = materialize(merge_mappings(store.table("id_mappings"), defaults))
+    mappings = materialize(merge_mappings(store.table("id_mappings", missing_ok=True), defaults))
     store.replace_table("id_mappings", mappings)
     return mappings.select(*MAPPING_KEY, "target_value", (F.col("change_type") == "inserted").alias("seeded"))
 
@@ -127,7 +151,7 @@ def save_mappings(spark: SparkSession, data_dir: str, state_dir: str | None = No
     requests = (
         store.table("operator_requests")
         .where(F.col("request_type") == "save_mappings")
-        .withColumn("entries", json_list(parse_json("body"), "$.mappings"))
+        .withColumn("entries", json_list(parse_object("body"), "$.mappings"))
         .withColumn("problem", problem)
     )
     edits = _last_edits(requests.where(F.col("problem").isNull()))

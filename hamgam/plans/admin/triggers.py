@@ -1,42 +1,41 @@
 """Keeping `deal_triggers`, the list of products whose sale opens a deal."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import json_integer, json_list, json_string, json_text, parse_json, record
-from hamgam.functions.text import non_zero, to_integer
-from hamgam.session import run_all
+from hamgam.functions.json_values import json_id, json_integer, json_list, json_string, json_text, parse_object
+from hamgam.functions.text import to_integer
 from hamgam.sources.store import Store
 
 
 def trigger_requests(operator_requests: DataFrame) -> DataFrame:
-    """The submitted trigger lists, each with its `products` and, if it can't be saved, the `problem`."""
-
-    def product(entry: Column) -> Column:
-        return record(
-            {
-                "product_id": json_integer(entry, "$.id"),
-                "product_title": json_text(entry, "$.title"),
-                "product_category": json_text(entry, "$.category.title"),
-                "funnel_id": _lenient_id(entry, "$.funnel_id"),
-                "funnel_level_id": _lenient_id(entry, "$.funnel_level_id"),
-            }
-        )
-
-    ids = F.col("products.product_id")
+    """The submitted trigger lists, each with its `entries` and, if it can't be saved, the `problem`."""
     problem = (
-        F.when(F.col("products").isNull(), "the body is no JSON object with a list of products")
-        .when(F.exists("products", lambda entry: entry["product_id"].isNull()), "a product has no integer id")
-        .when(F.exists("products", lambda entry: entry["product_title"].isNull()), "a product has no title")
-        .when(F.size(F.array_distinct(ids)) < F.size(ids), "a product comes twice")
+        F.when(F.col("entries").isNull(), "the body is no JSON object with a list of products")
+        .when(F.exists("ids", lambda product_id: product_id.isNull()), "a product has no integer id")
+        .when(F.exists("entries", lambda entry: json_text(entry, "$.title").isNull()), "a product has no title")
+        .when(F.size(F.array_distinct("ids")) < F.size("ids"), "a product comes twice")
     )
     return (
         operator_requests.where(F.col("request_type") == "save_triggers")
-        .withColumn("products", F.transform(json_list(parse_json("body"), "$.products"), product))
+        .withColumn("entries", json_list(parse_object("body"), "$.products"))
+        .withColumn("ids", F.transform("entries", lambda entry: json_integer(entry, "$.id")))
         .withColumn("problem", problem)
     )
 
 
+def listed_triggers(requests: DataFrame) -> DataFrame:
+    """The entries of valid `trigger_requests` as rows of `deal_triggers`."""
+    return requests.select("requested_at", F.explode("entries").alias("entry")).select(
+        json_integer("entry", "$.id").alias("product_id"),
+        json_text("entry", "$.title").alias("product_title"),
+        json_text("entry", "$.category.title").alias("product_category"),
+        F.col("requested_at").alias("added_on"),
+        _lenient_id("entry", "$.funnel_id").alias("funnel_id"),
+        _lenient_id("entry", "$.funnel_level_id").alias("funnel_level_id"),
+    )
+
+
 def save_deal_triggers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Replace the trigger list with the last valid one that operators submitted, and return it.
 
@@ -45,17 +44,17 @@ def save_deal_triggers(spark: SparkSession, data_dir: str, state_dir: str | None
     store = Store(spark, data_dir, state_dir)
     requests = trigger_requests(store.table("operator_requests"))
     is_valid = F.col("problem").isNull()
-    last_valid, _ = run_all(
-        spark,
-        lambda: requests.agg(F.max(F.when(is_valid, F.col("request_id")))).first()[0],
-        lambda: store.report("refused_trigger_requests", requests.where(~is_valid).select("request_id", "problem")),
+    # The winner is noted while the report is written, so that each body is parsed once.
+    seen = Observation()
+    judged = requests.select("request_id", "problem").observe(
+        seen, F.max(F.when(is_valid, F.col("request_id"))).alias("last_valid")
     )
-    if last_valid is not None:
-        chosen = requests.where(F.col("request_id") == last_valid)
-        store.replace_table("deal_triggers", chosen.select(F.inline("products"), F.col("requested_at").alias("added_on")))
-    return store.table("deal_triggers").drop("added_on")
+    store.report("refused_trigger_requests", judged.where(~is_valid))
+    if (last_valid := seen.get["last_valid"]) is not None:
+        store.replace_table("deal_triggers", listed_triggers(requests.where(F.col("request_id") == last_valid)))
+    return store.table("deal_triggers", missing_ok=True).drop("added_on")
 
 
-def _lenient_id(entry: Column, path: str) -> Column:
+def _lenient_id(entry: str, path: str) -> Column:
     """Forms send ids as numbers or as text, and the number 0 for none."""
-    return F.coalesce(non_zero(json_integer(entry, path)), to_integer(json_string(entry, path)))
+    return F.coalesce(json_id(entry, path), to_integer(json_string(entry, path)))

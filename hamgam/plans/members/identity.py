@@ -101,9 +101,8 @@ def member_match_model(
         parse_jalali("birthday").alias("born"),
         *(filled(comparable_name(text)).alias(text) for text in ("first_name", "last_name", "address")),
     )
-    sharers = materialize(
-        shared_values(people.where(is_filled("mobile")), ["mobile"], max_holders).select("mobile", person.alias("person"))
-    )
+    on_shared_mobiles = shared_values(people.where(is_filled("mobile")), ["mobile"], max_holders)
+    sharers = materialize(on_shared_mobiles.select("mobile", person.alias("person")))
     a, b = F.col("a"), F.col("b")
     pairs = sharers.toDF("mobile", "a").join(sharers.toDF("mobile", "b"), "mobile").where(a.person_vid < b.person_vid)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hamgam.operators.joins import lookup, stack
 from hamgam.operators.versions import has_real_id
 from hamgam.plans.work import GROUP, stacked_rows
+from hamgam.sources.folders import materialize
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_TABLES, names
 
@@ -71,7 +72,7 @@ def target_id_conflicts(spark: SparkSession, data_dir: str, state_dir: str | Non
     """
     rows = stacked_rows(Store(spark, data_dir, state_dir), ["target_id"])
     table = F.col("source_table")
-    claims = (
+    claims = materialize(
         rows.where(F.col("group_key").isNotNull() & has_real_id())
         .select(*GROUP, "target_id")
         .distinct()

@@ -74,9 +74,15 @@ def problem_record_pages(
     first_page: int = 1,
     last_page: int = 2,
     page_size: int = PAGE_SIZE,
+    before_idd: int | None = None,
 ) -> DataFrame:
-    """Pages of each table's failed and skipped rows, newest first, with the length of each list."""
+    """Pages of each table's failed and skipped rows, newest first, with the length of each list.
+
+    To go deep into a list, pass the last `idd` seen as `before_idd`: the list then starts below it.
+    """
     rows = problem_rows(Store(spark, data_dir, state_dir), tables, statuses)
+    if before_idd is not None:
+        rows = rows.where(F.col("idd") < before_idd)
     return paged(rows, PROBLEM_LIST, [F.desc("idd")], Pages(page_size, first_page, last_page)).select(
         *PROBLEM_LIST, "idd", "record_key", "fetch_message", "list_number", "page", "total", "pages"
     )

@@ -66,8 +66,9 @@ def contact_balance_gaps(spark: SparkSession, data_dir: str, state_dir: str | No
             is_synced.alias("is_synced"),
         )
         standing = latest(versions, "record_key").where(flag_is_unset("is_delete", count_false=True))
+        valued = with_value(store, table, standing)
         # Summed per person first, so the walk-in buyer reaches the join as two rows.
-        sums = with_value(store, table, standing).groupBy("person_ref", "is_synced").agg(exact_sum("value").alias("value"))
+        sums = valued.groupBy("person_ref", "is_synced").agg(exact_sum("value").alias("value"))
         people = with_contact(sums, store.table("memberships"), store.settings.person_key(table))
         return people.select("contact_id", F.lit(table == RECEIPTS).alias("is_receipt"), "is_synced", "value")
 

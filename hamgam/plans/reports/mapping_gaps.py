@@ -37,7 +37,9 @@ def mapping_gaps(store: Store) -> DataFrame:
         needs = (F.struct(F.lit(t.map_type).alias("map_type"), t.source_id.alias("source_id")) for t in translations)
         return rows.select(*GROUP, F.inline(F.array(*needs))).join(saved, MAPPING_KEY, "left_anti")
 
-    of_units = [unmapped(open_units(store, table, [t.source for t in needs]), needs) for table, needs in REQUIRED.items()]
+    of_units = [
+        unmapped(open_units(store, table, [t.source for t in needs]), needs) for table, needs in REQUIRED.items()
+    ]
 
     # Nearly all lines are mapped, so they are sifted at the scan, before they meet their headers.
     as_header = {"source_table": F.lit(INVOICE_HEADERS.name), "group_key": F.col("invoice_vid")}

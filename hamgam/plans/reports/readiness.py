@@ -14,7 +14,7 @@ from hamgam.operators.dependencies import (
     with_line_verdict,
     with_product,
 )
-from hamgam.operators.joins import lookup, stack
+from hamgam.operators.joins import stack
 from hamgam.operators.verdicts import first_of
 from hamgam.operators.versions import has_real_id, is_pending, newest, units
 from hamgam.plans.work import GROUP, RECORD, open_lines, open_units
@@ -77,8 +77,7 @@ def retry_candidates(spark: SparkSession, data_dir: str, state_dir: str | None =
     def in_scope(table: SourceTable) -> DataFrame:
         return store.table(table.name).where(store.settings.in_scope(table)).withColumn("cause", cause)
 
-    invoices = in_scope(INVOICE_HEADERS).where(may_pass).select("invoice_vid").distinct()
-    lines = lookup(live_lines(store.table("invoice_items")), invoices, "invoice_vid", "left_semi")
+    lines = open_lines(store, in_scope(INVOICE_HEADERS).where(may_pass).select("invoice_vid").distinct())
 
     def candidates(table: SourceTable) -> DataFrame:
         last_failures = units(in_scope(table), table, [*pointers(table), "cause"], pending=may_pass)
@@ -111,12 +110,13 @@ def blocking_dependencies(spark: SparkSession, data_dir: str, state_dir: str | N
 
     line_products = open_lines(store).select("invoice_vid", "product_vid").distinct()
     of_lines = line_products.select(named(SERVICES.record_key, "product_vid").alias("key")).select("key.*")
-    needed = stack([*map(needs_of, MONEY_TABLES), of_lines]).dropna().groupBy(*key).agg(F.count("*").alias("blocked_units"))
+    mentions = stack([*map(needs_of, MONEY_TABLES), of_lines]).dropna()
+    needed = mentions.groupBy(*key).agg(F.count("*").alias("blocked_units"))
 
     person_keys = sorted({store.settings.person_key(table) for table in MONEY_TABLES})
-    versions = [versions_by(SERVICES, SERVICES.record_key), *(versions_by(MEMBERSHIPS, column) for column in person_keys)]
+    members = (versions_by(MEMBERSHIPS, column) for column in person_keys)
     records = (
-        stack(versions)
+        stack([versions_by(SERVICES, SERVICES.record_key), *members])
         .groupBy(*key)
         .agg(
             newest("target_id").alias("target_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hamgam.functions.text import non_zero
 from hamgam.operators.joins import stack
-from hamgam.operators.predicates import Not, fetch
+from hamgam.operators.predicates import Not, fetch, find_newest
 from hamgam.operators.versions import (
     DEFAULT_BATCH_SIZE,
     has_real_id,
@@ -29,6 +29,7 @@ from hamgam.tables import (
     SOURCE_TABLES,
     SYNCED_TABLES,
     SourceTable,
+    source_table,
 )
 
 
@@ -95,6 +96,15 @@ def filtered_record_fetch(
     def found(saved: Fetch) -> DataFrame:
         order = [] if saved.newest is None else [F.desc("idd")]
         rows = fetch(store.table(saved.table.name), saved.conditions, order, saved.newest)
-        return rows.select(F.lit(saved.name).alias("fetch_name"), "idd", F.col(saved.table.record_key).alias("record_key"))
+        return rows.select(F.lit(saved.name), "idd", saved.table.record_key).toDF("fetch_name", "idd", "record_key")
 
     return stack(map(found, fetches))
+
+
+def find_record(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, table: str, key: str, history: bool = False
+) -> DataFrame:
+    """The newest version of one record, or with `history` all of them, newest first."""
+    rows = Store(spark, data_dir, state_dir).table(source_table(table).name)
+    has_key = {source_table(table).record_key: key}
+    return fetch(rows, has_key, [F.desc("idd")]) if history else find_newest(rows, has_key)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import json_list, json_string, parse_json
+from hamgam.functions.json_values import json_list, json_string, parse_object
 from hamgam.functions.text import is_filled
 from hamgam.operators.joins import lookup, stack
 from hamgam.operators.ordering import range_blocks, with_next
@@ -19,12 +19,12 @@ KEY_IN_LABEL = r"\(PK: ([0-9A-Fa-f-]{36})\)\z"
 
 def entry_details(store: Store) -> DataFrame:
     """The log's entries with `details` parsed. One whose item lists were spread over parts has a row per part."""
-    entries = store.table("sync_log").withColumn("details", parse_json("details"))
+    entries = store.table("sync_log").withColumn("details", parse_object("details"))
     if not store.table_paths("sync_log_details"):
         return entries
     pointers = entries.withColumn("run_tag", json_string("details", "$.items_under")).drop("details")
     parts = store.table("sync_log_details").join(pointers, "run_tag").drop("run_tag")
-    return stack([entries, parts.withColumn("details", parse_json("details"))])
+    return stack([entries, parts.withColumn("details", parse_object("details"))])
 
 
 def shown_time(moment: Column | str) -> Column:

@@ -6,11 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamgam.errors import Refused
 from hamgam.functions.text import ascii_lower
 from hamgam.operators.joins import stack
 from hamgam.operators.paging import Pages, paged
 from hamgam.operators.predicates import contains_pattern
 from hamgam.operators.versions import has_real_id, latest
+from hamgam.session import constant_rows
 from hamgam.sources.store import Store
 
 PAGE_SIZE = 20
@@ -52,7 +54,7 @@ def searchable_tables() -> list[str]:
 
 def searchable_columns(table: str) -> list[str]:
     if table not in SEARCHABLE:
-        raise ValueError(f"Table {table!r} can't be searched; choose from {searchable_tables()}")
+        raise Refused(f"Table {table!r} can't be searched; choose from {searchable_tables()}")
     return sorted(SEARCHABLE[table].split())
 
 
@@ -60,12 +62,35 @@ def matching_rows(store: Store, search: Search, literal: bool = False) -> DataFr
     """The whole rows that a search finds. Searches outside the allow-list, and empty ones, are refused."""
     table, column, pattern = search
     if column not in (allowed := searchable_columns(table)):
-        raise ValueError(f"Column {column!r} of {table} can't be searched; choose from {allowed}")
+        raise Refused(f"Column {column!r} of {table} can't be searched; choose from {allowed}")
     if not pattern:
-        raise ValueError("A search needs a pattern")
+        raise Refused("A search needs a pattern")
     return store.table(table).where(contains_pattern(column, pattern, literal))
 
 
+def list_searchable_columns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The tables and columns that may be searched, in sorted order."""
+    allowed = [{"source_table": table, "column_names": searchable_columns(table)} for table in searchable_tables()]
+    return constant_rows(spark, allowed, "source_table string, column_names array<string>")
+
+
+def search_table(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    *,
+    table: str,
+    column: str,
+    pattern: str,
+    literal: bool = False,
+    page: int = 1,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """One page of one search with all of the table's columns, in the order of their ids."""
+    rows = matching_rows(Store(spark, data_dir, state_dir), Search(table, column, pattern), literal)
+    return paged(rows, [], rows.columns[:1], Pages(page_size, page, page))
+
+
 def explorer_search(
     spark: SparkSession,
     data_dir: str,
@@ -112,8 +137,8 @@ def product_search(
     The empty text lists them all. Each product is known by the newest service that has its id.
     """
     store = Store(spark, data_dir, state_dir)
-    versions = store.table("services").where(has_real_id())
-    products = latest(versions.select(F.col("target_id").alias("product_id"), "idd", "title", "service_group"), "product_id")
+    versions = store.table("services").where(has_real_id()).withColumnRenamed("target_id", "product_id")
+    products = latest(versions.select("product_id", "idd", "title", "service_group"), "product_id")
     text = F.col("search_text")
     hits = products.withColumn("search_text", F.explode(F.lit(list(dict.fromkeys(texts))))).where(
         (text == "") | ascii_lower("title").contains(ascii_lower(text))

@@ -1,5 +1,6 @@
 """People: memberships become CRM contacts."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +20,9 @@ from hamgam.operators.answers import (
 )
 from hamgam.operators.mappings import ACQUAINTANCE, DEFAULT_CITY, GENDER, translate, with_default
 from hamgam.operators.verdicts import first_of, rule
-from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
+from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SHOWN_OUTCOME, SyncJob
 from hamgam.plans.sync.outboxes import write_documents
-from hamgam.plans.work import with_answers
+from hamgam.plans.work import Selection, with_answers
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.store import Store
@@ -208,11 +209,12 @@ def sync_contacts(
     state_dir: str | None = None,
     owner_id: int = DEFAULT_OWNER_ID,
     batch_size: int | None = None,
+    hold_back: Sequence[str] = (),
 ) -> DataFrame:
     """Create or update the contact of every person with open work; one row per person with the outcome."""
-    outcomes = ContactSync(Store(spark, data_dir, state_dir), owner_id, batch_size).run_alone()
+    outcomes = ContactSync(Store(spark, data_dir, state_dir), owner_id, Selection(batch_size, hold_back)).run()
     keyed = outcomes.withColumnsRenamed({"group_key": "person_vid", "record_key": "member_vid"})
-    return keyed.select("person_vid", "member_vid", "idd", "call_type", "outcome", "reason", "target_id")
+    return keyed.select("person_vid", "member_vid", *SHOWN_OUTCOME)
 
 
 def write_back_member_outcomes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -223,7 +225,7 @@ def write_back_member_outcomes(spark: SparkSession, data_dir: str, state_dir: st
     store = Store(spark, data_dir, state_dir)
     job = ContactSync(store)
     # Outcomes are idempotent, so applying them to the written table only adds the effect.
-    state = job.next_state(job.run_alone())
+    state = job.next_state(job.run())
     store.report("member_write_back", state.groupBy("effect").agg(F.count("*").alias("row_count")))
     return state.select("idd", "fetch_status", "target_id", "effect", "fetch_message")
 
@@ -298,9 +300,8 @@ def contact_address_updates(spark: SparkSession, data_dir: str, state_dir: str |
         .withColumn("address_id", answer_to(EDIT)["address_id"])
         .select("source_table", "group_key", "record_key", "known_id", "address_id", "city_id", "address")
     )
-    result = changes.select(
-        F.col("group_key").alias("person_vid"), F.col("known_id").alias("contact_id"), "address_id", "city_id", "address"
-    )
+    named = changes.withColumnsRenamed({"group_key": "person_vid", "known_id": "contact_id"})
+    result = named.select("person_vid", "contact_id", "address_id", "city_id", "address")
     write_documents(store, "contact_addresses", address_requests(changes))
     store.report("unsendable_addresses", result.where(F.col("address_id").isNull()))
     return result

@@ -5,8 +5,12 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hamgam.errors import Refused
+from hamgam.operators.joins import stack
 from hamgam.plans.sync.contacts import ContactSync
+from hamgam.plans.sync.crm_lists import refresh_lists
 from hamgam.plans.sync.deals import link_answered_deals
 from hamgam.plans.sync.delivery import deliver, gather_answers
 from hamgam.plans.sync.duplicates import DuplicateMarking
@@ -15,12 +19,12 @@ from hamgam.plans.sync.products import ProductSync
 from hamgam.plans.sync.receipts import ReceiptSync
 from hamgam.plans.sync.service_invoices import ServiceInvoiceSync
 from hamgam.plans.sync.store_invoices import StoreInvoiceSync
-from hamgam.plans.sync.summary import log_summary, summarise
-from hamgam.plans.work import stacked_rows
+from hamgam.plans.sync.summary import item_details, summarise
+from hamgam.plans.work import Selection, stacked_rows
 from hamgam.session import constant_rows, in_parallel
 from hamgam.sources.crm import Crm
 from hamgam.sources.folders import materialize
-from hamgam.sources.run_log import resumable_run
+from hamgam.sources.run_log import RunLog, RunSeries
 from hamgam.sources.store import Store
 
 SYNC_JOBS = (ContactSync, ProductSync, StoreInvoiceSync, ServiceInvoiceSync, ReceiptSync)
@@ -32,17 +36,23 @@ _SUMMARY = "job_id string, successful long, failed long, skipped long, waiting l
 def run_cycle(store: Store, jobs: Sequence[DuplicateMarking | SyncJob], crm: Crm | None = None) -> None:
     """Run jobs one after another, each on the state that those before it left.
 
-    After a stop, the next call resumes that run: finished jobs are passed over, and the
-    interrupted one skips the writes that it had committed.
+    The cycle notes which run of each job is its own. After a stop it passes over those that
+    have ended, and the interrupted one skips the writes that it had published.
     """
-    with resumable_run(store, "cycle") as run:
+    log, cycles = RunLog(store), RunSeries(store, "cycle")
+    with cycles.next_run() as cycle_tag:
+        if crm:
+            refresh_lists(store, crm)
+        own_runs = cycles.folder / cycle_tag
         for job in jobs:
-            if run.has_finished(job.job_id):
+            upcoming = RunSeries(store, job.job_id).next_tag()
+            if any(noted != upcoming for noted in own_runs.glob(f"{job.job_id}.*")):
                 continue
+            own_runs.touch(upcoming)
             if crm and isinstance(job, SyncJob):
-                job.run(run, prepare=partial(gather_answers, job, crm))
+                job.run(log, prepare=partial(gather_answers, job, crm))
             else:
-                job.run(run)
+                job.run(log)
         if crm:
             deliver(store, crm)
             link_answered_deals(store)
@@ -54,20 +64,25 @@ def nightly_sync_cycle(
     state_dir: str | None = None,
     jobs: Sequence[str] = JOB_IDS,
     crm: Crm | None = None,
-    owner_id: int = DEFAULT_OWNER_ID,
+    owner_id: int | None = None,
     batch_size: int | None = None,
+    hold_back: Sequence[str] = (),
 ) -> DataFrame:
     """Mark duplicates, then sync contacts, products, both kinds of invoice and receipts, or the named `jobs`.
 
     A contact or product settled tonight releases its invoices tonight. With a `crm`, each job
-    sends its calls and has their answers before the next starts. Without one, the jobs go by
-    the replies on record and leave the rest in their outboxes. Returns the status and CRM id
-    of every row of the five tables afterwards.
+    sends its calls and has their answers before the next starts, and contacts belong to the
+    logged-in user unless there is an `owner_id`. Without one, the jobs go by the replies on
+    record and leave the rest in their outboxes. Returns the status and CRM id of every row of
+    the five tables afterwards.
     """
     if unknown := sorted(set(jobs) - set(JOB_IDS)):
-        raise ValueError(f"Unknown jobs {unknown}; choose from {JOB_IDS}")
-    store = Store(spark, data_dir, state_dir)
-    in_order = [DuplicateMarking(store), *(job(store, owner_id, batch_size) for job in SYNC_JOBS)]
+        raise Refused(f"Unknown jobs {unknown}; choose from {JOB_IDS}")
+    selection = Selection(batch_size, hold_back)
+    store = Store.lasting(spark, data_dir, state_dir) if crm else Store(spark, data_dir, state_dir)
+    if owner_id is None:
+        owner_id = crm.user_id() if crm else DEFAULT_OWNER_ID
+    in_order = [DuplicateMarking(store), *(job(store, owner_id, selection) for job in SYNC_JOBS)]
     run_cycle(store, [job for job in in_order if job.job_id in jobs], crm)
     final_state = stacked_rows(store, ["idd", "fetch_status", "target_id"])
     return final_state.select("source_table", "idd", "record_key", "fetch_status", "target_id")
@@ -79,14 +94,27 @@ def summarise_sync_runs(spark: SparkSession, data_dir: str, state_dir: str | Non
     Returns one row per job with its counts, status and summary text.
     """
     store = Store(spark, data_dir, state_dir)
-    with resumable_run(store, "summaries") as run:
+    log = RunLog(store)
+
+    def judge(job: SyncJob) -> dict:
+        with log.run(job.job_id, series=f"summary_of_{job.job_id}") as run:
+            items = materialize(job.log_items(job.outcomes()))
+            summary = summarise(job.job_id, job.subject, items)
+            run.log(summary.run_status, summary.message, item_details(run, summary, items))
+        return asdict(summary)
+
+    return constant_rows(spark, in_parallel(spark, judge, [job(store) for job in SYNC_JOBS]), _SUMMARY)
+
+
+def preview_sync_outcomes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """What each sync job would decide if it ran alone now: its units by call, outcome and reason.
+
+    Nothing is queued, logged or changed.
+    """
+    store = Store(spark, data_dir, state_dir)
 
-        def judge(job: SyncJob) -> dict:
-            with run.logged(job.job_id) as log:
-                items = materialize(job.log_items(job.outcomes()))
-                summary = summarise(job.job_id, job.subject, items)
-                log_summary(log, summary, items)
-            return asdict(summary)
+    def counted(job: SyncJob) -> DataFrame:
+        decisions = job.outcomes().select(F.lit(job.job_id).alias("job_id"), "call_type", "outcome", "reason")
+        return decisions.groupBy(*decisions.columns).agg(F.count("*").alias("units"))
 
-        summaries = in_parallel(spark, judge, [job(store) for job in SYNC_JOBS])
-    return constant_rows(spark, summaries, _SUMMARY)
+    return stack(in_parallel(spark, counted, [job(store) for job in SYNC_JOBS]))

@@ -20,7 +20,8 @@ from hamgam.tables import INVOICE_ITEMS, SERVICE_INVOICES, SourceTable
 
 DEAL_CALL = Call(DEAL, "POST", "Negotiation/AddNew")
 SALE = ["invoice_vid", "item_key"]
-DEAL_COLUMNS = [*SALE, "title", "amount", "funnel_level_id", "contact_id", "product_id", "owner_id", "deal_id"]
+DEAL_IDS = ["funnel_level_id", "contact_id", "product_id", "owner_id"]
+DEAL_COLUMNS = [*SALE, "title", "amount", *DEAL_IDS, "deal_id"]
 
 # The texts of a deal, and the words for an untitled line ("unknown") and an untitled invoice ("services").
 TITLE = "فرصت فروش برای محصول: {} - از فاکتور شماره: {}"
@@ -51,6 +52,19 @@ def trigger_services(store: Store, triggers: DataFrame) -> DataFrame:
     return products.join(triggers, "product_id")
 
 
+def trigger_sales(store: Store, triggers: DataFrame) -> DataFrame:
+    """Every version of a shop line or service invoice that sells one of the triggers, open or not."""
+
+    def sold(table: SourceTable, rows: DataFrame) -> DataFrame:
+        keys = F.lit(table.name).alias("source_table"), "invoice_vid", F.col(table.record_key).alias("item_key")
+        is_priced = F.isnotnull("unit_price") & F.isnotnull("quantity")
+        return rows.select(*keys, "idd", "product_vid", is_priced.alias("is_priced"))
+
+    lines = sold(INVOICE_ITEMS, live_lines(store.table("invoice_items")))
+    sales = stack([lines, sold(SERVICE_INVOICES, store.table("service_invoices"))]).dropna()
+    return lookup(sales, trigger_services(store, triggers), "product_vid", "inner")
+
+
 def unlinked(sales: DataFrame, store: Store) -> DataFrame:
     """The sales that have no deal in the link log."""
     return lookup(sales, store.table("deal_links", missing_ok=True).select(*SALE), SALE, "left_anti")
@@ -75,7 +89,7 @@ def choose_deals(sales: DataFrame, store: Store, item_table: SourceTable) -> Dat
         F.coalesce(filled("invoice_title"), F.lit(UNTITLED_INVOICE)),
     )
     amount = times("unit_price", "quantity")
-    deal = F.struct(title.alias("title"), amount.alias("amount"), "funnel_level_id", "contact_id", "product_id", "owner_id")
+    deal = F.struct(title.alias("title"), amount.alias("amount"), *DEAL_IDS)
     triggered = sales.dropna(subset=["item_key", "unit_price", "quantity"]).join(active_triggers(store), "product_id")
     first_versions = triggered.groupBy(*SALE).agg(F.min_by(deal, "idd").alias("deal")).select(*SALE, "deal.*")
     opened = deal_answers(store, item_table).select("item_key", "deal_id", "created_on")
@@ -139,7 +153,7 @@ def append_deal_links(spark: SparkSession, data_dir: str, state_dir: str | None
     The log is what keeps a sale from opening a second deal. Old links are never rewritten.
     """
     store = Store(spark, data_dir, state_dir)
-    before = store.table("deal_links").withColumn("is_new", F.lit(False))
+    before = store.table("deal_links", missing_ok=True).withColumn("is_new", F.lit(False))
     added = link_answered_deals(store).withColumn("is_new", F.lit(True))
     return stack([before, added]).drop("link_id")
 
@@ -147,23 +161,17 @@ def append_deal_links(spark: SparkSession, data_dir: str, state_dir: str | None
 def deal_trigger_usage(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The trigger list by title, with how often each product was sold and how many sales have no deal."""
     store = Store(spark, data_dir, state_dir)
-    triggers = store.table("deal_triggers")
-    sold_rows = stack(
-        [
-            live_lines(store.table("invoice_items")).select("invoice_vid", "item_vid", "product_vid"),
-            store.table("service_invoices").select("invoice_vid", F.col("invoice_vid").alias("item_vid"), "product_vid"),
-        ]
-    ).withColumnRenamed("item_vid", "item_key")
-    of_triggers = lookup(sold_rows.dropna(), trigger_services(store, triggers.select("product_id")), "product_vid", "inner")
-    links = store.table("deal_links").select(*SALE, F.lit(True).alias("is_linked")).distinct()
+    triggers = store.table("deal_triggers").withColumn("is_active", is_active_trigger(store))
+    sales = trigger_sales(store, triggers.select("product_id")).select("product_id", *SALE).distinct()
+    links = store.table("deal_links", missing_ok=True).select(*SALE, F.lit(True).alias("is_linked")).distinct()
     usage = (
-        lookup(of_triggers.select("product_id", *SALE).distinct(), links, SALE)
+        lookup(sales, links, SALE)
         .groupBy("product_id")
         .agg(F.count("*").alias("sold"), F.count_if(F.col("is_linked").isNull()).alias("unlinked"))
     )
-    listed = ranked(triggers, [], ["product_title", "product_id"], "list_number")
     return (
-        listed.join(usage, "product_id", "left")
-        .select("product_id", "product_title", "list_number", is_active_trigger(store).alias("is_active"), "sold", "unlinked")
+        ranked(triggers, [], ["product_title", "product_id"], "list_number")
+        .join(usage, "product_id", "left")
+        .select("product_id", "product_title", "list_number", "is_active", "sold", "unlinked")
         .fillna(0, ["sold", "unlinked"])
     )

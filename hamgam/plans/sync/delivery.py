@@ -72,4 +72,4 @@ def deliver_requests(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm, wave_size: int = WAVE_SIZE
 ) -> DataFrame:
     """Send every unanswered request of every outbox and record the replies; a second delivery sends nothing."""
-    return deliver(Store(spark, data_dir, state_dir), crm, wave_size=wave_size)
+    return deliver(Store.lasting(spark, data_dir, state_dir), crm, wave_size=wave_size)

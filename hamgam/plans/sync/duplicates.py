@@ -3,11 +3,19 @@
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hamgam.operators.duplicates import IDENTIFIERS, buyer_activity, contenders, find_duplicates, mark_duplicates
+from hamgam.operators.duplicates import (
+    IDENTIFIERS,
+    buyer_activity,
+    contenders,
+    explain_duplicates,
+    find_duplicates,
+    mark_duplicates,
+)
 from hamgam.session import run_all
 from hamgam.sources.folders import materialize
-from hamgam.sources.run_log import SUCCESS, Run, resumable_run
+from hamgam.sources.run_log import SUCCESS, RunLog
 from hamgam.sources.store import Store
 
 
@@ -20,29 +28,33 @@ class DuplicateMarking:
         self.store = store
         self.collation = collation
 
-    def run(self, run: Run) -> DataFrame:
-        """Do the job within `run` and return the memberships with `duplicate_by` on the marked rows."""
+    def run(self, log: RunLog | None = None) -> DataFrame:
+        """Do the job and return the memberships with `duplicate_by` on the marked rows."""
         store = self.store
-        with run.logged(self.job_id) as log:
-            memberships = store.table("memberships")
-            activity = buyer_activity(store.table("invoice_headers"), store.table("service_invoices"))
-            # Each pass reads the contenders twice; stored, they spare the invoice tables those scans.
-            losers = find_duplicates(materialize(contenders(memberships, activity)), self.collation)
-            marked = mark_duplicates(memberships, store.dataset("duplicates").append(losers, log.tag))
+        with (log or RunLog(store)).run(self.job_id) as run:
+            losers = find_duplicates(stored_contenders(store), self.collation)
+            marked = mark_duplicates(store.table("memberships"), store.dataset("duplicates").replace(losers, run.tag))
+            counts = marked.select("duplicate_by").dropna().groupBy("duplicate_by").count()
             rows_by_pass, _ = run_all(
                 store.spark,
-                lambda: Counter(dict(marked.select("duplicate_by").dropna().groupBy("duplicate_by").count().collect())),
-                lambda: store.replace_table("memberships", marked, log.tag),
+                lambda: Counter(dict(counts.collect())),
+                lambda: store.replace_table("memberships", marked, run.tag),
             )
             details = {
                 "phone_duplicates_skipped": rows_by_pass[IDENTIFIERS["mobile"]],
                 "nat_code_duplicates_skipped": rows_by_pass[IDENTIFIERS["national_code"]],
             }
             message = f"De-duplication pre-processing complete. Total records skipped: {rows_by_pass.total()}."
-            log.finish(SUCCESS, message, details)
+            run.log(SUCCESS, message, details)
         return marked
 
 
+def stored_contenders(store: Store, *carry: str) -> DataFrame:
+    """Each pass reads the contenders twice; stored, they spare the invoice tables those scans."""
+    activity = buyer_activity(store.table("invoice_headers"), store.table("service_invoices"))
+    return materialize(contenders(store.table("memberships"), activity, carry))
+
+
 def dedupe_members(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, collation: str | None = None
 ) -> DataFrame:
@@ -50,7 +62,24 @@ def dedupe_members(
 
     Returns every membership row with its next status, and `duplicate_by` where it was marked.
     """
-    store = Store(spark, data_dir, state_dir)
-    with resumable_run(store, DuplicateMarking.job_id) as run:
-        marked = DuplicateMarking(store, collation).run(run)
+    marked = DuplicateMarking(Store(spark, data_dir, state_dir), collation).run()
     return marked.select("idd", "member_vid", "fetch_status", "fetch_message", "duplicate_by")
+
+
+def duplicate_decisions(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, collation: str | None = None
+) -> DataFrame:
+    """A preview of `dedupe_members`: each row that would lose, beside the row that it loses to.
+
+    The message on a marked row doesn't name the other record, so this is where operators check
+    a decision. `is_same_person` tells a person's own other version from a second registration.
+    """
+    rows = stored_contenders(Store(spark, data_dir, state_dir), "person_vid")
+    facts = ["idd", "member_vid", "last_activity"]
+    return explain_duplicates(rows, ["member_vid", "person_vid"], collation).select(
+        *facts,
+        "duplicate_by",
+        "shared_value",
+        *(F.col("winner")[fact].alias(f"winner_{fact}") for fact in facts),
+        (F.col("person_vid") == F.col("winner.person_vid")).eqNullSafe(True).alias("is_same_person"),
+    )

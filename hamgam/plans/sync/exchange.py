@@ -18,7 +18,7 @@ from hamgam.operators.joins import stack
 from hamgam.plans.sync.cycle import SYNC_JOBS
 from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
 from hamgam.plans.sync.outboxes import queue
-from hamgam.plans.work import GROUP, RECORD, open_units, with_answers
+from hamgam.plans.work import GROUP, RECORD, Selection, open_units, with_answers
 from hamgam.session import in_parallel
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Outbox
@@ -104,19 +104,24 @@ def reissue_missing_targets(spark: SparkSession, data_dir: str, state_dir: str |
         .otherwise("refused")
     )
 
-    def lost_and_owed(job: SyncJob) -> tuple[DataFrame, DataFrame]:
-        answered = with_answers(job.units(), store, job.table, [CREATE, EDIT], ["returned_id"])
-        lost = materialize(answered.where(is_lost()).withColumn("call_type", F.lit(CREATE)))
-        to_send = job.passing(lost.where(recreation.isNull()))
-        tracked = lost.select(
-            *RECORD,
-            F.col("known_id").alias("lost_id"),
-            recreation["returned_id"].alias("new_id"),
-            progress.alias("progress"),
+    def lost_and_owed(job_type: type[SyncJob]) -> tuple[DataFrame, DataFrame]:
+        table = job_type.table
+        answered = with_answers(open_units(store, table), store, table, [CREATE, EDIT], ["returned_id"])
+        lost = materialize(
+            answered.where(is_lost()).select(
+                *RECORD,
+                F.col("known_id").alias("lost_id"),
+                recreation["returned_id"].alias("new_id"),
+                progress.alias("progress"),
+                "after_response_id",
+            )
         )
-        return tracked, job.requests(job.with_contents(to_send))
+        to_send = lost.where(F.col("progress") == "to send").select("record_key", "after_response_id")
+        job = job_type(store, selection=Selection(groups=to_send.select("record_key")))
+        creates = job.passing(job.units().join(to_send, "record_key")).withColumn("call_type", F.lit(CREATE))
+        return lost.drop("after_response_id"), job.requests(job.with_contents(creates))
 
-    jobs = [job(store) for job in SYNC_JOBS if job.table in REISSUED_TABLES]
-    tracked, requests = zip(*in_parallel(spark, lost_and_owed, jobs), strict=True)
+    job_types = [job_type for job_type in SYNC_JOBS if job_type.table in REISSUED_TABLES]
+    tracked, requests = zip(*in_parallel(spark, lost_and_owed, job_types), strict=True)
     queue(store, "reissued", stack(requests))
     return stack(tracked)

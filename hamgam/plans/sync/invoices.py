@@ -70,6 +70,7 @@ class InvoiceSync(SyncJob):
     """
 
     item_table: SourceTable
+    columns = ("title", "issue_date", "person_ref", "organization_vid", "creator_vid", "tax_percent")
     create_call = Call(CREATE, "POST", "Invoice/issue")
     edit_call = Call(EDIT, "PUT", "Invoice/edit")
     call_types = (CREATE, EDIT, CONFIRM)

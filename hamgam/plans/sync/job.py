@@ -12,28 +12,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.functions.text import sentence
-from hamgam.operators.answers import CREATE, EDIT, answer_to, first_call, with_call
+from hamgam.operators.answers import CREATE, EDIT, answer_column, answer_to, first_call, with_call
 from hamgam.operators.joins import stack
 from hamgam.operators.verdicts import first_of, verdict
 from hamgam.operators.write_back import apply_outcomes
 from hamgam.plans.sync.outboxes import queue, write_documents
-from hamgam.plans.sync.summary import log_summary, summarise
-from hamgam.plans.work import open_units, outcome_history, with_answers
+from hamgam.plans.sync.summary import item_details, summarise
+from hamgam.plans.work import ALL_WORK, SPENT_ANSWER, Selection, open_units, spent_answers, with_answers
 from hamgam.session import run_all
+from hamgam.sources.datasets import PART, Version
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
-from hamgam.sources.run_log import Run, resumable_run
+from hamgam.sources.run_log import RunLog
 from hamgam.sources.store import Store
 from hamgam.tables import FAILED, SYNCED, WAITING, SourceTable
 
 DEFAULT_OWNER_ID = 1
+SHOWN_OUTCOME = ["idd", "call_type", "outcome", "reason", "target_id"]
 
 
 class SyncJob(ABC):
-    """Carries one table into the CRM.
+    """Carries the `selection` of one table's open work into the CRM; contacts go to the user `owner_id`.
 
-    `owner_id` is the CRM user who owns new contacts. `batch_size` throttles a run to that many
-    groups; by default it takes all open work.
+    A subclass names the table's `columns` that it needs, the `call_types` whose answers it
+    reads, and the `answer_fields` of `read_replies` that it takes from them. `subject` and
+    `item_name` are its words for all records and for one in the run log.
     """
 
     job_id: str
@@ -46,10 +49,10 @@ class SyncJob(ABC):
     call_types: tuple[str, ...] = (CREATE, EDIT)
     answer_fields: tuple[str, ...] = ("ok", "error_message", "returned_id")
 
-    def __init__(self, store: Store, owner_id: int = DEFAULT_OWNER_ID, batch_size: int | None = None):
+    def __init__(self, store: Store, owner_id: int = DEFAULT_OWNER_ID, selection: Selection = ALL_WORK):
         self.store = store
         self.owner_id = owner_id
-        self.batch_size = batch_size
+        self.selection = selection
 
     @abstractmethod
     def resolve(self, units: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ class SyncJob(ABC):
         return []
 
     def units(self) -> DataFrame:
-        return open_units(self.store, self.table, self.columns, self.batch_size)
+        return open_units(self.store, self.table, self.columns, self.selection)
 
     def passing(self, units: DataFrame) -> DataFrame:
         """Those of `units` that pass the checks, resolved."""
@@ -111,7 +114,6 @@ class SyncJob(ABC):
         last_reply = F.greatest(*(answer_to(call_type)["response_id"] for call_type in self.call_types))
         return (
             decided.select("*", "_verdict.*")
-            .drop("_refusal", "_verdict")
             .withColumns(
                 {
                     "target_id": F.coalesce(self.given_id(), "known_id"),
@@ -119,6 +121,7 @@ class SyncJob(ABC):
                     "spent_through": F.when(is_settled_by_answers, last_reply),
                 }
             )
+            .drop("_refusal", "_verdict", answer_column(CREATE), answer_column(EDIT))
         )
 
     def requests(self, units: DataFrame) -> DataFrame:
@@ -144,34 +147,42 @@ class SyncJob(ABC):
         in_scope = self.store.settings.in_scope(self.table)
         return apply_outcomes(self.store.table(self.table.name), outcomes, self.table, in_scope)
 
-    def run(self, run: Run, prepare: Callable[[], None] | None = None) -> DataFrame:
-        """Do the job within `run`, starting with `prepare`, and return its outcomes.
+    def run(self, log: RunLog | None = None, prepare: Callable[[], None] | None = None) -> DataFrame:
+        """Do the job, starting with `prepare`, and return its outcomes.
 
         The outcomes are stored first and everything else is derived from that copy, so a
-        restarted run finishes the same decisions. The table changes last: a unit stays
+        restarted run finishes the same decisions. The table is published last: a unit stays
         pending until all calls that follow from it are safely in an outbox.
         """
         store = self.store
-        with run.logged(self.job_id) as log:
-            if prepare:
+        with (log or RunLog(store)).run(self.job_id) as run:
+            decisions = store.dataset(f"outcomes/{self.table.name}")
+            if prepare and not decisions.tagged(run.tag):
                 prepare()
-            outcomes = outcome_history(store, self.table).append(self.outcomes(), log.tag)
-            summary, *_ = run_all(
+            outcomes = decisions.replace(self.outcomes(), run.tag)
+            summary = summarise(self.job_id, self.subject, outcomes)
+            details, write_back, *_ = run_all(
                 store.spark,
-                lambda: summarise(self.job_id, self.subject, outcomes),
-                lambda: queue(store, self.job_id, self.owed_requests(outcomes), log.tag),
-                *self.side_steps(outcomes, log.tag),
+                lambda: item_details(run, summary, self.log_items(outcomes)),
+                lambda: self._stage_write_back(outcomes, run.tag) if summary.decided else [],
+                lambda: queue(store, self.job_id, self.owed_requests(outcomes), run.tag),
+                *self.side_steps(outcomes, run.tag),
             )
-            if summary.decided:
-                store.replace_table(self.table.name, self.next_state(outcomes), log.tag)
-            log_summary(log, summary, self.log_items(outcomes))
+            for version in write_back:
+                version.publish()
+            run.log(summary.run_status, summary.message, details)
         return outcomes
 
-    def run_alone(self) -> DataFrame:
-        with resumable_run(self.store, self.job_id) as run:
-            return self.run(run)
-
     def log_items(self, outcomes: DataFrame) -> DataFrame:
         """The outcomes as the run log lists them."""
         action = F.when(F.col("call_type") == EDIT, "UPDATE").otherwise("CREATE")
         return outcomes.select("idd", self.label().alias("item"), action.alias("action"), "outcome", "message")
+
+    def _stage_write_back(self, outcomes: DataFrame, tag: str) -> list[Version]:
+        """The next table state and the answers that it uses up, to be published in this order."""
+        spent = outcomes.select(*SPENT_ANSWER.names).dropna()
+        return run_all(
+            self.store.spark,
+            lambda: self.store.stage_table(self.table.name, self.next_state(outcomes), tag),
+            lambda: spent_answers(self.store, self.table).stage(spent.write.parquet, PART, tag),
+        )

@@ -1,5 +1,7 @@
 """Goods and services on sale become CRM products, each in a category that may have to be created first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from hamgam.operators.answers import (
 from hamgam.operators.joins import lookup
 from hamgam.operators.mappings import LISTED_CATEGORY, PRODUCT_TYPE, PRODUCT_UNIT, merge_mappings, translate
 from hamgam.operators.verdicts import first_of, rule
-from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.sync.job import SHOWN_OUTCOME, SyncJob
 from hamgam.plans.sync.outboxes import queue
-from hamgam.plans.work import open_answers, open_units
+from hamgam.plans.work import Selection, open_answers, open_units
 from hamgam.session import run_all
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
@@ -118,11 +120,15 @@ def category_requests(titles: DataFrame) -> DataFrame:
 
 
 def sync_products(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    batch_size: int | None = None,
+    hold_back: Sequence[str] = (),
 ) -> DataFrame:
     """Create or update the product of every service with open work; one row per service with the outcome."""
-    outcomes = ProductSync(Store(spark, data_dir, state_dir), batch_size=batch_size).run_alone()
-    return outcomes.select(F.col("group_key").alias("service_vid"), "idd", "call_type", "outcome", "reason", "target_id")
+    job = ProductSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
+    return job.run().select(F.col("group_key").alias("service_vid"), *SHOWN_OUTCOME)
 
 
 def product_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -157,12 +163,8 @@ def resolve_product_categories(spark: SparkSession, data_dir: str, state_dir: st
     counted = in_use.groupBy("service_group").agg(F.count("*").alias("units"))
     titles = materialize(with_category(counted, store).withColumn("resolution", resolution))
 
-    created = titles.where(F.col("resolution") == "created").select(
-        F.lit(LISTED_CATEGORY.map_type).alias("map_type"),
-        F.col("service_group").alias("source_id"),
-        F.col("service_group").alias("source_name"),
-        F.col("category_id").cast("string").alias("target_value"),
-    )
+    entry = LISTED_CATEGORY.entry(F.col("service_group"), F.col("category_id"))
+    created = titles.where(F.col("resolution") == "created").select(*entry)
     run_all(
         spark,
         lambda: queue(store, "categories", category_requests(titles.where(F.col("resolution") == "to create"))),

@@ -1,5 +1,7 @@
 """Payments received become incomes on a CRM account."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from hamgam.operators.dependencies import needs_contact, with_contact
 from hamgam.operators.mappings import DEFAULT_ACCOUNT, ROUTED_ACCOUNT, translate, with_default
 from hamgam.operators.verdicts import first_of, rule
 from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.work import Selection
 from hamgam.sources.outbox import Call
 from hamgam.sources.store import Store
 from hamgam.tables import FAILED, RECEIPTS, RETRY, SKIPPED, SYNCED
@@ -31,7 +34,10 @@ class ReceiptSync(SyncJob):
     table = RECEIPTS
     subject = "receipts"
     item_name = "Receipt"
-    columns = ("title", "receipt_date", "person_ref", "amount", "pay_method", *ROUTES.values(), "cheque_number", "cheque_date")
+    columns = (
+        *("title", "receipt_date", "person_ref", "amount"),
+        *("pay_method", *ROUTES.values(), "cheque_number", "cheque_date"),
+    )
     create_call = Call(CREATE, "POST", "OperatingIncome/addNew")
     answer_fields = ("ok", "error_message", "business_error", "income_id")
 
@@ -96,9 +102,9 @@ def with_account(receipts: DataFrame, store: Store) -> DataFrame:
     """
     by_method = (F.when(F.col("pay_method") == method, F.col(column)) for method, column in ROUTES.items())
     routed = receipts.withColumn("route_value", F.coalesce(*by_method))
-    routed = with_default(translate(routed, store.table("id_mappings"), ROUTED_ACCOUNT), store.settings, DEFAULT_ACCOUNT)
+    routed = translate(routed, store.table("id_mappings"), ROUTED_ACCOUNT)
     is_mapped = is_filled(ROUTED_ACCOUNT.text)
-    return routed.withColumns(
+    return with_default(routed, store.settings, DEFAULT_ACCOUNT).withColumns(
         {
             "route": F.when(is_mapped, "mapped").when(is_filled(DEFAULT_ACCOUNT.text), "default").otherwise("none"),
             "account_id": F.when(is_mapped, F.col(ROUTED_ACCOUNT.target)).otherwise(F.col(DEFAULT_ACCOUNT.target)),
@@ -119,11 +125,15 @@ def payment_text() -> Column:
 
 
 def sync_receipts(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    batch_size: int | None = None,
+    hold_back: Sequence[str] = (),
 ) -> DataFrame:
     """Book every open receipt as an income; one row per receipt with the outcome."""
-    outcomes = ReceiptSync(Store(spark, data_dir, state_dir), batch_size=batch_size).run_alone()
-    return outcomes.select(F.col("group_key").alias("receipt_vid"), "idd", "outcome", "reason", "target_id")
+    job = ReceiptSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
+    return job.run().select(F.col("group_key").alias("receipt_vid"), "idd", "outcome", "reason", "target_id")
 
 
 def receipt_income_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Service invoices: header and single line in one row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from hamgam.operators.dependencies import needs_product, with_product
 from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION, PRODUCT_UNIT, translate
 from hamgam.operators.verdicts import first_of
 from hamgam.plans.sync.invoices import InvoiceSync, needs_bank_account
+from hamgam.plans.sync.job import SHOWN_OUTCOME
+from hamgam.plans.work import Selection
 from hamgam.sources.store import Store
 from hamgam.tables import SERVICE_INVOICES, SYNCED
 
@@ -24,8 +28,9 @@ class ServiceInvoiceSync(InvoiceSync):
     subject = "service invoices"
     item_name = "Service Invoice"
     columns = (
-        *("title", "issue_date", "person_ref", "organization_vid", "creator_vid", "tax_percent"),
-        *("service_title", "product_vid", "product_type", "unit_ref", "quantity", "unit_price", "discount", "line_index"),
+        *InvoiceSync.columns,
+        *("service_title", "product_vid", "product_type", "unit_ref"),
+        *("quantity", "unit_price", "discount", "line_index"),
     )
 
     def resolve(self, units: DataFrame) -> DataFrame:
@@ -64,11 +69,15 @@ class ServiceInvoiceSync(InvoiceSync):
 
 
 def sync_service_invoices(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    batch_size: int | None = None,
+    hold_back: Sequence[str] = (),
 ) -> DataFrame:
     """Check, send and confirm every open service invoice; one row per invoice with the outcome."""
-    outcomes = ServiceInvoiceSync(Store(spark, data_dir, state_dir), batch_size=batch_size).run_alone()
-    return outcomes.select(F.col("group_key").alias("invoice_vid"), "idd", "call_type", "outcome", "reason", "target_id")
+    job = ServiceInvoiceSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
+    return job.run().select(F.col("group_key").alias("invoice_vid"), *SHOWN_OUTCOME)
 
 
 def create_service_deals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

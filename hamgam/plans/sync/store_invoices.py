@@ -1,5 +1,6 @@
 """Shop invoices: a header with any number of lines."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION,
 from hamgam.operators.ordering import id_blocks, numbered
 from hamgam.operators.verdicts import first_of
 from hamgam.plans.sync.invoices import InvoiceSync, discount_fields, needs_bank_account
-from hamgam.plans.work import open_lines
+from hamgam.plans.sync.job import SHOWN_OUTCOME
+from hamgam.plans.work import Selection, open_lines
 from hamgam.sources.folders import materialize
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_HEADERS, INVOICE_ITEMS, SYNCED
@@ -30,13 +32,13 @@ class StoreInvoiceSync(InvoiceSync):
     item_table = INVOICE_ITEMS
     subject = "store invoices"
     item_name = "Invoice"
-    columns = ("title", "issue_date", "person_ref", "organization_vid", "creator_vid", "tax_percent", "addition_deduction")
+    columns = (*InvoiceSync.columns, "addition_deduction")
 
     @cached_property
     def lines(self) -> DataFrame:
         """The open lines with their CRM ids, stored once: checks, documents and deals all read them."""
         resolved = translate(
-            with_product(open_lines(self.store), self.store.table("services")),
+            with_product(open_lines(self.store, self.selection.groups), self.store.table("services")),
             self.store.table("id_mappings"),
             PRODUCT_UNIT,
         )
@@ -99,11 +101,15 @@ def with_line_defaults(lines: DataFrame) -> DataFrame:
 
 
 def sync_store_invoices(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    batch_size: int | None = None,
+    hold_back: Sequence[str] = (),
 ) -> DataFrame:
     """Check, send and confirm every open shop invoice; one row per invoice with the outcome."""
-    outcomes = StoreInvoiceSync(Store(spark, data_dir, state_dir), batch_size=batch_size).run_alone()
-    return outcomes.select(F.col("group_key").alias("invoice_vid"), "idd", "call_type", "outcome", "reason", "target_id")
+    job = StoreInvoiceSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
+    return job.run().select(F.col("group_key").alias("invoice_vid"), *SHOWN_OUTCOME)
 
 
 def create_store_deals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """A sync job's final entry in the run log."""
 
-import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.functions.json_values import to_document
-from hamgam.sources.run_log import FAILURE, SUCCESS, JobLog
+from hamgam.sources.run_log import FAILURE, SUCCESS, Run
 from hamgam.tables import FAILED, RETRY, SKIPPED, SYNCED, WAITING
 
 ITEMS_PER_LOG_ROW = 1000
@@ -40,22 +40,25 @@ def summarise(job_id: str, subject: str, outcomes: DataFrame) -> Summary:
     return Summary(job_id, successful, failed, skipped, counts[WAITING], FAILURE if failed else SUCCESS, message)
 
 
-def log_summary(log: JobLog, summary: Summary, items: DataFrame) -> None:
-    """Write the final entry with every decided unit listed. Long lists are spread over rows, never cut."""
+def item_details(run: Run, summary: Summary, items: DataFrame) -> dict | DataFrame:
+    """The details of a run's final entry: its synced, failed and skipped items.
+
+    Lists too long for one entry are never cut. Each item then gets a row of `sync_log_details`,
+    in the same JSON layout, and the entry names the tag that they are filed under.
+    """
+    if not summary.decided and not summary.waiting:
+        return {"info": "No records found."}
     decided = items.where(F.col("outcome") != WAITING)
-    parts = math.ceil(summary.decided / ITEMS_PER_LOG_ROW)
-    if parts > 1:
-        spread = decided.groupBy(F.pmod(F.xxhash64("idd"), F.lit(parts)))
-        log.finish_in_parts(summary.run_status, summary.message, spread.agg(_item_lists()))
-    elif summary.decided or summary.waiting:
-        log.finish(summary.run_status, summary.message, decided.agg(_item_lists()))
-    else:
-        log.finish(summary.run_status, summary.message, {"info": "No records found."})
+    if summary.decided <= ITEMS_PER_LOG_ROW:
+        return decided.agg(_item_lists(lambda item: F.sort_array(F.collect_list(item))))
+    alone = _item_lists(lambda item: F.when(item.isNotNull(), F.array(item)).otherwise(F.array()))
+    run.store.append_to_table("sync_log_details", decided.select(F.lit(run.tag).alias("run_tag"), alone), run.tag)
+    return {"items_under": run.tag}
 
 
-def _item_lists() -> Column:
+def _item_lists(as_list: Callable[[Column], Column]) -> Column:
     def listed(item: Column, *outcomes: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("outcome").isin(*outcomes), item)))
+        return as_list(F.when(F.col("outcome").isin(*outcomes), item))
 
     lists = {
         "synced_items": listed(F.col("item"), SYNCED),

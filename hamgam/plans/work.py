@@ -1,23 +1,60 @@
 """The open work in a store, and the CRM's answers to it: the inputs that jobs and reports share."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamgam.errors import Refused
 from hamgam.operators.answers import answer_column, answer_to, answers, read_replies
 from hamgam.operators.dependencies import live_lines
 from hamgam.operators.joins import lookup, stack
+from hamgam.operators.predicates import flag_is_unset
 from hamgam.operators.versions import is_pending, keys_of, next_batch, units
 from hamgam.sources.datasets import Dataset
 from hamgam.sources.schemas import LONG, TEXT, schema_of
 from hamgam.sources.store import Store
-from hamgam.tables import INVOICE_HEADERS, SYNCED_TABLES, SourceTable, names
+from hamgam.tables import INVOICE_HEADERS, MONEY_TABLES, SYNCED_TABLES, SourceTable, names
 
 RECORD = ["source_table", "record_key"]
 GROUP = ["source_table", "group_key"]
 
-_SPENT = schema_of(source_table=TEXT, spent_key=TEXT, spent_through=LONG)
+SPENT_ANSWER = schema_of(source_table=TEXT, spent_key=TEXT, spent_through=LONG)
+CAN_BE_HELD_BACK = ("deleted", "skipped")
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The part of the open work that a run takes; by default all of it.
+
+    `batch_size` throttles the run to that many groups. `hold_back` names pending rows to leave
+    alone: "deleted" invoices and receipts, or "skipped" rows such as marked duplicates.
+    `groups` is a frame of one column with the only group keys to look at.
+    """
+
+    batch_size: int | None = None
+    hold_back: Sequence[str] = ()
+    groups: DataFrame | None = None
+
+    def __post_init__(self):
+        if unknown := sorted(set(self.hold_back) - set(CAN_BE_HELD_BACK)):
+            raise Refused(f"{unknown} can't be held back; choose from {CAN_BE_HELD_BACK}")
+
+    def rows(self, store: Store, table: SourceTable) -> DataFrame:
+        rows = store.table(table.name)
+        if self.groups is None:
+            return rows
+        return lookup(rows, self.groups.toDF(table.group_key), table.group_key, "left_semi")
+
+    def pending(self, table: SourceTable) -> Column:
+        pending = F.col("fetch_status").isNull() if "skipped" in self.hold_back else is_pending()
+        if "deleted" in self.hold_back and table in MONEY_TABLES:
+            pending &= flag_is_unset("is_delete", count_false=True)
+        return pending
+
+
+ALL_WORK = Selection()
 
 
 def stacked_rows(store: Store, columns: Sequence[str], tables: tuple[SourceTable, ...] = SYNCED_TABLES) -> DataFrame:
@@ -25,28 +62,31 @@ def stacked_rows(store: Store, columns: Sequence[str], tables: tuple[SourceTable
     return stack(store.table(table.name).select(*keys_of(table), *columns) for table in tables)
 
 
-def open_units(store: Store, table: SourceTable, carry: Sequence[str] = (), batch_size: int | None = None) -> DataFrame:
-    """A table's units from its start point on: all of them, or those of the next batch."""
-    rows, in_scope = store.table(table.name), store.settings.in_scope(table)
-    if batch_size is None:
-        return units(rows.where(in_scope), table, carry)
-    return units(next_batch(rows, table.group_key, in_scope, batch_size), table, carry)
+def open_units(
+    store: Store, table: SourceTable, carry: Sequence[str] = (), selection: Selection = ALL_WORK
+) -> DataFrame:
+    """A table's units from its start point on."""
+    rows, in_scope, pending = selection.rows(store, table), store.settings.in_scope(table), selection.pending(table)
+    if selection.batch_size is None:
+        return units(rows.where(in_scope), table, carry, pending)
+    return units(next_batch(rows, table.group_key, in_scope, selection.batch_size, pending), table, carry, pending)
 
 
 def open_invoice_keys(store: Store) -> DataFrame:
     """The `invoice_vid` of each shop invoice unit. Only pending headers are read to find them."""
-    headers = store.table(INVOICE_HEADERS.name)
-    return headers.where(store.settings.in_scope(INVOICE_HEADERS) & is_pending()).select("invoice_vid").distinct()
+    is_open = store.settings.in_scope(INVOICE_HEADERS) & is_pending()
+    return store.table(INVOICE_HEADERS.name).where(is_open).select("invoice_vid").distinct()
 
 
-def open_lines(store: Store) -> DataFrame:
-    """The lines of the shop invoice units."""
-    return lookup(live_lines(store.table("invoice_items")), open_invoice_keys(store), "invoice_vid", "left_semi")
+def open_lines(store: Store, invoices: DataFrame | None = None) -> DataFrame:
+    """The lines of the shop invoice units, or of the `invoices` named in a frame of one column."""
+    wanted = open_invoice_keys(store) if invoices is None else invoices.toDF("invoice_vid")
+    return lookup(live_lines(store.table("invoice_items")), wanted, "invoice_vid", "left_semi")
 
 
-def outcome_history(store: Store, table: SourceTable) -> Dataset:
-    """What every run of a table's job decided, one version per run."""
-    return store.dataset(f"outcomes/{table.name}")
+def spent_answers(store: Store, table: SourceTable) -> Dataset:
+    """Per run of a table's job, the last reply on which it settled each record."""
+    return store.dataset(f"spent_answers/{table.name}")
 
 
 def open_answers(
@@ -58,17 +98,19 @@ def open_answers(
     the record's next version, or a retry, would look answered without ever being sent.
     `after_response_id` is the record's last spent reply.
     """
-    replies = read_replies(store.table("api_responses").where(F.col("source_table").isin(names(tables))))
-    given = answers(replies, call_types, fields)
-    spent = _spent_answers(store, tables)
-    if spent is None:
+    raw = store.table("api_responses", missing_ok=True).where(F.col("source_table").isin(names(tables)))
+    given = answers(read_replies(raw), call_types, fields)
+    recorded = [spent.read(SPENT_ANSWER) for table in tables if (spent := spent_answers(store, table)).current()]
+    if not recorded:
         return given.withColumn("after_response_id", F.lit(None).cast("bigint"))
 
-    def unless_spent(call_type: str):
+    def unless_spent(call_type: str) -> Column:
         is_spent = answer_to(call_type)["response_id"] <= F.col("after_response_id")
         return F.when(~is_spent.eqNullSafe(True), answer_to(call_type))
 
-    return given.join(spent, RECORD, "left").withColumns({answer_column(c): unless_spent(c) for c in call_types})
+    last_spent = stack(recorded).groupBy("source_table", "spent_key").max("spent_through")
+    marked = given.join(last_spent.toDF(*RECORD, "after_response_id"), RECORD, "left")
+    return marked.withColumns({answer_column(call_type): unless_spent(call_type) for call_type in call_types})
 
 
 def with_answers(
@@ -80,21 +122,3 @@ def with_answers(
         # One unit per key, already partitioned by it.
         return rows.join(found, "record_key", "left")
     return lookup(rows, found, "record_key")
-
-
-def _spent_answers(store: Store, tables: tuple[SourceTable, ...]) -> DataFrame | None:
-    recorded = []
-    for table in tables:
-        history = outcome_history(store, table)
-        # Outcomes of a run that stopped before writing them back have spent nothing.
-        written_back = {version.tag for version in store.table_writes(table.name).versions()}
-        if versions := [version for version in history.versions() if version.tag in written_back]:
-            recorded.append(history.read(_SPENT, versions))
-    if not recorded:
-        return None
-    return (
-        stack(recorded)
-        .where(F.col("spent_through").isNotNull())
-        .groupBy("source_table", F.col("spent_key").alias("record_key"))
-        .agg(F.max("spent_through").alias("after_response_id"))
-    )

@@ -10,18 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Settings that only take effect when a session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Plans here have thousands of expressions, and noting a call site for each doubles the time to build them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches have many stages in common, which these two let them compile once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 PREFERRED_SETTINGS = {
-    # Split a hot join key even if the next step then needs a shuffle of its own.
+    # Split a hot join key even if the next step then needs a shuffle of its own. Spark spots
+    # it by compressed size, and rows that repeat a key compress far better than the rest.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Skip the sorts of a join once every partition of one side has measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # The JVM never compiles a method longer than this. A fused stage that has one is faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep a row per key for good, which no executor's heap would hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # JSON allows a key to come twice in an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 MAX_CONCURRENT_ACTIONS = 10
 
 
-def build_session(app_name: str = "hamgam") -> SparkSession:
-    """Start a session; master, memory and `spark.checkpoint.dir` come from spark-submit."""
-    return tune(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+def build_session(app_name: str = "hamgam", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session; master, memory and `spark.checkpoint.dir` come from spark-submit or from `settings`."""
+    return tune(SparkSession.builder.appName(app_name).config(map=START_SETTINGS | (settings or {})).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -4,6 +4,7 @@ import json
 import sys
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ from hamgam.sources.schemas import SCHEMAS
 CALL_TIMEOUT_S = 90
 LOGIN_TIMEOUT_S = 15
 UNAUTHORIZED = 401
+OWN_USER_ENDPOINT = "User/getUserByToken"
 
 REPLY = StructType([column for column in SCHEMAS["api_responses"] if column.name != "response_id"])
 
@@ -32,7 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def http_transport(method: str, url: str, body: str, headers: dict[str, str], timeout: float) -> tuple[int, str]:
     """Make one HTTP call and return its status code and body, error statuses included."""
-    request = urllib.request.Request(url, body.encode(), headers | {"Content-Type": "application/json"}, method=method)
+    headers = headers | {"Content-Type": "application/json"}
+    request = urllib.request.Request(url, body.encode() or None, headers, method=method)
     try:
         response = urllib.request.urlopen(request, timeout=timeout)
     except urllib.error.HTTPError as error:
@@ -61,6 +64,18 @@ class Crm:
             raise PermissionError(f"The CRM gave no access token (status {status})")
         return token
 
+    def user_id(self) -> int:
+        """The CRM user whom the credentials belong to."""
+        headers = {"Authorization": f"Bearer {self.log_in()}"}
+        status, body = self.transport("GET", self.url(OWN_USER_ENDPOINT), "", headers, LOGIN_TIMEOUT_S)
+        user_id = json.loads(body).get("id") if status < 300 else None
+        if not user_id:
+            raise PermissionError(f"The CRM named no user for this login (status {status})")
+        return user_id
+
+    def url(self, endpoint: str) -> str:
+        return f"{self.api_url.rstrip('/')}/{endpoint}"
+
 
 class Connection:
     """One task's logged-in line to the CRM."""
@@ -82,12 +97,14 @@ class Connection:
         return replies
 
     def _attempt(self, request: dict) -> dict:
-        url = f"{self.crm.api_url.rstrip('/')}/{request['endpoint']}"
+        method, url, document = request["http_method"], self.crm.url(request["endpoint"]), request["body"]
+        if method == "GET":
+            url, document = f"{url}?{urllib.parse.urlencode(json.loads(document))}", ""
         headers = {"Authorization": f"Bearer {self.token}", "Idempotency-Key": request["idempotency_key"]}
         status_code = body = net_error = None
         started = time.monotonic()
         try:
-            status_code, body = self.crm.transport(request["http_method"], url, request["body"], headers, CALL_TIMEOUT_S)
+            status_code, body = self.crm.transport(method, url, document, headers, CALL_TIMEOUT_S)
         except (OSError, HTTPException) as error:
             net_error = _fault_name(error)
         return {key: request[key] for key in CALL_KEY} | {

@@ -19,15 +19,25 @@ from hamgam.sources.folders import Folder
 MARKER = "_COMMITTED"
 FULL = "full"
 PART = "part"
+VERSION_FOLDERS = "[0-9]*-{full,part}-*"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed write: a FULL one replaces all before it, a PART adds to them."""
+    """One write: a FULL one replaces all before it, a PART adds to them."""
 
     kind: str
     tag: str
-    path: str
+    folder: Folder
+
+    @property
+    def path(self) -> str:
+        return self.folder.path
+
+    def publish(self) -> "Version":
+        """Make the write count."""
+        self.folder.touch(MARKER)
+        return self
 
 
 class Dataset:
@@ -44,28 +54,36 @@ class Dataset:
     def versions(self) -> list[Version]:
         """All committed versions, oldest first."""
         committed = (marker.split("/")[0] for marker in self.folder.glob(f"*/{MARKER}"))
-        return [Version(*name.split("-", 2)[1:], (self.folder / name).path) for name in committed]
+        return [Version(*name.split("-", 2)[1:], self.folder / name) for name in committed]
 
     def current(self) -> list[Version]:
         """The versions that make up the present contents."""
         return since_last_full(self.versions())
 
+    def obsolete(self) -> list[str]:
+        """The paths of the versions that were replaced, or never published."""
+        in_use = {version.path for version in self.current()}
+        return sorted({(self.folder / name).path for name in self.folder.glob(VERSION_FOLDERS)} - in_use)
+
     def tagged(self, tag: str) -> Version | None:
         return next((version for version in self.versions() if version.tag == tag), None)
 
-    def commit(self, write: Callable[[str], None], kind: str = FULL, tag: str | None = None) -> Version:
-        """Let `write` fill a new folder, then make that folder count."""
+    def stage(self, write: Callable[[str], None], kind: str = FULL, tag: str | None = None) -> Version:
+        """Let `write` fill a new folder, which no reader sees until it is published."""
         if tag is None:
             tag = uuid.uuid4().hex
         elif not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag may hold letters, digits, '_', '.' and '-' only, not {tag!r}")
         elif done := self.tagged(tag):
             return done
-        number = 1 + max((int(name.split("-")[0]) for name in self.folder.glob("[0-9]*-*")), default=0)
+        number = 1 + max((int(name.split("-")[0]) for name in self.folder.glob(VERSION_FOLDERS)), default=0)
         target = self.folder / f"{number:09d}-{kind}-{tag}"
         write(target.path)
-        target.touch(MARKER)
-        return Version(kind, tag, target.path)
+        return Version(kind, tag, target)
+
+    def commit(self, write: Callable[[str], None], kind: str = FULL, tag: str | None = None) -> Version:
+        """Stage a write and publish it at once."""
+        return self.stage(write, kind, tag).publish()
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the whole contents, as Parquet, and return them as stored."""

@@ -1,17 +1,18 @@
-"""Loading JSON-lines extracts of the source tables."""
+"""Loading JSON-lines extracts: source tables, a delivery tool's replies, and operators' requests."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import enclose, record
+from hamgam.functions.json_values import record
 from hamgam.operators.joins import lookup, stack
 from hamgam.session import in_parallel
 from hamgam.sources.folders import Folder
-from hamgam.sources.schemas import FLAG, SCHEMAS, TEXT, schema_of
+from hamgam.sources.schemas import FLAG, SCHEMAS, TEXT, id_column, schema_of
 from hamgam.sources.store import Store
 from hamgam.tables import SOURCE_TABLES, names
 
+LOADED_TABLES = [*names(SOURCE_TABLES), "api_responses", "operator_requests"]
 REJECTED_LINE = schema_of(source_file=TEXT, raw_line=TEXT)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -20,10 +21,13 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Each line with its `source_file`, `raw_line` and typed `row`.
 
     `row` is null unless the line is one whole JSON object whose values fit the declared
-    types and that has a version id.
+    types and that has an id.
     """
-    line = F.from_json(enclose("raw_line"), schema_of(value=SCHEMAS[table], closed=FLAG, fault=TEXT), STRICT_JSON)
-    is_readable = F.col("line.fault").isNull() & F.col("line.closed") & F.col("line.value.idd").isNotNull()
+    # The parser overlooks whatever follows the first value, but only reaches `closed` past a clean end.
+    enclosed = F.concat(F.lit('{"value":'), "raw_line", F.lit(',"closed":true}'))
+    line = F.from_json(enclosed, schema_of(value=SCHEMAS[table], closed=FLAG, fault=TEXT), STRICT_JSON)
+    has_id = F.col("line.value")[id_column(table)].isNotNull()
+    is_readable = F.col("line.fault").isNull() & F.col("line.closed") & has_id
     return (
         spark.read.text(path)
         .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("raw_line"))
@@ -32,10 +36,11 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     )
 
 
-def add_new_versions(store: Store, table: str, rows: DataFrame) -> DataFrame:
-    """Append the rows whose `idd` the table doesn't have yet, and return them."""
-    known = store.table(table, missing_ok=True).select("idd")
-    return store.append_to_table(table, rows.dropDuplicates(["idd"]).join(known, "idd", "left_anti"))
+def add_new_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """Append the rows whose id the table doesn't have yet, and return them."""
+    row_id = id_column(table)
+    known = store.table(table, missing_ok=True).select(row_id).distinct()
+    return store.append_to_table(table, rows.dropDuplicates([row_id]).join(known, row_id, "left_anti"))
 
 
 def quarantined(store: Store, table: str) -> DataFrame:
@@ -50,7 +55,7 @@ def load_extract(store: Store, table: str, path: str) -> None:
     parsed = lines.select("row", F.when(is_rejected, F.struct(*REJECTED_LINE.names)).alias("line"))
     parsed.persist(StorageLevel.DISK_ONLY)
     try:
-        add_new_versions(store, table, parsed.where(~is_rejected).select("row.*"))
+        add_new_rows(store, table, parsed.where(~is_rejected).select("row.*"))
         rejected = parsed.where(is_rejected).select("line.*")
         unseen = lookup(rejected, quarantined(store, table).distinct(), REJECTED_LINE.names, "left_anti")
         store.dataset(f"quarantine/{table}").append(unseen)
@@ -61,7 +66,7 @@ def load_extract(store: Store, table: str, path: str) -> None:
 def column_profile(store: Store, table: str) -> DataFrame:
     """Control totals to hold against the source: per column its nulls and, for text, its total length."""
 
-    def totals(column: str, is_text: bool):
+    def totals(column: str, is_text: bool) -> Column:
         text_length = F.coalesce(F.sum(F.length(column)), F.lit(0)) if is_text else F.lit(None).cast("bigint")
         return record({"column_name": column, "null_values": F.count_if(F.isnull(column)), "text_length": text_length})
 
@@ -77,10 +82,10 @@ def column_profile(store: Store, table: str) -> DataFrame:
 
 
 def load_extracts(spark: SparkSession, data_dir: str, state_dir: str | None = None, *, extract_dir: str) -> DataFrame:
-    """Load `<extract_dir>/<table>/` for each source table that has one; returns the tables' control totals."""
+    """Load `<extract_dir>/<table>/` for each table that has one; returns the tables' control totals."""
     store = Store(spark, data_dir, state_dir)
     extracts = Folder(spark, extract_dir)
-    delivered = [table for table in names(SOURCE_TABLES) if (extracts / table).exists()]
+    delivered = [table for table in LOADED_TABLES if (extracts / table).exists()]
     if not delivered:
         raise FileNotFoundError(f"No extracts in {extracts.path}")
 

@@ -11,7 +11,8 @@ from hamgam.session import no_rows
 from hamgam.sources.datasets import Dataset
 from hamgam.sources.schemas import LONG, TEXT, schema_of
 
-# `body` is the exact text to send. Replies up to `after_response_id` belong to earlier requests.
+# `body` is the exact text to send, or for a GET its query parameters as a JSON object.
+# Replies up to `after_response_id` belong to earlier requests.
 REQUEST = schema_of(
     source_table=TEXT,
     group_key=TEXT,

@@ -1,4 +1,4 @@
-"""The run log, and the run ids that let a stopped run pick up where it was."""
+"""The run log, and the run tags that let a stopped job pick up where it was."""
 
 import itertools
 import json
@@ -9,10 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.session import constant_rows
+from hamgam.sources.schemas import SCHEMAS
 from hamgam.sources.store import Store
 
 STARTED = "STARTED"
@@ -22,87 +23,75 @@ FAILURE = "FAILURE"
 logger = logging.getLogger(__name__)
 
 
-class Run:
-    """One run of one or more jobs. Every write of a job in it carries that job's `tag`."""
+class RunSeries:
+    """The numbered runs under one name. Until a run gets to its end, every start is that same run again."""
 
-    def __init__(self, store: Store, run_id: str):
-        self.store = store
-        self.run_id = run_id
-        newest = store.table("sync_log", missing_ok=True).select("log_id").orderBy(F.desc("log_id")).first()
-        self._log_ids = itertools.count(newest.log_id + 1 if newest else 1)
+    def __init__(self, store: Store, name: str):
+        self.name = name
+        self.folder = store.state / f"runs/{name}"
+
+    def next_tag(self) -> str:
+        return f"{self.name}.{self.folder.file_count('*.done') + 1}"
 
-    def tag(self, job_id: str) -> str:
-        return f"{self.run_id}.{job_id}"
+    @contextmanager
+    def next_run(self) -> Iterator[str]:
+        """Gives the tag for the run's writes, and ends the run unless the block raises."""
+        tag = self.next_tag()
+        yield tag
+        self.folder.touch(f"{tag}.done")
 
-    def next_log_id(self) -> int:
-        return next(self._log_ids)
 
-    def has_finished(self, job_id: str) -> bool:
-        return self.store.table_writes("sync_log").tagged(self.tag(job_id)) is not None
+class RunLog:
+    """Starts logged runs. Runs that overlap must share one, so that their entries get different ids."""
+
+    def __init__(self, store: Store):
+        self.store = store
+        newest = store.table("sync_log", missing_ok=True).select("log_id").orderBy(F.desc("log_id")).first()
+        self._log_ids = itertools.count(newest.log_id + 1 if newest else 1)
 
     @contextmanager
-    def logged(self, job_id: str) -> Iterator["JobLog"]:
-        """Log STARTED now, and FAILURE if the block raises. The block itself calls `finish`."""
-        log = JobLog(self, job_id)
-        log.write(STARTED, "Job execution started.")
-        try:
-            yield log
-        except Exception as error:
-            details = {"error": str(error), "traceback": traceback.format_exc()}
+    def run(self, job_id: str, series: str | None = None) -> Iterator["Run"]:
+        """The next run of a job, or of another `series` logged under its id.
+
+        Logs STARTED now, and FAILURE if the block raises. The block itself logs its result.
+        """
+        with RunSeries(self.store, series or job_id).next_run() as tag:
+            run = Run(self.store, job_id, tag, self._log_ids)
+            run.log(STARTED, "Job execution started.")
             try:
-                log.write(FAILURE, f"Job '{job_id}' failed with a critical exception: {error}", details)
-            except Exception:
-                logger.exception("The crash of %s could not be logged", job_id)
-            raise
+                yield run
+            except Exception as error:
+                details = {"error": str(error), "traceback": traceback.format_exc()}
+                try:
+                    run.log(FAILURE, f"Job '{job_id}' failed with a critical exception: {error}", details)
+                except Exception:
+                    logger.exception("The crash of %s could not be logged", job_id)
+                raise
 
 
-class JobLog:
-    """Writes one job's entries to `sync_log`."""
+class Run:
+    """One run of one job. Its writes carry `tag`, so that a restart finds them done."""
 
-    def __init__(self, run: Run, job_id: str):
-        self.run = run
+    def __init__(self, store: Store, job_id: str, tag: str, log_ids: Iterator[int]):
+        self.store = store
         self.job_id = job_id
-        self.tag = run.tag(job_id)
+        self.tag = tag
+        self._log_ids = log_ids
         self._started = time.monotonic()
 
-    def finish(self, status: str, message: str, details: dict | DataFrame) -> None:
-        """The final entry. `details` may be a one-row DataFrame with JSON text in a `details` column."""
-        self.write(status, message, details, self.tag)
-
-    def finish_in_parts(self, status: str, message: str, parts: DataFrame) -> None:
-        """The final entry of a run with too many items for one row.
-
-        Its details name the rows of `sync_log_details` that hold the `parts`.
-        """
-        self.run.store.append_to_table("sync_log_details", parts.withColumn("run_tag", F.lit(self.tag)), self.tag)
-        self.finish(status, message, {"items_under": self.tag})
-
-    def write(self, status: str, message: str, details: dict | DataFrame | None = None, tag: str | None = None) -> None:
-        store = self.run.store
-        if not isinstance(details, DataFrame):
-            text = json.dumps(details, ensure_ascii=False) if details else None
-            details = constant_rows(store.spark, [{"details": text}], "details string")
-        entry = {
-            "log_id": F.lit(self.run.next_log_id()),
-            "job_id": F.lit(self.job_id),
-            "logged_at": utc_now(),
-            "run_status": F.lit(status),
-            "message": F.lit(message),
-            "duration_s": F.lit(None if status == STARTED else time.monotonic() - self._started),
+    def log(self, status: str, message: str, details: dict | DataFrame | None = None) -> None:
+        """Append an entry to `sync_log`. `details` may be a DataFrame with one cell of JSON text."""
+        fields = {
+            "log_id": next(self._log_ids),
+            "job_id": self.job_id,
+            "logged_at": datetime.now(UTC).replace(tzinfo=None).isoformat(),
+            "run_status": status,
+            "message": message,
+            "duration_s": None if status == STARTED else time.monotonic() - self._started,
+            "details": json.dumps(details, ensure_ascii=False) if isinstance(details, dict) else None,
         }
-        store.append_to_table("sync_log", details.withColumns(entry), tag)
+        entry = constant_rows(self.store.spark, [fields], SCHEMAS["sync_log"].toDDL())
+        if isinstance(details, DataFrame):
+            entry = entry.withColumn("details", details.scalar())
+        self.store.append_to_table("sync_log", entry)
         logger.info("%s %s: %s", self.job_id, status, message)
-
-
-@contextmanager
-def resumable_run(store: Store, name: str) -> Iterator[Run]:
-    """The next run under `name`. Until one gets to its end, every start is that same run again."""
-    finished = store.state / f"runs/{name}"
-    number = len(finished.glob("*.done")) + 1
-    yield Run(store, f"{name}.{number}")
-    finished.touch(f"{number:09d}.done")
-
-
-def utc_now() -> Column:
-    """The present time as a constant, whatever the session's time zone."""
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

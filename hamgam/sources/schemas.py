@@ -155,3 +155,8 @@ SCHEMAS = {
         request_id=LONG, requested_at=MOMENT, request_type=TEXT, subject=TEXT, record_key=TEXT, body=TEXT
     ),
 }
+
+
+def id_column(table: str) -> str:
+    """The column that tells a table's rows apart. It always comes first."""
+    return SCHEMAS[table].names[0]

@@ -1,15 +1,19 @@
 """The tables that a job sees, and the place where it leaves its results."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hamgam.errors import Refused
 from hamgam.session import no_rows, tune
 from hamgam.settings import Settings
-from hamgam.sources.datasets import FULL, Dataset
+from hamgam.sources.datasets import FULL, Dataset, Version
 from hamgam.sources.folders import Folder, new_folder
 from hamgam.sources.schemas import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 
 class Store:
     """Read-only input tables, overlaid with whatever jobs have written since.
@@ -23,6 +27,15 @@ class Store:
         self.spark = tune(spark)
         self.data = Folder(spark, data_dir)
         self.state = Folder(spark, state_dir) if state_dir else new_folder(spark, "state")
+        if not state_dir:
+            logger.info("Trial run: whatever it writes goes to %s, and no later job will see it", self.state.path)
+
+    @classmethod
+    def lasting(cls, spark: SparkSession, data_dir: str, state_dir: str | None) -> "Store":
+        """A store for a job that changes another system. A trial run would do that too, and then forget it."""
+        if not state_dir:
+            raise Refused("A job that writes to the CRM or the database needs a state folder")
+        return cls(spark, data_dir, state_dir)
 
     @cached_property
     def settings(self) -> Settings:
@@ -51,9 +64,13 @@ class Store:
             return no_rows(self.spark, SCHEMAS[name])
         raise FileNotFoundError(f"No table {name!r} in {self.data.path} or {self.state.path}")
 
-    def replace_table(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Publish a table's next state, all or nothing. Columns that it doesn't declare are left out."""
-        return self.table_writes(name).replace(rows.to(SCHEMAS[name]), tag)
+    def stage_table(self, name: str, rows: DataFrame, tag: str | None = None) -> Version:
+        """Write a table's next state without publishing it. Columns that it doesn't declare are left out."""
+        return self.table_writes(name).stage(rows.to(SCHEMAS[name]).write.parquet, FULL, tag)
+
+    def replace_table(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
+        """Publish a table's next state, all or nothing."""
+        self.stage_table(name, rows, tag).publish()
 
     def append_to_table(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to a table without rewriting it, all or nothing, and return them as stored."""

@@ -56,8 +56,7 @@ class StreamJob:
             options = {"maxFilesPerTrigger": min(files_per_batch, MAX_FILES_PER_BATCH), "maxFileAge": "36500d"}
             return reader.options(**options).parquet(folder.path)
 
-        copy = Dataset(self.folder / f"backfill/{table}").commit(write_backfill, tag="start")
-        backfill = Folder(self.store.spark, copy.path)
+        backfill = Dataset(self.folder / f"backfill/{table}").commit(write_backfill, tag="start").folder
         new_files = inbox(self.store, table)
         new_files.touch("_KEEP")
         files_per_batch = math.ceil(backfill.file_count("*.parquet") / BACKFILL_BATCHES)

@@ -18,7 +18,9 @@ class KeyedTable:
     Now and then the batches are merged into one version, which bounds what a read has to sift.
     """
 
-    def __init__(self, dataset: Dataset, keys: Sequence[str], schema: StructType, merge_after: int = MERGE_AFTER_BATCHES):
+    def __init__(
+        self, dataset: Dataset, keys: Sequence[str], schema: StructType, merge_after: int = MERGE_AFTER_BATCHES
+    ):
         self.dataset = dataset
         self.keys = list(keys)
         self.columns = schema.names

@@ -75,11 +75,8 @@ def stream_api_health(spark: SparkSession, data_dir: str, state_dir: str | None
             .agg(*(total.alias(name) for name, total in sums.items()), F.max("elapsed_ms").alias("max_ms"))
         )
         both = [table.before(batch_id).withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))]
-        days = (
-            stack(both)
-            .groupBy(*day)
-            .agg(*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in ("max_ms", "is_new")))
-        )
+        merged = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in ("max_ms", "is_new")}
+        days = stack(both).groupBy(*day).agg(*(total.alias(name) for name, total in merged.items()))
         table.upsert(days.where("is_new"), batch_id)
 
     job.catch_up(first_sightings(replies), on_batch)

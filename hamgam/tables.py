@@ -8,6 +8,8 @@ out for good (IGNORED).
 
 from dataclasses import dataclass
 
+from hamgam.errors import Refused
+
 SYNCED = "SYNCED"
 FAILED = "FAILED"
 SKIPPED = "SKIPPED"
@@ -52,16 +54,20 @@ def names(tables: tuple[SourceTable, ...]) -> list[str]:
     return [table.name for table in tables]
 
 
-def synced_table(name: str) -> SourceTable:
-    """The synced table of this name; anything else is refused."""
-    for table in SYNCED_TABLES:
+def source_table(name: str, among: tuple[SourceTable, ...] = SOURCE_TABLES) -> SourceTable:
+    """The table of this name; anything else is refused."""
+    for table in among:
         if table.name == name:
             return table
-    raise ValueError(f"{name!r} is not a synced table; choose from {SYNCED_TABLE_NAMES}")
+    raise Refused(f"{name!r} is none of the tables {names(among)}")
+
+
+def synced_table(name: str) -> SourceTable:
+    return source_table(name, SYNCED_TABLES)
 
 
 def problem_status(text: str) -> str:
     """FAILED or SKIPPED, given in any case; anything else is refused."""
     if text.upper() not in PROBLEM_STATUSES:
-        raise ValueError(f"{text!r} is not a problem status; choose from {PROBLEM_STATUSES}")
+        raise Refused(f"{text!r} is not a problem status; choose from {PROBLEM_STATUSES}")
     return text.upper()

@@ -21,7 +21,12 @@ VARIANTS = {
     "by_person": {
         "SystemSettings": {"DealCreationEnabled": "1", "InvoicePersonLookupKey": "person_vid"},
         "Defaults": {"HostWarehouseID": "0", "DefaultCityID": "", "DefaultReceiptAccountID": "till"},
-        "MinimumIddFilter": {"services": "20000000", "service_invoices": "50000000", "receipts": "۵", "memberships": ""},
+        "MinimumIddFilter": {
+            "services": "20000000",
+            "service_invoices": "50000000",
+            "receipts": "۵",
+            "memberships": "",
+        },
     },
     "neglected": {
         "SystemSettings": {"DealCreationEnabled": "1 "},
@@ -40,8 +45,32 @@ TRANSLATIONS = {
     "ReceiptAccount": {"melli": "62", "saman": "", "till": "6 3", "": "64"},
 }
 
-TEXTS = [None, "", " ", "plain", "VORzu", "کفش ورزشی", "it's", 'say "hi", \\ ok', "two\r\nlines\r", "😀" * 3, "None", "{}%s"]
-STATUSES = [None] * 5 + ["SKIPPED", "SYNCED", "SYNCED", "FAILED", "FAILED", "SUPERSEDED", "IGNORED", "failed", "", "PENDING"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "plain",
+    "VORzu",
+    "کفش ورزشی",
+    "it's",
+    'say "hi", \\ ok',
+    "two\r\nlines\r",
+    "😀" * 3,
+    "None",
+    "{}%s",
+]
+STATUSES = [None] * 5 + [
+    "SKIPPED",
+    "SYNCED",
+    "SYNCED",
+    "FAILED",
+    "FAILED",
+    "SUPERSEDED",
+    "IGNORED",
+    "failed",
+    "",
+    "PENDING",
+]
 MESSAGES = [
     *TEXTS,
     *["Dependency not met: 'a'", "Dependency not met: 'b\nc' and 'd", "dependency not met", "Invoice has no items"] * 2,
@@ -50,7 +79,15 @@ MESSAGES = [
 MONEY = [None, *map(Decimal, ["0", "0.50", "-0.99", "1", "9.75", "-3.20", "125000", "1" + "0" * 20])]
 FLAGS = [None] * 8 + [True, False]
 QUANTITIES = [None, 0, 1, 1, 2, 7, -1, 10**12]
-DAYS = [None, date(2025, 3, 20), date(2025, 3, 21), date(2024, 9, 1), date(2024, 8, 31), date(2023, 1, 2), date(1900, 1, 1)]
+DAYS = [
+    None,
+    date(2025, 3, 20),
+    date(2025, 3, 21),
+    date(2024, 9, 1),
+    date(2024, 8, 31),
+    date(2023, 1, 2),
+    date(1900, 1, 1),
+]
 JALALI_DAYS = [
     *["1370/01/02", "1370-1-2", " ۱۳۷۰ / ۰۱ / ٢\n", "01370/001/02", "1403/12/30"] * 2,
     *[None, "", "____/__/__", "1402/12/30", "1370/01-02", "1370/07/31", "0/1/1", "1/1/1", "9377/12/29", "9378/1/1"],
@@ -224,9 +261,13 @@ class _Maker:
         labels = [*(f"'x' (PK: {key})" for key in keys), f"(PK: {keys[0]})\n", "(PK: 12)", None, 5]
 
         def items() -> list:
-            return [self.pick([{"item": self.pick(labels)}] * 5 + [labels[0], None]) for _ in range(self.pick(range(4)))]
+            return [
+                self.pick([{"item": self.pick(labels)}] * 5 + [labels[0], None]) for _ in range(self.pick(range(4)))
+            ]
 
-        lists = [json.dumps({name: items() for name in ("synced_items", "failed_items", "skipped_items")}) for _ in range(20)]
+        lists = [
+            json.dumps({name: items() for name in ("synced_items", "failed_items", "skipped_items")}) for _ in range(20)
+        ]
         others = [None, "[]", '{"failed_items": 3}', '{"synced_items": "[1]", "error": "API Error (5"}', lists[0][:-1]]
         return self.rows(
             120,
@@ -241,9 +282,15 @@ class _Maker:
 
     def requests(self) -> list[dict]:
         def edits() -> dict:
-            entry = {"source_id": [None, "", "1", 1, "north", "x"], "source_name": [None, "", 4], "target_value": [None, "", "5", 0, " "]}
+            entry = {
+                "source_id": [None, "", "1", 1, "north", "x"],
+                "source_name": [None, "", 4],
+                "target_value": [None, "", "5", 0, " "],
+            }
             entries = [{name: self.pick(pool) for name, pool in entry.items()} for _ in range(self.pick(range(4)))]
-            return {"mappings": self.pick([entries] * 5 + [[7, None, json.dumps(entries[:1])[1:-1], *entries], {}, None])}
+            return {
+                "mappings": self.pick([entries] * 5 + [[7, None, json.dumps(entries[:1])[1:-1], *entries], {}, None]),
+            }
 
         def products() -> dict:
             funnels = [None, 0, "0", 12, " -3 ", "x", 1.5, True, "", "9" * 20]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from hamgam.sources.crm import Crm
-from tests.helpers import NOON, mapping_rows
+from tests.helpers import NOON, mapping_rows, reply
 
 MAPPINGS = {
     "SystemSettings": {"DealCreationEnabled": "1"},
@@ -22,12 +22,23 @@ MAPPINGS = {
     "ReceiptAccount": {"melli": "62"},
 }
 MEMBER = {"person_vid": "p1", "member_vid": "m1", "first_name": "سارا", "last_name": "نمونه", "gender": 1}
-SERVICE = {"service_vid": "s1", "title": "Yoga", "service_group": "classes", "product_type": 2, "unit_ref": 1, "price": 900}
+SERVICE = {
+    "service_vid": "s1",
+    "title": "Yoga",
+    "service_group": "classes",
+    "product_type": 2,
+    "unit_ref": 1,
+    "price": 900,
+}
 _INVOICE = {"title": "1-17", "person_ref": "m1", "organization_vid": "north", "creator_vid": "ali"}
 _LINE = {"product_vid": "s1", "quantity": 2, "unit_ref": 1, "product_type": 2}
 HEADER = _INVOICE | {"invoice_vid": "h1", "issue_date": date(2025, 3, 20)}
 LINE = _LINE | {"invoice_vid": "h1", "item_vid": "l1", "title": "Yoga", "unit_price": 900}
-SERVICE_INVOICE = _INVOICE | _LINE | {"invoice_vid": "v1", "issue_date": datetime(2025, 3, 21, 9, 5), "unit_price": Decimal("900.75")}
+SERVICE_INVOICE = _INVOICE | _LINE | {
+    "invoice_vid": "v1",
+    "issue_date": datetime(2025, 3, 21, 9, 5),
+    "unit_price": Decimal("900.75"),
+}
 RECEIPT = {"receipt_vid": "r1", "person_ref": "p1", "title": "Fee", "amount": 1800, "receipt_date": date(2025, 3, 20)}
 TRIGGER = {"product_id": 600, "product_title": "Yoga", "added_on": NOON, "funnel_level_id": 5}
 
@@ -40,9 +51,9 @@ def mappings(**changed: dict) -> list[dict]:
 
 
 def new_club() -> dict[str, list[dict]]:
-    """Nothing has been sent yet, and the service's category is new to the CRM."""
+    """Nothing has been sent or fetched yet, and the service's category is new to the CRM."""
     return {
-        "id_mappings": mappings(ProductCategory={}),
+        "id_mappings": mappings(ProductCategory={}, BankAccount={}),
         "memberships": [MEMBER | {"address": "Old street"}],
         "services": [SERVICE],
         "invoice_headers": [HEADER],
@@ -53,14 +64,31 @@ def new_club() -> dict[str, list[dict]]:
     }
 
 
+def accepted_sale() -> dict[str, list[dict]]:
+    """A shop invoice for a trigger product, which the CRM has accepted and confirmed."""
+    replies = [reply("invoice_headers", "h1", "create", {"id": 700}), reply("invoice_headers", "h1", "confirm", True)]
+    return {
+        "id_mappings": mappings(),
+        "memberships": [SYNCED_MEMBER],
+        "services": [SYNCED_SERVICE],
+        "invoice_headers": [HEADER],
+        "invoice_items": [LINE],
+        "deal_triggers": [TRIGGER],
+        "api_responses": replies,
+    }
+
+
 def obliging_crm() -> Crm:
     """Accepts every call. The credentials and the token are made up."""
 
     def transport(method, url, body, headers, timeout):
         endpoint = url.removeprefix("crm://api/")
-        record_id = json.loads(body).get("id", 1000 + zlib.crc32(body.encode()) % 1000)
+        record_id = json.loads(body or "{}").get("id", 1000 + zlib.crc32(body.encode()) % 1000)
         replies = {
             "login": {"access_token": "made-up"},
+            "User/getUserByToken": {"id": 8},
+            "ProductCategory/getList?parentID=0": [{"id": 53, "title": "drinks"}, {"id": 54, "title": ""}, {"id": 55}],
+            "InvoiceSetting/getByOrganizationID?organizationID=21": {"defaultBankAccountID": 81},
             "Product/addNew": {"id": 600},
             "Person/editLean": {"id": record_id, "addresses": [{"id": 9}]},
             "OperatingIncome/addNew": {"error": None, "addedIncomes": [{"id": record_id}]},

@@ -1,31 +1,30 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from hamgam.session import tune
+from hamgam.session import build_session, in_parallel
 from tests.awkward_tables import VARIANTS, write_awkward_tables
 from tests.helpers import Site, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
         # A zone with an odd offset and daylight saving, to show that no result depends on it.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("hamgam tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return tune(session)
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -40,9 +39,21 @@ def table_sets(sample_root, tmp_path_factory) -> dict[str, str]:
     return folders | {name: write_awkward_tables(tmp_path_factory.mktemp(name), name) for name in VARIANTS}
 
 
-@pytest.fixture(params=["sample", *VARIANTS, "empty"])
-def data_dir(request, table_sets) -> str:
-    return table_sets[request.param]
+@pytest.fixture
+def on_all_table_sets(spark, table_sets):
+    """Calls a check with the folder of each table set, side by side: on small tables Spark mostly plans."""
+
+    def run(check: Callable[[str], None]) -> None:
+        def check_one(name: str) -> None:
+            try:
+                check(table_sets[name])
+            except Exception as error:
+                error.add_note(f"on the table set {name!r}")
+                raise
+
+        in_parallel(spark, check_one, table_sets)
+
+    return run
 
 
 @pytest.fixture

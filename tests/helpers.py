@@ -84,7 +84,8 @@ class Site:
 
     def states(self, table: str) -> list[tuple]:
         """Status, message and CRM id of a table's rows, oldest first."""
-        return [row[1:] for row in rows_of(self.store.table(table), "idd", "fetch_status", "fetch_message", "target_id")]
+        rows = rows_of(self.store.table(table), "idd", "fetch_status", "fetch_message", "target_id")
+        return [row[1:] for row in rows]
 
     def drop_in_inbox(self, table: str, *rows: dict) -> None:
         write_rows(Path(self.state_dir, "inbox", table, f"{uuid.uuid4().hex}.parquet"), table, rows)

@@ -4,20 +4,30 @@ import codecs
 import csv
 import io
 import json
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from hamgam.plans.admin.actions import apply_record_actions, bulk_action, ignore_all_skipped, retry_all_failed
+from hamgam.plans.admin.actions import (
+    act_on_record,
+    apply_record_actions,
+    bulk_action,
+    ignore_all_skipped,
+    retry_all_failed,
+)
 from hamgam.plans.admin.export import export_problem_records
-from hamgam.plans.admin.mappings import save_mappings, seed_default_mappings
+from hamgam.plans.admin.mappings import save_mappings, seed_default_mappings, setting_choices
 from hamgam.plans.admin.triggers import save_deal_triggers
+from hamgam.plans.admin.upkeep import compact_tables, obsolete_folders
 from hamgam.plans.reports.dashboard import problem_record_pages
-from hamgam.plans.reports.search import explorer_search, searchable_columns, searchable_tables
+from hamgam.plans.reports.records import find_record
+from hamgam.plans.reports.search import explorer_search, list_searchable_columns, search_table
+from hamgam.plans.sync.products import sync_products
 from hamgam.sources.schemas import SCHEMAS
-from tests.club import TRIGGER
-from tests.helpers import NOON, assert_same_rows, mapping_rows, rows_of, session_settings
+from tests.club import SERVICE, TRIGGER, mappings
+from tests.helpers import NOON, assert_same_rows, mapping_rows, reply, rows_of, session_settings
 
 RECEIPTS = [
     {"receipt_vid": key, "fetch_status": status, "amount": 5}
@@ -52,10 +62,28 @@ def test_record_actions_report_requests_for_other_tables(site):
     assert rows_of(club.written("reports/refused_record_requests"), "request_id") == [(2,), (3,)]
 
 
+def test_a_record_request_counts_once(site):
+    club = site(receipts=RECEIPTS, operator_requests=[request("retry", "receipts", "a") | {"request_id": 7}])
+    club.run(apply_record_actions)
+    club.add("receipts", {"idd": 9, "receipt_vid": "a", "fetch_status": "FAILED"})
+    club.add("operator_requests", request("retry", "receipts", "b") | {"request_id": 3})
+    assert rows_of(club.run(apply_record_actions).where("changed"), "idd") == [(3,)]
+
+
+def test_one_record_is_found_and_acted_on(site):
+    club = site(receipts=RECEIPTS)
+    changed = club.run(act_on_record, action="ignore", table="receipts", key="a")
+    assert rows_of(changed, "idd", "fetch_message") == [(2, "Manually ignored by user")]
+    assert rows_of(club.run(find_record, table="receipts", key="a"), "fetch_status") == [("IGNORED",)]
+    assert [row.idd for row in club.run(find_record, table="receipts", key="a", history=True).collect()] == [2, 1]
+
+
 @pytest.mark.parametrize(
     ("job", "options"),
     [
         (retry_all_failed, {"tables": ["invoice_items"]}),
+        (act_on_record, {"action": "archive", "table": "receipts", "key": "a"}),
+        (find_record, {"table": "sync_log", "key": "a"}),
         (export_problem_records, {"tables": ["sync_log"]}),
         (export_problem_records, {"statuses": ["synced"]}),
         (problem_record_pages, {"tables": ["Receipts"]}),
@@ -77,15 +105,24 @@ def test_an_unknown_action_is_refused(site):
         bulk_action(site().store, "archive")
 
 
-def test_searchable_columns_exist_and_are_sorted():
-    assert searchable_tables() == sorted(searchable_tables())
-    for table in searchable_tables():
-        assert searchable_columns(table) == sorted(set(searchable_columns(table)) & set(SCHEMAS[table].names))
+def test_searchable_columns_exist_and_are_sorted(site):
+    allowed = dict(site().run(list_searchable_columns).collect())
+    assert list(allowed) == sorted(allowed)
+    for table, columns in allowed.items():
+        assert columns == sorted(set(columns) & set(SCHEMAS[table].names))
+
+
+def test_a_page_of_a_search_has_whole_rows(site):
+    search = {"table": "receipts", "column": "fetch_status", "pattern": "I%ED"}
+    page = site(receipts=RECEIPTS).run(search_table, **search, page=2, page_size=3)
+    assert rows_of(page, "idd", "amount", "page", "total", "pages") == [(4, 5, 2, 4, 2)]
 
 
 def test_a_chosen_page_of_problems(site):
-    page = site(receipts=RECEIPTS).run(problem_record_pages, statuses=["failed"], first_page=2, last_page=2, page_size=1)
+    club = site(receipts=RECEIPTS)
+    page = club.run(problem_record_pages, statuses=["failed"], first_page=2, last_page=2, page_size=1)
     assert rows_of(page, "idd", "list_number", "page", "total", "pages") == [(1, 2, 2, 2, 2)]
+    assert rows_of(club.run(problem_record_pages, statuses=["failed"], before_idd=3), "idd", "page") == [(1, 1)]
 
 
 def test_every_export_file_opens_in_a_spreadsheet(spark, site):
@@ -122,7 +159,12 @@ def test_saving_mappings_reports_counts_and_refusals_and_can_be_repeated(site):
     club.run(save_mappings)
     saved = club.store.table("id_mappings")
     assert rows_of(saved, "source_id", "target_value") == [("1", "2.5"), ("3", "13"), ("4", "14")]
-    assert rows_of(club.written("reports/mapping_changes")) == [("deleted", 1), ("inserted", 1), ("kept", 1), ("updated", 1)]
+    assert rows_of(club.written("reports/mapping_changes")) == [
+        ("deleted", 1),
+        ("inserted", 1),
+        ("kept", 1),
+        ("updated", 1),
+    ]
     assert rows_of(club.written("reports/refused_mapping_requests"), "request_id") == [(2,), (3,)]
     club.run(save_mappings)
     assert_same_rows(club.store.table("id_mappings"), saved)
@@ -137,3 +179,30 @@ def test_an_invalid_trigger_list_changes_nothing_and_an_empty_one_clears(site):
     club.add("operator_requests", request("save_triggers", body={"products": []}) | {"request_id": 2})
     club.run(save_deal_triggers)
     assert club.store.table("deal_triggers").isEmpty()
+
+
+def test_a_new_installation_gets_its_settings_without_any_table(spark, tmp_path):
+    folders = str(tmp_path / "no data"), str(tmp_path / "state")
+    seed_default_mappings(spark, *folders)
+    form = setting_choices(spark, *folders).where("size(choices) > 0")
+    assert rows_of(form, "target_value", "choices") == [("0", ("0", "1")), ("member_vid", ("member_vid", "person_vid"))]
+
+
+def test_jobs_go_on_as_before_once_tables_are_compacted_and_obsolete_folders_gone(site):
+    refusal = reply("services", "s1", "create", {"message": "Down"}, 503)
+    club = site(id_mappings=mappings(), services=[SERVICE], api_responses=[refusal])
+    club.run(sync_products)
+    club.run(retry_all_failed, tables=["services"])
+    club.add("api_responses", refusal | {"response_id": 2})
+    club.run(sync_products)
+
+    merged = rows_of(club.run(compact_tables, max_parts=1))
+    assert merged == [("spent_answers/services", 2), ("tables/api_responses", 2), ("tables/sync_log", 5)]
+    obsolete = club.run(obsolete_folders).collect()
+    assert [row.dataset for row in obsolete].count("tables/services") == 2
+    for row in obsolete:
+        shutil.rmtree(row.path)
+
+    club.run(retry_all_failed, tables=["services"])
+    assert rows_of(club.run(sync_products), "outcome") == [("WAITING",)]
+    assert rows_of(club.store.table("sync_log"), "log_id") == [(n,) for n in range(1, 7)]

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from hamgam.cli import build_parser, jobs, main
-from tests.club import new_club
+from hamgam.errors import Refused
+from hamgam.sources.database import Database
+from tests.club import new_club, obliging_crm
 from tests.helpers import rows_of
 
 
@@ -35,7 +37,30 @@ def test_searches_are_given_as_table_column_and_pattern(site, capsys):
 
 def test_secrets_come_from_a_file(tmp_path):
     # Made-up credentials.
-    access = {"api_url": "https://crm.invalid/api", "login_url": "https://crm.invalid/login", "credentials": {"password": "x"}}
+    access = {
+        "api_url": "https://crm.invalid/api",
+        "login_url": "https://crm.invalid/login",
+        "credentials": {"password": "x"},
+    }
     (tmp_path / "crm.json").write_text(json.dumps(access))
     options = build_parser().parse_args(["deliver_requests", "--data", "tables", "--crm", str(tmp_path / "crm.json")])
     assert options.crm.credentials == {"password": "x"}
+
+
+def test_a_refused_option_is_reported_like_a_mistyped_one(site, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(["sync_receipts", "--data", site().data_dir, "--hold-back", "old"])
+    assert stop.value.code == 2 and "can't be held back" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        ("nightly_sync_cycle", {"crm": obliging_crm()}),
+        ("deliver_requests", {"crm": obliging_crm()}),
+        ("mirror_database", {"database": Database("jdbc:nowhere")}),
+    ],
+)
+def test_a_trial_run_never_writes_to_another_system(spark, site, job, options):
+    with pytest.raises(Refused, match="state folder"):
+        jobs()[job](spark, site().data_dir, **options)

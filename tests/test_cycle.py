@@ -11,13 +11,14 @@ from hamgam.plans.sync.cycle import JOB_IDS, SYNC_JOBS, nightly_sync_cycle
 from hamgam.plans.sync.delivery import deliver_requests, undelivered
 from hamgam.plans.sync.products import sync_products
 from hamgam.plans.sync.store_invoices import sync_store_invoices
-from hamgam.sources.datasets import Dataset
+from hamgam.sources.datasets import Version
 from hamgam.tables import MEMBERSHIPS, SYNCED_TABLE_NAMES, SourceTable
-from tests.club import MEMBER, SERVICE, SYNCED_MEMBER, mappings, new_club, obliging_crm
+from tests.club import MEMBER, SERVICE, SYNCED_MEMBER, accepted_sale, mappings, new_club, obliging_crm
 from tests.helpers import Site, assert_same_rows, bag, reply, rows_of, sql_tables
-from tests.test_sync_jobs import ACCEPTED_SALE
 
-ALL_ROWS = "-- uses: synced_rows\nSELECT source_table, idd, record_key, fetch_status, target_id, in_scope FROM synced_rows"
+ALL_ROWS = """-- uses: synced_rows
+SELECT source_table, idd, record_key, fetch_status, target_id, in_scope FROM synced_rows
+"""
 
 
 class Stop(Exception):
@@ -26,17 +27,17 @@ class Stop(Exception):
 
 @pytest.fixture
 def stop_before(monkeypatch):
-    """Makes the next write to a dataset fail."""
-    commit = Dataset.commit
+    """Makes the next write to a dataset stop with its files written, but not published."""
+    publish = Version.publish
 
     def arm(name: str) -> None:
-        def failing_once(dataset, *arguments, **options):
-            if dataset.folder.path.endswith(name):
-                monkeypatch.setattr(Dataset, "commit", commit)
+        def failing_once(version: Version) -> Version:
+            if f"/{name}/" in version.path:
+                monkeypatch.setattr(Version, "publish", publish)
                 raise Stop(name)
-            return commit(dataset, *arguments, **options)
+            return publish(version)
 
-        monkeypatch.setattr(Dataset, "commit", failing_once)
+        monkeypatch.setattr(Version, "publish", failing_once)
 
     return arm
 
@@ -55,7 +56,8 @@ def update_in_sql(tables, job_id: str, table: SourceTable) -> None:
         f"""UPDATE {table.name} t
         SET fetch_status = outcome, effect = 'processed', target_id = if(outcome = 'SKIPPED', t.target_id, o.target_id)
         FROM outcomes o
-        WHERE {in_group} AND outcome IN ('SYNCED', 'FAILED', 'SKIPPED') AND t.{table.record_key} = o.{table.record_key}"""
+        WHERE {in_group} AND outcome IN ('SYNCED', 'FAILED', 'SKIPPED')
+          AND t.{table.record_key} = o.{table.record_key}"""
     )
 
 
@@ -69,26 +71,34 @@ def everything_written(club: Site) -> dict:
     return tables | {"links": bag(store.table("deal_links").drop("link_id")), "owed": bag(undelivered(store))}
 
 
-def test_the_cycle_equals_its_jobs_applied_one_after_another(spark, data_dir):
-    tables = sql_tables(data_dir)
-    tables.execute(f"CREATE TABLE marked AS {expected_sql('dedupe_members')}")
-    tables.execute("UPDATE memberships m SET fetch_status = marked.fetch_status FROM marked WHERE marked.idd = m.idd")
-    for job in SYNC_JOBS:
-        update_in_sql(tables, job.job_id, job.table)
-    assert_same_rows(nightly_sync_cycle(spark, data_dir), [row[:-1] for row in tables.sql(assemble(ALL_ROWS)).fetchall()])
+def test_the_cycle_equals_its_jobs_applied_one_after_another(spark, on_all_table_sets):
+    def check(data_dir: str) -> None:
+        tables = sql_tables(data_dir)
+        tables.execute(f"CREATE TABLE marked AS {expected_sql('dedupe_members')}")
+        tables.execute("UPDATE memberships m SET fetch_status = d.fetch_status FROM marked d WHERE d.idd = m.idd")
+        for job in SYNC_JOBS:
+            update_in_sql(tables, job.job_id, job.table)
+        expected = [row[:-1] for row in tables.sql(assemble(ALL_ROWS)).fetchall()]
+        assert_same_rows(nightly_sync_cycle(spark, data_dir), expected)
 
+    on_all_table_sets(check)
 
-def test_the_member_write_back_equals_an_update(spark, data_dir):
-    tables = sql_tables(data_dir)
-    update_in_sql(tables, "sync_contacts", MEMBERSHIPS)
-    expected = tables.sql("SELECT idd, fetch_status, target_id, effect, fetch_message FROM memberships ORDER BY idd")
-    for row, (*state, old_message) in zip(rows_of(write_back_member_outcomes(spark, data_dir)), expected.fetchall(), strict=True):
-        _, status, _, effect, message = row
-        assert list(row[:-1]) == state
-        if effect == "processed":
-            assert message is None if status == "SYNCED" else message
-        else:
-            assert message == ("Superseded by a newer entry" if effect == "superseded" else old_message)
+
+def test_the_member_write_back_equals_an_update(spark, on_all_table_sets):
+    def check(data_dir: str) -> None:
+        tables = sql_tables(data_dir)
+        update_in_sql(tables, "sync_contacts", MEMBERSHIPS)
+        updated = tables.sql("SELECT idd, fetch_status, target_id, effect, fetch_message FROM memberships ORDER BY idd")
+        written = rows_of(write_back_member_outcomes(spark, data_dir))
+        for row, (*state, old_message) in zip(written, updated.fetchall(), strict=True):
+            _, status, _, effect, message = row
+            assert list(row[:-1]) == state
+            if effect == "processed":
+                assert message is None if status == "SYNCED" else message
+            else:
+                assert message == ("Superseded by a newer entry" if effect == "superseded" else old_message)
+
+    on_all_table_sets(check)
 
 
 def test_a_cycle_that_keeps_being_stopped_ends_like_an_undisturbed_one(spark, table_sets, tmp_path, stop_before):
@@ -110,25 +120,44 @@ def test_a_cycle_that_keeps_being_stopped_ends_like_an_undisturbed_one(spark, ta
     troubled.run(nightly_sync_cycle)
     assert everything_written(troubled) == everything_written(calm)
 
-    assert [row[1] for row in rows_of(calm.written("tables/sync_log"), "log_id", "job_id")] == sorted(JOB_IDS * 2, key=JOB_IDS.index)
-    crashes = troubled.written("tables/sync_log").where("message LIKE '%critical exception%'").orderBy("log_id").collect()
-    assert [(entry.run_status, json.loads(entry.details)["error"]) for entry in crashes] == [("FAILURE", stop) for stop in stops]
+    logged_jobs = [job_id for _, job_id in rows_of(calm.written("tables/sync_log"), "log_id", "job_id")]
+    assert logged_jobs == sorted(JOB_IDS * 2, key=JOB_IDS.index)
+    crashes = troubled.written("tables/sync_log").where("message LIKE '%critical exception%'").orderBy("log_id")
+    logged_stops = [(entry.run_status, json.loads(entry.details)["error"]) for entry in crashes.collect()]
+    assert logged_stops == [("FAILURE", stop) for stop in stops]
 
 
-def test_a_stop_after_the_table_changed_repeats_nothing(site, stop_before, monkeypatch):
-    club = site(**ACCEPTED_SALE)
+def test_a_stop_after_the_table_changed_repeats_nothing(site, stop_before):
+    club = site(**accepted_sale())
     club.add("api_responses", reply("invoice_items", "l1", "deal", 801, response_id=9))
-    with monkeypatch.context() as patch:
-        patch.setattr("hamgam.plans.sync.job.log_summary", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            club.run(sync_store_invoices)
+    stop_before("spent_answers/invoice_headers")
+    with pytest.raises(Stop):
+        club.run(sync_store_invoices)
+    assert club.states("invoice_headers") == [("SYNCED", None, 700)]
     assert rows_of(club.run(sync_store_invoices), "outcome", "target_id") == [("SYNCED", 700)]
     assert club.store.table("deal_links").count() == 1
     assert undelivered(club.store).isEmpty()
 
 
+def test_a_resumed_cycle_does_not_undo_what_was_settled_by_hand_meanwhile(site, stop_before):
+    refusal = reply("services", "s1", "create", {"message": "Down"}, 503)
+    club = site(id_mappings=mappings(), services=[SERVICE], api_responses=[refusal])
+    stop_before("tables/services")
+    with pytest.raises(Stop):
+        club.run(nightly_sync_cycle, jobs=["sync_products"])
+
+    club.run(sync_products)
+    club.run(retry_all_failed, tables=["services"])
+    club.add("api_responses", reply("services", "s1", "create", {"id": 600}, response_id=2))
+    club.run(sync_products)
+    club.run(nightly_sync_cycle, jobs=["sync_products"])
+    assert club.states("services") == [("SYNCED", None, 600)]
+
+
 def test_a_version_entered_during_a_stop_is_not_taken_for_sent(site, stop_before):
-    club = site(id_mappings=mappings(), services=[SERVICE], api_responses=[reply("services", "s1", "create", {"id": 600})])
+    club = site(
+        id_mappings=mappings(), services=[SERVICE], api_responses=[reply("services", "s1", "create", {"id": 600})]
+    )
     stop_before("tables/services")
     with pytest.raises(Stop):
         club.run(sync_products)
@@ -151,7 +180,8 @@ def test_one_night_with_a_crm_takes_a_new_club_all_the_way(site):
     club = site(**new_club())
     assert rows_of(club.run(nightly_sync_cycle, crm=obliging_crm()), "fetch_status") == [("SYNCED",)] * 5
     calls = [row[1:] for row in rows_of(club.store.table("api_responses"), "response_id", "record_key", "call_type")]
-    assert calls[:-2] == [
+    assert sorted(calls[:2]) == [("0", "category_list"), ("21", "bank_account")]
+    assert calls[2:-2] == [
         ("m1", "create"),
         ("classes", "category"),
         ("s1", "create"),

@@ -8,10 +8,11 @@ from http.client import BadStatusLine
 import pytest
 
 from hamgam.plans.sync.contacts import sync_contacts
+from hamgam.plans.sync.crm_lists import refresh_crm_lists
 from hamgam.plans.sync.delivery import deliver_requests
 from hamgam.sources.crm import Connection, Crm, http_transport
 from hamgam.sources.store import Store
-from tests.club import MEMBER, mappings, obliging_crm
+from tests.club import HEADER, MEMBER, mappings, obliging_crm
 from tests.helpers import rows_of
 
 REQUEST = {
@@ -33,7 +34,7 @@ def scripted(*outcomes, logins: int = 9) -> tuple[Crm, list]:
         if url == "crm://login":
             token = next(tokens, None)
             return (403, "No") if token is None else (200, json.dumps({"access_token": f"t{token}"}))
-        seen.append((url, headers["Authorization"], headers["Idempotency-Key"]))
+        seen.append((url, headers["Authorization"], headers.get("Idempotency-Key")))
         outcome = next(outcomes)
         if isinstance(outcome, Exception):
             raise outcome
@@ -77,7 +78,9 @@ def test_network_faults_are_recorded_and_not_retried(error, name):
 
 def test_the_http_transport_returns_error_replies(monkeypatch):
     def refuse(request, timeout):
-        assert (request.method, request.data.decode(), request.get_header("Content-type")) == ("PUT", '"سلام"', "application/json")
+        assert (request.method, request.data.decode(), request.get_header("Content-type")) == (
+            "PUT", '"سلام"', "application/json"
+        )
         raise urllib.error.HTTPError(request.full_url, 404, "Not Found", {}, io.BytesIO("نیست".encode()))
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
@@ -104,3 +107,29 @@ def test_a_stopped_delivery_goes_on_with_the_waves_that_are_left(site, monkeypat
 
     assert club.store.table("api_responses").select("response_id").distinct().count() == 30
     assert rows_of(club.run(sync_contacts).groupBy("outcome").count()) == [("SYNCED", 30), ("WAITING", 1)]
+
+
+def test_the_logged_in_user_is_asked_for():
+    assert obliging_crm().user_id() == 8
+    with pytest.raises(PermissionError, match="503"):
+        scripted(503)[0].user_id()
+
+
+def test_the_crms_lists_are_copied_anew_each_time_and_kept_through_an_outage(site):
+    saved = mappings(Organization={"north": "21", "south": "22"}, BankAccount={"21": "7", "22": "82", "23": "83"})
+    club = site(
+        id_mappings=saved, invoice_headers=[HEADER, HEADER | {"invoice_vid": "h2", "organization_vid": "south"}]
+    )
+
+    def unavailable(method, url, body, headers, timeout):
+        return (200, '{"access_token": "made-up"}') if url.endswith("login") else (503, "{}")
+
+    for crm, code in [(obliging_crm(), 200), (Crm("crm://api", "crm://login", {}, unavailable, connections=1), 503)]:
+        assert rows_of(club.run(refresh_crm_lists, crm=crm), "code") == [(code,)] * 3
+        copies = club.store.table("id_mappings").where("map_type IN ('BankAccount', 'ProductCategory')")
+        assert dict(rows_of(copies, "source_id", "target_value")) == {
+            "21": "81",
+            "23": "83",
+            "classes": "51",
+            "drinks": "53",
+        }

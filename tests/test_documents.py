@@ -77,9 +77,13 @@ def body_of(site):
     return run
 
 
-def test_every_sendable_unit_has_one_request(spark, data_dir):
-    requests = [(*row[:4], json.loads(row.body).get("id")) for row in write_request_outbox(spark, data_dir).collect()]
-    assert_same_rows(requests, sql_tables(data_dir).sql(assemble(SENDABLE_UNITS)).fetchall())
+def test_every_sendable_unit_has_one_request(spark, on_all_table_sets):
+    def check(data_dir: str) -> None:
+        written = write_request_outbox(spark, data_dir).collect()
+        requests = [(*row[:4], json.loads(row.body).get("id")) for row in written]
+        assert_same_rows(requests, sql_tables(data_dir).sql(assemble(SENDABLE_UNITS)).fetchall())
+
+    on_all_table_sets(check)
 
 
 def test_a_rerun_replaces_the_outbox_which_is_split_by_endpoint(site):
@@ -95,7 +99,11 @@ def test_new_contact(body_of):
     body = body_of(memberships=[MEMBER | details | {"recognition_method": "friend", "membership_date": "1402-5-10"}])
     common = {"discriminator": "PersonCustomField", "delete": False}
     wallet = {"$type": "LongCustomField", "customFieldType": "LongCustomField", "longValue": 0}
-    joined = {"$type": "DateTimeFieldSetting", "customFieldType": "DateTimeCustomField", "dateValue": "2023-08-01T00:00:00"}
+    joined = {
+        "$type": "DateTimeFieldSetting",
+        "customFieldType": "DateTimeCustomField",
+        "dateValue": "2023-08-01T00:00:00",
+    }
     assert body == PERSON | {
         "acquaintionTypeID": 41,
         "birthDate": "1996-06-04T00:00:00",
@@ -112,7 +120,9 @@ def test_new_contact(body_of):
 
 
 def test_contact_edit_takes_the_id_of_an_older_version_but_none_of_its_values(body_of):
-    body = body_of(memberships=[SYNCED_MEMBER | {"national_code": "123"}, MEMBER | {"member_vid": "m2", "mobile": "0900"}])
+    body = body_of(
+        memberships=[SYNCED_MEMBER | {"national_code": "123"}, MEMBER | {"member_vid": "m2", "mobile": "0900"}]
+    )
     assert body == PERSON | {"id": 500, "contactLabelPriority": 1, "supportLevelID": None}
 
 
@@ -196,16 +206,25 @@ def test_custom_fields_are_updated_only_for_contacts_that_have_some(site):
 
 def test_an_address_that_the_crm_lacks_is_reported(site):
     people = [{"person_vid": key, "member_vid": key, "target_id": 5, "address": "Main st"} for key in ("has", "lacks")]
-    replies = [reply("memberships", "has", "edit", {"addresses": [{"id": 9}]}), reply("memberships", "lacks", "edit", {})]
+    replies = [
+        reply("memberships", "has", "edit", {"addresses": [{"id": 9}]}),
+        reply("memberships", "lacks", "edit", {}),
+    ]
     club = site(id_mappings=mappings(), memberships=people, api_responses=replies)
     club.run(contact_address_updates)
-    assert club.requests("documents/contact_addresses") == {("has", "address"): {"id": 9, "cityID": 7, "address": "Main st"}}
+    assert club.requests("documents/contact_addresses") == {
+        ("has", "address"): {"id": 9, "cityID": 7, "address": "Main st"},
+    }
     assert rows_of(club.written("reports/unsendable_addresses"), "person_vid") == [("lacks",)]
 
 
 def test_each_new_category_is_requested_once_and_created_ones_are_listed(site):
-    services = [SERVICE | {"service_vid": str(n), "service_group": title} for n, title in enumerate(["new", "new", "made"])]
-    club = site(id_mappings=mappings(), services=services, api_responses=[reply("services", "made", "category", {"id": 52})])
+    services = [
+        SERVICE | {"service_vid": str(n), "service_group": title} for n, title in enumerate(["new", "new", "made"])
+    ]
+    club = site(
+        id_mappings=mappings(), services=services, api_responses=[reply("services", "made", "category", {"id": 52})]
+    )
     club.run(resolve_product_categories)
     assert club.requests("outbox/categories") == {("new", "category"): {"title": "new", "parentID": 0}}
     assert rows_of(club.run(resolve_product_categories)) == [("made", 1, "existing", 52), ("new", 2, "to create", None)]

@@ -8,8 +8,11 @@ from tests.helpers import assert_same_rows, sql_tables
 
 
 @pytest.mark.parametrize("job", statement_files())
-def test_job_returns_what_its_statement_says(spark, data_dir, job):
-    expected = sql_tables(data_dir).sql(expected_sql(job))
-    result = jobs()[job](spark, data_dir)
-    assert result.columns == list(expected.columns)
-    assert_same_rows(result, expected.fetchall())
+def test_job_returns_what_its_statement_says(spark, on_all_table_sets, job):
+    def check(data_dir: str) -> None:
+        expected = sql_tables(data_dir).sql(expected_sql(job))
+        result = jobs()[job](spark, data_dir)
+        assert result.columns == list(expected.columns)
+        assert_same_rows(result, expected.fetchall())
+
+    on_all_table_sets(check)

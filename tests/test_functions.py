@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hamgam.functions.jalali import jalali_month, jalali_parts, jalali_stamp, jalali_to_iso, parse_jalali
-from hamgam.functions.json_values import is_json_object, json_integer, json_string, parse_json, to_document
+from hamgam.functions.json_values import is_json_object, json_integer, json_string, parse_object, to_document
 from hamgam.functions.money import exact_sum, times, whole
 from hamgam.functions.text import comparable_name, sentence, to_integer
 from hamgam.functions.words import amount_words
@@ -48,7 +48,17 @@ def test_typed_jalali_dates(check):
         "0001/01/01": "0622-03-21T00:00:00",
         "2023/01/01": "2644-03-21T00:00:00",
     }
-    invalid = [None, "", "____/__/__", "0000/00/00", "1402/05-10", "1402/5/10 08:00", "1402/13/1", "9378/1/1", "9" * 30 + "/1/1"]
+    invalid = [
+        None,
+        "",
+        "____/__/__",
+        "0000/00/00",
+        "1402/05-10",
+        "1402/5/10 08:00",
+        "1402/13/1",
+        "9378/1/1",
+        "9" * 30 + "/1/1",
+    ]
     check(jalali_to_iso, "string", valid | dict.fromkeys(invalid))
 
 
@@ -81,20 +91,32 @@ def test_integers_are_ascii_digits_that_fit(check):
 
 def test_only_whole_valid_json_is_read(check):
     # Made-up broken bodies.
-    broken = ['{"id": 7', '{"id": 7} x', '{"id": 7}}', '{"id": 7}{}', "{'id': 7}", '{"id": 7,}', '{"id": 07}', '{"a": NaN}']
-    others = [None, "", "7", "[]", "null", '"{}"']
-    check(lambda text: is_json_object(parse_json(text)), "string", {" {}\n": True} | dict.fromkeys(broken + others, False))
+    broken = [
+        '{"id": 7',
+        '{"id": 7} x',
+        '{"id": 7}}',
+        '{"id": 7}{}',
+        "{'id': 7}",
+        '{"id": 7,}',
+        '{"id": 07}',
+        '{"a": NaN}',
+    ]
+    others = [None, "", "7", "[]", "null", '"{}"', '{"id": 7}, "x": 1', '{"id": 7}, {}', '{"a": {"id": 7}']
+    expected = {" {}\n": True} | dict.fromkeys(broken + others, False)
+    check(lambda text: is_json_object(parse_object(text)), "string", expected)
 
 
 def test_json_types_are_told_apart(check):
     numbers = {'{"id": -7}': -7, '{"id": 1, "id": 2}': 2}
     others = ['{"id": 7.0}', '{"id": 7e0}', '{"id": "7"}', '{"id": true}', '{"id": 9223372036854775808}', '{"Id": 7}']
-    check(lambda text: json_integer(parse_json(text), "$.id"), "string", numbers | dict.fromkeys(others))
-    check(lambda text: json_string(parse_json(text), "$.a"), "string", {'{"a": ""}': "", '{"a": 5}': None})
+    check(lambda text: json_integer(parse_object(text), "$.id"), "string", numbers | dict.fromkeys(others))
+    check(lambda text: json_string(parse_object(text), "$.a"), "string", {'{"a": ""}': "", '{"a": 5}': None})
 
 
 def test_documents_keep_nulls_and_empty_lists(check):
-    check(lambda name: to_document({"name": name, "tags": [], "n": 1}), "string", {None: '{"name":null,"tags":[],"n":1}'})
+    check(
+        lambda name: to_document({"name": name, "tags": [], "n": 1}), "string", {None: '{"name":null,"tags":[],"n":1}'}
+    )
 
 
 def test_money_is_cut_toward_zero_and_overflows_to_null(spark, check):
@@ -102,7 +124,13 @@ def test_money_is_cut_toward_zero_and_overflows_to_null(spark, check):
     check(lambda price: times(price, F.lit(1000)), "decimal(38,2)", {Decimal("2.9"): 2000, Decimal("9" * 36): None})
 
     largest = Decimal("9" * 38)
-    values = [("fits", largest), ("too large", largest), ("too large", Decimal(1)), ("lost", None), ("lost", Decimal(1))]
+    values = [
+        ("fits", largest),
+        ("too large", largest),
+        ("too large", Decimal(1)),
+        ("lost", None),
+        ("lost", Decimal(1)),
+    ]
     sums = spark.createDataFrame(values, "name string, value decimal(38,0)").groupBy("name").agg(exact_sum("value"))
     assert dict(sums.collect()) == {"fits": largest, "too large": None, "lost": None}
 

@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +13,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hamgam.plans.admin.actions import retry_all_failed
-from hamgam.sources.database import Database, mirror_database
+from hamgam.plans.sync.products import sync_products
+from hamgam.sources.database import Database, exchange_changes, mirror_database
 from hamgam.sources.extracts import load_extracts, quarantined
 from hamgam.sources.migration import migrate_tables
 from hamgam.sources.schemas import MONEY, SCHEMAS
 from hamgam.sources.store import Store
 from hamgam.tables import SOURCE_TABLES, names
-from tests.helpers import Site, assert_same_rows, frame, rows_of, stored_rows
+from tests.club import SERVICE, mappings
+from tests.helpers import Site, assert_same_rows, frame, reply, rows_of, stored_rows
 
 TABLES = names(SOURCE_TABLES)
 
@@ -54,7 +57,16 @@ def test_extracts_arrive_with_every_value_unchanged_and_only_once(spark, bare_si
 
 def test_unreadable_lines_are_set_aside_whole(bare_site, tmp_path):
     # Made-up damage.
-    broken = ['{"idd": 2', '{"idd": 3} x', '{"idd": 4}}', "{'idd': 5}", '{"idd": 6, "price": "dear"}', '[{"idd": 7}]', "{}", "null"]
+    broken = [
+        '{"idd": 2',
+        '{"idd": 3} x',
+        '{"idd": 4}}',
+        "{'idd': 5}",
+        '{"idd": 6, "price": "dear"}',
+        '[{"idd": 7}]',
+        "{}",
+        "null",
+    ]
     write_extract(tmp_path / "extracts" / "services", ['{"idd": 1, "title": "ab"}', *broken])
     for _ in range(2):
         totals = bare_site.run(load_extracts, extract_dir=str(tmp_path / "extracts"))
@@ -62,9 +74,23 @@ def test_unreadable_lines_are_set_aside_whole(bare_site, tmp_path):
     assert_same_rows(quarantined(bare_site.store, "services").select("raw_line"), [(line,) for line in broken])
 
 
+def test_replies_from_another_delivery_tool_settle_units(site, tmp_path):
+    club = site(id_mappings=mappings(), services=[SERVICE])
+    line = json.dumps(reply("services", "s1", "create", {"id": 600}, response_id=1), default=str)
+    write_extract(tmp_path / "extracts" / "api_responses", [line, line])
+    club.run(load_extracts, extract_dir=str(tmp_path / "extracts"))
+    assert club.store.table("api_responses").count() == 1
+    assert rows_of(club.run(sync_products), "outcome", "target_id") == [("SYNCED", 600)]
+
+
 def test_migration_reports_its_changes_skips_missing_tables_and_is_done_once(bare_site, caplog):
     legacy = {
-        "receipts": {"idd": [1, 2], "target_id": ["3000000000", ""], "FETCH_STATUS": ["SYNCED", None], "note": ["a", "b"]},
+        "receipts": {
+            "idd": [1, 2],
+            "target_id": ["3000000000", ""],
+            "FETCH_STATUS": ["SYNCED", None],
+            "note": ["a", "b"],
+        },
         "deal_triggers": {"product_id": [600], "funnel_id": [4]},
     }
     for table, columns in legacy.items():
@@ -92,8 +118,9 @@ def test_a_database_is_mirrored_and_gets_changed_states_back(spark, bare_site, d
     source = Store(spark, table_sets["by_person"])
     for table in TABLES:
         # Derby's decimals have 31 digits at most.
-        money = {field.name: F.col(field.name).cast("decimal(31,2)") for field in SCHEMAS[table] if field.dataType == MONEY}
-        source.table(table).withColumns(money).write.jdbc(database.url, table)
+        money = [field.name for field in SCHEMAS[table] if field.dataType == MONEY]
+        narrowed = source.table(table).withColumns({name: F.col(name).cast("decimal(31,2)") for name in money})
+        narrowed.write.jdbc(database.url, table)
     assert database.read(spark, "memberships").rdd.getNumPartitions() == 3
 
     bare_site.run(mirror_database, database=database)
@@ -111,3 +138,22 @@ def test_a_row_that_a_retried_task_staged_twice_is_updated_once(spark, database)
     frame(spark, "services", [{"idd": 1}, {"idd": 2}]).write.jdbc(database.url, "services")
     assert database.update_states("services", frame(spark, "services", [{"idd": 1, "target_id": 600}] * 2)) == 1
     assert rows_of(database.read(spark, "services"), "idd", "target_id") == [(1, 600), (2, None)]
+
+
+def test_a_database_may_have_its_own_names_no_sync_columns_and_late_commits(spark, bare_site, database):
+    own_names = {"services": "shop.goods", "services.target_id": "crmNo", "*.idd": "rowNo", "*.fetch_status": "state"}
+    database, store = replace(database, names=own_names), bare_site.store
+
+    def enter(*ids: int) -> None:
+        rows = frame(spark, "services", [{"idd": idd} for idd in ids]).drop("fetch_status", "fetch_message")
+        rows.withColumnsRenamed({"idd": "rowNo", "target_id": "crmNo"}).write.jdbc(database.url, "shop.goods", "append")
+
+    enter(1, 5)
+    assert exchange_changes(store, database, "services") == (2, 0)
+    synced = {"fetch_status": F.lit("SYNCED"), "target_id": F.col("idd") + 600}
+    store.replace_table("services", store.table("services").withColumns(synced))
+    enter(3, 8)
+    assert exchange_changes(store, database, "services") == (2, 2)
+    assert exchange_changes(store, database, "services") == (0, 0)
+    stored = rows_of(spark.read.jdbc(database.url, "shop.goods"), "rowNo", "state", "crmNo")
+    assert stored == [(1, "SYNCED", 601), (3, None, None), (5, "SYNCED", 605), (8, None, None)]

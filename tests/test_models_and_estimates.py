@@ -61,7 +61,8 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, data_dir):
     born_on = defaultdict(list)
     for day, person, name in sql_tables(data_dir).sql(assemble(NAMED_PEOPLE)).fetchall():
         born_on[day].append((person, name.translate(plain)))
-    pairs = [(a[0], b[0], edit_distance(a[1], b[1])) for people in born_on.values() for a, b in combinations(sorted(people), 2)]
+    born_together = (pair for people in born_on.values() for pair in combinations(sorted(people), 2))
+    pairs = [(a[0], b[0], edit_distance(a[1], b[1])) for a, b in born_together]
     assert_same_rows(near_duplicate_members(spark, data_dir), [pair for pair in pairs if pair[2] <= 2])
 
 
@@ -93,9 +94,15 @@ def test_estimated_totals_are_within_five_percent(spark, data_dir):
 def test_later_rows_merge_into_the_stored_summaries(spark, site):
     club = site(services=[{"service_vid": key} for key in "aab"])
     club.run(approx_dashboard_totals)
-    later = spark.createDataFrame([("services", key, "SYNCED") for key in "bc"], ["source_table", "group_key", "fetch_status"])
+    later = spark.createDataFrame(
+        [("services", key, "SYNCED") for key in "bc"], ["source_table", "group_key", "fetch_status"]
+    )
     totals = add_to_dashboard(club.store, later)
-    assert rows_of(totals, "sync_status", "row_count", "approx_groups") == [("ALL", 5, 3), ("PENDING", 3, 2), ("SYNCED", 2, 2)]
+    assert rows_of(totals, "sync_status", "row_count", "approx_groups") == [
+        ("ALL", 5, 3),
+        ("PENDING", 3, 2),
+        ("SYNCED", 2, 2),
+    ]
 
 
 def test_latency_quantiles_hold_their_places(spark, data_dir):
@@ -117,7 +124,9 @@ def test_latency_quantiles_hold_their_places(spark, data_dir):
 def test_frequent_values_are_found_and_rare_ones_are_not(spark, data_dir, field):
     counts = Counter(row[field] for row in stored_rows(data_dir, "memberships") if row[field])
     total = counts.total()
-    found = {row.field_value: row for row in frequent_contact_values(spark, data_dir).collect() if row.field_name == field}
+    found = {
+        row.field_value: row for row in frequent_contact_values(spark, data_dir).collect() if row.field_name == field
+    }
     assert {value for value, count in counts.items() if count >= 0.01 * total} <= set(found)
     for value, row in found.items():
         assert row.filled_rows == total and counts[value] >= 0.005 * total

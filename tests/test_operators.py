@@ -22,7 +22,8 @@ MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def grouped(spark):
     """Rows with unique ids, half of them in one group."""
     rng = random.Random(1)
-    rows = [(rng.choice(["hot", f"g{rng.randrange(60)}"]), idd, rng.randrange(4)) for idd in rng.sample(range(-300, 900), 500)]
+    ids = rng.sample(range(-300, 900), 500)
+    rows = [(rng.choice(["hot", f"g{rng.randrange(60)}"]), idd, rng.randrange(4)) for idd in ids]
     return spark.createDataFrame(rows, "name string, idd long, weight int")
 
 
@@ -52,7 +53,9 @@ def test_neighbours_are_found_across_block_borders(spark, grouped):
 def test_pages_are_the_same_shallow_and_deep(spark, grouped, group_limit):
     hot = sorted(row.idd for row in grouped.where("name = 'hot'").collect())
     with session_settings(spark, MANY_BLOCKS | {"spark.sql.optimizer.windowGroupLimitThreshold": group_limit}):
-        pages = rows_of(paged(grouped, ["name"], ["idd"], Pages(20, 3, 4)), "list_number", "idd", "page", "total", "pages")
+        pages = rows_of(
+            paged(grouped, ["name"], ["idd"], Pages(20, 3, 4)), "list_number", "idd", "page", "total", "pages"
+        )
     assert pages == [(n + 1, hot[n], n // 20 + 1, len(hot), -(-len(hot) // 20)) for n in range(40, 80)]
 
 
@@ -70,7 +73,9 @@ def test_new_ids_are_unused_and_distinct(spark):
 
 def test_conditions(spark):
     flags_and_amounts = [(None, 5), (False, 6), (True, None)]
-    rows = frame(spark, "receipts", [{"idd": n, "is_delete": f, "amount": a} for n, (f, a) in enumerate(flags_and_amounts)])
+    rows = frame(
+        spark, "receipts", [{"idd": n, "is_delete": f, "amount": a} for n, (f, a) in enumerate(flags_and_amounts)]
+    )
 
     def found(count_false: bool = False, **conditions) -> list[int]:
         return sorted(row.idd for row in rows.where(matches(conditions, count_false)).collect())
@@ -102,8 +107,8 @@ def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
         clusters |= dict.fromkeys(merged, merged)
 
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
-    members = {row.component: set(row.nodes) for row in found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()}
-    assert all(nodes == clusters[component] for component, nodes in members.items())
+    members = found.groupBy("component").agg(F.collect_list("node")).collect()
+    assert all(set(nodes) == clusters[component] for component, nodes in members)
     assert found.count() == sum(len(cluster) > 1 for cluster in clusters.values())
 
 

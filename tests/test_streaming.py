@@ -74,7 +74,9 @@ def test_only_changed_units_reach_the_outbox(site):
 
 
 def test_a_late_404_retracts_a_products_outcome_until_the_create_is_answered(site):
-    club = site(services=[{"service_vid": "s1", "target_id": 600}], api_responses=[reply("services", "s1", "edit", {"id": 600})])
+    club = site(
+        services=[{"service_vid": "s1", "target_id": 600}], api_responses=[reply("services", "s1", "edit", {"id": 600})]
+    )
     assert rows_of(club.run(stream_product_answers)) == [("s1", "edit", 1, "SYNCED", 600)]
     club.drop_in_inbox("api_responses", reply("services", "s1", "edit", {}, 404, response_id=2))
     assert club.run(stream_product_answers).isEmpty()
@@ -87,7 +89,14 @@ def test_a_late_confirmation_closes_an_alert_only_if_it_was_in_time(site):
     club = site(api_responses=[reply("invoice_headers", key, "create", {"id": 700}) for key in delays])
     assert club.run(stream_unconfirmed_invoices).count() == 4
     confirmations = (
-        reply("invoice_headers", key, "confirm", True, response_id=9000 + delay, answered_at=NOON + timedelta(seconds=delay))
+        reply(
+            "invoice_headers",
+            key,
+            "confirm",
+            True,
+            response_id=9000 + delay,
+            answered_at=NOON + timedelta(seconds=delay),
+        )
         for key, delay in delays.items()
     )
     club.drop_in_inbox("api_responses", *confirmations)

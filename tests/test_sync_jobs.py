@@ -1,13 +1,9 @@
 """What the sync jobs leave behind: table states, messages, outboxes, deals and log entries."""
 
 import json
-from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from hamgam.expected import expected_sql
-from hamgam.operators.versions import is_pending, units
 from hamgam.plans.reports.records import work_units
 from hamgam.plans.reports.runs import repeat_failures, run_history
 from hamgam.plans.sync import summary
@@ -19,10 +15,9 @@ from hamgam.plans.sync.products import sync_products
 from hamgam.plans.sync.receipts import sync_receipts
 from hamgam.plans.sync.service_invoices import sync_service_invoices
 from hamgam.plans.sync.store_invoices import create_store_deals, sync_store_invoices
+from hamgam.plans.work import Selection, open_units
 from hamgam.tables import RECEIPTS
 from tests.club import (
-    HEADER,
-    LINE,
     MEMBER,
     RECEIPT,
     SERVICE,
@@ -30,19 +25,10 @@ from tests.club import (
     SYNCED_MEMBER,
     SYNCED_SERVICE,
     TRIGGER,
+    accepted_sale,
     mappings,
 )
-from tests.helpers import Site, assert_same_rows, frame, reply, rows_of, sql_tables
-
-ACCEPTED_SALE = {
-    "id_mappings": mappings(),
-    "memberships": [SYNCED_MEMBER],
-    "services": [SYNCED_SERVICE],
-    "invoice_headers": [HEADER],
-    "invoice_items": [LINE],
-    "deal_triggers": [TRIGGER],
-    "api_responses": [reply("invoice_headers", "h1", "create", {"id": 700}), reply("invoice_headers", "h1", "confirm", True)],
-}
+from tests.helpers import Site, assert_same_rows, reply, rows_of
 
 
 @pytest.mark.parametrize(("start_point", "open_services"), [("", 5), ("3", 3), ("6", 0), ("-3", 5), ("3 ", 5)])
@@ -52,11 +38,20 @@ def test_the_start_point_cuts_off_older_work(site, start_point, open_services):
     assert club.run(work_units).count() == open_services
 
 
-def test_other_notions_of_pending_can_be_chosen(spark):
-    versions = [{"idd": 1, "receipt_vid": "r"}, {"idd": 2, "receipt_vid": "r", "is_delete": True}]
-    receipts = frame(spark, "receipts", versions)
-    assert rows_of(units(receipts, RECEIPTS), "idd") == [(2,)]
-    assert rows_of(units(receipts, RECEIPTS, pending=is_pending() & F.isnull("is_delete")), "idd") == [(1,)]
+@pytest.mark.parametrize("batch_size", [None, 5])
+def test_deleted_and_skipped_rows_can_be_held_back(site, batch_size):
+    store = site(receipts=[RECEIPT, RECEIPT | {"fetch_status": "SKIPPED"}, RECEIPT | {"is_delete": True}]).store
+    for hold_back, idd in {(): 3, ("deleted",): 2, ("deleted", "skipped"): 1}.items():
+        assert rows_of(open_units(store, RECEIPTS, selection=Selection(batch_size, hold_back)), "idd") == [(idd,)]
+    with pytest.raises(ValueError, match="old"):
+        Selection(hold_back=["old"])
+
+
+def test_marked_duplicates_stay_out_of_the_crm_if_they_are_held_back(site):
+    twins = [MEMBER | {"mobile": "0900"}, MEMBER | {"mobile": "0900", "person_vid": "p2", "member_vid": "m2"}]
+    club = site(id_mappings=mappings(), memberships=twins)
+    club.run(dedupe_members)
+    assert rows_of(club.run(sync_contacts, hold_back=["skipped", "deleted"]), "person_vid") == [("p2",)]
 
 
 def test_a_throttled_run_takes_the_first_groups_only(site):
@@ -77,7 +72,12 @@ def test_a_synced_contact_supersedes_the_persons_other_versions(site):
         api_responses=[reply("memberships", "m1", "edit", {})],
     )
     club.run(write_back_member_outcomes)
-    settled = [("FAILED", None, None), ("SUPERSEDED", "Superseded by a newer entry", 500), ("SYNCED", None, 500), ("FAILED", None, None)]
+    settled = [
+        ("FAILED", None, None),
+        ("SUPERSEDED", "Superseded by a newer entry", 500),
+        ("SYNCED", None, 500),
+        ("FAILED", None, None),
+    ]
     assert club.states("memberships") == settled
     assert rows_of(club.written("reports/member_write_back")) == [("none", 2), ("processed", 1), ("superseded", 1)]
     club.run(write_back_member_outcomes)
@@ -145,7 +145,12 @@ def test_business_columns_pass_through_a_job_unchanged(spark, table_sets, tmp_pa
 def test_duplicate_marking_logs_its_passes_and_a_rerun_marks_nothing(site):
     held = [("0900", "1"), ("0900", "2"), ("0911", "2"), ("", None)]
     club = site(memberships=[{"member_vid": f"m{n}", "mobile": m, "national_code": c} for n, (m, c) in enumerate(held)])
-    assert rows_of(club.run(dedupe_members), "idd", "duplicate_by") == [(1, "phone number"), (2, "national code"), (3, None), (4, None)]
+    assert rows_of(club.run(dedupe_members), "idd", "duplicate_by") == [
+        (1, "phone number"),
+        (2, "national code"),
+        (3, None),
+        (4, None),
+    ]
     assert club.run(dedupe_members).where("duplicate_by IS NOT NULL").isEmpty()
 
     log = club.store.table("sync_log").orderBy("log_id").collect()
@@ -154,7 +159,9 @@ def test_duplicate_marking_logs_its_passes_and_a_rerun_marks_nothing(site):
 
 
 def test_duplicates_can_be_compared_like_a_case_blind_database(site):
-    club = site(memberships=[{"member_vid": "m1", "national_code": "ab1 "}, {"member_vid": "m2", "national_code": "AB1"}])
+    club = site(
+        memberships=[{"member_vid": "m1", "national_code": "ab1 "}, {"member_vid": "m2", "national_code": "AB1"}]
+    )
     assert rows_of(club.run(dedupe_members), "fetch_status") == [(None,), (None,)]
     assert rows_of(club.run(dedupe_members, collation="UTF8_LCASE_RTRIM"), "fetch_status") == [(None,), ("SKIPPED",)]
 
@@ -170,13 +177,13 @@ def test_duplicates_can_be_compared_like_a_case_blind_database(site):
     ids=["switched off", "no triggers", "another product", "no funnel level"],
 )
 def test_no_deal_without_an_active_trigger(site, change):
-    club = site(**ACCEPTED_SALE | change)
+    club = site(**accepted_sale() | change)
     assert rows_of(club.run(sync_store_invoices), "outcome") == [("SYNCED",)]
     assert club.requests("outbox/deals_of_invoice_items") == {}
 
 
 def test_a_trigger_sale_opens_one_deal_and_never_a_second(site):
-    club = site(**ACCEPTED_SALE)
+    club = site(**accepted_sale())
     club.run(create_store_deals)
     deal = club.requests("outbox/deals_of_invoice_items")["l1", "deal"]
     assert {name: value for name, value in deal.items() if value != []} == {
@@ -193,11 +200,13 @@ def test_a_trigger_sale_opens_one_deal_and_never_a_second(site):
     assert rows_of(club.run(create_store_deals), "deal_id") == [(801,)]
     assert club.run(create_store_deals).isEmpty()
     assert club.requests("outbox/deals_of_invoice_items") == {}
-    assert rows_of(club.run(append_deal_links), "invoice_vid", "item_key", "deal_id", "is_new") == [("h1", "l1", 801, False)]
+    assert rows_of(club.run(append_deal_links), "invoice_vid", "item_key", "deal_id", "is_new") == [
+        ("h1", "l1", 801, False),
+    ]
 
 
 def test_a_refused_deal_leaves_its_invoice_synced(site):
-    club = site(**ACCEPTED_SALE)
+    club = site(**accepted_sale())
     club.add("api_responses", reply("invoice_items", "l1", "deal", {"message": "No"}, 400, response_id=9))
     club.run(sync_store_invoices)
     assert club.states("invoice_headers") == [("SYNCED", None, 700)]
@@ -205,27 +214,27 @@ def test_a_refused_deal_leaves_its_invoice_synced(site):
 
 
 def test_an_undelivered_deal_outlives_the_next_run(site):
-    club = site(**ACCEPTED_SALE)
+    club = site(**accepted_sale())
     club.run(sync_store_invoices)
     assert club.run(sync_store_invoices).isEmpty()
     assert list(club.requests("outbox/deals_of_invoice_items")) == [("l1", "deal")]
 
 
-def test_summaries_count_each_jobs_outcomes(spark, data_dir):
-    tables = sql_tables(data_dir)
-    subjects = ["membership records", "services", "store invoices", "service invoices", "receipts"]
-    summaries = summarise_sync_runs(spark, data_dir).collect()
-    for row, subject in zip(summaries, subjects, strict=True):
-        counts = Counter(outcome for (outcome,) in tables.sql(f"SELECT outcome FROM ({expected_sql(row.job_id)})").fetchall())
-        synced, failed, skipped = counts["SYNCED"], counts["FAILED"], counts["SKIPPED"] + counts["RETRY"]
-        completed = f"Sync completed. Successful: {synced}, Failed: {failed}, Skipped/Retrying: {skipped}."
-        message = completed if counts else f"No new or changed {subject} to sync."
-        assert row[1:] == (synced, failed, skipped, counts["WAITING"], "FAILURE" if failed else "SUCCESS", message)
+def test_summaries_are_logged_for_every_job_and_change_no_table(site):
+    club = site(**accepted_sale())
+    summaries = club.run(summarise_sync_runs)
+    log = club.store.table("sync_log")
+    assert log.select("log_id").distinct().count() == 10
+    entry = ["job_id", "run_status", "message"]
+    assert_same_rows(log.where("duration_s > 0").select(*entry), summaries.select(*entry))
+    assert club.states("invoice_headers") == [(None, None, None)]
 
 
 def test_the_final_log_entry_lists_the_items(site):
     people = [MEMBER, MEMBER | {"person_vid": "p2", "member_vid": "m2", "gender": 9, "last_name": None}]
-    club = site(id_mappings=mappings(), memberships=people, api_responses=[reply("memberships", "m1", "create", {"id": 500})])
+    club = site(
+        id_mappings=mappings(), memberships=people, api_responses=[reply("memberships", "m1", "create", {"id": 500})]
+    )
     club.run(sync_contacts)
     started, final = club.store.table("sync_log").orderBy("log_id").collect()
     assert (started.run_status, started.duration_s, final.run_status) == ("STARTED", None, "SUCCESS")
@@ -240,9 +249,11 @@ def test_the_final_log_entry_lists_the_items(site):
 
 def test_long_item_lists_are_spread_over_rows_and_still_read_whole(site, monkeypatch):
     monkeypatch.setattr(summary, "ITEMS_PER_LOG_ROW", 10)
-    club = site(services=[SERVICE | {"service_vid": f"{n:036d}"} for n in range(45)], id_mappings=mappings(ProductUnit={}))
+    club = site(
+        services=[SERVICE | {"service_vid": f"{n:036d}"} for n in range(45)], id_mappings=mappings(ProductUnit={})
+    )
     club.run(sync_products)
     club.run(sync_products)
-    assert club.store.table("sync_log_details").count() == 10
+    assert club.store.table("sync_log_details").count() == 2 * 45
     assert rows_of(club.run(run_history), "outcome", "synced_items", "skipped_items") == [("SUCCESS", 0, 45)] * 2
     assert rows_of(club.run(repeat_failures), "runs", "skipped_runs") == [(2, 2)] * 45
