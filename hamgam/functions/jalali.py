@@ -30,7 +30,7 @@ _DATE_TEXT = rf"\A{_NUMBER}([/-]){_NUMBER}\1{_NUMBER}\z"
 def parse_jalali(text: Column | str) -> Column:
     """The Gregorian date of hand-typed 'year/month/day' or 'year-month-day'; null unless that day exists."""
     plain = F.translate(text, PERSIAN_DIGITS + ARABIC_INDIC_DIGITS, "0123456789" * 2)
-    parts = F.split(F.regexp_extract(plain, _DATE_TEXT, 0), "[/-]")
+    parts = F.split(F.when(plain.rlike(_DATE_TEXT), plain), "[/-]")
     year, month, day = (F.get(parts, place).try_cast("int").cast("bigint") for place in range(3))
 
     days = _days_before_year(year) + _days_before_month(month) + day - 1

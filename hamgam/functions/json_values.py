@@ -57,9 +57,13 @@ def record(fields: dict[str, object]) -> Column:
     return F.struct(*(_constant(value).alias(name) for name, value in fields.items()))
 
 
+def to_json_text(value: Column) -> Column:
+    """A struct as JSON. Nulls are written out, since they tell the CRM to clear a value."""
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
 def to_document(fields: dict[str, object]) -> Column:
-    """A JSON object as text. Nulls are written out, since they tell the CRM to clear a value."""
-    return F.to_json(record(fields), {"ignoreNullFields": "false"})
+    return to_json_text(record(fields))
 
 
 def _member(value: Column | str, path: str) -> Column:

@@ -1,38 +1,34 @@
 """All pairs of names at most two edits apart, without comparing every pair of a block.
 
-Each name gets signatures such that two close names are sure to share one; only names that
-share a signature are compared. Short names use their deletion variants (FastSS; Bocek, Hunt
-and Stiller, 2007), which hardly any distant name shares. Those grow with the square of the
-length, so long names use segments instead (Pass-Join; Li, Deng, Wang and Feng, VLDB 2011).
+Each name gets signatures such that two close names are sure to share one, and only names that
+share a signature are compared. A dozen segment signatures (Pass-Join; Li, Deng, Wang and Feng,
+VLDB 2011) set most names apart. Where many share a segment, such as a common first name on a
+placeholder birthday, those names get their deletion variants instead (FastSS; Bocek, Hunt and
+Stiller, 2007). These are about ten times as many, but hardly any distant name shares one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.operators.joins import lookup, stack
+from hamgam.sources.folders import materialize
 
 MAX_EDITS = 2
-LONG_NAME = 30
+# More names than this on one segment are a crowd.
+CROWD = 12
+# Deletion variants grow with the square of the length, so longer names stay with their segments.
+LONG_NAME = 60
 
 
-def similar_pairs(rows: DataFrame, long_name: int = LONG_NAME) -> DataFrame:
+def similar_pairs(rows: DataFrame, crowd: int = CROWD, long_name: int = LONG_NAME) -> DataFrame:
     """`id_a` < `id_b` and `distance` for the rows (`id`, `block`, `name`) of one block with close names.
 
     `rows` is read several times and should be stored. Equal names are matched as one spelling,
-    so a common name costs no more signatures than a rare one.
+    so a common name costs no more signatures than a rare one. `crowd` and `long_name` only
+    choose the way to the pairs, never which are found.
     """
     spelled = rows.withColumn("spelling", F.xxhash64("block", "name"))
-    # Signatures multiply the rows about a hundredfold, which Spark can't foresee when it sizes tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spellings = spelled.select("block", "name", "spelling").repartition(tasks, "block", "name").distinct()
-
-    length = F.length("name")
-    signatures = stack(
-        [
-            _deletion_signatures(spellings.where(length <= long_name + MAX_EDITS)),
-            _segment_signatures(spellings.where(length > long_name)),
-        ]
-    )
+    signatures = _signatures(_spread(spelled.select("spelling", "block", "name")).distinct(), crowd, long_name)
     sharing = (
         signatures.toDF("spelling_a", "signature")
         .join(signatures.toDF("spelling_b", "signature").hint("merge"), "signature")
@@ -59,6 +55,46 @@ def similar_pairs(rows: DataFrame, long_name: int = LONG_NAME) -> DataFrame:
     )
 
 
+def _signatures(spellings: DataFrame, crowd: int, long_name: int) -> DataFrame:
+    segments = _segment_signatures(spellings)
+    crowded = materialize(segments.groupBy("signature").count().where(F.col("count") > crowd))
+    if crowded.isEmpty():
+        return segments.select("spelling", "signature")
+
+    sized = lookup(segments, crowded, "signature")
+    in_crowd, length = F.col("count").isNotNull(), F.col("length")
+    # A name just above the limit needs both kinds, to meet close names on either side of it.
+    refined = sized.where(in_crowd & (length <= long_name + MAX_EDITS)).select("spelling").distinct()
+    kept = sized.where(~in_crowd | (length > long_name)).select("spelling", "signature")
+    return stack([kept, _deletion_signatures(_spread(spellings.join(refined, "spelling")))])
+
+
+def _spread(spellings: DataFrame) -> DataFrame:
+    """Signatures multiply the rows, which Spark can't foresee when it sizes tasks."""
+    return spellings.repartition(int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "spelling")
+
+
+def _segment_signatures(spellings: DataFrame) -> DataFrame:
+    """Two edits leave one of a name's three segments whole.
+
+    A name is cut as it would be at its own length and at each shorter one within reach. Some
+    whole segment has at most one edit per segment on either side of it, which bounds its shift.
+    """
+    surplus, segment = F.col("surplus"), F.col("segment")
+    cut_length, later_segments = F.col("length") - surplus, MAX_EDITS - segment
+    shifts = F.sequence(F.greatest(-segment, surplus - later_segments), F.least(segment, surplus + later_segments))
+    start, end = (F.floor(cut_length * border / (MAX_EDITS + 1)).cast("int") for border in (segment, segment + 1))
+    piece = F.substring("name", start + F.col("shift") + 1, end - start)
+    up_to_max_edits = F.lit(list(range(MAX_EDITS + 1)))
+    return (
+        spellings.withColumn("length", F.length("name"))
+        .withColumn("surplus", F.explode(up_to_max_edits))
+        .withColumn("segment", F.explode(up_to_max_edits))
+        .withColumn("shift", F.explode(shifts))
+        .select("spelling", "length", F.xxhash64("block", cut_length, segment, piece).alias("signature"))
+    )
+
+
 def _deletion_signatures(spellings: DataFrame) -> DataFrame:
     """Every way to drop up to two characters. Deleting at place 0 drops none."""
 
@@ -71,21 +107,3 @@ def _deletion_signatures(spellings: DataFrame) -> DataFrame:
         .withColumn("second", F.explode(F.sequence(F.lit(0), F.greatest(F.col("first") - 1, F.lit(0)))))
         .select("spelling", F.xxhash64("block", without("shorter", "second")).alias("signature"))
     )
-
-
-def _segment_signatures(spellings: DataFrame) -> DataFrame:
-    """Two edits leave one of three segments whole, moved by two places at most.
-
-    A name is cut as it would be at its own length and at each shorter one within reach.
-    """
-    segments = MAX_EDITS + 1
-    cut_length, segment = F.col("cut_length"), F.col("segment")
-    start, end = (F.floor(cut_length * border / segments).cast("int") for border in (segment, segment + 1))
-    piece = F.substring("name", start + F.col("shift") + 1, end - start)
-    return (
-        spellings.withColumn("cut_length", F.explode(F.sequence(F.length("name") - MAX_EDITS, F.length("name"))))
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))))
-        .where(start + F.col("shift") >= 0)
-        .select("spelling", F.xxhash64("block", cut_length, segment, piece).alias("signature"))
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hamgam.functions.json_values import record
+from hamgam.tables import WAITING
 
 
 def verdict(outcome: str, reason: Column | str | None = None, message: Column | str | None = None) -> Column:
@@ -22,5 +23,10 @@ def first_of(*rules: Column) -> Column:
     return F.coalesce(*rules)
 
 
+def waits_for(*call_types: str) -> Column:
+    """Whether a judged unit is held up by nothing but the answer to one of these calls."""
+    return (F.col("outcome") == WAITING) & F.col("reason").isin(*call_types)
+
+
 def _text(value: Column | str | None) -> Column:
     return F.lit(None).cast("string") if value is None else F.lit(value)

@@ -1,7 +1,8 @@
 """Handing failed and skipped rows to operators as spreadsheets."""
 
+import logging
 from collections.abc import Sequence
-from itertools import product
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,21 @@ from hamgam.operators.ordering import BLOCK, numbered
 from hamgam.operators.versions import keys_of
 from hamgam.session import in_parallel
 from hamgam.sources.csv_export import read_csv, write_csv
+from hamgam.sources.folders import materialize
 from hamgam.sources.store import Store
 from hamgam.tables import PROBLEM_STATUSES, SYNCED_TABLE_NAMES, SourceTable, problem_status, synced_table
 
+logger = logging.getLogger(__name__)
 
-def export_rows(store: Store, table: SourceTable, status: str) -> DataFrame:
-    """Export a table's rows in one status to `exports/<table>/<status>`, and return them as read back.
+
+def export_rows(store: Store, table: SourceTable, status: str, rows: DataFrame) -> DataFrame:
+    """Export those of a table's `rows` that have one status to `exports/<table>/<status>`; returns them as read back.
 
     Rows run from newest to oldest across the files in name order.
     """
-    rows = store.table(table.name).where(F.col("fetch_status") == status).orderBy(F.desc("idd"))
-    export = store.dataset(f"exports/{table.name}/{status.lower()}").commit(lambda path: write_csv(rows, path))
+    listed = rows.where(F.col("fetch_status") == status).orderBy(F.desc("idd"))
+    export = store.dataset(f"exports/{table.name}/{status.lower()}").commit(lambda path: write_csv(listed, path))
+    logger.info("The %s rows of %s are in %s", status, table.name, export.path)
     return read_csv(store.spark, [export.path], rows.schema)
 
 
@@ -33,19 +38,23 @@ def export_problem_records(
     statuses: Sequence[str] = PROBLEM_STATUSES,
 ) -> DataFrame:
     """Export all failed and all skipped rows of each table as CSV; returns where each row stands in its export."""
-    exports = dict.fromkeys(product(map(synced_table, tables), map(problem_status, statuses)))
-
-    def exported(export: tuple[SourceTable, str]) -> DataFrame:
-        table, status = export
-        return export_rows(store, table, status).select(
-            *keys_of(table),
-            *("fetch_status", "idd", "fetch_message"),
-            F.col("_metadata.file_name").alias(BLOCK),
-            F.monotonically_increasing_id().alias("reading_order"),
+    chosen, wanted = dict.fromkeys(map(synced_table, tables)), dict.fromkeys(map(problem_status, statuses))
+    store = Store(spark, data_dir, state_dir)
+
+    def exported(table: SourceTable) -> DataFrame:
+        # Each sort reads its input twice, so the few rows in question are set aside first.
+        problems = materialize(store.table(table.name).where(F.col("fetch_status").isin(*wanted)))
+        return stack(
+            export.select(
+                *keys_of(table),
+                *("fetch_status", "idd", "fetch_message"),
+                F.col("_metadata.file_name").alias(BLOCK),
+                F.monotonically_increasing_id().alias("reading_order"),
+            )
+            for export in in_parallel(spark, partial(export_rows, store, table, rows=problems), wanted)
         )
 
-    store = Store(spark, data_dir, state_dir)
-    lines = stack(in_parallel(spark, exported, exports))
+    lines = stack(in_parallel(spark, exported, chosen))
     return numbered(lines, ["source_table", "fetch_status"], ["reading_order"], "line_number").select(
         "source_table", "fetch_status", "idd", "record_key", "fetch_message", "line_number"
     )

@@ -17,7 +17,7 @@ from hamgam.operators.answers import (
 from hamgam.operators.joins import stack
 from hamgam.plans.sync.cycle import SYNC_JOBS
 from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
-from hamgam.plans.sync.outboxes import queue
+from hamgam.plans.sync.outboxes import outbox, queue
 from hamgam.plans.work import GROUP, RECORD, Selection, open_units, with_answers
 from hamgam.session import in_parallel
 from hamgam.sources.folders import materialize
@@ -60,7 +60,7 @@ def response_intake(spark: SparkSession, data_dir: str, state_dir: str | None =
         .select("response_id", F.lit(True).alias("is_answer"))
     )
     meanings = read_replies(raw).select("response_id", "code", "error_message", "returned_id")
-    replies = meanings.dropDuplicates(["response_id"]).join(last_tries, "response_id", "left")
+    replies = meanings.distinct().join(last_tries, "response_id", "left")
     return store.dataset("replies").replace(replies.fillna(False, ["is_answer"]))
 
 
@@ -93,8 +93,8 @@ def resume_open_calls(spark: SparkSession, data_dir: str, state_dir: str | None
 def reissue_missing_targets(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Track the products and invoices that the CRM has lost, from their old id to their new one.
 
-    Those still to send are queued as creates in the outbox `reissued`, provided that they pass
-    their job's checks; without that there is no document to send.
+    Those still to send are queued as creates in the outbox `reissued`. One that fails its job's
+    checks, or is too long, has no request to send and goes to the report `not_reissued` instead.
     """
     store = Store(spark, data_dir, state_dir)
     recreation = answer_to(CREATE)
@@ -119,9 +119,13 @@ def reissue_missing_targets(spark: SparkSession, data_dir: str, state_dir: str |
         to_send = lost.where(F.col("progress") == "to send").select("record_key", "after_response_id")
         job = job_type(store, selection=Selection(groups=to_send.select("record_key")))
         creates = job.passing(job.units().join(to_send, "record_key")).withColumn("call_type", F.lit(CREATE))
-        return lost.drop("after_response_id"), job.requests(job.with_contents(creates))
+        requests = job.requests(job.with_contents(creates.where(job.fits_one_request())))
+        return lost.drop("after_response_id"), requests
 
     job_types = [job_type for job_type in SYNC_JOBS if job_type.table in REISSUED_TABLES]
     tracked, requests = zip(*in_parallel(spark, lost_and_owed, job_types), strict=True)
     queue(store, "reissued", stack(requests))
-    return stack(tracked)
+    lost = stack(tracked)
+    unqueued = lost.where(F.col("progress") == "to send").join(outbox(store, "reissued").read(), RECORD, "left_anti")
+    store.report("not_reissued", unqueued)
+    return lost

@@ -26,7 +26,7 @@ from hamgam.operators.mappings import (
     translate,
     with_default,
 )
-from hamgam.operators.verdicts import first_of, rule
+from hamgam.operators.verdicts import first_of, rule, waits_for
 from hamgam.plans.sync.deals import open_deals
 from hamgam.plans.sync.job import SyncJob
 from hamgam.plans.sync.outboxes import queue
@@ -107,7 +107,7 @@ class InvoiceSync(SyncJob):
         return F.when(F.col("is_sendable"), F.col("answer.returned_id"))
 
     def document(self, is_edit: bool) -> Column:
-        lines = F.transform("lines", _line_object)
+        lines = F.transform("lines", line_object)
         invoice = {
             "title": F.col("title"),
             "invoiceType": SALES_INVOICE,
@@ -126,7 +126,7 @@ class InvoiceSync(SyncJob):
         return to_document(invoice | {"items": lines, "personIDs": []})
 
     def follow_ups(self, outcomes: DataFrame) -> list[DataFrame]:
-        accepted = outcomes.where((F.col("outcome") == WAITING) & (F.col("reason") == CONFIRM))
+        accepted = outcomes.where(waits_for(CONFIRM))
         return [confirmation_requests(with_confirmation(accepted, F.col("answer")))]
 
     def side_steps(self, outcomes: DataFrame, tag: str) -> list[Callable[[], object]]:
@@ -174,7 +174,8 @@ def confirmation_requests(invoices: DataFrame) -> DataFrame:
     return as_requests(invoices, CONFIRM_CALL.with_body(to_document(fields)))
 
 
-def _line_object(line: Column) -> Column:
+def line_object(line: Column) -> Column:
+    """One of a unit's `lines` under the CRM's names."""
     discount_type, discount_amount, discount_percent = discount_fields(line["discount"])
     return record(
         {

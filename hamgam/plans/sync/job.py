@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hamgam.functions.text import sentence
 from hamgam.operators.answers import CREATE, EDIT, answer_column, answer_to, first_call, with_call
 from hamgam.operators.joins import stack
-from hamgam.operators.verdicts import first_of, verdict
+from hamgam.operators.verdicts import first_of, verdict, waits_for
 from hamgam.operators.write_back import apply_outcomes
 from hamgam.plans.sync.outboxes import queue, write_documents
 from hamgam.plans.sync.summary import item_details, summarise
@@ -25,7 +25,7 @@ from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.run_log import RunLog
 from hamgam.sources.store import Store
-from hamgam.tables import FAILED, SYNCED, WAITING, SourceTable
+from hamgam.tables import FAILED, SYNCED, SourceTable
 
 DEFAULT_OWNER_ID = 1
 SHOWN_OUTCOME = ["idd", "call_type", "outcome", "reason", "target_id"]
@@ -82,6 +82,10 @@ class SyncJob(ABC):
         """Add what only documents need, so that it is gathered for the units to be sent alone."""
         return units
 
+    def fits_one_request(self) -> Column:
+        """Whether a resolved unit's contents are few enough to be gathered in one row."""
+        return F.lit(True)
+
     def follow_ups(self, outcomes: DataFrame) -> list[DataFrame]:
         """The requests owed besides creates and edits."""
         return []
@@ -134,7 +138,7 @@ class SyncJob(ABC):
 
     def owed_requests(self, outcomes: DataFrame) -> DataFrame:
         """Every call that the outcomes wait for or lead to. None of them has an answer."""
-        unsent = outcomes.where((F.col("outcome") == WAITING) & F.col("reason").isin(CREATE, EDIT))
+        unsent = outcomes.where(waits_for(CREATE, EDIT) & self.fits_one_request())
         return stack([self.requests(self.with_contents(unsent)), *self.follow_ups(outcomes)])
 
     def write_documents(self, name: str, units: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from hamgam.operators.answers import (
 )
 from hamgam.operators.joins import lookup
 from hamgam.operators.mappings import LISTED_CATEGORY, PRODUCT_TYPE, PRODUCT_UNIT, merge_mappings, translate
-from hamgam.operators.verdicts import first_of, rule
+from hamgam.operators.verdicts import first_of, rule, waits_for
 from hamgam.plans.sync.job import SHOWN_OUTCOME, SyncJob
 from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.work import Selection, open_answers, open_units
@@ -91,7 +91,7 @@ class ProductSync(SyncJob):
         return to_document({"id": F.col("known_id")} | product if is_edit else product)
 
     def follow_ups(self, outcomes: DataFrame) -> list[DataFrame]:
-        held_up = outcomes.where((F.col("outcome") == WAITING) & (F.col("reason") == CATEGORY))
+        held_up = outcomes.where(waits_for(CATEGORY))
         return [category_requests(held_up.select("service_group", "category_asked_after").distinct())]
 
 

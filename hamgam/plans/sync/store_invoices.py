@@ -1,20 +1,24 @@
 """Shop invoices: a header with any number of lines."""
 
-from collections.abc import Sequence
-from functools import cached_property
+import logging
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hamgam.functions.jalali import jalali_stamp
+from hamgam.functions.json_values import to_json_text
 from hamgam.functions.money import count_or_one, whole_or_zero_if_negative
 from hamgam.functions.text import non_zero
+from hamgam.operators.answers import CREATE, EDIT
 from hamgam.operators.dependencies import line_needs_product, needs_lines, with_line_verdict, with_product
-from hamgam.operators.joins import lookup
+from hamgam.operators.joins import lookup, stack
 from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION, PRODUCT_UNIT, translate
 from hamgam.operators.ordering import id_blocks, numbered
-from hamgam.operators.verdicts import first_of
-from hamgam.plans.sync.invoices import InvoiceSync, discount_fields, needs_bank_account
+from hamgam.operators.verdicts import first_of, waits_for
+from hamgam.plans.sync.invoices import InvoiceSync, discount_fields, line_object, needs_bank_account
 from hamgam.plans.sync.job import SHOWN_OUTCOME
 from hamgam.plans.work import Selection, open_lines
 from hamgam.sources.folders import materialize
@@ -22,6 +26,10 @@ from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_HEADERS, INVOICE_ITEMS, SYNCED
 
 LINE_FIELDS = ["product_id", "unit_id", "quantity", "unit_price", "discount", "line_index", "title", "product_type"]
+# About 25 MB of JSON, which is more than a web server takes in one request.
+MAX_LINES_PER_REQUEST = 100_000
+
+logger = logging.getLogger(__name__)
 
 
 class StoreInvoiceSync(InvoiceSync):
@@ -80,6 +88,32 @@ class StoreInvoiceSync(InvoiceSync):
         )
         return units.join(lines, "record_key")
 
+    def fits_one_request(self) -> Column:
+        return F.col("line_count") <= MAX_LINES_PER_REQUEST
+
+    def side_steps(self, outcomes: DataFrame, tag: str) -> list[Callable[[], object]]:
+        return [*super().side_steps(outcomes, tag), partial(self.write_oversized, outcomes, tag)]
+
+    def write_oversized(self, outcomes: DataFrame, tag: str) -> None:
+        """Write the documents that are too long for one request in pieces, to `oversized_invoices`.
+
+        The piece at `place` 0 is the document with an empty list of lines, and each line follows
+        at its place. Such an invoice stays WAITING until operators import or split it, and
+        meanwhile can't exhaust a task and so hold up all others.
+        """
+        oversized = outcomes.where(waits_for(CREATE, EDIT) & ~self.fits_one_request())
+        pieces = self.store.dataset("oversized_invoices")
+        if oversized.isEmpty() and not pieces.current():
+            return
+        invoices = oversized.select(F.col("record_key").alias("invoice_vid"), "warehouse_id")
+        lines = numbered_lines(lookup(self.lines, invoices, "invoice_vid", "inner"))
+        no_lines = F.array().cast(ArrayType(lines.select(*LINE_FIELDS).schema))
+        frames = self.requests(oversized.withColumn("lines", no_lines)).select("record_key", F.lit(0), "body")
+        contents = lines.select("invoice_vid", "place", to_json_text(line_object(F.struct(*LINE_FIELDS))))
+        written = pieces.replace(stack(part.toDF("invoice_vid", "place", "piece") for part in (frames, contents)), tag)
+        if not written.isEmpty():
+            logger.warning("Some shop invoices are too long to be sent; their documents are in %s", pieces.folder.path)
+
     def sales(self, outcomes: DataFrame) -> DataFrame:
         invoices = outcomes.where(F.col("outcome") == SYNCED).select(
             F.col("record_key").alias("invoice_vid"), F.col("title").alias("invoice_title"), "contact_id", "owner_id"
@@ -100,6 +134,12 @@ def with_line_defaults(lines: DataFrame) -> DataFrame:
     )
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """The lines with all defaults and their `place` in the invoice, without gathering an invoice in one task."""
+    placed = numbered(id_blocks(with_line_defaults(lines)), ["invoice_vid"], ["idd"], "place")
+    return placed.withColumn("line_index", F.coalesce("line_index", "place"))
+
+
 def sync_store_invoices(
     spark: SparkSession,
     data_dir: str,
@@ -133,11 +173,10 @@ def store_invoice_documents(spark: SparkSession, data_dir: str, state_dir: str |
 
 def store_invoice_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The lines of all open shop invoices as the CRM wants them: defaulted, numbered, discounts encoded."""
-    lines = with_line_defaults(open_lines(Store(spark, data_dir, state_dir)))
+    lines = numbered_lines(open_lines(Store(spark, data_dir, state_dir)))
     discount_type, discount_amount, discount_percent = discount_fields(F.col("discount"))
-    return numbered(id_blocks(lines), ["invoice_vid"], ["idd"], "place").select(
-        *("idd", "invoice_vid", "title", "product_type", "quantity", "unit_price"),
-        F.coalesce("line_index", "place").alias("line_index"),
+    return lines.select(
+        *("idd", "invoice_vid", "title", "product_type", "quantity", "unit_price", "line_index"),
         discount_type.alias("discount_type"),
         discount_amount.alias("discount_amount"),
         discount_percent.alias("discount_percent"),

@@ -36,6 +36,7 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # JSON allows a key to come twice in an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

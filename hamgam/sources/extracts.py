@@ -37,10 +37,15 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def add_new_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
-    """Append the rows whose id the table doesn't have yet, and return them."""
+    """Append the rows whose id the table doesn't have yet, each once, and return them.
+
+    The ids are checked alone first. Usually none repeats, and then whole rows need no shuffle.
+    """
     row_id = id_column(table)
     known = store.table(table, missing_ok=True).select(row_id).distinct()
-    return store.append_to_table(table, rows.dropDuplicates([row_id]).join(known, row_id, "left_anti"))
+    if not stack([known, rows.select(row_id)]).groupBy(row_id).count().where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates([row_id]).join(known, row_id, "left_anti")
+    return store.append_to_table(table, rows)
 
 
 def quarantined(store: Store, table: str) -> DataFrame:
@@ -49,14 +54,13 @@ def quarantined(store: Store, table: str) -> DataFrame:
 
 def load_extract(store: Store, table: str, path: str) -> None:
     """Add an extract's rows to the table, and its unreadable lines to `quarantine/`; neither twice."""
-    is_rejected = F.col("row").isNull()
-    lines = read_extract(store.spark, path, table)
     # Parsed once for both writes, keeping the raw text only where it is needed.
-    parsed = lines.select("row", F.when(is_rejected, F.struct(*REJECTED_LINE.names)).alias("line"))
-    parsed.persist(StorageLevel.DISK_ONLY)
+    if_rejected = (F.when(F.col("row").isNull(), F.col(name)).alias(name) for name in REJECTED_LINE.names)
+    parsed = read_extract(store.spark, path, table).select("row.*", *if_rejected).persist(StorageLevel.DISK_ONLY)
+    is_rejected = F.col("raw_line").isNotNull()
     try:
-        add_new_rows(store, table, parsed.where(~is_rejected).select("row.*"))
-        rejected = parsed.where(is_rejected).select("line.*")
+        add_new_rows(store, table, parsed.where(~is_rejected))
+        rejected = parsed.where(is_rejected).select(*REJECTED_LINE.names)
         unseen = lookup(rejected, quarantined(store, table).distinct(), REJECTED_LINE.names, "left_anti")
         store.dataset(f"quarantine/{table}").append(unseen)
     finally:

@@ -30,6 +30,10 @@ class Folder:
     def file_count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
+    def size_in_bytes(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file. It appears at once or not at all, on object stores too."""
         file_system, path = (self / name)._resolve()

@@ -1,10 +1,12 @@
 """Arriving files as a stream, and running a stream over what has arrived."""
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hamgam.sources.datasets import Dataset
@@ -14,6 +16,10 @@ from hamgam.sources.store import Store
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+BACKFILL_BYTES_PER_STATE_PARTITION = 256 * 2**20
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 def inbox(store: Store, table: str) -> Folder:
@@ -33,6 +39,7 @@ class StreamJob:
         self.store = store
         self.folder = store.state / f"streams/{name}"
         self._results: list[Dataset] = []
+        self._backfills: list[Folder] = []
 
     def dataset(self, name: str) -> Dataset:
         """A result of this job, which batches write to under their `batch_tag`."""
@@ -57,6 +64,7 @@ class StreamJob:
             return reader.options(**options).parquet(folder.path)
 
         backfill = Dataset(self.folder / f"backfill/{table}").commit(write_backfill, tag="start").folder
+        self._backfills.append(backfill)
         new_files = inbox(self.store, table)
         new_files.touch("_KEEP")
         files_per_batch = math.ceil(backfill.file_count("*.parquet") / BACKFILL_BATCHES)
@@ -72,18 +80,33 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
             on_batch(batch, batch_id)
 
-        query = (
+        query = self._start(
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(availableNow=True)
             .foreachBatch(process)
-            .start()
         )
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start with a state partition per core, or more if the backfill calls for it.
+
+        Spark would take the session's shuffle partitions, which are meant to be merged at run
+        time. State partitions never are, and each is a database that every batch has to commit.
+        """
+        spark = self.store.spark
+        by_size = sum(backfill.size_in_bytes() for backfill in self._backfills) // BACKFILL_BYTES_PER_STATE_PARTITION
+        with _starting:
+            usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+            spark.conf.set(_SHUFFLE_PARTITIONS, max(by_size, spark.sparkContext.defaultParallelism))
+            try:
+                return writer.start()
+            finally:
+                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it. For use with `catch_up`.

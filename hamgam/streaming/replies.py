@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamgam.functions.json_values import record
 from hamgam.operators.answers import CALL_KEY, CONFIRM, CREATE, EDIT, answers, read_replies, with_call
 from hamgam.operators.joins import lookup, stack
 from hamgam.plans.work import RECORD, open_units
@@ -25,6 +26,7 @@ DAILY_HEALTH = schema_of(
     total_ms=LONG,
     max_ms=INT,
 )
+CONFIRMATION = schema_of(source_table=TEXT, record_key=TEXT, answered_at=MOMENT)
 ALERT = schema_of(response_id=LONG, source_table=TEXT, record_key=TEXT, invoice_id=LONG, accepted_at=MOMENT)
 PRODUCT_OUTCOME = schema_of(service_vid=TEXT, call_type=TEXT, response_id=LONG, fetch_status=TEXT, target_id=LONG)
 
@@ -92,39 +94,42 @@ def stream_unconfirmed_invoices(spark: SparkSession, data_dir: str, state_dir: s
     replies = job.arrivals("api_responses", REPLY_COLUMNS)
     of_invoices = replies.where(F.col("source_table").isin(names(INVOICE_TABLES)) & F.col("record_key").isNotNull())
     successes = read_replies(of_invoices).where("ok").select("response_id", *CALL_KEY, "returned_id", "answered_at")
-    alerts, confirmed = job.dataset("alerts"), job.dataset("confirmed_hours")
+    alerts, confirmed = job.dataset("alerts"), job.dataset("confirmations")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        hours = confirmed.append(confirmed_hours(batch.where(F.col("call_type") == CONFIRM)), batch_tag(batch_id))
+        confirmed.append(batch.where(F.col("call_type") == CONFIRM).select(*CONFIRMATION.names), batch_tag(batch_id))
         accepted = batch.where(F.col("call_type").isin(CREATE, EDIT) & F.col("returned_id").isNotNull())
         opened = accepted.select("response_id", *RECORD, "returned_id", "answered_at").toDF(*ALERT.names)
         in_doubt = stack([alerts.read(ALERT), opened]).distinct()
-        alerts.replace(unconfirmed(in_doubt, confirmed.read(hours.schema)), batch_tag(batch_id))
+        alerts.replace(unconfirmed(in_doubt, confirmed.read(CONFIRMATION)), batch_tag(batch_id))
 
     job.catch_up(successes, on_batch)
     return alerts.read(ALERT)
 
 
 def confirmed_hours(confirmations: DataFrame) -> DataFrame:
-    """Per record and clock `hour`, the `first` and `last` time it was confirmed."""
-    return confirmations.groupBy(*RECORD, _hour_number("answered_at").alias("hour")).agg(
-        F.min("answered_at").alias("first"), F.max("answered_at").alias("last")
+    """Per record and clock `hour`, its `last` confirmation in that hour and its first in the `next`."""
+    hour, moment = _hour_number("answered_at"), F.col("answered_at")
+    in_own_hour = record({"hour": hour, "last": moment, "next": None})
+    in_hour_before = record({"hour": hour - 1, "last": None, "next": moment})
+    return (
+        confirmations.select(*RECORD, F.inline(F.array(in_own_hour, in_hour_before)))
+        .groupBy(*RECORD, "hour")
+        .agg(F.max("last").alias("last"), F.min("next").alias("next"))
     )
 
 
-def unconfirmed(acceptances: DataFrame, hours: DataFrame) -> DataFrame:
+def unconfirmed(acceptances: DataFrame, confirmations: DataFrame) -> DataFrame:
     """The acceptances without a confirmation from `accepted_at` to an hour later, ends included.
 
-    That span is the end of one clock hour and the start of the next, so two equi-joins decide
+    That span is the end of one clock hour and the start of the next, so one equi-join decides
     it. Acceptances are never paired with confirmations, however many a record has of both.
     """
-    hour = _hour_number("accepted_at")
-    merged = hours.groupBy(*RECORD, "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    same_hour = lookup(acceptances.withColumn("hour", hour), merged.drop("first"), [*RECORD, "hour"])
-    both_hours = lookup(same_hour.withColumn("hour", hour + 1), merged.drop("last"), [*RECORD, "hour"])
+    hours = confirmed_hours(confirmations)
+    timed = lookup(acceptances.withColumn("hour", _hour_number("accepted_at")), hours, [*RECORD, "hour"])
     deadline = F.col("accepted_at") + F.expr("INTERVAL 1 HOUR")
-    is_confirmed = (F.col("last") >= F.col("accepted_at")) | (F.col("first") <= deadline)
-    return both_hours.where(~is_confirmed.eqNullSafe(True)).select(*acceptances.columns)
+    is_confirmed = (F.col("last") >= F.col("accepted_at")) | (F.col("next") <= deadline)
+    return timed.where(~is_confirmed.eqNullSafe(True)).select(*acceptances.columns)
 
 
 def _hour_number(moment: str) -> Column:

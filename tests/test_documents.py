@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from hamgam.expected import assemble
+from hamgam.plans.sync import store_invoices
 from hamgam.plans.sync.contacts import contact_address_updates, contact_create_documents, contact_custom_fields
 from hamgam.plans.sync.exchange import reissue_missing_targets, write_request_outbox
 from hamgam.plans.sync.invoices import invoice_confirmations
@@ -252,3 +253,31 @@ def test_lost_records_are_sent_again_without_their_id(site):
     assert set(reissued) == {("s1", "create"), ("h1", "create")}
     assert not any("id" in body for body in reissued.values())
     assert reissued["h1", "create"]["items"] == [INVOICE_LINE]
+
+
+def test_a_lost_record_that_fails_a_check_is_reported_and_not_queued(site):
+    gone = reply("services", "s1", "edit", {}, 404)
+    club = site(id_mappings=mappings(ProductUnit={}), services=[SERVICE | {"target_id": 600}], api_responses=[gone])
+    club.run(reissue_missing_targets)
+    assert club.requests("outbox/reissued") == {}
+    assert rows_of(club.written("reports/not_reissued"), "record_key", "lost_id") == [("s1", 600)]
+
+
+def test_the_pieces_of_an_oversized_invoice_make_up_its_whole_document(site, monkeypatch):
+    odd = [{"line_index": 9}, {"title": None}, {"quantity": 0, "discount": Decimal("7.5")}, {"unit_price": None}]
+    club = site(
+        id_mappings=mappings(),
+        memberships=[SYNCED_MEMBER],
+        services=[SYNCED_SERVICE],
+        invoice_headers=[HEADER, HEADER | {"invoice_vid": "short"}],
+        invoice_items=[LINE | {"invoice_vid": "short"}, *(LINE | changes for changes in odd)],
+    )
+    with monkeypatch.context() as patch:
+        patch.setattr(store_invoices, "MAX_LINES_PER_REQUEST", 3)
+        assert rows_of(club.run(store_invoices.sync_store_invoices), "outcome") == [("WAITING",)] * 2
+    assert list(club.requests("outbox/sync_store_invoices")) == [("short", "create")]
+    frame, *lines = (json.loads(piece) for _, piece in rows_of(club.written("oversized_invoices"), "place", "piece"))
+
+    club.run(store_invoices.sync_store_invoices)
+    assert club.requests("outbox/sync_store_invoices")["h1", "create"] == frame | {"items": lines}
+    assert club.written("oversized_invoices").isEmpty()

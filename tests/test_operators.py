@@ -1,7 +1,7 @@
 """The general operators, against brute force on small rows."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import Window
@@ -112,8 +112,9 @@ def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
     assert found.count() == sum(len(cluster) > 1 for cluster in clusters.values())
 
 
+@pytest.mark.parametrize("crowd", [1, 6, 1000])
 @pytest.mark.parametrize("long_name", [5, 9, 30])
-def test_no_close_pair_of_names_is_missed(spark, long_name):
+def test_no_close_pair_of_names_is_missed(spark, crowd, long_name):
     rng = random.Random(long_name)
 
     def mistyped(name: str) -> str:
@@ -125,5 +126,12 @@ def test_no_close_pair_of_names_is_missed(spark, long_name):
     stems = ["".join(rng.choices("abی😀", k=length)) for length in [*range(14), 29, 30, 31, 32, 33, 90]]
     people = [(f"p{n:03d}", rng.randrange(2), mistyped(stem)) for n, stem in enumerate(stems * 12)]
     pairs = ((a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(people, 2) if a[1] == b[1])
-    found = similar_pairs(spark.createDataFrame(people, "id string, block int, name string"), long_name)
+    found = similar_pairs(spark.createDataFrame(people, "id string, block int, name string"), crowd, long_name)
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_segments_alone_find_every_close_pair_of_all_short_names(spark):
+    names = ["".join(letters) for length in range(8) for letters in product("ab", repeat=length)]
+    pairs = ((a, b, edit_distance(a, b)) for a, b in combinations(sorted(names), 2))
+    people = spark.createDataFrame([(name, 0, name) for name in names], "id string, block int, name string")
+    assert_same_rows(similar_pairs(people, crowd=10_000), [pair for pair in pairs if pair[2] <= 2])

@@ -18,7 +18,16 @@ from hamgam.streaming.records import (
     stream_work_units,
 )
 from hamgam.streaming.replies import stream_api_health, stream_product_answers, stream_unconfirmed_invoices
-from tests.helpers import INPUT_TABLES, NOON, assert_same_rows, reply, rows_of, sql_tables, stored_rows
+from tests.helpers import (
+    INPUT_TABLES,
+    NOON,
+    assert_same_rows,
+    reply,
+    rows_of,
+    session_settings,
+    sql_tables,
+    stored_rows,
+)
 
 FEEDS = {
     stream_work_units: ["memberships"],
@@ -115,3 +124,12 @@ def test_a_keyed_table_stays_right_through_merges_and_replays(spark, site):
         expected |= rows
         assert_same_rows(table.read(), expected.items())
         assert len(table.dataset.current()) <= 3
+
+
+def test_state_is_partitioned_by_cores_and_not_by_the_sessions_shuffle_setting(spark, site):
+    club = site(invoice_headers=[{"person_ref": "m1"}])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        club.run(stream_member_activity)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    partitions = Path(club.state_dir).glob("streams/*/checkpoint/state/0/[0-9]*")
+    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
