@@ -1,6 +1,7 @@
 """Fetching rows by column conditions and by substring."""
 
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -59,12 +60,11 @@ def find_newest(rows: DataFrame, conditions: dict[str, object]) -> DataFrame:
     return fetch(rows, conditions, [F.desc("idd")], limit=1)
 
 
-def contains_pattern(column: str, pattern: str, literal: bool = False) -> Column:
+def contains_pattern(column: str, pattern: str, literal: bool = False, ignore_case: bool = False) -> Column:
     """Whether a column of any type, as text, contains the pattern.
 
     Unless it is `literal`, '_' stands for any one character and '%' for any run of them.
     """
+    escaped = re.sub(r"[\\%_]" if literal else r"\\", r"\\\g<0>", pattern)
     text = F.col(column).cast("string")
-    if literal:
-        return text.contains(pattern)
-    return text.like("%" + pattern.replace("\\", "\\\\") + "%")
+    return text.ilike(f"%{escaped}%") if ignore_case else text.like(f"%{escaped}%")

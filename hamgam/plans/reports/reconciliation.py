@@ -47,7 +47,7 @@ def stray_crm_records(spark: SparkSession, data_dir: str, state_dir: str | None
 def missed_deals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The sales of active triggers on synced invoices that have no deal in the link log, and why.
 
-    A deal gets one try and never fails its invoice, so nothing else shows these. The `cause` is
+    A deal that goes wrong never fails its invoice, so nothing else shows these. The `cause` is
     'link missing' (`append_deal_links` mends that), 'refused', 'no price' or 'never sent'.
     """
     store = Store(spark, data_dir, state_dir)

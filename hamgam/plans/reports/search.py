@@ -58,14 +58,14 @@ def searchable_columns(table: str) -> list[str]:
     return sorted(SEARCHABLE[table].split())
 
 
-def matching_rows(store: Store, search: Search, literal: bool = False) -> DataFrame:
+def matching_rows(store: Store, search: Search, literal: bool = False, ignore_case: bool = False) -> DataFrame:
     """The whole rows that a search finds. Searches outside the allow-list, and empty ones, are refused."""
     table, column, pattern = search
     if column not in (allowed := searchable_columns(table)):
         raise Refused(f"Column {column!r} of {table} can't be searched; choose from {allowed}")
     if not pattern:
         raise Refused("A search needs a pattern")
-    return store.table(table).where(contains_pattern(column, pattern, literal))
+    return store.table(table).where(contains_pattern(column, pattern, literal, ignore_case))
 
 
 def list_searchable_columns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -83,11 +83,12 @@ def search_table(
     column: str,
     pattern: str,
     literal: bool = False,
+    ignore_case: bool = False,
     page: int = 1,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """One page of one search with all of the table's columns, in the order of their ids."""
-    rows = matching_rows(Store(spark, data_dir, state_dir), Search(table, column, pattern), literal)
+    rows = matching_rows(Store(spark, data_dir, state_dir), Search(table, column, pattern), literal, ignore_case)
     return paged(rows, [], rows.columns[:1], Pages(page_size, page, page))
 
 

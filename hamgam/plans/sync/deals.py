@@ -89,7 +89,7 @@ def choose_deals(sales: DataFrame, store: Store, item_table: SourceTable) -> Dat
         F.coalesce(filled("invoice_title"), F.lit(UNTITLED_INVOICE)),
     )
     amount = times("unit_price", "quantity")
-    deal = F.struct(title.alias("title"), amount.alias("amount"), *DEAL_IDS)
+    deal = F.struct(title.alias("title"), amount.alias("amount"), *DEAL_IDS, "invoice_reply")
     triggered = sales.dropna(subset=["item_key", "unit_price", "quantity"]).join(active_triggers(store), "product_id")
     first_versions = triggered.groupBy(*SALE).agg(F.min_by(deal, "idd").alias("deal")).select(*SALE, "deal.*")
     opened = deal_answers(store, item_table).select("item_key", "deal_id", "created_on")
@@ -97,6 +97,7 @@ def choose_deals(sales: DataFrame, store: Store, item_table: SourceTable) -> Dat
 
 
 def deal_requests(deals: DataFrame, item_table: SourceTable) -> DataFrame:
+    """One request per deal. A refusal from before its invoice was last accepted doesn't count as its answer."""
     fields = {
         "title": F.col("title"),
         "amount": F.col("amount"),
@@ -107,8 +108,9 @@ def deal_requests(deals: DataFrame, item_table: SourceTable) -> DataFrame:
         "description": sentence(DESCRIPTION, "invoice_vid"),
     }
     keys = {"source_table": F.lit(item_table.name), "group_key": F.col("invoice_vid"), "record_key": F.col("item_key")}
+    asked_after = {"after_response_id": F.when(F.col("deal_id").isNull(), F.col("invoice_reply"))}
     body = to_document(fields | dict.fromkeys(EMPTY_LISTS, []))
-    return as_requests(deals.withColumns(keys), DEAL_CALL.with_body(body))
+    return as_requests(deals.withColumns(keys | asked_after), DEAL_CALL.with_body(body))
 
 
 def append_links(store: Store, opened: DataFrame, tag: str | None = None) -> DataFrame:

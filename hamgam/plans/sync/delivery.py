@@ -63,7 +63,9 @@ def gather_answers(job: SyncJob, crm: Crm) -> None:
     run that follows rewrites it once.
     """
     while True:
-        queue(job.store, job.job_id, job.owed_requests(materialize(job.outcomes())))
+        outcomes = materialize(job.outcomes())
+        job.stage_in_flight(outcomes).publish()
+        queue(job.store, job.job_id, job.owed_requests(outcomes))
         if deliver(job.store, crm, [job.job_id]).isEmpty():
             return
 

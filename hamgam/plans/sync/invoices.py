@@ -34,7 +34,7 @@ from hamgam.plans.work import RECORD, open_answers, open_units
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.store import Store
-from hamgam.tables import FAILED, INVOICE_HEADERS, INVOICE_TABLES, SERVICE_INVOICES, WAITING, SourceTable
+from hamgam.tables import FAILED, INVOICE_HEADERS, INVOICE_TABLES, SERVICE_INVOICES, SYNCED, WAITING, SourceTable
 
 CONFIRM_CALL = Call(CONFIRM, "PUT", "Invoice/groupUpdateStatus")
 # The CRM's codes for a sales invoice and for the confirmed status.
@@ -77,8 +77,8 @@ class InvoiceSync(SyncJob):
     answer_fields = (*SyncJob.answer_fields, "answered_at")
 
     @abstractmethod
-    def sales(self, outcomes: DataFrame) -> DataFrame:
-        """The lines of the SYNCED invoices, as `choose_deals` reads them."""
+    def sales(self, synced: DataFrame) -> DataFrame:
+        """The lines of the synced invoices, as `choose_deals` reads them."""
 
     @property
     def person_key(self) -> str:
@@ -133,7 +133,8 @@ class InvoiceSync(SyncJob):
         return [partial(self.open_deals, outcomes, tag)] if self.store.settings.deals_enabled else []
 
     def open_deals(self, outcomes: DataFrame, tag: str | None = None) -> DataFrame:
-        return open_deals(self.store, self.sales(outcomes), self.item_table, tag)
+        synced = outcomes.where(F.col("outcome") == SYNCED).withColumn("invoice_reply", F.col("answer.response_id"))
+        return open_deals(self.store, self.sales(synced), self.item_table, tag)
 
 
 def needs_bank_account() -> Column:

@@ -18,14 +18,23 @@ from hamgam.operators.verdicts import first_of, verdict, waits_for
 from hamgam.operators.write_back import apply_outcomes
 from hamgam.plans.sync.outboxes import queue, write_documents
 from hamgam.plans.sync.summary import item_details, summarise
-from hamgam.plans.work import ALL_WORK, SPENT_ANSWER, Selection, open_units, spent_answers, with_answers
+from hamgam.plans.work import (
+    ALL_WORK,
+    IN_FLIGHT,
+    SPENT_ANSWER,
+    Selection,
+    in_flight,
+    open_units,
+    spent_answers,
+    with_answers,
+)
 from hamgam.session import run_all
 from hamgam.sources.datasets import PART, Version
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.run_log import RunLog
 from hamgam.sources.store import Store
-from hamgam.tables import FAILED, SYNCED, SourceTable
+from hamgam.tables import FAILED, SYNCED, WAITING, SourceTable
 
 DEFAULT_OWNER_ID = 1
 SHOWN_OUTCOME = ["idd", "call_type", "outcome", "reason", "target_id"]
@@ -141,6 +150,11 @@ class SyncJob(ABC):
         unsent = outcomes.where(waits_for(CREATE, EDIT) & self.fits_one_request())
         return stack([self.requests(self.with_contents(unsent)), *self.follow_ups(outcomes)])
 
+    def stage_in_flight(self, outcomes: DataFrame, tag: str | None = None) -> Version:
+        """Note these units as in flight, but for those that can't be sent and so would stay there for good."""
+        sent = outcomes.where(F.col("is_sendable") & F.col("record_key").isNotNull() & self.fits_one_request())
+        return in_flight(self.store, self.table).stage(sent.select(*IN_FLIGHT.names).write.parquet, tag=tag)
+
     def write_documents(self, name: str, units: DataFrame) -> DataFrame:
         """Write sendable units as JSON under `documents/`, for a look before sending, and return them."""
         stored = materialize(self.with_contents(units).withColumn("call_type", first_call()))
@@ -165,14 +179,15 @@ class SyncJob(ABC):
                 prepare()
             outcomes = decisions.replace(self.outcomes(), run.tag)
             summary = summarise(self.job_id, self.subject, outcomes)
-            details, write_back, *_ = run_all(
+            details, write_back, still_out, *_ = run_all(
                 store.spark,
                 lambda: item_details(run, summary, self.log_items(outcomes)),
                 lambda: self._stage_write_back(outcomes, run.tag) if summary.decided else [],
+                lambda: self.stage_in_flight(outcomes.where(F.col("outcome") == WAITING), run.tag),
                 lambda: queue(store, self.job_id, self.owed_requests(outcomes), run.tag),
                 *self.side_steps(outcomes, run.tag),
             )
-            for version in write_back:
+            for version in (*write_back, still_out):
                 version.publish()
             run.log(summary.run_status, summary.message, details)
         return outcomes

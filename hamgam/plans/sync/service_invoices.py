@@ -16,7 +16,7 @@ from hamgam.plans.sync.invoices import InvoiceSync, needs_bank_account
 from hamgam.plans.sync.job import SHOWN_OUTCOME
 from hamgam.plans.work import Selection
 from hamgam.sources.store import Store
-from hamgam.tables import SERVICE_INVOICES, SYNCED
+from hamgam.tables import SERVICE_INVOICES
 
 
 class ServiceInvoiceSync(InvoiceSync):
@@ -61,11 +61,11 @@ class ServiceInvoiceSync(InvoiceSync):
         }
         return units.withColumn("lines", F.array(record(line)))
 
-    def sales(self, outcomes: DataFrame) -> DataFrame:
+    def sales(self, synced: DataFrame) -> DataFrame:
         """Service deals all carry the stand-in for an invoice title, never the invoice's own."""
         keys = {"invoice_vid": F.col("record_key"), "item_key": F.col("record_key")}
         titles = {"item_title": F.col("service_title"), "invoice_title": F.lit("")}
-        return outcomes.where(F.col("outcome") == SYNCED).withColumns(keys | titles)
+        return synced.withColumns(keys | titles)
 
 
 def sync_service_invoices(

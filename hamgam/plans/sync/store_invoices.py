@@ -23,7 +23,7 @@ from hamgam.plans.sync.job import SHOWN_OUTCOME
 from hamgam.plans.work import Selection, open_lines
 from hamgam.sources.folders import materialize
 from hamgam.sources.store import Store
-from hamgam.tables import INVOICE_HEADERS, INVOICE_ITEMS, SYNCED
+from hamgam.tables import INVOICE_HEADERS, INVOICE_ITEMS
 
 LINE_FIELDS = ["product_id", "unit_id", "quantity", "unit_price", "discount", "line_index", "title", "product_type"]
 # About 25 MB of JSON, which is more than a web server takes in one request.
@@ -114,10 +114,9 @@ class StoreInvoiceSync(InvoiceSync):
         if not written.isEmpty():
             logger.warning("Some shop invoices are too long to be sent; their documents are in %s", pieces.folder.path)
 
-    def sales(self, outcomes: DataFrame) -> DataFrame:
-        invoices = outcomes.where(F.col("outcome") == SYNCED).select(
-            F.col("record_key").alias("invoice_vid"), F.col("title").alias("invoice_title"), "contact_id", "owner_id"
-        )
+    def sales(self, synced: DataFrame) -> DataFrame:
+        named = synced.withColumnsRenamed({"record_key": "invoice_vid", "title": "invoice_title"})
+        invoices = named.select("invoice_vid", "invoice_title", "invoice_reply", "contact_id", "owner_id")
         lines = self.lines.withColumnsRenamed({"item_vid": "item_key", "title": "item_title"})
         return lookup(lines, invoices, "invoice_vid", "inner")
 

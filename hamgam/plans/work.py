@@ -21,6 +21,7 @@ RECORD = ["source_table", "record_key"]
 GROUP = ["source_table", "group_key"]
 
 SPENT_ANSWER = schema_of(source_table=TEXT, spent_key=TEXT, spent_through=LONG)
+IN_FLIGHT = schema_of(group_key=TEXT, newest_idd=LONG)
 CAN_BE_HELD_BACK = ("deleted", "skipped")
 
 
@@ -65,8 +66,15 @@ def stacked_rows(store: Store, columns: Sequence[str], tables: tuple[SourceTable
 def open_units(
     store: Store, table: SourceTable, carry: Sequence[str] = (), selection: Selection = ALL_WORK
 ) -> DataFrame:
-    """A table's units from its start point on."""
+    """A table's units from its start point on.
+
+    A group that is `in_flight` keeps the unit whose calls are out. Its later versions wait until
+    that one is settled, or they would take its answer for their own, or create the record again.
+    """
     rows, in_scope, pending = selection.rows(store, table), store.settings.in_scope(table), selection.pending(table)
+    if (sent := in_flight(store, table)).current():
+        marked = lookup(rows, sent.read(IN_FLIGHT).toDF(table.group_key, "sent_through"), table.group_key)
+        rows = marked.where(F.col("idd") <= F.coalesce("sent_through", "idd"))
     if selection.batch_size is None:
         return units(rows.where(in_scope), table, carry, pending)
     return units(next_batch(rows, table.group_key, in_scope, selection.batch_size, pending), table, carry, pending)
@@ -84,6 +92,11 @@ def open_lines(store: Store, invoices: DataFrame | None = None) -> DataFrame:
     return lookup(live_lines(store.table("invoice_items")), wanted, "invoice_vid", "left_semi")
 
 
+def in_flight(store: Store, table: SourceTable) -> Dataset:
+    """The groups that have been queued but not settled, each with the `newest_idd` that it had then."""
+    return store.dataset(f"in_flight/{table.name}")
+
+
 def spent_answers(store: Store, table: SourceTable) -> Dataset:
     """Per run of a table's job, the last reply on which it settled each record."""
     return store.dataset(f"spent_answers/{table.name}")

@@ -13,7 +13,7 @@ from hamgam.plans.sync.products import sync_products
 from hamgam.plans.sync.store_invoices import sync_store_invoices
 from hamgam.sources.datasets import Version
 from hamgam.tables import MEMBERSHIPS, SYNCED_TABLE_NAMES, SourceTable
-from tests.club import MEMBER, SERVICE, SYNCED_MEMBER, accepted_sale, mappings, new_club, obliging_crm
+from tests.club import HEADER, MEMBER, SERVICE, SYNCED_MEMBER, accepted_sale, mappings, new_club, obliging_crm
 from tests.helpers import Site, assert_same_rows, bag, reply, rows_of, sql_tables
 
 ALL_ROWS = """-- uses: synced_rows
@@ -168,6 +168,26 @@ def test_a_version_entered_during_a_stop_is_not_taken_for_sent(site, stop_before
     assert club.requests("outbox/sync_products")["s1", "edit"]["sellPrice"] == 950
 
 
+def test_a_version_entered_while_a_call_is_out_waits_for_its_answer_and_then_edits(site):
+    club = site(id_mappings=mappings(), memberships=[MEMBER])
+    club.run(sync_contacts)
+    club.add("api_responses", reply("memberships", "m1", "create", {"id": 500}, response_id=1))
+    club.add("memberships", MEMBER | {"idd": 2, "member_vid": "m2"})
+    assert rows_of(club.run(sync_contacts), "idd", "outcome", "target_id") == [(1, "SYNCED", 500)]
+    club.run(sync_contacts)
+    assert list(club.requests("outbox/sync_contacts")) == [("m2", "edit")]
+
+
+def test_a_version_entered_after_a_stopped_delivery_is_not_taken_for_sent(site, stop_before):
+    club = site(id_mappings=mappings(), services=[SERVICE])
+    stop_before("outcomes/services")
+    with pytest.raises(Stop):
+        club.run(nightly_sync_cycle, jobs=["sync_products"], crm=obliging_crm())
+    club.add("services", SERVICE | {"idd": 2, "price": 950})
+    club.run(sync_products)
+    assert club.states("services") == [("SYNCED", None, 600), (None, None, None)]
+
+
 def test_named_jobs_run_alone_and_unknown_ones_are_refused(site):
     club = site(**new_club())
     club.run(nightly_sync_cycle, jobs=["sync_products"])
@@ -217,3 +237,16 @@ def test_a_refused_category_is_asked_for_again_on_retry(site):
     club.run(retry_all_failed)
     club.run(sync_products)
     assert calls_sent(club) == [("classes", "category")]
+
+
+def test_a_refused_deal_is_tried_again_only_when_its_invoice_is_synced_again(site):
+    club = site(**accepted_sale())
+    club.add("api_responses", reply("invoice_items", "l1", "deal", {"message": "Down"}, 503, response_id=3))
+    club.run(sync_store_invoices)
+    assert undelivered(club.store).isEmpty()
+
+    club.add("invoice_headers", HEADER | {"idd": 2})
+    edited = reply("invoice_headers", "h1", "edit", {"id": 700}, response_id=4)
+    club.add("api_responses", edited, reply("invoice_headers", "h1", "confirm", True, response_id=5))
+    club.run(sync_store_invoices)
+    assert rows_of(undelivered(club.store), "record_key", "call_type") == [("l1", "deal")]

@@ -94,6 +94,7 @@ def test_patterns_have_two_wildcards_and_no_escape(spark):
     texts = spark.createDataFrame([("a\nb",), ("a_b",), ("a\\b",), ("A_B",), (None,)], "text string")
     assert rows_of(texts.where(contains_pattern("text", "a_b"))) == [("a\nb",), ("a\\b",), ("a_b",)]
     assert rows_of(texts.where(contains_pattern("text", "a_b", literal=True))) == [("a_b",)]
+    assert rows_of(texts.where(contains_pattern("text", "a_B", literal=True, ignore_case=True))) == [("A_B",), ("a_b",)]
     assert rows_of(texts.where(contains_pattern("text", "a\\"))) == [("a\\b",)]
 
 
