@@ -15,7 +15,10 @@ ID_BLOCK_BITS = 20
 
 
 def id_blocks(rows: DataFrame, id_column: str = "idd", bits: int = ID_BLOCK_BITS) -> DataFrame:
-    """Blocks for ordering by a unique integer: at most 2**bits rows each, at no cost."""
+    """Blocks for ordering by a unique integer: at most 2**bits rows each, at no cost.
+
+    Meant for counters. Ids scattered over all 64 bits would get a block each; use `range_blocks` for those.
+    """
     return rows.withColumn(BLOCK, F.shiftright(id_column, bits))
 
 

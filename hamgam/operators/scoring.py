@@ -26,8 +26,9 @@ def train(examples: DataFrame) -> LogisticRegressionModel | None:
     """Fit a logistic regression to the train rows (`signals`, `label`); None unless both labels occur.
 
     Rows with equal signals and label are counted into one weighted row, which gives the same
-    fit. So the data is read once however often the optimiser iterates, and those few rows,
-    summed in a fixed order, give the same model to the last bit on every run.
+    fit. So the data is read once however often the optimiser iterates. However large it is, n
+    signals leave at most 2 * 2**n rows, and summing them in a fixed order gives the same model
+    to the last bit on every run.
     """
     patterns = materialize(examples.where(F.col("data_split") == TRAIN).groupBy("signals", "label").count())
     if patterns.select("label").distinct().count() < 2:

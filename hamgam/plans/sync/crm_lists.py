@@ -35,7 +35,7 @@ def invoicing_organizations(store: Store) -> DataFrame:
 
 def list_requests(store: Store) -> DataFrame:
     """One lookup for the categories and one per organization in use, however often they were answered before."""
-    last_reply = store.table("api_responses", missing_ok=True).agg(F.max("response_id")).scalar()
+    last_reply = store.table("api_responses").agg(F.max("response_id")).scalar()
 
     def asking(subjects: DataFrame, call: Call, parameter: str, value: Column) -> DataFrame:
         key = value.cast("string")

@@ -42,7 +42,7 @@ def is_active_trigger(store: Store) -> Column:
 
 def active_triggers(store: Store) -> DataFrame:
     """`product_id` and `funnel_level_id` of the triggers that open deals. The placeholder 0 is no product."""
-    triggers = store.table("deal_triggers", missing_ok=True)
+    triggers = store.table("deal_triggers")
     return triggers.where(is_active_trigger(store) & (F.col("product_id") != 0)).select("product_id", "funnel_level_id")
 
 
@@ -67,7 +67,7 @@ def trigger_sales(store: Store, triggers: DataFrame) -> DataFrame:
 
 def unlinked(sales: DataFrame, store: Store) -> DataFrame:
     """The sales that have no deal in the link log."""
-    return lookup(sales, store.table("deal_links", missing_ok=True).select(*SALE), SALE, "left_anti")
+    return lookup(sales, store.table("deal_links").select(*SALE), SALE, "left_anti")
 
 
 def deal_answers(store: Store, *tables: SourceTable) -> DataFrame:
@@ -115,7 +115,7 @@ def deal_requests(deals: DataFrame, item_table: SourceTable) -> DataFrame:
 
 def append_links(store: Store, opened: DataFrame, tag: str | None = None) -> DataFrame:
     """Add opened deals (one row per sale) to the link log unless it has them, and return the added links."""
-    link_id = unused_id(store.table("deal_links", missing_ok=True), "link_id")
+    link_id = unused_id(store.table("deal_links"), "link_id")
     return store.append_to_table("deal_links", unlinked(opened, store).withColumn("link_id", link_id), tag)
 
 
@@ -155,7 +155,7 @@ def append_deal_links(spark: SparkSession, data_dir: str, state_dir: str | None
     The log is what keeps a sale from opening a second deal. Old links are never rewritten.
     """
     store = Store(spark, data_dir, state_dir)
-    before = store.table("deal_links", missing_ok=True).withColumn("is_new", F.lit(False))
+    before = store.table("deal_links").withColumn("is_new", F.lit(False))
     added = link_answered_deals(store).withColumn("is_new", F.lit(True))
     return stack([before, added]).drop("link_id")
 
@@ -165,7 +165,7 @@ def deal_trigger_usage(spark: SparkSession, data_dir: str, state_dir: str | None
     store = Store(spark, data_dir, state_dir)
     triggers = store.table("deal_triggers").withColumn("is_active", is_active_trigger(store))
     sales = trigger_sales(store, triggers.select("product_id")).select("product_id", *SALE).distinct()
-    links = store.table("deal_links", missing_ok=True).select(*SALE, F.lit(True).alias("is_linked")).distinct()
+    links = store.table("deal_links").select(*SALE, F.lit(True).alias("is_linked")).distinct()
     usage = (
         lookup(sales, links, SALE)
         .groupBy("product_id")

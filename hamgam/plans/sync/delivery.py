@@ -29,7 +29,7 @@ def undelivered(store: Store, outboxes: Sequence[str] | None = None) -> DataFram
     queued = (outbox(store, name).read() for name in outboxes or outbox_names(store))
     requests = stack([no_rows(store.spark, REQUEST), *queued]).where(F.col("record_key").isNotNull())
     request = F.struct(*(name for name in REQUEST.names if name not in CALL_KEY))
-    owed = unanswered(requests, store.table("api_responses", missing_ok=True))
+    owed = unanswered(requests, store.table("api_responses"))
     return owed.groupBy(*CALL_KEY).agg(F.max(request).alias("request")).select(*CALL_KEY, "request.*")
 
 
@@ -51,7 +51,7 @@ def deliver(store: Store, crm: Crm, outboxes: Sequence[str] | None = None, wave_
     earlier_writes = len(responses.versions())
     for wave in range(waves):
         replies = send_all(requests.where(F.col("wave") == wave), crm)
-        response_id = unused_id(store.table("api_responses", missing_ok=True), "response_id")
+        response_id = unused_id(store.table("api_responses"), "response_id")
         store.append_to_table("api_responses", replies.withColumn("response_id", response_id))
     return responses.read(SCHEMAS["api_responses"], responses.versions()[earlier_writes:])
 

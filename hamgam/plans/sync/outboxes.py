@@ -25,7 +25,7 @@ def queue(store: Store, name: str, requests: DataFrame, tag: str | None = None)
     box = outbox(store, name)
     if box.is_written():
         earlier = box.read().where(F.col("call_type").isin(*FOLLOW_UP_CALLS) & F.col("record_key").isNotNull())
-        still_owed = unanswered(earlier, store.table("api_responses", missing_ok=True))
+        still_owed = unanswered(earlier, store.table("api_responses"))
         requests = stack([requests, still_owed.join(requests, CALL_KEY, "left_anti")])
     box.replace(requests, tag)
 

@@ -111,7 +111,7 @@ def open_answers(
     the record's next version, or a retry, would look answered without ever being sent.
     `after_response_id` is the record's last spent reply.
     """
-    raw = store.table("api_responses", missing_ok=True).where(F.col("source_table").isin(names(tables)))
+    raw = store.table("api_responses").where(F.col("source_table").isin(names(tables)))
     given = answers(read_replies(raw), call_types, fields)
     recorded = [spent.read(SPENT_ANSWER) for table in tables if (spent := spent_answers(store, table)).current()]
     if not recorded:

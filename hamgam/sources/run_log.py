@@ -46,7 +46,7 @@ class RunLog:
 
     def __init__(self, store: Store):
         self.store = store
-        newest = store.table("sync_log", missing_ok=True).select("log_id").orderBy(F.desc("log_id")).first()
+        newest = store.table("sync_log").select("log_id").orderBy(F.desc("log_id")).first()
         self._log_ids = itertools.count(newest.log_id + 1 if newest else 1)
 
     @contextmanager

@@ -12,6 +12,9 @@ from hamgam.sources.datasets import FULL, Dataset, Version
 from hamgam.sources.folders import Folder, new_folder
 from hamgam.sources.schemas import SCHEMAS
 
+# The tables that fill up in use, and so are simply empty in a new installation.
+START_EMPTY = ("api_responses", "deal_links", "deal_triggers", "operator_requests", "sync_log", "sync_log_details")
+
 logger = logging.getLogger(__name__)
 
 
@@ -60,7 +63,7 @@ class Store:
         """A table's present state under its declared schema. Later writes don't change the result."""
         if paths := self.table_paths(name):
             return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
-        if missing_ok:
+        if missing_ok or name in START_EMPTY:
             return no_rows(self.spark, SCHEMAS[name])
         raise FileNotFoundError(f"No table {name!r} in {self.data.path} or {self.state.path}")
 

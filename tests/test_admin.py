@@ -184,6 +184,7 @@ def test_an_invalid_trigger_list_changes_nothing_and_an_empty_one_clears(site):
 def test_a_new_installation_gets_its_settings_without_any_table(spark, tmp_path):
     folders = str(tmp_path / "no data"), str(tmp_path / "state")
     seed_default_mappings(spark, *folders)
+    assert save_deal_triggers(spark, *folders).isEmpty() and save_mappings(spark, *folders).count() == 14
     form = setting_choices(spark, *folders).where("size(choices) > 0")
     assert rows_of(form, "target_value", "choices") == [("0", ("0", "1")), ("member_vid", ("member_vid", "person_vid"))]
 

@@ -65,9 +65,10 @@ def test_folder_names_may_hold_blanks_and_persian(spark, site, tmp_path):
 
 def test_a_missing_table_is_an_error_unless_allowed(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    assert store.table("deal_links", missing_ok=True).isEmpty()
-    with pytest.raises(FileNotFoundError):
-        store.table("deal_links")
+    assert store.table("deal_links").isEmpty() and store.table("services", missing_ok=True).isEmpty()
+    for name in ("services", "id_mappings"):
+        with pytest.raises(FileNotFoundError):
+            store.table(name)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
