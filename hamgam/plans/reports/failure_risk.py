@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamgam.functions.text import is_filled
+from hamgam.operators.focus import EVERYTHING
 from hamgam.operators.scoring import data_split, signal_flags, train_and_score
 from hamgam.operators.versions import PLACEHOLDER_IDS, latest
 from hamgam.plans.sync.service_invoices import ServiceInvoiceSync
@@ -22,7 +23,7 @@ def sync_failure_risk(
     status, message or id. It is saved under `models/failure_risk`.
     """
     store = Store(spark, data_dir, state_dir)
-    job = ServiceInvoiceSync(store)
+    job = ServiceInvoiceSync(store, focus=EVERYTHING)
     versions = store.table("service_invoices").select("invoice_vid", "idd", "fetch_status", "is_delete", *job.columns)
     looked_up = ["contact_id", "product_id", "organization_id", "owner_id", "unit_id", "bank_account_id"]
     signals = [

@@ -14,11 +14,12 @@ from hamgam.operators.answers import (
     read_replies,
     with_call,
 )
+from hamgam.operators.focus import Focus
 from hamgam.operators.joins import stack
 from hamgam.plans.sync.cycle import SYNC_JOBS
 from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
 from hamgam.plans.sync.outboxes import outbox, queue
-from hamgam.plans.work import GROUP, RECORD, Selection, open_units, with_answers
+from hamgam.plans.work import GROUP, RECORD, open_units, with_answers
 from hamgam.session import in_parallel
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Outbox
@@ -117,7 +118,7 @@ def reissue_missing_targets(spark: SparkSession, data_dir: str, state_dir: str |
             )
         )
         to_send = lost.where(F.col("progress") == "to send").select("record_key", "after_response_id")
-        job = job_type(store, selection=Selection(groups=to_send.select("record_key")))
+        job = job_type(store, focus=Focus.on(to_send.select("record_key", F.col("record_key").alias("group_key"))))
         creates = job.passing(job.units().join(to_send, "record_key")).withColumn("call_type", F.lit(CREATE))
         requests = job.requests(job.with_contents(creates.where(job.fits_one_request())))
         return lost.drop("after_response_id"), requests

@@ -16,7 +16,6 @@ from hamgam.functions.json_values import record, to_document
 from hamgam.functions.money import whole
 from hamgam.functions.text import sentence
 from hamgam.operators.answers import CONFIRM, CREATE, EDIT, answer_to, unless_accepted, unless_id_given
-from hamgam.operators.dependencies import needs_contact, with_contact
 from hamgam.operators.joins import stack
 from hamgam.operators.mappings import (
     BANK_ACCOUNT,
@@ -28,7 +27,7 @@ from hamgam.operators.mappings import (
 )
 from hamgam.operators.verdicts import first_of, rule, waits_for
 from hamgam.plans.sync.deals import open_deals
-from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.sync.job import MoneySync
 from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.work import RECORD, open_answers, open_units
 from hamgam.sources.folders import materialize
@@ -62,7 +61,7 @@ DEDUCTION = Adjustment(2, "کسورات", False, "addition_deduction", sign=-1)
 ADJUSTMENTS = {INVOICE_HEADERS: (TAX, ADDITION, DEDUCTION), SERVICE_INVOICES: (TAX,)}
 
 
-class InvoiceSync(SyncJob):
+class InvoiceSync(MoneySync):
     """Issues or edits invoices, confirms them, and hands the synced ones on to deal creation.
 
     `with_contents` must add `lines`, an array of structs with product_id, unit_id, quantity,
@@ -74,24 +73,16 @@ class InvoiceSync(SyncJob):
     create_call = Call(CREATE, "POST", "Invoice/issue")
     edit_call = Call(EDIT, "PUT", "Invoice/edit")
     call_types = (CREATE, EDIT, CONFIRM)
-    answer_fields = (*SyncJob.answer_fields, "answered_at")
+    answer_fields = (*MoneySync.answer_fields, "answered_at")
 
     @abstractmethod
     def sales(self, synced: DataFrame) -> DataFrame:
         """The lines of the synced invoices, as `choose_deals` reads them."""
 
-    @property
-    def person_key(self) -> str:
-        return self.store.settings.person_key(self.table)
-
     def resolve(self, units: DataFrame) -> DataFrame:
-        units = with_contact(units, self.store.table("memberships"), self.person_key)
-        units = translate(units, self.store.table("id_mappings"), ORGANIZATION, CREATOR, BANK_ACCOUNT)
+        units = translate(super().resolve(units), self.store.table("id_mappings"), ORGANIZATION, CREATOR, BANK_ACCOUNT)
         return with_default(units, self.store.settings, DEFAULT_WAREHOUSE)
 
-    def needs_buyer(self) -> Column:
-        return needs_contact(self.table, self.person_key)
-
     def answer_rules(self) -> Column:
         invoice_id, confirmation = F.col("answer.returned_id"), answer_to(CONFIRM)
         refusal = sentence(NOT_CONFIRMED, invoice_id, confirmation["error_message"])

@@ -7,12 +7,15 @@ after a delivery moves every unit one step on.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.functions.text import sentence
 from hamgam.operators.answers import CREATE, EDIT, answer_column, answer_to, first_call, with_call
+from hamgam.operators.dependencies import needs_contact, with_contact
+from hamgam.operators.focus import Focus
 from hamgam.operators.joins import stack
 from hamgam.operators.verdicts import first_of, verdict, waits_for
 from hamgam.operators.write_back import apply_outcomes
@@ -25,6 +28,7 @@ from hamgam.plans.work import (
     Selection,
     in_flight,
     open_units,
+    pending_focus,
     spent_answers,
     with_answers,
 )
@@ -58,10 +62,17 @@ class SyncJob(ABC):
     call_types: tuple[str, ...] = (CREATE, EDIT)
     answer_fields: tuple[str, ...] = ("ok", "error_message", "returned_id")
 
-    def __init__(self, store: Store, owner_id: int = DEFAULT_OWNER_ID, selection: Selection = ALL_WORK):
+    def __init__(
+        self,
+        store: Store,
+        owner_id: int = DEFAULT_OWNER_ID,
+        selection: Selection = ALL_WORK,
+        focus: Focus | None = None,
+    ):
         self.store = store
         self.owner_id = owner_id
         self.selection = selection
+        self._focus = focus
 
     @abstractmethod
     def resolve(self, units: DataFrame) -> DataFrame:
@@ -103,8 +114,13 @@ class SyncJob(ABC):
         """Further writes that must be done before the outcomes are recorded."""
         return []
 
+    @cached_property
+    def focus(self) -> Focus:
+        """What the job's lookups are cut down to: unless it was given another, what the pending rows name."""
+        return self._focus or pending_focus(self.store, self.table)
+
     def units(self) -> DataFrame:
-        return open_units(self.store, self.table, self.columns, self.selection)
+        return open_units(self.store, self.table, self.columns, self.selection, self.focus)
 
     def passing(self, units: DataFrame) -> DataFrame:
         """Those of `units` that pass the checks, resolved."""
@@ -116,7 +132,7 @@ class SyncJob(ABC):
 
     def outcomes(self) -> DataFrame:
         """The resolved units with `call_type`, `outcome`, `reason`, `message` and `target_id`."""
-        answered = with_answers(self.units(), self.store, self.table, self.call_types, self.answer_fields)
+        answered = with_answers(self.units(), self.store, self.table, self.call_types, self.answer_fields, self.focus)
         checked = self.resolve(with_call(answered)).withColumn("_refusal", self.checks())
         decided = checked.select(
             "*",
@@ -205,3 +221,18 @@ class SyncJob(ABC):
             lambda: self.store.stage_table(self.table.name, self.next_state(outcomes), tag),
             lambda: spent_answers(self.store, self.table).stage(spent.write.parquet, PART, tag),
         )
+
+
+class MoneySync(SyncJob):
+    """A job for invoices or receipts, each of which belongs to the contact that its `person_ref` names."""
+
+    @property
+    def person_key(self) -> str:
+        return self.store.settings.person_key(self.table)
+
+    def resolve(self, units: DataFrame) -> DataFrame:
+        members = self.focus.narrow(self.store.table("memberships"), self.person_key, "person_ref")
+        return with_contact(units, members, self.person_key)
+
+    def needs_contact(self) -> Column:
+        return needs_contact(self.table, self.person_key)

@@ -10,10 +10,9 @@ from hamgam.functions.json_values import record, to_document
 from hamgam.functions.text import filled, is_filled, sentence
 from hamgam.functions.words import amount_words
 from hamgam.operators.answers import CREATE, unless_accepted, unless_id_given
-from hamgam.operators.dependencies import needs_contact, with_contact
 from hamgam.operators.mappings import DEFAULT_ACCOUNT, ROUTED_ACCOUNT, translate, with_default
 from hamgam.operators.verdicts import first_of, rule
-from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.sync.job import MoneySync
 from hamgam.plans.work import Selection
 from hamgam.sources.outbox import Call
 from hamgam.sources.store import Store
@@ -27,7 +26,7 @@ NO_AMOUNT = "The receipt has no amount."
 BUSINESS_ERROR = "API business logic error: {}"
 
 
-class ReceiptSync(SyncJob):
+class ReceiptSync(MoneySync):
     """Each receipt is booked as a wallet charge with one cash payment, whatever its method."""
 
     job_id = "sync_receipts"
@@ -42,12 +41,11 @@ class ReceiptSync(SyncJob):
     answer_fields = ("ok", "error_message", "business_error", "income_id")
 
     def resolve(self, units: DataFrame) -> DataFrame:
-        payers = with_contact(units, self.store.table("memberships"), self.store.settings.person_key(RECEIPTS))
-        return with_account(payers, self.store)
+        return with_account(super().resolve(units), self.store)
 
     def checks(self) -> Column:
         return first_of(
-            needs_contact(RECEIPTS, self.store.settings.person_key(RECEIPTS)),
+            self.needs_contact(),
             rule(F.col("route") == "none", SKIPPED, "account", sentence(NO_ACCOUNT, "route_value")),
             rule(F.col("amount").isNull(), RETRY, "amount", NO_AMOUNT),
             ROUTED_ACCOUNT.if_garbled("value"),

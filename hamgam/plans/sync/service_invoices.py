@@ -39,7 +39,7 @@ class ServiceInvoiceSync(InvoiceSync):
 
     def checks(self) -> Column:
         return first_of(
-            self.needs_buyer(),
+            self.needs_contact(),
             needs_product(),
             ORGANIZATION.required(),
             CREATOR.required(),

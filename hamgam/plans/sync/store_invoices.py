@@ -46,7 +46,7 @@ class StoreInvoiceSync(InvoiceSync):
     def lines(self) -> DataFrame:
         """The open lines with their CRM ids, stored once: checks, documents and deals all read them."""
         resolved = translate(
-            with_product(open_lines(self.store, self.selection.groups), self.store.table("services")),
+            with_product(open_lines(self.store, focus=self.focus), self.store.table("services")),
             self.store.table("id_mappings"),
             PRODUCT_UNIT,
         )
@@ -60,7 +60,7 @@ class StoreInvoiceSync(InvoiceSync):
     def checks(self) -> Column:
         return first_of(
             needs_lines(),
-            self.needs_buyer(),
+            self.needs_contact(),
             ORGANIZATION.required(),
             CREATOR.required(),
             DEFAULT_WAREHOUSE.required(),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hamgam.errors import Refused
 from hamgam.operators.answers import answer_column, answer_to, answers, read_replies
 from hamgam.operators.dependencies import live_lines
+from hamgam.operators.focus import EVERYTHING, Focus
 from hamgam.operators.joins import lookup, stack
 from hamgam.operators.predicates import flag_is_unset
 from hamgam.operators.versions import is_pending, keys_of, next_batch, units
@@ -23,6 +24,8 @@ GROUP = ["source_table", "group_key"]
 SPENT_ANSWER = schema_of(source_table=TEXT, spent_key=TEXT, spent_through=LONG)
 IN_FLIGHT = schema_of(group_key=TEXT, newest_idd=LONG)
 CAN_BE_HELD_BACK = ("deleted", "skipped")
+# A smaller table is shuffled in less time than it takes to find its pending rows first.
+FOCUS_FROM_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -31,23 +34,15 @@ class Selection:
 
     `batch_size` throttles the run to that many groups. `hold_back` names pending rows to leave
     alone: "deleted" invoices and receipts, or "skipped" rows such as marked duplicates.
-    `groups` is a frame of one column with the only group keys to look at.
     """
 
     batch_size: int | None = None
     hold_back: Sequence[str] = ()
-    groups: DataFrame | None = None
 
     def __post_init__(self):
         if unknown := sorted(set(self.hold_back) - set(CAN_BE_HELD_BACK)):
             raise Refused(f"{unknown} can't be held back; choose from {CAN_BE_HELD_BACK}")
 
-    def rows(self, store: Store, table: SourceTable) -> DataFrame:
-        rows = store.table(table.name)
-        if self.groups is None:
-            return rows
-        return lookup(rows, self.groups.toDF(table.group_key), table.group_key, "left_semi")
-
     def pending(self, table: SourceTable) -> Column:
         pending = F.col("fetch_status").isNull() if "skipped" in self.hold_back else is_pending()
         if "deleted" in self.hold_back and table in MONEY_TABLES:
@@ -63,20 +58,33 @@ def stacked_rows(store: Store, columns: Sequence[str], tables: tuple[SourceTable
     return stack(store.table(table.name).select(*keys_of(table), *columns) for table in tables)
 
 
+def pending_focus(store: Store, table: SourceTable) -> Focus:
+    """A focus on the records and persons that a table's pending rows name. On a usual night they are few."""
+    if store.table_bytes(table.name) < FOCUS_FROM_BYTES:
+        return EVERYTHING
+    pending = store.table(table.name).where(store.settings.in_scope(table) & is_pending())
+    persons = ["person_ref"] if table in MONEY_TABLES else []
+    return Focus.on(pending.select(*keys_of(table), *persons).drop("source_table"))
+
+
 def open_units(
-    store: Store, table: SourceTable, carry: Sequence[str] = (), selection: Selection = ALL_WORK
+    store: Store,
+    table: SourceTable,
+    carry: Sequence[str] = (),
+    selection: Selection = ALL_WORK,
+    focus: Focus = EVERYTHING,
 ) -> DataFrame:
     """A table's units from its start point on.
 
     A group that is `in_flight` keeps the unit whose calls are out. Its later versions wait until
     that one is settled, or they would take its answer for their own, or create the record again.
     """
-    rows, in_scope, pending = selection.rows(store, table), store.settings.in_scope(table), selection.pending(table)
+    rows, in_scope, pending = store.table(table.name), store.settings.in_scope(table), selection.pending(table)
     if (sent := in_flight(store, table)).current():
         marked = lookup(rows, sent.read(IN_FLIGHT).toDF(table.group_key, "sent_through"), table.group_key)
         rows = marked.where(F.col("idd") <= F.coalesce("sent_through", "idd"))
     if selection.batch_size is None:
-        return units(rows.where(in_scope), table, carry, pending)
+        return units(focus.narrow(rows.where(in_scope), table.group_key, "group_key"), table, carry, pending)
     return units(next_batch(rows, table.group_key, in_scope, selection.batch_size, pending), table, carry, pending)
 
 
@@ -86,10 +94,11 @@ def open_invoice_keys(store: Store) -> DataFrame:
     return store.table(INVOICE_HEADERS.name).where(is_open).select("invoice_vid").distinct()
 
 
-def open_lines(store: Store, invoices: DataFrame | None = None) -> DataFrame:
+def open_lines(store: Store, invoices: DataFrame | None = None, focus: Focus = EVERYTHING) -> DataFrame:
     """The lines of the shop invoice units, or of the `invoices` named in a frame of one column."""
     wanted = open_invoice_keys(store) if invoices is None else invoices.toDF("invoice_vid")
-    return lookup(live_lines(store.table("invoice_items")), wanted, "invoice_vid", "left_semi")
+    lines = focus.narrow(live_lines(store.table("invoice_items")), "invoice_vid", "group_key")
+    return lookup(lines, wanted, "invoice_vid", "left_semi")
 
 
 def in_flight(store: Store, table: SourceTable) -> Dataset:
@@ -103,7 +112,11 @@ def spent_answers(store: Store, table: SourceTable) -> Dataset:
 
 
 def open_answers(
-    store: Store, tables: tuple[SourceTable, ...], call_types: Sequence[str], fields: Sequence[str] = ()
+    store: Store,
+    tables: tuple[SourceTable, ...],
+    call_types: Sequence[str],
+    fields: Sequence[str] = (),
+    focus: Focus = EVERYTHING,
 ) -> DataFrame:
     """The tables' `answers` that no earlier run has acted on.
 
@@ -112,7 +125,7 @@ def open_answers(
     `after_response_id` is the record's last spent reply.
     """
     raw = store.table("api_responses").where(F.col("source_table").isin(names(tables)))
-    given = answers(read_replies(raw), call_types, fields)
+    given = answers(read_replies(focus.narrow(raw, "record_key", "record_key")), call_types, fields)
     recorded = [spent.read(SPENT_ANSWER) for table in tables if (spent := spent_answers(store, table)).current()]
     if not recorded:
         return given.withColumn("after_response_id", F.lit(None).cast("bigint"))
@@ -121,16 +134,22 @@ def open_answers(
         is_spent = answer_to(call_type)["response_id"] <= F.col("after_response_id")
         return F.when(~is_spent.eqNullSafe(True), answer_to(call_type))
 
-    last_spent = stack(recorded).groupBy("source_table", "spent_key").max("spent_through")
+    in_focus = focus.narrow(stack(recorded), "spent_key", "record_key")
+    last_spent = in_focus.groupBy("source_table", "spent_key").max("spent_through")
     marked = given.join(last_spent.toDF(*RECORD, "after_response_id"), RECORD, "left")
     return marked.withColumns({answer_column(call_type): unless_spent(call_type) for call_type in call_types})
 
 
 def with_answers(
-    rows: DataFrame, store: Store, table: SourceTable, call_types: Sequence[str], fields: Sequence[str] = ()
+    rows: DataFrame,
+    store: Store,
+    table: SourceTable,
+    call_types: Sequence[str],
+    fields: Sequence[str] = (),
+    focus: Focus = EVERYTHING,
 ) -> DataFrame:
     """Add the `open_answers` for each row's `record_key`."""
-    found = open_answers(store, (table,), call_types, fields).drop("source_table")
+    found = open_answers(store, (table,), call_types, fields, focus).drop("source_table")
     if table.record_key == table.group_key:
         # One unit per key, already partitioned by it.
         return rows.join(found, "record_key", "left")

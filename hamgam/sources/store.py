@@ -59,6 +59,9 @@ class Store:
         is_replaced = bool(written) and written[0].kind == FULL
         return [given.path, *paths] if not is_replaced and given.exists() else paths
 
+    def table_bytes(self, name: str) -> int:
+        return sum(Folder(self.spark, path).size_in_bytes() for path in self.table_paths(name))
+
     def table(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A table's present state under its declared schema. Later writes don't change the result."""
         if paths := self.table_paths(name):

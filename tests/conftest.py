@@ -56,6 +56,12 @@ def on_all_table_sets(spark, table_sets):
     return run
 
 
+@pytest.fixture
+def start_focusing(monkeypatch):
+    """Once called, jobs cut small tables down to what is pending, as they do with large ones."""
+    return lambda: monkeypatch.setattr("hamgam.plans.work.FOCUS_FROM_BYTES", 0)
+
+
 @pytest.fixture
 def site(spark, tmp_path):
     """Makes an installation from a few rows per table."""

@@ -71,7 +71,9 @@ def everything_written(club: Site) -> dict:
     return tables | {"links": bag(store.table("deal_links").drop("link_id")), "owed": bag(undelivered(store))}
 
 
-def test_the_cycle_equals_its_jobs_applied_one_after_another(spark, on_all_table_sets):
+def test_the_cycle_equals_its_jobs_applied_one_after_another(spark, on_all_table_sets, start_focusing):
+    start_focusing()
+
     def check(data_dir: str) -> None:
         tables = sql_tables(data_dir)
         tables.execute(f"CREATE TABLE marked AS {expected_sql('dedupe_members')}")
@@ -212,7 +214,10 @@ def test_one_night_with_a_crm_takes_a_new_club_all_the_way(site):
     assert calls_sent(club) == []
 
 
-def test_a_later_change_and_a_retry_are_sent_although_older_replies_exist(site):
+@pytest.mark.parametrize("is_focused", [False, True])
+def test_a_later_change_and_a_retry_are_sent_although_older_replies_exist(site, start_focusing, is_focused):
+    if is_focused:
+        start_focusing()
     refusal = reply("memberships", "m1", "edit", {"message": "Locked"}, 409)
     club = site(id_mappings=mappings(), memberships=[SYNCED_MEMBER, MEMBER], api_responses=[refusal])
     assert rows_of(club.run(sync_contacts), "outcome") == [("FAILED",)]

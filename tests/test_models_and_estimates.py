@@ -67,10 +67,11 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, data_dir):
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_every_row_gets_a_probability_and_a_rerun_the_same(spark, data_dir, model):
+def test_every_row_gets_a_probability_and_a_rerun_the_same(spark, data_dir, model, start_focusing):
     scored = rows_of(model(spark, data_dir))
     assert_same_rows([row[:-1] for row in scored], sql_tables(data_dir).sql(MODELS[model][0]).fetchall())
     assert all(0 <= row[-1] <= 1 for row in scored)
+    start_focusing()
     assert rows_of(model(spark, data_dir)) == scored
 
 

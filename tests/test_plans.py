@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hamgam.cli import jobs
 from hamgam.expected import statement_files
 from hamgam.operators.dependencies import with_contact
+from hamgam.operators.focus import EVERYTHING, Focus
 from hamgam.operators.versions import units
 from hamgam.operators.write_back import apply_outcomes
 from hamgam.plans.reports.dashboard import problem_record_pages
@@ -16,7 +17,7 @@ from hamgam.plans.work import open_units
 from hamgam.session import in_parallel
 from hamgam.tables import MEMBERSHIPS, SERVICES
 from tests.club import mappings
-from tests.helpers import executed_plan, session_settings
+from tests.helpers import executed_plan, rows_of, session_settings
 
 # Limits so low that a few rows are treated like large tables.
 AS_IF_LARGE = {
@@ -44,7 +45,7 @@ def planned(rows: DataFrame) -> str:
 
 
 def test_no_job_pairs_all_rows_runs_python_or_broadcasts_unchecked(spark, table_sets, monkeypatch):
-    """Covers what the jobs write on the way too. Only the next batch's keys are bounded by a parameter."""
+    """Covers what the jobs write on the way too. Two jobs broadcast keys whose number they have bounded."""
     plans = []
 
     def noting_plan(write):
@@ -56,7 +57,7 @@ def test_no_job_pairs_all_rows_runs_python_or_broadcasts_unchecked(spark, table_
 
     for file_format in ("parquet", "json", "csv"):
         monkeypatch.setattr(DataFrameWriter, file_format, noting_plan(getattr(DataFrameWriter, file_format)))
-    checked = [jobs()[name] for name in statement_files() if name != "next_work_batch"]
+    checked = [jobs()[name] for name in statement_files() if name not in ("next_work_batch", "reissue_missing_targets")]
     with session_settings(spark, AS_IF_LARGE):
         plans += in_parallel(spark, lambda job: planned(job(spark, table_sets["empty"])), checked)
     assert not re.findall(r"CartesianProduct|Broadcast\w+|\w*Python\w*", "".join(plans))
@@ -75,6 +76,14 @@ def test_a_hot_group_is_split_when_outcomes_are_written_back(spark, members):
         assert "skew=true" in executed_plan(apply_outcomes(members, outcomes, MEMBERSHIPS, F.lit(True)))
 
 
+def test_a_focus_narrows_without_a_shuffle_and_only_while_its_keys_are_few(spark, members):
+    keys = spark.createDataFrame([("7",), ("7",), ("nobody",), (None,)], "person_ref string")
+    narrowed = Focus.on(keys).narrow(members, "person_vid", "person_ref")
+    assert rows_of(narrowed, "idd") == [(7,)]
+    assert "hashpartitioning" not in planned(narrowed)
+    assert Focus.on(keys, max_rows=3) is EVERYTHING
+
+
 def test_units_take_one_shuffle_of_merged_versions_from_a_narrow_scan(site):
     store = site(id_mappings=mappings(MinimumIddFilter={"services": "500"})).store
     plan = planned(open_units(store, SERVICES))
