@@ -22,6 +22,7 @@ from hamgam.operators.mappings import ACQUAINTANCE, DEFAULT_CITY, GENDER, transl
 from hamgam.operators.verdicts import first_of, rule
 from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SHOWN_OUTCOME, SyncJob
 from hamgam.plans.sync.outboxes import write_documents
+from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection, with_answers
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
@@ -212,8 +213,8 @@ def sync_contacts(
     hold_back: Sequence[str] = (),
 ) -> DataFrame:
     """Create or update the contact of every person with open work; one row per person with the outcome."""
-    outcomes = ContactSync(Store(spark, data_dir, state_dir), owner_id, Selection(batch_size, hold_back)).run()
-    keyed = outcomes.withColumnsRenamed({"group_key": "person_vid", "record_key": "member_vid"})
+    job = ContactSync(Store(spark, data_dir, state_dir), owner_id, Selection(batch_size, hold_back))
+    keyed = run_job(job).withColumnsRenamed({"group_key": "person_vid", "record_key": "member_vid"})
     return keyed.select("person_vid", "member_vid", *SHOWN_OUTCOME)
 
 
@@ -225,7 +226,7 @@ def write_back_member_outcomes(spark: SparkSession, data_dir: str, state_dir: st
     store = Store(spark, data_dir, state_dir)
     job = ContactSync(store)
     # Outcomes are idempotent, so applying them to the written table only adds the effect.
-    state = job.next_state(job.run())
+    state = job.next_state(run_job(job))
     store.report("member_write_back", state.groupBy("effect").agg(F.count("*").alias("row_count")))
     return state.select("idd", "fetch_status", "target_id", "effect", "fetch_message")
 

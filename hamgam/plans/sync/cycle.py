@@ -1,6 +1,6 @@
 """The jobs of one night, together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -12,11 +12,12 @@ from hamgam.operators.joins import stack
 from hamgam.plans.sync.contacts import ContactSync
 from hamgam.plans.sync.crm_lists import refresh_lists
 from hamgam.plans.sync.deals import link_answered_deals
-from hamgam.plans.sync.delivery import deliver, gather_answers
-from hamgam.plans.sync.duplicates import DuplicateMarking
+from hamgam.plans.sync.delivery import deliver
+from hamgam.plans.sync.duplicates import DEDUPE_JOB, run_duplicate_marking
 from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
 from hamgam.plans.sync.products import ProductSync
 from hamgam.plans.sync.receipts import ReceiptSync
+from hamgam.plans.sync.runner import run_job
 from hamgam.plans.sync.service_invoices import ServiceInvoiceSync
 from hamgam.plans.sync.store_invoices import StoreInvoiceSync
 from hamgam.plans.sync.summary import item_details, summarise
@@ -28,13 +29,13 @@ from hamgam.sources.run_log import RunLog, RunSeries
 from hamgam.sources.store import Store
 
 SYNC_JOBS = (ContactSync, ProductSync, StoreInvoiceSync, ServiceInvoiceSync, ReceiptSync)
-JOB_IDS = (DuplicateMarking.job_id, *(job.job_id for job in SYNC_JOBS))
+JOB_IDS = (DEDUPE_JOB, *(job.job_id for job in SYNC_JOBS))
 
 _SUMMARY = "job_id string, successful long, failed long, skipped long, waiting long, run_status string, message string"
 
 
-def run_cycle(store: Store, jobs: Sequence[DuplicateMarking | SyncJob], crm: Crm | None = None) -> None:
-    """Run jobs one after another, each on the state that those before it left.
+def run_cycle(store: Store, jobs: dict[str, Callable[[RunLog], object]], crm: Crm | None = None) -> None:
+    """Run jobs, given by id, one after another, each on the state that those before it left.
 
     The cycle notes which run of each job is its own. After a stop it passes over those that
     have ended, and the interrupted one skips the writes that it had published.
@@ -44,15 +45,12 @@ def run_cycle(store: Store, jobs: Sequence[DuplicateMarking | SyncJob], crm: Crm
         if crm:
             refresh_lists(store, crm)
         own_runs = cycles.folder / cycle_tag
-        for job in jobs:
-            upcoming = RunSeries(store, job.job_id).next_tag()
-            if any(noted != upcoming for noted in own_runs.glob(f"{job.job_id}.*")):
-                continue
-            own_runs.touch(upcoming)
-            if crm and isinstance(job, SyncJob):
-                job.run(log, prepare=partial(gather_answers, job, crm))
-            else:
-                job.run(log)
+        for job_id, run in jobs.items():
+            upcoming = RunSeries(store, job_id).next_tag()
+            has_ended = any(noted != upcoming for noted in own_runs.glob(f"{job_id}.*"))
+            if not has_ended:
+                own_runs.touch(upcoming)
+                run(log)
         if crm:
             deliver(store, crm)
             link_answered_deals(store)
@@ -82,8 +80,9 @@ def nightly_sync_cycle(
     store = Store.lasting(spark, data_dir, state_dir) if crm else Store(spark, data_dir, state_dir)
     if owner_id is None:
         owner_id = crm.user_id() if crm else DEFAULT_OWNER_ID
-    in_order = [DuplicateMarking(store), *(job(store, owner_id, selection) for job in SYNC_JOBS)]
-    run_cycle(store, [job for job in in_order if job.job_id in jobs], crm)
+    runs = {job.job_id: partial(run_job, job(store, owner_id, selection), crm=crm) for job in SYNC_JOBS}
+    runs[DEDUPE_JOB] = partial(run_duplicate_marking, store)
+    run_cycle(store, {job_id: runs[job_id] for job_id in JOB_IDS if job_id in jobs}, crm)
     final_state = stacked_rows(store, ["idd", "fetch_status", "target_id"])
     return final_state.select("source_table", "idd", "record_key", "fetch_status", "target_id")
 

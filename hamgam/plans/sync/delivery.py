@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from hamgam.operators.answers import CALL_KEY
 from hamgam.operators.joins import stack, unused_id
-from hamgam.plans.sync.job import SyncJob
-from hamgam.plans.sync.outboxes import outbox, outbox_names, queue
+from hamgam.plans.sync.outboxes import outbox, outbox_names
 from hamgam.session import no_rows
 from hamgam.sources.crm import Crm, send_all
 from hamgam.sources.folders import materialize
@@ -56,20 +55,6 @@ def deliver(store: Store, crm: Crm, outboxes: Sequence[str] | None = None, wave_
     return responses.read(SCHEMAS["api_responses"], responses.versions()[earlier_writes:])
 
 
-def gather_answers(job: SyncJob, crm: Crm) -> None:
-    """Send what a job owes, and then what the replies call for, until it owes nothing.
-
-    A unit needs three calls in a row at most. The job's table isn't touched meanwhile, so the
-    run that follows rewrites it once.
-    """
-    while True:
-        outcomes = materialize(job.outcomes())
-        job.stage_in_flight(outcomes).publish()
-        queue(job.store, job.job_id, job.owed_requests(outcomes))
-        if deliver(job.store, crm, [job.job_id]).isEmpty():
-            return
-
-
 def deliver_requests(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm, wave_size: int = WAVE_SIZE
 ) -> DataFrame:

@@ -18,35 +18,27 @@ from hamgam.sources.folders import materialize
 from hamgam.sources.run_log import SUCCESS, RunLog
 from hamgam.sources.store import Store
 
-
-class DuplicateMarking:
-    """Marks the losers of `find_duplicates` SKIPPED. `collation` mimics a case-blind source database."""
-
-    job_id = "dedupe_members"
-
-    def __init__(self, store: Store, collation: str | None = None):
-        self.store = store
-        self.collation = collation
-
-    def run(self, log: RunLog | None = None) -> DataFrame:
-        """Do the job and return the memberships with `duplicate_by` on the marked rows."""
-        store = self.store
-        with (log or RunLog(store)).run(self.job_id) as run:
-            losers = find_duplicates(stored_contenders(store), self.collation)
-            marked = mark_duplicates(store.table("memberships"), store.dataset("duplicates").replace(losers, run.tag))
-            counts = marked.select("duplicate_by").dropna().groupBy("duplicate_by").count()
-            rows_by_pass, _ = run_all(
-                store.spark,
-                lambda: Counter(dict(counts.collect())),
-                lambda: store.replace_table("memberships", marked, run.tag),
-            )
-            details = {
-                "phone_duplicates_skipped": rows_by_pass[IDENTIFIERS["mobile"]],
-                "nat_code_duplicates_skipped": rows_by_pass[IDENTIFIERS["national_code"]],
-            }
-            message = f"De-duplication pre-processing complete. Total records skipped: {rows_by_pass.total()}."
-            run.log(SUCCESS, message, details)
-        return marked
+DEDUPE_JOB = "dedupe_members"
+
+
+def run_duplicate_marking(store: Store, log: RunLog | None = None, collation: str | None = None) -> DataFrame:
+    """Mark the losers of `find_duplicates` SKIPPED; returns the memberships with `duplicate_by` on those rows."""
+    with (log or RunLog(store)).run(DEDUPE_JOB) as run:
+        losers = find_duplicates(stored_contenders(store), collation)
+        marked = mark_duplicates(store.table("memberships"), store.dataset("duplicates").replace(losers, run.tag))
+        counts = marked.select("duplicate_by").dropna().groupBy("duplicate_by").count()
+        rows_by_pass, _ = run_all(
+            store.spark,
+            lambda: Counter(dict(counts.collect())),
+            lambda: store.replace_table("memberships", marked, run.tag),
+        )
+        details = {
+            "phone_duplicates_skipped": rows_by_pass[IDENTIFIERS["mobile"]],
+            "nat_code_duplicates_skipped": rows_by_pass[IDENTIFIERS["national_code"]],
+        }
+        message = f"De-duplication pre-processing complete. Total records skipped: {rows_by_pass.total()}."
+        run.log(SUCCESS, message, details)
+    return marked
 
 
 def stored_contenders(store: Store, *carry: str) -> DataFrame:
@@ -61,8 +53,9 @@ def dedupe_members(
     """Skip new members who share a mobile number, then a national code, with a more recent buyer.
 
     Returns every membership row with its next status, and `duplicate_by` where it was marked.
+    A `collation` such as UTF8_LCASE_RTRIM compares the values like a case-blind source database.
     """
-    marked = DuplicateMarking(Store(spark, data_dir, state_dir), collation).run()
+    marked = run_duplicate_marking(Store(spark, data_dir, state_dir), collation=collation)
     return marked.select("idd", "member_vid", "fetch_status", "fetch_message", "duplicate_by")
 
 

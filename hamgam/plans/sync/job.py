@@ -1,8 +1,7 @@
 """What the five sync jobs have in common.
 
-A job never calls the CRM. It checks all open units at once, reads the answers that have come
-in, records what these settle, and leaves the calls still owed in its outbox. Running it again
-after a delivery moves every unit one step on.
+A job states, as DataFrames and columns, what its units need, what is sent for them, and what
+the answers mean. It never calls the CRM or changes its table; `run_job` does that.
 """
 
 from abc import ABC, abstractmethod
@@ -19,26 +18,12 @@ from hamgam.operators.focus import Focus
 from hamgam.operators.joins import stack
 from hamgam.operators.verdicts import first_of, verdict, waits_for
 from hamgam.operators.write_back import apply_outcomes
-from hamgam.plans.sync.outboxes import queue, write_documents
-from hamgam.plans.sync.summary import item_details, summarise
-from hamgam.plans.work import (
-    ALL_WORK,
-    IN_FLIGHT,
-    SPENT_ANSWER,
-    Selection,
-    in_flight,
-    open_units,
-    pending_focus,
-    spent_answers,
-    with_answers,
-)
-from hamgam.session import run_all
-from hamgam.sources.datasets import PART, Version
+from hamgam.plans.sync.outboxes import write_documents
+from hamgam.plans.work import ALL_WORK, Selection, open_units, pending_focus, with_answers
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
-from hamgam.sources.run_log import RunLog
 from hamgam.sources.store import Store
-from hamgam.tables import FAILED, SYNCED, WAITING, SourceTable
+from hamgam.tables import FAILED, SYNCED, SourceTable
 
 DEFAULT_OWNER_ID = 1
 SHOWN_OUTCOME = ["idd", "call_type", "outcome", "reason", "target_id"]
@@ -166,11 +151,6 @@ class SyncJob(ABC):
         unsent = outcomes.where(waits_for(CREATE, EDIT) & self.fits_one_request())
         return stack([self.requests(self.with_contents(unsent)), *self.follow_ups(outcomes)])
 
-    def stage_in_flight(self, outcomes: DataFrame, tag: str | None = None) -> Version:
-        """Note these units as in flight, but for those that can't be sent and so would stay there for good."""
-        sent = outcomes.where(F.col("is_sendable") & F.col("record_key").isNotNull() & self.fits_one_request())
-        return in_flight(self.store, self.table).stage(sent.select(*IN_FLIGHT.names).write.parquet, tag=tag)
-
     def write_documents(self, name: str, units: DataFrame) -> DataFrame:
         """Write sendable units as JSON under `documents/`, for a look before sending, and return them."""
         stored = materialize(self.with_contents(units).withColumn("call_type", first_call()))
@@ -181,47 +161,11 @@ class SyncJob(ABC):
         in_scope = self.store.settings.in_scope(self.table)
         return apply_outcomes(self.store.table(self.table.name), outcomes, self.table, in_scope)
 
-    def run(self, log: RunLog | None = None, prepare: Callable[[], None] | None = None) -> DataFrame:
-        """Do the job, starting with `prepare`, and return its outcomes.
-
-        The outcomes are stored first and everything else is derived from that copy, so a
-        restarted run finishes the same decisions. The table is published last: a unit stays
-        pending until all calls that follow from it are safely in an outbox.
-        """
-        store = self.store
-        with (log or RunLog(store)).run(self.job_id) as run:
-            decisions = store.dataset(f"outcomes/{self.table.name}")
-            if prepare and not decisions.tagged(run.tag):
-                prepare()
-            outcomes = decisions.replace(self.outcomes(), run.tag)
-            summary = summarise(self.job_id, self.subject, outcomes)
-            details, write_back, still_out, *_ = run_all(
-                store.spark,
-                lambda: item_details(run, summary, self.log_items(outcomes)),
-                lambda: self._stage_write_back(outcomes, run.tag) if summary.decided else [],
-                lambda: self.stage_in_flight(outcomes.where(F.col("outcome") == WAITING), run.tag),
-                lambda: queue(store, self.job_id, self.owed_requests(outcomes), run.tag),
-                *self.side_steps(outcomes, run.tag),
-            )
-            for version in (*write_back, still_out):
-                version.publish()
-            run.log(summary.run_status, summary.message, details)
-        return outcomes
-
     def log_items(self, outcomes: DataFrame) -> DataFrame:
         """The outcomes as the run log lists them."""
         action = F.when(F.col("call_type") == EDIT, "UPDATE").otherwise("CREATE")
         return outcomes.select("idd", self.label().alias("item"), action.alias("action"), "outcome", "message")
 
-    def _stage_write_back(self, outcomes: DataFrame, tag: str) -> list[Version]:
-        """The next table state and the answers that it uses up, to be published in this order."""
-        spent = outcomes.select(*SPENT_ANSWER.names).dropna()
-        return run_all(
-            self.store.spark,
-            lambda: self.store.stage_table(self.table.name, self.next_state(outcomes), tag),
-            lambda: spent_answers(self.store, self.table).stage(spent.write.parquet, PART, tag),
-        )
-
 
 class MoneySync(SyncJob):
     """A job for invoices or receipts, each of which belongs to the contact that its `person_ref` names."""

@@ -21,6 +21,7 @@ from hamgam.operators.mappings import LISTED_CATEGORY, PRODUCT_TYPE, PRODUCT_UNI
 from hamgam.operators.verdicts import first_of, rule, waits_for
 from hamgam.plans.sync.job import SHOWN_OUTCOME, SyncJob
 from hamgam.plans.sync.outboxes import queue
+from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection, open_answers, open_units
 from hamgam.session import run_all
 from hamgam.sources.folders import materialize
@@ -128,7 +129,7 @@ def sync_products(
 ) -> DataFrame:
     """Create or update the product of every service with open work; one row per service with the outcome."""
     job = ProductSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
-    return job.run().select(F.col("group_key").alias("service_vid"), *SHOWN_OUTCOME)
+    return run_job(job).select(F.col("group_key").alias("service_vid"), *SHOWN_OUTCOME)
 
 
 def product_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from hamgam.operators.answers import CREATE, unless_accepted, unless_id_given
 from hamgam.operators.mappings import DEFAULT_ACCOUNT, ROUTED_ACCOUNT, translate, with_default
 from hamgam.operators.verdicts import first_of, rule
 from hamgam.plans.sync.job import MoneySync
+from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection
 from hamgam.sources.outbox import Call
 from hamgam.sources.store import Store
@@ -131,7 +132,7 @@ def sync_receipts(
 ) -> DataFrame:
     """Book every open receipt as an income; one row per receipt with the outcome."""
     job = ReceiptSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
-    return job.run().select(F.col("group_key").alias("receipt_vid"), "idd", "outcome", "reason", "target_id")
+    return run_job(job).select(F.col("group_key").alias("receipt_vid"), "idd", "outcome", "reason", "target_id")
 
 
 def receipt_income_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION,
 from hamgam.operators.verdicts import first_of
 from hamgam.plans.sync.invoices import InvoiceSync, needs_bank_account
 from hamgam.plans.sync.job import SHOWN_OUTCOME
+from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection
 from hamgam.sources.store import Store
 from hamgam.tables import SERVICE_INVOICES
@@ -77,7 +78,7 @@ def sync_service_invoices(
 ) -> DataFrame:
     """Check, send and confirm every open service invoice; one row per invoice with the outcome."""
     job = ServiceInvoiceSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
-    return job.run().select(F.col("group_key").alias("invoice_vid"), *SHOWN_OUTCOME)
+    return run_job(job).select(F.col("group_key").alias("invoice_vid"), *SHOWN_OUTCOME)
 
 
 def create_service_deals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

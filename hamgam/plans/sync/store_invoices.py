@@ -20,6 +20,7 @@ from hamgam.operators.ordering import id_blocks, numbered
 from hamgam.operators.verdicts import first_of, waits_for
 from hamgam.plans.sync.invoices import InvoiceSync, discount_fields, line_object, needs_bank_account
 from hamgam.plans.sync.job import SHOWN_OUTCOME
+from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection, open_lines
 from hamgam.sources.folders import materialize
 from hamgam.sources.store import Store
@@ -148,7 +149,7 @@ def sync_store_invoices(
 ) -> DataFrame:
     """Check, send and confirm every open shop invoice; one row per invoice with the outcome."""
     job = StoreInvoiceSync(Store(spark, data_dir, state_dir), selection=Selection(batch_size, hold_back))
-    return job.run().select(F.col("group_key").alias("invoice_vid"), *SHOWN_OUTCOME)
+    return run_job(job).select(F.col("group_key").alias("invoice_vid"), *SHOWN_OUTCOME)
 
 
 def create_store_deals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
