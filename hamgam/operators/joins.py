@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+SALTS = 64
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join rows whose key may be hot, such as the walk-in buyer, to one row per key.
@@ -19,6 +22,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return rows.join(dimension.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def stream_lookup(
+    stream: DataFrame, dimension: DataFrame, on: str, row_id: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Inner-join a stream to a stored table of ids. Spark splits no hot partition in a stream.
+
+    So a dimension too large to broadcast is copied under several salts, and each row of the
+    stream picks one by its `row_id`.
+    """
+    if dimension.count() <= max_broadcast_rows:
+        return stream.join(F.broadcast(dimension), on)
+    salted = stream.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
+    return salted.join(dimension.withColumn("_salt", F.explode(F.lit(list(range(SALTS))))), [on, "_salt"]).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -117,7 +117,7 @@ def translate(rows: DataFrame, id_mappings: DataFrame, *translations: Translatio
     """Add each translation's integer and text columns, in order; both are null without a mapping.
 
     Every join has the same right side and key, so Spark ships the mappings once for all of
-    them, and parses each integer once. It broadcasts them only while their files are small.
+    them, and parses each integer once.
     """
     dimension = saved_mappings(id_mappings).select(
         F.struct(*MAPPING_KEY).alias("key"), "target_value", to_integer("target_value")

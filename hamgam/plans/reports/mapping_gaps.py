@@ -31,7 +31,7 @@ REQUIRED = {
 
 def mapping_gaps(store: Store) -> DataFrame:
     """One row per unit and unmapped value that it needs; `source_id` is null for a null value."""
-    saved = store.table("id_mappings").select(*MAPPING_KEY)
+    saved = store.mappings.select(*MAPPING_KEY)
 
     def unmapped(rows: DataFrame, translations: tuple[Translation, ...]) -> DataFrame:
         needs = (F.struct(F.lit(t.map_type).alias("map_type"), t.source_id.alias("source_id")) for t in translations)

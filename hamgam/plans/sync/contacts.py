@@ -88,7 +88,7 @@ class ContactSync(SyncJob):
     answer_fields = (*SyncJob.answer_fields, "address_id")
 
     def resolve(self, units: DataFrame) -> DataFrame:
-        translated = translate(units, self.store.table("id_mappings"), GENDER, ACQUAINTANCE)
+        translated = translate(units, self.store.mappings, GENDER, ACQUAINTANCE)
         return with_default(translated, self.store.settings, DEFAULT_CITY)
 
     def checks(self) -> Column:

@@ -26,7 +26,7 @@ def invoicing_organizations(store: Store) -> DataFrame:
     """Each `organization_id` that open invoices map to, with its `branches` and `open_invoices`."""
     invoices = stack(open_units(store, table, [ORGANIZATION.source]) for table in INVOICE_TABLES)
     return (
-        translate(invoices.groupBy(ORGANIZATION.source).count(), store.table("id_mappings"), ORGANIZATION)
+        translate(invoices.groupBy(ORGANIZATION.source).count(), store.mappings, ORGANIZATION)
         .where(F.col(ORGANIZATION.target).isNotNull())
         .groupBy(ORGANIZATION.target)
         .agg(F.count("*").alias("branches"), F.sum("count").alias("open_invoices"))
@@ -90,5 +90,5 @@ def organization_bank_accounts(spark: SparkSession, data_dir: str, state_dir: st
     Where it is null, all of them fail until the CRM has one and `refresh_crm_lists` has fetched it.
     """
     store = Store(spark, data_dir, state_dir)
-    with_account = translate(invoicing_organizations(store), store.table("id_mappings"), BANK_ACCOUNT)
+    with_account = translate(invoicing_organizations(store), store.mappings, BANK_ACCOUNT)
     return with_account.select("organization_id", "branches", "open_invoices", "bank_account_id")

@@ -42,7 +42,7 @@ def is_active_trigger(store: Store) -> Column:
 
 def active_triggers(store: Store) -> DataFrame:
     """`product_id` and `funnel_level_id` of the triggers that open deals. The placeholder 0 is no product."""
-    triggers = store.table("deal_triggers")
+    triggers = store.dimension("deal_triggers")
     return triggers.where(is_active_trigger(store) & (F.col("product_id") != 0)).select("product_id", "funnel_level_id")
 
 
@@ -164,10 +164,10 @@ def deal_trigger_usage(spark: SparkSession, data_dir: str, state_dir: str | None
     """The trigger list by title, with how often each product was sold and how many sales have no deal."""
     store = Store(spark, data_dir, state_dir)
     triggers = store.table("deal_triggers").withColumn("is_active", is_active_trigger(store))
-    sales = trigger_sales(store, triggers.select("product_id")).select("product_id", *SALE).distinct()
+    sold = trigger_sales(store, store.dimension("deal_triggers").select("product_id"))
     links = store.table("deal_links").select(*SALE, F.lit(True).alias("is_linked")).distinct()
     usage = (
-        lookup(sales, links, SALE)
+        lookup(sold.select("product_id", *SALE).distinct(), links, SALE)
         .groupBy("product_id")
         .agg(F.count("*").alias("sold"), F.count_if(F.col("is_linked").isNull()).alias("unlinked"))
     )

@@ -80,7 +80,7 @@ class InvoiceSync(MoneySync):
         """The lines of the synced invoices, as `choose_deals` reads them."""
 
     def resolve(self, units: DataFrame) -> DataFrame:
-        units = translate(super().resolve(units), self.store.table("id_mappings"), ORGANIZATION, CREATOR, BANK_ACCOUNT)
+        units = translate(super().resolve(units), self.store.mappings, ORGANIZATION, CREATOR, BANK_ACCOUNT)
         return with_default(units, self.store.settings, DEFAULT_WAREHOUSE)
 
     def answer_rules(self) -> Column:

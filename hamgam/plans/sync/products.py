@@ -48,7 +48,7 @@ class ProductSync(SyncJob):
     edit_call = Call(EDIT, "PUT", "Product/edit")
 
     def resolve(self, units: DataFrame) -> DataFrame:
-        return translate(with_category(units, self.store), self.store.table("id_mappings"), PRODUCT_TYPE, PRODUCT_UNIT)
+        return translate(with_category(units, self.store), self.store.mappings, PRODUCT_TYPE, PRODUCT_UNIT)
 
     def checks(self) -> Column:
         is_missing = F.col("category_id").isNull()
@@ -103,7 +103,7 @@ def with_category(rows: DataFrame, store: Store) -> DataFrame:
         answer_column(CATEGORY),
         F.col("after_response_id").alias("category_asked_after"),
     )
-    known = lookup(translate(rows, store.table("id_mappings"), LISTED_CATEGORY), created, "service_group")
+    known = lookup(translate(rows, store.mappings, LISTED_CATEGORY), created, "service_group")
     return known.withColumn("category_id", F.coalesce(LISTED_CATEGORY.target, answer_to(CATEGORY)["returned_id"]))
 
 

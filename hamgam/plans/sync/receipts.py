@@ -101,7 +101,7 @@ def with_account(receipts: DataFrame, store: Store) -> DataFrame:
     """
     by_method = (F.when(F.col("pay_method") == method, F.col(column)) for method, column in ROUTES.items())
     routed = receipts.withColumn("route_value", F.coalesce(*by_method))
-    routed = translate(routed, store.table("id_mappings"), ROUTED_ACCOUNT)
+    routed = translate(routed, store.mappings, ROUTED_ACCOUNT)
     is_mapped = is_filled(ROUTED_ACCOUNT.text)
     return with_default(routed, store.settings, DEFAULT_ACCOUNT).withColumns(
         {

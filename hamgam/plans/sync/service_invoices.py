@@ -36,7 +36,7 @@ class ServiceInvoiceSync(InvoiceSync):
 
     def resolve(self, units: DataFrame) -> DataFrame:
         units = with_product(super().resolve(units), self.store.table("services"))
-        return translate(units, self.store.table("id_mappings"), PRODUCT_UNIT)
+        return translate(units, self.store.mappings, PRODUCT_UNIT)
 
     def checks(self) -> Column:
         return first_of(

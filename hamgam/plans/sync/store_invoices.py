@@ -46,11 +46,8 @@ class StoreInvoiceSync(InvoiceSync):
     @cached_property
     def lines(self) -> DataFrame:
         """The open lines with their CRM ids, stored once: checks, documents and deals all read them."""
-        resolved = translate(
-            with_product(open_lines(self.store, focus=self.focus), self.store.table("services")),
-            self.store.table("id_mappings"),
-            PRODUCT_UNIT,
-        )
+        lines = with_product(open_lines(self.store, focus=self.focus), self.store.table("services"))
+        resolved = translate(lines, self.store.mappings, PRODUCT_UNIT)
         for_messages = ["product_vid", PRODUCT_UNIT.source, PRODUCT_UNIT.text_column]
         return materialize(resolved.select("invoice_vid", "item_vid", "idd", *LINE_FIELDS, *for_messages))
 

@@ -4,6 +4,7 @@ import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hamgam.errors import Refused
 from hamgam.session import no_rows, tune
@@ -14,6 +15,7 @@ from hamgam.sources.schemas import SCHEMAS
 
 # The tables that fill up in use, and so are simply empty in a new installation.
 START_EMPTY = ("api_responses", "deal_links", "deal_triggers", "operator_requests", "sync_log", "sync_log_details")
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 logger = logging.getLogger(__name__)
 
@@ -70,6 +72,15 @@ class Store:
             return no_rows(self.spark, SCHEMAS[name])
         raise FileNotFoundError(f"No table {name!r} in {self.data.path} or {self.state.path}")
 
+    def dimension(self, name: str) -> DataFrame:
+        """A table to look values up in: broadcast while its files are small, joined like any other beyond that."""
+        rows = self.table(name)
+        return F.broadcast(rows) if self.table_bytes(name) <= MAX_BROADCAST_BYTES else rows
+
+    @property
+    def mappings(self) -> DataFrame:
+        return self.dimension("id_mappings")
+
     def stage_table(self, name: str, rows: DataFrame, tag: str | None = None) -> Version:
         """Write a table's next state without publishing it. Columns that it doesn't declare are left out."""
         return self.table_writes(name).stage(rows.to(SCHEMAS[name]).write.parquet, FULL, tag)

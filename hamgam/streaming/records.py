@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hamgam.operators.dependencies import live_lines
 from hamgam.operators.duplicates import buyer_activity
-from hamgam.operators.joins import stack
+from hamgam.operators.joins import stack, stream_lookup
 from hamgam.operators.versions import latest, sync_action, units
 from hamgam.plans.sync.deals import active_triggers, trigger_services, unlinked
 from hamgam.session import in_parallel
@@ -91,8 +91,8 @@ def stream_deal_candidates(spark: SparkSession, data_dir: str, state_dir: str |
     store = Store(spark, data_dir, state_dir)
     job = StreamJob(store, "deal_candidates")
     triggers = materialize(trigger_services(store, active_triggers(store)))
-    lines = live_lines(job.arrivals("invoice_items", ["invoice_vid", "item_vid", "product_vid", "is_delete"]))
-    sales = lines.where(F.col("item_vid").isNotNull()).join(triggers, "product_vid")
+    lines = live_lines(job.arrivals("invoice_items", ["idd", "invoice_vid", "item_vid", "product_vid", "is_delete"]))
+    sales = stream_lookup(lines.where(F.col("item_vid").isNotNull()), triggers, "product_vid", row_id="idd")
     new_sales = first_sightings(sales.select("invoice_vid", "item_vid", "product_id", "funnel_level_id"))
     candidates = job.dataset("candidates")
 

@@ -16,6 +16,8 @@ from hamgam.tables import MEMBERSHIPS, SYNCED_TABLE_NAMES, SourceTable
 from tests.club import HEADER, MEMBER, SERVICE, SYNCED_MEMBER, accepted_sale, mappings, new_club, obliging_crm
 from tests.helpers import Site, assert_same_rows, bag, reply, rows_of, sql_tables
 
+pytestmark = pytest.mark.slow
+
 ALL_ROWS = """-- uses: synced_rows
 SELECT source_table, idd, record_key, fetch_status, target_id, in_scope FROM synced_rows
 """

@@ -7,6 +7,7 @@ from hamgam.expected import expected_sql, statement_files
 from tests.helpers import assert_same_rows, sql_tables
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("job", statement_files())
 def test_job_returns_what_its_statement_says(spark, on_all_table_sets, job):
     def check(data_dir: str) -> None:

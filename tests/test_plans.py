@@ -10,6 +10,7 @@ from hamgam.cli import jobs
 from hamgam.expected import statement_files
 from hamgam.operators.dependencies import with_contact
 from hamgam.operators.focus import EVERYTHING, Focus
+from hamgam.operators.joins import stream_lookup
 from hamgam.operators.versions import units
 from hamgam.operators.write_back import apply_outcomes
 from hamgam.plans.reports.dashboard import problem_record_pages
@@ -17,7 +18,7 @@ from hamgam.plans.work import open_units
 from hamgam.session import in_parallel
 from hamgam.tables import MEMBERSHIPS, SERVICES
 from tests.club import mappings
-from tests.helpers import executed_plan, rows_of, session_settings
+from tests.helpers import assert_same_rows, executed_plan, rows_of, session_settings
 
 # Limits so low that a few rows are treated like large tables.
 AS_IF_LARGE = {
@@ -44,6 +45,7 @@ def planned(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.slow
 def test_no_job_pairs_all_rows_runs_python_or_broadcasts_unchecked(spark, table_sets, monkeypatch):
     """Covers what the jobs write on the way too. Two jobs broadcast keys whose number they have bounded."""
     plans = []
@@ -57,7 +59,9 @@ def test_no_job_pairs_all_rows_runs_python_or_broadcasts_unchecked(spark, table_
 
     for file_format in ("parquet", "json", "csv"):
         monkeypatch.setattr(DataFrameWriter, file_format, noting_plan(getattr(DataFrameWriter, file_format)))
-    checked = [jobs()[name] for name in statement_files() if name not in ("next_work_batch", "reissue_missing_targets")]
+    monkeypatch.setattr("hamgam.sources.store.MAX_BROADCAST_BYTES", 0)
+    counting = ("next_work_batch", "reissue_missing_targets")
+    checked = [jobs()[name] for name in statement_files() if name not in counting]
     with session_settings(spark, AS_IF_LARGE):
         plans += in_parallel(spark, lambda job: planned(job(spark, table_sets["empty"])), checked)
     assert not re.findall(r"CartesianProduct|Broadcast\w+|\w*Python\w*", "".join(plans))
@@ -76,6 +80,15 @@ def test_a_hot_group_is_split_when_outcomes_are_written_back(spark, members):
         assert "skew=true" in executed_plan(apply_outcomes(members, outcomes, MEMBERSHIPS, F.lit(True)))
 
 
+def test_a_hot_key_is_salted_where_a_stream_cannot_broadcast(spark, members):
+    sales, known = members.select("person_vid", "idd"), members.select("person_vid").distinct()
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = stream_lookup(sales, known, "person_vid", "idd", max_broadcast_rows=10)
+        assert_same_rows(joined, sales)
+        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 5
+
+
 def test_a_focus_narrows_without_a_shuffle_and_only_while_its_keys_are_few(spark, members):
     keys = spark.createDataFrame([("7",), ("7",), ("nobody",), (None,)], "person_ref string")
     narrowed = Focus.on(keys).narrow(members, "person_vid", "person_ref")

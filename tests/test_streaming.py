@@ -40,6 +40,7 @@ FEEDS = {
 }
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("job", FEEDS)
 def test_neither_arrival_order_nor_stops_change_the_result(site, table_sets, monkeypatch, job):
     """Half of the rows come later through the inbox, and two batches stop right after their first write."""
