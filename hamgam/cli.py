@@ -56,6 +56,13 @@ STREAM_MODULES = (record_streams, reply_streams)
 JOB_MODULES = SYNC_MODULES + TRANSFER_MODULES + ADMIN_MODULES + REPORT_MODULES + ANALYSIS_MODULES + STREAM_MODULES
 COMMON_PARAMETERS = ["spark", "data_dir", "state_dir"]
 SHOWN_ROWS = 40
+OPTION_HELP = {
+    "batch_size": "take only this many groups per table",
+    "crm": "address and login of the CRM",
+    "database": "address, login and own names of the source database",
+    "hold_back": "pending rows to leave alone: deleted, skipped",
+    "owner_id": "the CRM user who owns the contacts",
+}
 
 
 def jobs() -> dict[str, Callable]:
@@ -80,9 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result as Parquet; omit to print its first rows")
         command.add_argument("--show", type=int, default=SHOWN_ROWS, metavar="ROWS", help="how many rows to print")
         for parameter in list(inspect.signature(function).parameters.values())[len(COMMON_PARAMETERS) :]:
-            if option := OPTION_TYPES.get(parameter.annotation):
-                is_required = parameter.default is parameter.empty
-                command.add_argument("--" + parameter.name.replace("_", "-"), required=is_required, **option)
+            if parameter.annotation in OPTION_TYPES:
+                _add_option(command, parameter)
     return parser
 
 
@@ -103,6 +109,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown_rows, truncate=False)
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    is_required = parameter.default is parameter.empty
+    default = "" if is_required or not parameter.default else f" (default: {parameter.default})"
+    command.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        required=is_required,
+        help=(OPTION_HELP.get(parameter.name, "") + default).replace("%", "%%"),
+        **OPTION_TYPES[parameter.annotation],
+    )
+
+
 def _from_json_file(settings_class: type) -> dict:
     """Secrets are read from a file, which keeps them out of process lists and shell history."""
     return {"type": lambda path: settings_class(**json.loads(Path(path).read_text())), "metavar": "JSON_FILE"}

@@ -2,4 +2,4 @@
 
 
 class Refused(ValueError):
-    """A job was asked for something that it doesn't allow, and has done nothing."""
+    """A job was asked for something that it doesn't allow."""

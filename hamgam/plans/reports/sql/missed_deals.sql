@@ -6,11 +6,13 @@ WITH sold AS (
     WHERE is_delete IS NULL AND item_vid IS NOT NULL
       AND invoice_vid IN (SELECT invoice_vid FROM invoice_headers WHERE fetch_status = 'SYNCED')
     UNION ALL
-    SELECT 'service_invoices', invoice_vid, invoice_vid, idd, product_vid, unit_price IS NOT NULL AND quantity IS NOT NULL
+    SELECT 'service_invoices', invoice_vid, invoice_vid, idd, product_vid,
+           unit_price IS NOT NULL AND quantity IS NOT NULL
     FROM service_invoices
     WHERE invoice_vid IN (SELECT invoice_vid FROM service_invoices WHERE fetch_status = 'SYNCED')
 ), sales AS (
-    SELECT source_table, invoice_vid, item_key, arg_min(t.product_id, idd) AS product_id, bool_or(is_priced) AS is_priced
+    SELECT source_table, invoice_vid, item_key,
+           arg_min(t.product_id, idd) AS product_id, bool_or(is_priced) AS is_priced
     FROM sold
     JOIN crm_ids p ON p.key_column = 'service_vid' AND p.key_value = product_vid
     JOIN deal_triggers t ON t.product_id = p.id AND t.funnel_level_id <> 0

@@ -1,11 +1,12 @@
 """Emptying the outboxes into the CRM."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hamgam.errors import Refused
 from hamgam.operators.answers import CALL_KEY
 from hamgam.operators.joins import stack, unused_id
 from hamgam.plans.sync.outboxes import outbox, outbox_names
@@ -16,8 +17,6 @@ from hamgam.sources.outbox import REQUEST, unanswered
 from hamgam.sources.schemas import SCHEMAS
 from hamgam.sources.store import Store
 
-WAVE_SIZE = 100_000
-
 
 def undelivered(store: Store, outboxes: Sequence[str] | None = None) -> DataFrame:
     """One request per call that the named outboxes, or any, list and the CRM hasn't answered.
@@ -32,31 +31,31 @@ def undelivered(store: Store, outboxes: Sequence[str] | None = None) -> DataFram
     return owed.groupBy(*CALL_KEY).agg(F.max(request).alias("request")).select(*CALL_KEY, "request.*")
 
 
-def deliver(store: Store, crm: Crm, outboxes: Sequence[str] | None = None, wave_size: int = WAVE_SIZE) -> DataFrame:
-    """Send what is `undelivered`, add the replies to `api_responses`, and return them.
-
-    Replies are committed after each wave of about `wave_size` requests, so a stop repeats one
-    wave at most.
-    """
+def deliver(store: Store, crm: Crm, outboxes: Sequence[str] | None = None) -> DataFrame:
+    """Send what is `undelivered` wave by wave, add the replies to `api_responses`, and return them."""
     if store.spark.conf.get("spark.speculation", "false").lower() == "true":
-        raise RuntimeError("Turn spark.speculation off for a delivery: a speculative task would send twice.")
-    requests = materialize(undelivered(store, outboxes))
-    waves = math.ceil(requests.count() / wave_size)
-    requests = requests.withColumn("wave", F.pmod(F.xxhash64(*CALL_KEY), F.lit(max(waves, 1))))
-    if waves > 1:
-        requests = materialize(requests, partition_by=["wave"])
-
+        raise Refused("Turn spark.speculation off for a delivery: a speculative task would send twice")
     responses = store.table_writes("api_responses")
     earlier_writes = len(responses.versions())
-    for wave in range(waves):
-        replies = send_all(requests.where(F.col("wave") == wave), crm)
-        response_id = unused_id(store.table("api_responses"), "response_id")
-        store.append_to_table("api_responses", replies.withColumn("response_id", response_id))
+    newest_replies = store.table("api_responses")
+    for wave in _waves(materialize(undelivered(store, outboxes)), crm.wave_size):
+        replies = send_all(wave, crm).withColumn("response_id", unused_id(newest_replies, "response_id"))
+        newest_replies = store.append_to_table("api_responses", replies)
     return responses.read(SCHEMAS["api_responses"], responses.versions()[earlier_writes:])
 
 
-def deliver_requests(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm, wave_size: int = WAVE_SIZE
-) -> DataFrame:
+def deliver_requests(spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm) -> DataFrame:
     """Send every unanswered request of every outbox and record the replies; a second delivery sends nothing."""
-    return deliver(Store.lasting(spark, data_dir, state_dir), crm, wave_size=wave_size)
+    return deliver(Store.lasting(spark, data_dir, state_dir), crm)
+
+
+def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Stored requests in parts of about `size`, none of them empty. Each part is read from files of its own."""
+    count = math.ceil(requests.count() / size)
+    if count == 1:
+        yield requests
+    elif count > 1:
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64(*CALL_KEY), F.lit(count)))
+        stored = materialize(dealt.repartition("wave"), partition_by=["wave"])
+        waves = (stored.where(F.col("wave") == number) for number in range(count))
+        yield from (wave for wave in waves if not wave.isEmpty())

@@ -48,7 +48,8 @@ def http_transport(method: str, url: str, body: str, headers: dict[str, str], ti
 class Crm:
     """Where the CRM is and how many calls it takes at once.
 
-    `credentials` are posted to `login_url` in exchange for an `access_token`.
+    `credentials` are posted to `login_url` in exchange for an `access_token`. Replies are stored
+    after each wave of about `wave_size` requests, so a stop repeats one wave at most.
     """
 
     api_url: str
@@ -56,6 +57,7 @@ class Crm:
     credentials: dict[str, str] = field(repr=False)
     transport: Callable[[str, str, str, dict[str, str], float], tuple[int, str]] = http_transport
     connections: int = 8
+    wave_size: int = 100_000
 
     def log_in(self) -> str:
         status, body = self.transport("POST", self.login_url, json.dumps(self.credentials), {}, LOGIN_TIMEOUT_S)

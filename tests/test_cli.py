@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -64,3 +65,8 @@ def test_a_refused_option_is_reported_like_a_mistyped_one(site, capsys):
 def test_a_trial_run_never_writes_to_another_system(spark, site, job, options):
     with pytest.raises(Refused, match="state folder"):
         jobs()[job](spark, site().data_dir, **options)
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []

@@ -3,6 +3,7 @@
 import io
 import json
 import urllib.error
+from dataclasses import replace
 from http.client import BadStatusLine
 
 import pytest
@@ -91,7 +92,7 @@ def test_a_stopped_delivery_goes_on_with_the_waves_that_are_left(site, monkeypat
     people = [MEMBER | {"person_vid": f"p{n}", "member_vid": f"m{n}"} for n in range(30)]
     club = site(id_mappings=mappings(), memberships=[*people, MEMBER | {"person_vid": "keyless", "member_vid": None}])
     club.run(sync_contacts)
-    append = Store.append_to_table
+    crm, append = replace(obliging_crm(), wave_size=10), Store.append_to_table
 
     def append_then_stop(*arguments):
         append(*arguments)
@@ -99,10 +100,10 @@ def test_a_stopped_delivery_goes_on_with_the_waves_that_are_left(site, monkeypat
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Store, "append_to_table", append_then_stop)
-        club.run(deliver_requests, crm=obliging_crm(), wave_size=10)
+        club.run(deliver_requests, crm=crm)
     sent_before = club.store.table("api_responses").count()
     assert 0 < sent_before < 30
-    assert club.run(deliver_requests, crm=obliging_crm(), wave_size=10).count() == 30 - sent_before
+    assert club.run(deliver_requests, crm=crm).count() == 30 - sent_before
     assert club.run(deliver_requests, crm=obliging_crm()).isEmpty()
 
     assert club.store.table("api_responses").select("response_id").distinct().count() == 30
