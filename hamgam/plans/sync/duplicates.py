@@ -13,7 +13,6 @@ from hamgam.operators.duplicates import (
     find_duplicates,
     mark_duplicates,
 )
-from hamgam.session import run_all
 from hamgam.sources.folders import materialize
 from hamgam.sources.run_log import SUCCESS, RunLog
 from hamgam.sources.store import Store
@@ -24,14 +23,11 @@ DEDUPE_JOB = "dedupe_members"
 def run_duplicate_marking(store: Store, log: RunLog | None = None, collation: str | None = None) -> DataFrame:
     """Mark the losers of `find_duplicates` SKIPPED; returns the memberships with `duplicate_by` on those rows."""
     with (log or RunLog(store)).run(DEDUPE_JOB) as run:
-        losers = find_duplicates(stored_contenders(store), collation)
-        marked = mark_duplicates(store.table("memberships"), store.dataset("duplicates").replace(losers, run.tag))
-        counts = marked.select("duplicate_by").dropna().groupBy("duplicate_by").count()
-        rows_by_pass, _ = run_all(
-            store.spark,
-            lambda: Counter(dict(counts.collect())),
-            lambda: store.replace_table("memberships", marked, run.tag),
-        )
+        losers = store.dataset("duplicates").replace(find_duplicates(stored_contenders(store), collation), run.tag)
+        marked = mark_duplicates(store.table("memberships"), losers)
+        rows_by_pass = Counter(dict(marked.select("duplicate_by").dropna().groupBy("duplicate_by").count().collect()))
+        if rows_by_pass:
+            store.replace_table("memberships", marked, run.tag)
         details = {
             "phone_duplicates_skipped": rows_by_pass[IDENTIFIERS["mobile"]],
             "nat_code_duplicates_skipped": rows_by_pass[IDENTIFIERS["national_code"]],

@@ -52,6 +52,7 @@ def test_bulk_actions_count_their_rows_and_keep_other_columns(site, job):
         club.run(job, tables=["receipts", "services"])
         assert rows_of(club.written("reports/rows_affected")) == [("receipts", rows_affected), ("services", 0)]
     assert rows_of(club.written("tables/receipts"), "amount") == [(5,)] * 5
+    assert [len(club.store.table_writes(table).versions()) for table in ("receipts", "services")] == [1, 0]
 
 
 def test_record_actions_report_requests_for_other_tables(site):

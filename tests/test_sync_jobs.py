@@ -152,6 +152,7 @@ def test_duplicate_marking_logs_its_passes_and_a_rerun_marks_nothing(site):
         (4, None),
     ]
     assert club.run(dedupe_members).where("duplicate_by IS NOT NULL").isEmpty()
+    assert len(club.store.table_writes("memberships").versions()) == 1
 
     log = club.store.table("sync_log").orderBy("log_id").collect()
     assert [entry.run_status for entry in log] == ["STARTED", "SUCCESS"] * 2
