@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,15 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"hamgam-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Let `write` fill a new folder in the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    write(folder.path)
+    file_system, path = folder._resolve()
+    file_system.deleteOnExit(path)
+    return folder.path
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a new table in the shared folder and read them from there.
 
@@ -75,8 +85,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     size and column pruning. The table is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-    file_system, path = folder._resolve()
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = scratch(spark, partial(rows.write.parquet, partitionBy=list(partition_by) or None))
+    return spark.read.schema(rows.schema).parquet(path)
