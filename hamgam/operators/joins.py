@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+ROW_BYTES = 48
 SALTS = 64
 
 
@@ -22,6 +24,19 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return rows.join(dimension.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def fits_broadcast(n_rows: int, payload_bytes: int = 0) -> bool:
+    return n_rows * ROW_BYTES + payload_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small enough. A larger one is shuffled like any other.
+
+    `payload_bytes` is what a row holds in arrays and strings, which file sizes would understate.
+    """
+    n_rows, payload = stored.agg(F.count("*"), F.sum(F.lit(payload_bytes))).first()
+    return F.broadcast(stored) if fits_broadcast(n_rows, payload or 0) else stored
+
+
 def stream_lookup(
     stream: DataFrame, dimension: DataFrame, on: str, row_id: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
