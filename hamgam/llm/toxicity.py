@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import whole_text
-from hamgam.llm.frames import broadcast_if_small
 from hamgam.llm.words import Utf8, bare, offsets_of, sliced, slices
+from hamgam.operators.joins import broadcast_if_small
 from hamgam.sources.folders import materialize
 
 RATING = "score double, offending array<struct<start: long, end: long, score: double>>"
@@ -25,10 +25,13 @@ STEM_LENGTHS = (4, 5, 6)
 SENTENCE_ENDS = list(b".!?")
 LINE_BREAK = ord("\n")
 
-STEPS = 400
+# The log-likelihood ratio from which a cue's lean to toxic texts is taken for more than chance.
+MIN_EVIDENCE = 3.0
+STEPS = 300
 STEP_SIZE = 0.2
-# What a unit of weight costs, in nats of likelihood. It leaves at zero all cues that others explain as well.
-SPARSITY = 0.2
+# Squared weights cost half this. That spreads the weight over all cues of a text, so that each counts alone too.
+RIDGE = 5.0
+START_LOG_ODDS = -5.0
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,11 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are `bias` plus the `weights` of its `cues`. `leak` is that of an empty text."""
+    """A sentence's log-odds are `bias` plus the `weights` of its `cues`.
+
+    Its score is what those add to the chance of a sentence without any, so harmless sentences never add up, however
+    many they are. `leak` is the log-odds that a text is toxic for none of its sentences.
+    """
 
     cues: tuple[str, ...]
     weights: tuple[float, ...]
@@ -98,12 +105,12 @@ class ToxicityModel:
         sentences = Sentences.of(texts)
         owners, utf8 = sentences.owners, sentences.utf8
         places, cues = sentences.find(pa.array(self.cues, pa.string()))
-        hazards = _hazard(self.bias + np.bincount(places, np.array(self.weights)[cues], len(owners)))
+        hazards = _added_hazard(self.bias, np.bincount(places, np.array(self.weights)[cues], len(owners)))
         scores = _chance(_hazard(self.leak) + np.bincount(owners, hazards, len(texts)))
 
         worst = np.zeros(len(texts))
         np.maximum.at(worst, owners, hazards)
-        is_worst = (hazards == worst[owners]) & (hazards > _hazard(self.bias)) & (scores[owners] >= 0.5)
+        is_worst = (hazards == worst[owners]) & (hazards > 0) & (scores[owners] >= 0.5)
         shown = np.flatnonzero((_chance(hazards) >= 0.5) | is_worst)
         continuations = np.flatnonzero(utf8.data & 0xC0 == 0x80)
 
@@ -137,7 +144,6 @@ def fit_toxicity(
             firsts = np.searchsorted(sentences.owners, np.arange(len(batch) + 1))
             borders = np.searchsorted(places, firsts).astype(np.int32)
             contents = {
-                "n_sentences": np.diff(firsts),
                 "sentences": pa.ListArray.from_arrays(borders, places - firsts[sentences.owners[places]]),
                 "cues": pa.ListArray.from_arrays(borders, found),
             }
@@ -147,7 +153,7 @@ def fit_toxicity(
         in_order = all_bags.sort_by([("toxic", "ascending"), ("draw", "ascending")])
         return pa.table({"parameters": [_fit_noisy_or(in_order, len(cues))]})
 
-    schema = "draw long, toxic boolean, weight double, n_sentences long, sentences array<long>, cues array<long>"
+    schema = "draw long, toxic boolean, weight double, sentences array<long>, cues array<long>"
     result = sample.mapInArrow(bags, schema).groupBy().applyInArrow(fitted, "parameters array<double>").collect()
     *weights, bias, leak = result[0].parameters if result else _start(0).tolist()
     used = [number for number, weight in enumerate(weights) if weight > 0]
@@ -181,16 +187,22 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> list[str]:
             texts, toxic_texts = (np.bincount(each, minlength=len(seen)) for each in (cues, cues[toxic[rows]]))
             yield pa.record_batch({"cue": seen, "texts": texts, "toxic": toxic_texts})
 
-    base_rate = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     counts = sample.mapInArrow(tallies, "cue string, texts long, toxic long").groupBy("cue")
-    surplus = (F.sum("toxic") - base_rate * F.sum("texts")) / F.sqrt(F.sum("texts") + 1)
-    ranked = counts.agg(F.sum("toxic").alias("toxic"), surplus.alias("surplus")).where("toxic > 1 AND surplus > 0")
-    return [row.cue for row in ranked.orderBy(F.desc("surplus"), "cue").limit(max_cues).collect()]
+    counts = materialize(counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+
+    def surprise(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
+
+    texts, toxic = F.col("texts"), F.col("toxic")
+    by_chance = texts * (counts.agg(F.sum(toxic) / F.sum(texts)).first()[0] or 0.0)
+    evidence = surprise(toxic, by_chance) + surprise(texts - toxic, texts - by_chance)
+    telling = counts.where((toxic > by_chance) & (evidence >= MIN_EVIDENCE))
+    return [row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(max_cues).collect()]
 
 
 def _start(n_cues: int) -> np.ndarray:
     """The cues' weights, then bias and leak, before anything is learned."""
-    return np.append(np.zeros(n_cues), [-12.0, -6.0])
+    return np.append(np.zeros(n_cues), [START_LOG_ODDS, START_LOG_ODDS])
 
 
 def _fit_noisy_or(bags: pa.Table, n_cues: int) -> np.ndarray:
@@ -201,17 +213,16 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> np.ndarray:
     keys = sentences.value_parent_indices().to_numpy().astype(np.int64) << 32 | sentences.flatten().to_numpy()
     keys, places = np.unique(keys, return_inverse=True)
     owners = keys >> 32
-    n_plain = bags["n_sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, (bias, leak) = parameters[:-2], parameters[-2:]
-        hazards = _hazard(bias + np.bincount(places, weights[cues], len(owners)))
-        totals = _hazard(leak) + n_plain * _hazard(bias) + np.bincount(owners, hazards, len(bags))
+        lifts = np.bincount(places, weights[cues], len(owners))
+        totals = _hazard(leak) + np.bincount(owners, _added_hazard(bias, lifts), len(bags))
         by_document = weight * np.where(toxic, 1 - 1 / _chance(totals), 1)
-        by_sentence = by_document[owners] * _chance(hazards)
-        of_bias = by_sentence.sum() + by_document @ n_plain * _chance(_hazard(bias))
-        of_leak = by_document.sum() * _chance(_hazard(leak))
-        return np.append(np.bincount(cues, by_sentence[places], n_cues) + SPARSITY, [of_bias, of_leak])
+        by_sentence = by_document[owners] * _sigmoid(bias + lifts)
+        of_bias = by_sentence.sum() - by_document[owners].sum() * _sigmoid(bias)
+        of_leak = by_document.sum() * _sigmoid(leak)
+        return np.append(np.bincount(cues, by_sentence[places], n_cues) + RIDGE * weights, [of_bias, of_leak])
 
     parameters = _start(n_cues)
     mean, square = np.zeros((2, len(parameters)))
@@ -235,5 +246,13 @@ def _hazard(log_odds: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, log_odds)
 
 
+def _added_hazard(bias: float, lifts: np.ndarray) -> np.ndarray:
+    return _hazard(bias + lifts) - _hazard(bias)
+
+
+def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
+    return _chance(_hazard(log_odds))
+
+
 def _chance(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
