@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import BLANK_RUN, WORD, text_key, word_count
-from hamgam.llm.frames import boxed, broadcast_if_small, unboxed
+from hamgam.llm.frames import boxed, unboxed
+from hamgam.operators.joins import broadcast_if_small
 from hamgam.operators.ordering import ranked
 from hamgam.sources.folders import materialize
 
@@ -74,12 +75,18 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 def apportion(claims: DataFrame, blocks: int, shards: int) -> DataFrame:
     """`source`, `shard` and `quota`: the blocks of each shard, dealt by the highest Sainte-Laguë quotients.
 
-    `claims` has each `source`'s positive `target` and its `max_blocks`. Equal quotients go by source. No source can
-    win more than its share of `blocks` plus half the number of sources, so only that many quotients are ranked.
+    `claims` has each `source`'s positive `target` and its `max_blocks`. Equal quotients go by source. Only the
+    quotients above some floor are ranked, and the floor is lowered until they are enough.
     """
-    total, sources = claims.agg(F.sum("target"), F.count("*")).first()
-    within_reach = F.ceil(F.col("target") / F.lit(total) * (blocks + sources / 2) + 0.5)
-    held = F.explode(F.sequence(F.lit(0), F.least(within_reach, "max_blocks") - 1)).alias("held")
+    total, capacity = claims.agg(F.sum("target"), F.sum("max_blocks")).first()
+    floor, within_reach = (total or 1) / (2 * blocks + 1), F.lit(0).cast("long")
+    while blocks and capacity:
+        floor *= 0.8
+        within_reach = F.least(F.floor((F.col("target") / floor + 1) / 2), "max_blocks")
+        if claims.agg(F.sum(within_reach)).first()[0] >= min(blocks, capacity):
+            break
+    claims = claims.where(within_reach > 0)
+    held = F.explode(F.sequence(F.lit(0), within_reach - 1)).alias("held")
     quotient = (F.col("target") / (2 * F.col("held") + 1)).alias("quotient")
     quotients = claims.select("source", "target", held).select("source", quotient)
     seats = ranked(quotients, [], [F.desc("quotient"), "source"], "seat").where(F.col("seat") <= blocks)
