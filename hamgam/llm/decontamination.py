@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hamgam.llm.bloom import BITS_PER_CHOICE, WORDS_PER_BLOCK, BlockedBloom
-from hamgam.llm.frames import DOCUMENT, broadcast_if_small, texts_of, unboxed, with_findings
+from hamgam.llm.frames import DOCUMENT, texts_of, unboxed, with_findings
 from hamgam.llm.words import Words, sliced, window_hashes
+from hamgam.operators.bloom import BITS_PER_CHOICE, WORDS_PER_BLOCK, BlockedBloom
+from hamgam.operators.joins import broadcast_if_small
 from hamgam.sources.folders import materialize
 
 SEED_ROW = "doc_id long, text_key long, n_words long, position long, seed long, context array<long>"

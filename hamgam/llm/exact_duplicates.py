@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import BLANK_RUN, whole_text
-from hamgam.llm.frames import DOCUMENT, broadcast_if_small, texts_of
-from hamgam.operators.joins import lookup
+from hamgam.llm.frames import DOCUMENT, texts_of
+from hamgam.operators.joins import broadcast_if_small, lookup
 from hamgam.sources.folders import materialize
 
 

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import digest
-from hamgam.llm.frames import DOCUMENT, broadcast_if_small, texts_of
+from hamgam.llm.frames import DOCUMENT, texts_of
 from hamgam.llm.shingles import ShingleSets, confirmed_links, unshared_counts
 from hamgam.llm.star_components import star_components
 from hamgam.llm.words import GOLDEN, offsets_of, scrambled, sliced
-from hamgam.operators.joins import lookup
+from hamgam.operators.joins import broadcast_if_small, lookup
 from hamgam.sources.folders import materialize
 
 SKETCH = "doc_id long, text_key long, digest binary, n_shingles long, signature array<tinyint>, buckets array<long>"

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import BLANKS, digest, fold_ascii, whole_text
-from hamgam.llm.frames import DOCUMENT, broadcast_if_small, texts_of, unboxed, with_findings
+from hamgam.llm.frames import DOCUMENT, texts_of, unboxed, with_findings
 from hamgam.llm.line_index import LineIndex
+from hamgam.operators.joins import broadcast_if_small
 from hamgam.sources.folders import materialize
 
 

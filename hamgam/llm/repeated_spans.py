@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hamgam.llm.columns import whole_text
 from hamgam.llm.de_bruijn import repeated_paths
-from hamgam.llm.frames import DOCUMENT, broadcast_if_small, texts_of, unboxed, with_findings
+from hamgam.llm.frames import DOCUMENT, texts_of, unboxed, with_findings
 from hamgam.llm.words import Utf8, Words, sliced, slices
-from hamgam.operators.joins import lookup
+from hamgam.operators.joins import broadcast_if_small, lookup
 from hamgam.sources.folders import materialize
 
 PLACE = ["doc_id", "start", "n_edges"]

@@ -7,9 +7,10 @@ all of those where they are read, and an exact hash join removes the false posit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamgam.llm.bloom import BlockedBloom
 from hamgam.llm.columns import fold_ascii
-from hamgam.llm.frames import boxed, broadcast_if_small, unboxed
+from hamgam.llm.frames import boxed, unboxed
+from hamgam.operators.bloom import BlockedBloom
+from hamgam.operators.joins import broadcast_if_small
 from hamgam.sources.folders import materialize
 
 ALLOW = "allow"
