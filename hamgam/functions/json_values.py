@@ -4,22 +4,33 @@ Replies and requests are often cut off or of the wrong shape, and `7`, `7.0` and
 different things in them. Text is parsed once into a variant, which keeps these apart.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hamgam.functions.text import BLANK_CHARACTERS
 
+# Spark's parsers stop after the first value and overlook whatever follows. So text is parsed as the first element
+# of a list, with this mark as the second. No text can know the mark, so it is second only after exactly one value.
+END_MARK = f"end_{uuid.uuid4().hex}"
+# All up to the next number that stands outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def parse_object(text: Column | str) -> Column:
-    """The text as a variant, or null unless it is one valid JSON object.
+    """The text as a variant, or null unless it is one valid JSON object."""
+    return _parse_between(text, "{", "}")
 
-    Spark's parser stops after the first value and overlooks whatever follows. Parsing the text
-    inside brackets that have yet to be closed makes trailing rubbish a syntax error. Text that
-    plainly is no object is spared the parser, whose errors are slow.
-    """
-    trimmed = F.btrim(text, F.lit(BLANK_CHARACTERS))
-    enclosed = F.try_parse_json(F.concat(F.lit('[[{"value":'), text, F.lit("}]]")))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), _member(enclosed, "$[0][0].value"))
+
+def parse_list(text: Column | str) -> Column:
+    """The text as an array of variants, or null unless it is one valid JSON list."""
+    return json_list(_parse_between(text, "[", "]"), "$")
+
+
+def with_quoted_numbers(text: Column | str) -> Column:
+    """JSON text with each number as a string, which a parser then reads exactly as it was typed."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
 
 
 def is_json_object(value: Column | str) -> Column:
@@ -57,13 +68,23 @@ def record(fields: dict[str, object]) -> Column:
     return F.struct(*(_constant(value).alias(name) for name, value in fields.items()))
 
 
-def to_json_text(value: Column) -> Column:
-    """A struct as JSON. Nulls are written out, since they tell the CRM to clear a value."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+def to_document(fields: dict[str, object]) -> Column:
+    """A JSON object. Nulls are written out, since they tell the CRM to clear a value."""
+    return F.to_json(record(fields), {"ignoreNullFields": "false"})
 
 
-def to_document(fields: dict[str, object]) -> Column:
-    return to_json_text(record(fields))
+def with_list(document: Column, name: str, elements: Column) -> Column:
+    """A JSON object that has members, with one more in front: the list of `elements`, which are JSON text already."""
+    return F.concat(F.lit(f'{{"{name}":['), elements, F.lit("],"), F.substr(document, F.lit(2)))
+
+
+def _parse_between(text: Column | str, opening: str, closing: str) -> Column:
+    """Text that plainly has another shape is spared the parser, whose errors are slow."""
+    trimmed = F.btrim(text, F.lit(BLANK_CHARACTERS))
+    has_shape = trimmed.startswith(opening) & trimmed.endswith(closing)
+    enclosed = F.try_parse_json(F.when(has_shape, F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
+    # Inside a branch of `when`, the text would be parsed a second time.
+    return F.get(F.array(_member(enclosed, "$[0]")), F.when(json_text(enclosed, "$[1]") == END_MARK, 0))
 
 
 def _member(value: Column | str, path: str) -> Column:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hamgam.errors import Refused
 from hamgam.operators.joins import lookup
-from hamgam.tables import FAILED, IGNORED, SKIPPED, SUPERSEDED, SYNCED, SourceTable
+from hamgam.tables import FAILED, IGNORED, SKIPPED, STATE_COLUMNS, SUPERSEDED, SYNCED, SourceTable
 
 SUPERSEDED_MESSAGE = "Superseded by a newer entry"
 
 
 def apply_outcomes(rows: DataFrame, outcomes: DataFrame, table: SourceTable, in_scope: Column) -> DataFrame:
-    """The table after its units' outcomes, with each row's `effect`: processed, superseded or none.
+    """The table after its units' outcomes, with each row's `effect` (processed, superseded or none) and `changed`.
 
     All versions with the unit's record key take the outcome. SYNCED and FAILED settle the
     group: those rows also take the id, and its other in-scope rows are superseded. Rows that
@@ -42,7 +42,13 @@ def apply_outcomes(rows: DataFrame, outcomes: DataFrame, table: SourceTable, in_
         "target_id": F.when(processed & settles, F.col("unit.target_id")).otherwise(F.col("target_id")),
     }
     joined = lookup(rows, recorded, table.group_key).withColumn("effect", effect)
-    return joined.withColumns(changes).select(*rows.columns, "effect")
+    changed = F.struct(*(value.alias(name) for name, value in changes.items())) != F.struct(*changes)
+    return joined.withColumns(changes | {"changed": changed}).select(*rows.columns, "effect", "changed")
+
+
+def changed_states(state: DataFrame) -> DataFrame:
+    """The id and state of the `changed` rows. No business column is read or shuffled to find them."""
+    return state.where("changed").select("idd", *STATE_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hamgam.plans.work import SPENT_ANSWER, spent_answers
 from hamgam.session import constant_rows
+from hamgam.sources.blocks import block_folders
 from hamgam.sources.datasets import VERSION_FOLDERS
 from hamgam.sources.schemas import SCHEMAS
 from hamgam.sources.store import Store
-from hamgam.tables import SYNCED_TABLES
+from hamgam.tables import SOURCE_TABLES, SYNCED_TABLES, names
 
 MAX_PARTS = 20
 # The longest dataset names are like streams/<job>/backfill/<table>.
@@ -25,7 +26,7 @@ def compact_tables(
     store = Store(spark, data_dir, state_dir)
     merged = []
     for name in SCHEMAS:
-        if (parts := len(store.table_paths(name))) > max_parts:
+        if (parts := len(store.table_versions(name))) > max_parts:
             store.replace_table(name, store.table(name))
             merged.append({"dataset": f"tables/{name}", "parts": parts})
     for table in SYNCED_TABLES:
@@ -38,7 +39,7 @@ def compact_tables(
 
 
 def obsolete_folders(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The folders that no job will read again: replaced versions, and writes that a stop cut short.
+    """The folders that no job will read again: replaced versions and blocks, and writes that a stop cut short.
 
     No job removes anything from the state folder. Feed this list to your own retention tooling.
     """
@@ -46,4 +47,8 @@ def obsolete_folders(spark: SparkSession, data_dir: str, state_dir: str | None =
     patterns = ("*/" * depth + VERSION_FOLDERS for depth in range(1, DEEPEST_DATASET + 1))
     datasets = sorted({folder.rpartition("/")[0] for pattern in patterns for folder in store.state.glob(pattern)})
     folders = [{"dataset": name, "path": path} for name in datasets for path in store.dataset(name).obsolete()]
+    for name in names(SOURCE_TABLES):
+        written = store.table_writes(name).current()
+        blocks = {path for version in written for path in block_folders(version.folder).values()}
+        folders += [{"dataset": f"tables/{name}", "path": path} for path in blocks - set(store.table_paths(name))]
     return constant_rows(spark, folders, "dataset string, path string")

@@ -13,9 +13,14 @@ from hamgam.operators.duplicates import (
     find_duplicates,
     mark_duplicates,
 )
+from hamgam.operators.joins import lookup
+from hamgam.operators.versions import newest
+from hamgam.session import run_all
+from hamgam.sources.blocks import Changes
 from hamgam.sources.folders import materialize
 from hamgam.sources.run_log import SUCCESS, RunLog
 from hamgam.sources.store import Store
+from hamgam.tables import STATE_COLUMNS
 
 DEDUPE_JOB = "dedupe_members"
 
@@ -25,9 +30,13 @@ def run_duplicate_marking(store: Store, log: RunLog | None = None, collation: st
     with (log or RunLog(store)).run(DEDUPE_JOB) as run:
         losers = store.dataset("duplicates").replace(find_duplicates(stored_contenders(store), collation), run.tag)
         marked = mark_duplicates(store.table("memberships"), losers)
-        rows_by_pass = Counter(dict(marked.select("duplicate_by").dropna().groupBy("duplicate_by").count().collect()))
-        if rows_by_pass:
-            store.replace_table("memberships", marked, run.tag)
+        marks = materialize(marked.where(F.isnotnull("duplicate_by")).select("idd", *STATE_COLUMNS, "duplicate_by"))
+        counts, _ = run_all(
+            store.spark,
+            marks.groupBy("duplicate_by").count().collect,
+            lambda: store.change_table("memberships", Changes(marks.drop("duplicate_by")), tag=run.tag),
+        )
+        rows_by_pass = Counter(dict(counts))
         details = {
             "phone_duplicates_skipped": rows_by_pass[IDENTIFIERS["mobile"]],
             "nat_code_duplicates_skipped": rows_by_pass[IDENTIFIERS["national_code"]],
@@ -58,17 +67,26 @@ def dedupe_members(
 def duplicate_decisions(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, collation: str | None = None
 ) -> DataFrame:
-    """A preview of `dedupe_members`: each row that would lose, beside the row that it loses to.
+    """A preview of `dedupe_members`: each row that would be marked, with its present status and the winning row.
 
     The message on a marked row doesn't name the other record, so this is where operators check
-    a decision. `is_same_person` tells a person's own other version from a second registration.
+    a decision. A row that didn't lose itself is marked along with `losing_idd`, the newest row
+    of its `member_vid` that did. `is_same_person` tells a person's own other version from a
+    second registration.
     """
-    rows = stored_contenders(Store(spark, data_dir, state_dir), "person_vid")
-    facts = ["idd", "member_vid", "last_activity"]
-    return explain_duplicates(rows, ["member_vid", "person_vid"], collation).select(
-        *facts,
-        "duplicate_by",
-        "shared_value",
-        *(F.col("winner")[fact].alias(f"winner_{fact}") for fact in facts),
-        (F.col("person_vid") == F.col("winner.person_vid")).eqNullSafe(True).alias("is_same_person"),
+    store = Store(spark, data_dir, state_dir)
+    losers = explain_duplicates(stored_contenders(store, "person_vid"), ["member_vid", "person_vid"], collation)
+    loss = F.struct(F.col("idd").alias("losing_idd"), "last_activity", "duplicate_by", "shared_value", "winner")
+    losses = materialize(losers.select("idd", "member_vid", loss.alias("own_loss")))
+    of_members = losses.groupBy("member_vid").agg(newest("own_loss").alias("members_loss"))
+    marked = (
+        lookup(store.table("memberships"), of_members, "member_vid", "inner")
+        .join(losses.drop("member_vid"), "idd", "left")
+        .withColumn("loss", F.coalesce("own_loss", "members_loss"))
+    )
+    return marked.select(
+        *("idd", "member_vid", "fetch_status"),
+        *(f"loss.{fact}" for fact in ("losing_idd", "last_activity", "duplicate_by", "shared_value")),
+        *(F.col("loss.winner")[fact].alias(f"winner_{fact}") for fact in ("idd", "member_vid", "last_activity")),
+        (F.col("person_vid") == F.col("loss.winner.person_vid")).eqNullSafe(True).alias("is_same_person"),
     )

@@ -15,8 +15,10 @@ WITH members AS (
     WHERE national_code <> ''
     QUALIFY idd <> best AND member_vid IS NOT NULL
 )
-SELECT l.idd, l.member_vid, l.last_activity, duplicate_by, shared_value,
+SELECT m.idd, m.member_vid, m.fetch_status, l.idd AS losing_idd, l.last_activity, duplicate_by, shared_value,
        w.idd AS winner_idd, w.member_vid AS winner_member_vid, w.last_activity AS winner_last_activity,
-       coalesce(l.person_vid = w.person_vid, false) AS is_same_person
+       coalesce(m.person_vid = w.person_vid, false) AS is_same_person
 FROM (FROM phone_losers UNION ALL FROM code_losers) l
 JOIN members w ON w.idd = l.best
+JOIN memberships m ON m.member_vid = l.member_vid
+QUALIFY row_number() OVER (PARTITION BY m.idd ORDER BY l.idd = m.idd DESC, l.idd DESC) = 1

@@ -48,9 +48,9 @@ def build_session(app_name: str = "hamgam", settings: dict[str, str] | None = No
     return tune(SparkSession.builder.appName(app_name).config(map=START_SETTINGS | (settings or {})).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def tune(spark: SparkSession, preferred: dict[str, str] = PREFERRED_SETTINGS) -> SparkSession:
     """Apply the preferred settings that the session's owner hasn't decided."""
-    for key, value in PREFERRED_SETTINGS.items():
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

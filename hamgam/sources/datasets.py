@@ -19,12 +19,13 @@ from hamgam.sources.folders import Folder
 MARKER = "_COMMITTED"
 FULL = "full"
 PART = "part"
-VERSION_FOLDERS = "[0-9]*-{full,part}-*"
+BLOCKS = "blocks"
+VERSION_FOLDERS = "[0-9]*-{full,part,blocks}-*"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: a FULL one replaces all before it, a PART adds to them."""
+    """One write: a FULL one replaces all before it, a PART adds to them, and BLOCKS replace some ranges of ids."""
 
     kind: str
     tag: str

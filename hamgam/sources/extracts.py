@@ -1,18 +1,19 @@
 """Loading JSON-lines extracts: source tables, a delivery tool's replies, and operators' requests."""
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from hamgam.functions.json_values import record
+from hamgam.functions.json_values import END_MARK, record
 from hamgam.operators.joins import lookup, stack
 from hamgam.session import in_parallel
-from hamgam.sources.folders import Folder
+from hamgam.sources.folders import Folder, materialize
+from hamgam.sources.merging import add_new_rows, find_changes, merge_changes
 from hamgam.sources.schemas import FLAG, SCHEMAS, TEXT, id_column, schema_of
 from hamgam.sources.store import Store
 from hamgam.tables import SOURCE_TABLES, names
 
-LOADED_TABLES = [*names(SOURCE_TABLES), "api_responses", "operator_requests"]
+LOADED_TABLES = [*names(SOURCE_TABLES), "api_responses", "next_responses", "lookup_responses", "operator_requests"]
 REJECTED_LINE = schema_of(source_file=TEXT, raw_line=TEXT)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -23,48 +24,39 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     `row` is null unless the line is one whole JSON object whose values fit the declared
     types and that has an id.
     """
-    # The parser overlooks whatever follows the first value, but only reaches `closed` past a clean end.
-    enclosed = F.concat(F.lit('{"value":'), "raw_line", F.lit(',"closed":true}'))
-    line = F.from_json(enclosed, schema_of(value=SCHEMAS[table], closed=FLAG, fault=TEXT), STRICT_JSON)
-    has_id = F.col("line.value")[id_column(table)].isNotNull()
-    is_readable = F.col("line.fault").isNull() & F.col("line.closed") & has_id
+    enclosed = F.concat(F.lit('{"values":['), "raw_line", F.lit(f',{{"{END_MARK}":true}}]}}'))
+    values = ArrayType(StructType([*SCHEMAS[table], StructField(END_MARK, FLAG)]))
+    line = F.from_json(enclosed, schema_of(values=values, fault=TEXT), STRICT_JSON)
+    row, end = (F.get("line.values", place) for place in range(2))
+    is_readable = F.col("line.fault").isNull() & end[END_MARK] & row[id_column(table)].isNotNull()
     return (
         spark.read.text(path)
         .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("raw_line"))
         .withColumn("line", line)
-        .select("source_file", "raw_line", F.when(is_readable, F.col("line.value")).alias("row"))
+        .select("source_file", "raw_line", F.when(is_readable, row.dropFields(END_MARK)).alias("row"))
     )
 
 
-def add_new_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
-    """Append the rows whose id the table doesn't have yet, each once, and return them.
-
-    The ids are checked alone first. Usually none repeats, and then whole rows need no shuffle.
-    """
-    row_id = id_column(table)
-    known = store.table(table, missing_ok=True).select(row_id).distinct()
-    if not stack([known, rows.select(row_id)]).groupBy(row_id).count().where(F.col("count") > 1).isEmpty():
-        rows = rows.dropDuplicates([row_id]).join(known, row_id, "left_anti")
-    return store.append_to_table(table, rows)
-
-
 def quarantined(store: Store, table: str) -> DataFrame:
     return store.dataset(f"quarantine/{table}").read(REJECTED_LINE)
 
 
 def load_extract(store: Store, table: str, path: str) -> None:
-    """Add an extract's rows to the table, and its unreadable lines to `quarantine/`; neither twice."""
+    """Take an extract's rows into the table, and its unreadable lines to `quarantine/`; neither twice.
+
+    A source row that the table already has takes the extract's values and keeps its sync state.
+    """
     # Parsed once for both writes, keeping the raw text only where it is needed.
     if_rejected = (F.when(F.col("row").isNull(), F.col(name)).alias(name) for name in REJECTED_LINE.names)
-    parsed = read_extract(store.spark, path, table).select("row.*", *if_rejected).persist(StorageLevel.DISK_ONLY)
+    parsed = materialize(read_extract(store.spark, path, table).select("row.*", *if_rejected))
     is_rejected = F.col("raw_line").isNotNull()
-    try:
+    if table in names(SOURCE_TABLES) and store.table_paths(table):
+        merge_changes(store, table, find_changes(store, table, parsed.where(~is_rejected).dropDuplicates(["idd"])))
+    else:
         add_new_rows(store, table, parsed.where(~is_rejected))
-        rejected = parsed.where(is_rejected).select(*REJECTED_LINE.names)
-        unseen = lookup(rejected, quarantined(store, table).distinct(), REJECTED_LINE.names, "left_anti")
-        store.dataset(f"quarantine/{table}").append(unseen)
-    finally:
-        parsed.unpersist()
+    rejected = parsed.where(is_rejected).select(*REJECTED_LINE.names)
+    unseen = lookup(rejected, quarantined(store, table).distinct(), REJECTED_LINE.names, "left_anti")
+    store.dataset(f"quarantine/{table}").append(unseen)
 
 
 def column_profile(store: Store, table: str) -> DataFrame:

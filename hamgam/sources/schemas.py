@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from hamgam.tables import SOURCE_TABLES, names
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -150,11 +152,26 @@ SCHEMAS = {
         duration_s=T.DoubleType(),
         details=TEXT,
     ),
-    "sync_log_details": schema_of(run_tag=TEXT, details=TEXT),
+    "sync_log_details": schema_of(log_id=LONG, details=TEXT),
     "operator_requests": schema_of(
         request_id=LONG, requested_at=MOMENT, request_type=TEXT, subject=TEXT, record_key=TEXT, body=TEXT
     ),
+    "lookup_responses": schema_of(
+        lookup_id=LONG,
+        answered_at=MOMENT,
+        lookup_type=TEXT,
+        organization_id=LONG,
+        status_code=INT,
+        body=TEXT,
+        net_error=TEXT,
+    ),
 }
+# A later read of the source database. The struct that `source_table` names holds the row's values.
+SCHEMAS["next_rows"] = schema_of(
+    read_id=LONG, source_table=TEXT, idd=LONG, **{name: SCHEMAS[name][1:] for name in names(SOURCE_TABLES)}
+)
+# The replies of a delivery tool that notes which version each call was made for.
+SCHEMAS["next_responses"] = T.StructType([*SCHEMAS["api_responses"], T.StructField("version_idd", LONG)])
 
 
 def id_column(table: str) -> str:

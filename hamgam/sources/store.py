@@ -1,20 +1,30 @@
 """The tables that a job sees, and the place where it leaves its results."""
 
 import logging
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Collection
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamgam.errors import Refused
+from hamgam.operators.focus import EVERYTHING, Focus
+from hamgam.operators.joins import stack
 from hamgam.session import no_rows, tune
 from hamgam.settings import Settings
-from hamgam.sources.datasets import FULL, Dataset, Version
-from hamgam.sources.folders import Folder, new_folder
+from hamgam.sources.blocks import Blocks, Changes, block_folders
+from hamgam.sources.datasets import BLOCKS, FULL, Dataset, Version
+from hamgam.sources.folders import Folder, materialize, new_folder
 from hamgam.sources.schemas import SCHEMAS
 
 # The tables that fill up in use, and so are simply empty in a new installation.
-START_EMPTY = ("api_responses", "deal_links", "deal_triggers", "operator_requests", "sync_log", "sync_log_details")
+START_EMPTY = (
+    *("api_responses", "next_responses", "lookup_responses", "next_rows"),
+    *("deal_links", "deal_triggers", "operator_requests", "sync_log", "sync_log_details"),
+)
+# A smaller table is shuffled in less time than it takes to find the wanted rows first.
+FOCUS_FROM_BYTES = 32 * 2**20
 MAX_BROADCAST_BYTES = 4 * 2**20
 
 logger = logging.getLogger(__name__)
@@ -26,10 +36,14 @@ class Store:
     `data_dir` holds `<table>.parquet` files or folders and is never written to. `state_dir`
     takes next table states, outboxes and reports; jobs that share it build on each other.
     Without one, a job is a trial run in a new folder under `spark.checkpoint.dir`.
+    With `versioned_replies`, sync jobs also read the replies in `next_responses`.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, state_dir: str | None = None, versioned_replies: bool = False
+    ):
         self.spark = tune(spark)
+        self.versioned_replies = versioned_replies
         self.data = Folder(spark, data_dir)
         self.state = Folder(spark, state_dir) if state_dir else new_folder(spark, "state")
         if not state_dir:
@@ -53,24 +67,37 @@ class Store:
     def table_writes(self, name: str) -> Dataset:
         return self.dataset(f"tables/{name}")
 
-    def table_paths(self, name: str) -> list[str]:
-        """The Parquet files and folders that make up a table now; none if there is no such table."""
+    def table_versions(self, name: str) -> list[Version]:
+        """The writes that make up a table now, oldest first, with the given files as the first while they count."""
         written = self.table_writes(name).current()
-        paths = [version.path for version in written]
         given = self.data / f"{name}.parquet"
         is_replaced = bool(written) and written[0].kind == FULL
-        return [given.path, *paths] if not is_replaced and given.exists() else paths
+        return [Version(FULL, "given", given), *written] if not is_replaced and given.exists() else written
+
+    def table_paths(self, name: str) -> list[str]:
+        """The Parquet files and folders that hold a table's rows now; none if there is no such table."""
+        return [path for paths in self._layers(name).values() for path in paths]
 
     def table_bytes(self, name: str) -> int:
         return sum(Folder(self.spark, path).size_in_bytes() for path in self.table_paths(name))
 
+    def is_large(self, name: str) -> bool:
+        return self.table_bytes(name) >= FOCUS_FROM_BYTES
+
     def table(self, name: str, missing_ok: bool = False) -> DataFrame:
         """A table's present state under its declared schema. Later writes don't change the result."""
-        if paths := self.table_paths(name):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
-        if missing_ok or name in START_EMPTY:
-            return no_rows(self.spark, SCHEMAS[name])
-        raise FileNotFoundError(f"No table {name!r} in {self.data.path} or {self.state.path}")
+        layers = self._layers(name)
+        if not (layers or missing_ok or name in START_EMPTY):
+            raise FileNotFoundError(f"No table {name!r} in {self.data.path} or {self.state.path}")
+        return self._read(name, layers)
+
+    def focus(self, name: str, keys: DataFrame) -> Focus:
+        """A focus on `keys` for cutting a table down, if that is large enough to be worth it."""
+        return Focus.on(materialize(keys.distinct())) if self.is_large(name) else EVERYTHING
+
+    def rows_with(self, name: str, key: str, wanted: DataFrame) -> DataFrame:
+        """At least the table's rows whose `key` is in the one column of `wanted`, picked without a shuffle."""
+        return self.focus(name, wanted.toDF(key)).narrow(self.table(name), key, key)
 
     def dimension(self, name: str) -> DataFrame:
         """A table to look values up in: broadcast while its files are small, joined like any other beyond that."""
@@ -89,6 +116,37 @@ class Store:
         """Publish a table's next state, all or nothing."""
         self.stage_table(name, rows, tag).publish()
 
+    def stage_changes(
+        self, name: str, changes: Changes, new_rows: Changes | None = None, tag: str | None = None
+    ) -> list[Version]:
+        """Write the blocks of a source table that change or get `new_rows`, without publishing them.
+
+        Returns the one write, or none if there is nothing to change. A table that is a single
+        block is replaced. Any other keeps its size of block until it is next written whole.
+        """
+        present = [part for part in (changes, new_rows) if part and part.count]
+        if not present:
+            return []
+
+        def next_state(rows: DataFrame) -> DataFrame:
+            rows = changes.applied_to(rows)
+            return (stack([rows, new_rows.rows]) if new_rows else rows).to(SCHEMAS[name])
+
+        table = self.table(name)
+        blocks = self._blocks(name) or Blocks.fitting(table, self.table_bytes(name))
+        if not blocks:
+            return [self.stage_table(name, next_state(table), tag)]
+        touched = blocks.holding(stack(part.rows.select("idd") for part in present))
+        rows = next_state(self._read(name, self._layers(name, set(touched))).where(blocks.contain(touched)))
+        return [self.table_writes(name).stage(partial(blocks.write, rows), BLOCKS, tag)]
+
+    def change_table(
+        self, name: str, changes: Changes, new_rows: Changes | None = None, tag: str | None = None
+    ) -> None:
+        """Publish changed and new rows of a source table, all or nothing."""
+        for version in self.stage_changes(name, changes, new_rows, tag):
+            version.publish()
+
     def append_to_table(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to a table without rewriting it, all or nothing, and return them as stored."""
         return self.table_writes(name).append(rows.to(SCHEMAS[name]), tag)
@@ -96,3 +154,28 @@ class Store:
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Leave rows for operators under `reports/`, in place of the last ones of this name."""
         return self.dataset(f"reports/{name}").replace(rows)
+
+    def _blocks(self, name: str) -> Blocks | None:
+        written = (version for version in self.table_writes(name).current() if version.kind == BLOCKS)
+        return next((Blocks.written_to(version.folder) for version in written), None)
+
+    def _layers(self, name: str, only: Collection[int] | None = None) -> dict[frozenset[int], list[str]]:
+        """A table's paths, by the blocks that later writes replace in them; with `only`, no other block folders."""
+        layers, replaced = defaultdict(list), frozenset()
+        for version in reversed(self.table_versions(name)):
+            if version.kind != BLOCKS:
+                layers[replaced].append(version.path)
+                continue
+            folders = block_folders(version.folder)
+            for block in folders.keys() - replaced:
+                if only is None or block in only:
+                    layers[frozenset()].append(folders[block])
+            replaced = replaced.union(folders)
+        return layers
+
+    def _read(self, name: str, layers: dict[frozenset[int], list[str]]) -> DataFrame:
+        def scan(replaced: frozenset[int]) -> DataFrame:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*layers[replaced])
+            return rows.where(~self._blocks(name).contain(replaced)) if replaced else rows
+
+        return stack(map(scan, layers)) if layers else no_rows(self.spark, SCHEMAS[name])

@@ -22,6 +22,8 @@ RETRY = "RETRY"
 PENDING = "PENDING"
 
 PROBLEM_STATUSES = (FAILED, SKIPPED)
+# The columns that the jobs own. All others are the source database's.
+STATE_COLUMNS = ["fetch_status", "fetch_message", "target_id"]
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,8 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-from tests.helpers import mapping_rows, write_tables
+from hamgam.tables import source_table
+from tests.helpers import mapping_rows, next_row, write_tables
 
 # Three installations: one in good order, one that names buyers by person, and a neglected one.
 VARIANTS = {
@@ -103,13 +104,27 @@ REPLY_BODIES = [
     *['{"message": 5, "error": "e"}', '{"message": "نشد \\"x\\""}', None, "", " ", "null", "<html>" + "😀" * 300],
 ]
 DEAL_BODIES = ["801", "802", " +803\n", "0", "-4", "8.0", '"8"', "", None, '{"id": 8}']
+LOOKUP_BODIES = {
+    "current_user": [*['{"id": 8}', '{"id": 9, "name": null}'] * 4, '{"id": "8"}', '{"id": 8'],
+    "bank_account": [
+        *['{"defaultBankAccountID": 81}', '{"defaultBankAccountID": -82}'] * 2,
+        *['{"defaultBankAccountID": 0}', '{"defaultBankAccountID": "83"}', "{}", "[]", '{"id": 1', None],
+    ],
+    "categories": [
+        '[{"id": 51, "title": "drinks"}, {"id": 52, "title": "new"}, null, 7, {"id": 53, "title": ""}, {"id": 54}]',
+        ' [{"id": 1, "title": "gear"}, {"id": 55, "title": "gear"}, {"id": 56, "title": 7}, {"id": 57, "title": " "}]',
+        '[{"id": 58, "title": "drinks"}, {"id": 5.5, "title": "drinks"}, {"id": 0, "title": "new"}]',
+        *["[]", '[{"id": 59, "title": "cut"}', '[{"id": 59, "title": "twice"}],[]', '{"id": 59, "title": "alone"}'],
+    ],
+}
 
 
 def write_awkward_tables(folder: Path, variant: str, seed: int = 0) -> str:
     maker = _Maker(random.Random(f"{variant} {seed}"))
     names = [None, "", "b", "B", "a", "É", "نام"]
     mappings = [row | {"source_name": maker.pick(names)} for row in mapping_rows(**TRANSLATIONS, **VARIANTS[variant])]
-    return write_tables(folder, id_mappings=mappings, **maker.source_tables(), **maker.service_tables())
+    sources = maker.source_tables()
+    return write_tables(folder, id_mappings=mappings, **sources, **maker.service_tables(), **maker.next_day(sources))
 
 
 class _Maker:
@@ -232,6 +247,33 @@ class _Maker:
             ],
         }
 
+    def next_day(self, sources: dict[str, list[dict]]) -> dict[str, list[dict]]:
+        """Rows that are read again, corrected or new, replies that name their version, and lookups."""
+        reads, calls = [], []
+        for table, rows in sources.items():
+            for row in self.rng.choices(rows, k=len(rows) // 2):
+                changes = {name: self.pick(rows)[name] for name in self.rng.sample(list(row)[1:], self.pick([0, 1, 3]))}
+                values = {name: value for name, value in (row | changes).items() if name != "idd"}
+                idd = row["idd"] + self.pick([0, 0, 0, 1_000_000, 2**29])
+                reads.append(next_row(table, idd, self.pick([values] * 9 + [None])))
+                calls += [(table, version[source_table(table).record_key], idd) for version in (row, values)]
+            calls += [(table, row[source_table(table).record_key], row["idd"]) for row in rows]
+
+        replies = [row | {"response_id": place} for place, row in enumerate(self.replies() * 3)]
+        for row in replies:
+            if row["call_type"] not in ("category", "deal") and self.rng.random() < 0.9:
+                row["source_table"], row["record_key"], row["version_idd"] = self.pick(calls)
+        lookups = self.rows(
+            60,
+            "lookup_id",
+            answered_at=self.moments(),
+            lookup_type=list(LOOKUP_BODIES),
+            organization_id=[None, 21, 22, 23, -1],
+            status_code=[*[200] * 8, 500, None],
+        )
+        lookups = [row | {"body": self.pick(LOOKUP_BODIES[row["lookup_type"]])} for row in lookups]
+        return {"next_rows": reads, "next_responses": replies + replies[:50], "lookup_responses": lookups + lookups[:9]}
+
     def replies(self) -> list[dict]:
         kinds = [
             ("memberships", self.members, ["create", "edit", "custom_fields", "address"]),

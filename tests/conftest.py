@@ -3,10 +3,12 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hamgam.session import build_session, in_parallel
+from hamgam.sources.datasets import Version
 from tests.awkward_tables import VARIANTS, write_awkward_tables
-from tests.helpers import Site, write_tables
+from tests.helpers import Site, Stop, planned, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Tests write thousands of tiny files, and each checksum file would cost a process of its own.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("hamgam tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -29,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,10 +65,51 @@ def on_all_table_sets(spark, table_sets):
 @pytest.fixture
 def start_focusing(monkeypatch):
     """Once called, jobs cut small tables down to what is pending, as they do with large ones."""
-    return lambda: monkeypatch.setattr("hamgam.plans.work.FOCUS_FROM_BYTES", 0)
+    return lambda: monkeypatch.setattr("hamgam.sources.store.FOCUS_FROM_BYTES", 0)
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cuts even a table of a few rows into up to four blocks."""
+    monkeypatch.setattr("hamgam.sources.blocks.BLOCK_BYTES", 1)
+    monkeypatch.setattr("hamgam.sources.blocks.MAX_BLOCKS", 4)
 
 
 @pytest.fixture
 def site(spark, tmp_path):
     """Makes an installation from a few rows per table."""
     return lambda **tables: Site(spark, write_tables(tmp_path / "data", **tables), str(tmp_path / "state"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that is written from now on."""
+    plans = []
+
+    def noting_plan(write):
+        def note_then_write(writer, *arguments, **options):
+            plans.append(planned(writer._df))
+            write(writer, *arguments, **options)
+
+        return note_then_write
+
+    for file_format in ("parquet", "json", "csv"):
+        monkeypatch.setattr(DataFrameWriter, file_format, noting_plan(getattr(DataFrameWriter, file_format)))
+    return plans
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Makes the next write to a dataset stop with its files written, but not published."""
+    publish = Version.publish
+
+    def arm(name: str) -> None:
+        def failing_once(version: Version) -> Version:
+            if f"/{name}/" in version.path:
+                monkeypatch.setattr(Version, "publish", publish)
+                raise Stop(name)
+            return publish(version)
+
+        monkeypatch.setattr(Version, "publish", failing_once)
+
+    return arm

@@ -23,6 +23,10 @@ INPUT_TABLES = [name for name in SCHEMAS if name != "sync_log_details"]
 NOON = datetime(2025, 3, 20, 12)
 
 
+class Stop(Exception):
+    """A made-up crash."""
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write rows as one Parquet file. Columns left out are null; the first column counts from 1."""
     schema = SCHEMAS[table]
@@ -53,6 +57,15 @@ def reply(source_table: str, record_key: str, call_type: str, body: object, stat
     return call | {"answered_at": NOON, "status_code": status_code, "body": json.dumps(body)} | more
 
 
+def looked_up(lookup_type: str, body: object, status_code: int = 200, **more) -> dict:
+    answer = {"answered_at": NOON, "status_code": status_code, "body": json.dumps(body)}
+    return {"lookup_type": lookup_type} | answer | more
+
+
+def next_row(table: str, idd: int, values: dict) -> dict:
+    return {"source_table": table, "idd": idd, table: values}
+
+
 @dataclass
 class Site:
     """One installation: its input tables and the state that its jobs share."""
@@ -131,10 +144,14 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
+def planned(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and return the plan that Spark settled on."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return planned(result)
 
 
 @contextmanager

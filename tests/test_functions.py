@@ -100,6 +100,8 @@ def test_only_whole_valid_json_is_read(check):
         '{"id": 7,}',
         '{"id": 07}',
         '{"a": NaN}',
+        '{"id":7},"meta":{"a":1}',
+        '{"id":7}] {"a":1}',
     ]
     others = [None, "", "7", "[]", "null", '"{}"', '{"id": 7}, "x": 1', '{"id": 7}, {}', '{"a": {"id": 7}']
     expected = {" {}\n": True} | dict.fromkeys(broken + others, False)

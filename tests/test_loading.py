@@ -66,6 +66,9 @@ def test_unreadable_lines_are_set_aside_whole(bare_site, tmp_path):
         '[{"idd": 7}]',
         "{}",
         "null",
+        '{"idd":8},"x":1',
+        '{"idd":9},{"idd":10}',
+        '{"idd":11}],"x":[1',
     ]
     write_extract(tmp_path / "extracts" / "services", ['{"idd": 1, "title": "ab"}', *broken])
     for _ in range(2):
@@ -130,7 +133,7 @@ def test_a_database_is_mirrored_and_gets_changed_states_back(spark, bare_site, d
     retried = bare_site.run(retry_all_failed, tables=["services"]).where("changed").count()
     frame(spark, "services", [{"idd": 10**12, "title": "new"}]).write.jdbc(database.url, "services", mode="append")
     exchanged = bare_site.run(mirror_database, database=database)
-    assert rows_of(exchanged.where("rows_added + rows_updated > 0")) == [("services", 1, retried)]
+    assert rows_of(exchanged.where("rows_added + rows_updated > 0")) == [("services", 1, 0, retried)]
     assert_same_rows(database.read(spark, "services"), bare_site.store.table("services"))
 
 
@@ -149,11 +152,30 @@ def test_a_database_may_have_its_own_names_no_sync_columns_and_late_commits(spar
         rows.withColumnsRenamed({"idd": "rowNo", "target_id": "crmNo"}).write.jdbc(database.url, "shop.goods", "append")
 
     enter(1, 5)
-    assert exchange_changes(store, database, "services") == (2, 0)
+    assert exchange_changes(store, database, "services") == (2, 0, 0)
     synced = {"fetch_status": F.lit("SYNCED"), "target_id": F.col("idd") + 600}
     store.replace_table("services", store.table("services").withColumns(synced))
     enter(3, 8)
-    assert exchange_changes(store, database, "services") == (2, 2)
-    assert exchange_changes(store, database, "services") == (0, 0)
+    assert exchange_changes(store, database, "services") == (2, 0, 2)
+    assert exchange_changes(store, database, "services") == (0, 0, 0)
     stored = rows_of(spark.read.jdbc(database.url, "shop.goods"), "rowNo", "state", "crmNo")
     assert stored == [(1, "SYNCED", 601), (3, None, None), (5, "SYNCED", 605), (8, None, None)]
+
+
+@pytest.mark.parametrize("way_in", ["extract", "database"])
+def test_a_row_that_is_corrected_in_place_is_retried_with_its_new_values(spark, site, database, tmp_path, way_in):
+    refusal = reply("services", "s1", "create", {"message": "Too dear"}, 422)
+    club = site(id_mappings=mappings(), services=[SERVICE], api_responses=[refusal])
+    club.run(sync_products)
+    corrected = SERVICE | {"idd": 1, "price": 90}
+    if way_in == "extract":
+        write_extract(tmp_path / "extracts" / "services", [json.dumps(corrected)])
+        club.run(load_extracts, extract_dir=str(tmp_path / "extracts"))
+    else:
+        frame(spark, "services", [corrected]).write.jdbc(database.url, "services")
+        assert exchange_changes(club.store, database, "services") == (0, 1, 1)
+    assert club.states("services") == [("FAILED", "API Error (422): Too dear", None)]
+
+    club.run(retry_all_failed, tables=["services"])
+    club.run(sync_products)
+    assert club.requests("outbox/sync_products")["s1", "create"]["sellPrice"] == 90

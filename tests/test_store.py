@@ -7,8 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hamgam.plans.admin.actions import act_on_record
+from hamgam.plans.admin.upkeep import compact_tables, obsolete_folders
+from hamgam.plans.sync.products import sync_products
 from hamgam.sources.folders import materialize, shared_folder
 from hamgam.sources.store import Store
+from tests.club import SERVICE, mappings
 from tests.helpers import frame, rows_of
 
 
@@ -80,3 +84,32 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_changing_a_record_writes_its_block_and_leaves_all_other_files_alone(site, small_blocks):
+    two_per_block = [{"idd": (n // 2 << 40) + n % 2, "service_vid": f"s{n}"} for n in range(-2, 6)]
+    club = site(services=[row | {"fetch_status": "FAILED"} for row in two_per_block])
+
+    def files() -> dict[Path, int]:
+        return {path: path.stat().st_mtime_ns for path in Path(club.state_dir).glob("tables/services/**/*.parquet")}
+
+    for key, block in [("s0", 0), ("s4", 2), ("s-2", -1), ("s1", 0)]:
+        before = files()
+        club.run(act_on_record, action="retry", table="services", key=key)
+        assert before.items() <= files().items()
+        assert {path.parent.name for path in files().keys() - before.keys()} == {f"idd_block_40={block}"}
+    club.add("services", {"idd": 9, "service_vid": "late"})
+
+    expected = sorted([("late", None), *((f"s{n}", None if n in (-2, 0, 1, 4) else "FAILED") for n in range(-2, 6))])
+    assert rows_of(club.store.table("services"), "service_vid", "fetch_status") == expected
+    [replaced] = club.run(obsolete_folders).where("dataset = 'tables/services'").collect()
+    assert Path(replaced.path).match("000000001-blocks-*/idd_block_40=0")
+    club.run(compact_tables, max_parts=2)
+    assert rows_of(club.store.table("services"), "service_vid", "fetch_status") == expected
+
+
+def test_a_unit_that_is_skipped_again_rewrites_nothing(site):
+    club = site(id_mappings=mappings(ProductUnit={}), services=[SERVICE])
+    for _ in range(2):
+        assert rows_of(club.run(sync_products), "outcome") == [("SKIPPED",)]
+    assert len(club.store.table_writes("services").versions()) == 1
