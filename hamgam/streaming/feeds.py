@@ -4,7 +4,7 @@ import math
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -46,13 +46,13 @@ class StreamJob:
         self._results.append(Dataset(self.folder / name))
         return self._results[-1]
 
-    def arrivals(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """Some columns of a table as a stream: its rows as of the job's first start, then its inbox.
+    def arrivals(self, table: str, columns: Sequence[str], wanted: Column | bool = True) -> DataFrame:
+        """Some columns of a table's `wanted` rows as a stream: those as of the job's first start, then its inbox.
 
         The backfill is a copy, because a stream's files must not change while the table moves on.
         """
         schema = StructType([SCHEMAS[table][column] for column in columns])
-        history = self.store.table(table, missing_ok=True).select(*columns)
+        history = self.store.table(table, missing_ok=True).select(*columns).where(F.lit(wanted))
 
         def write_backfill(path: str) -> None:
             history.write.option("maxRecordsPerFile", math.ceil(history.count() / BACKFILL_BATCHES)).parquet(path)
@@ -68,7 +68,8 @@ class StreamJob:
         new_files = inbox(self.store, table)
         new_files.touch("_KEEP")
         files_per_batch = math.ceil(backfill.file_count("*.parquet") / BACKFILL_BATCHES)
-        return stream(backfill, files_per_batch).unionByName(stream(new_files, MAX_FILES_PER_BATCH))
+        arriving = stream(new_files, MAX_FILES_PER_BATCH).where(F.lit(wanted))
+        return stream(backfill, files_per_batch).unionByName(arriving)
 
     def catch_up(self, stream: DataFrame, on_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch's new or changed rows to `on_batch` until nothing is left to read."""

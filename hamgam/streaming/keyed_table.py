@@ -1,53 +1,90 @@
-"""Upserts on Parquet that cost as much as the batch, not as the table."""
+"""Upserts on Parquet whose writes cost as much as the batch, and whose lookups read only the buckets of its keys."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from hamgam.sources.datasets import Dataset, Version
+from hamgam.session import no_rows
+from hamgam.sources.datasets import PART, Dataset, Version
+from hamgam.sources.schemas import LONG, schema_of
 from hamgam.streaming.feeds import batch_tag
 
 MERGE_AFTER_BATCHES = 20
+LEVELS = 4
+BUCKETS = 2**20
+# A batch with more keys than this has one in nearly every page, so that a filter would spare the scan nothing.
+MAX_WANTED_BUCKETS = 4096
 
 
 class KeyedTable:
     """One row per key. Each batch appends its rows, and the latest batch that has a key gives its row.
 
-    Now and then the batches are merged into one version, which bounds what a read has to sift.
+    Rows are stored in the order of a bucket, a hash of the `found_by` columns, so a lookup passes over the files, row
+    groups and pages of other buckets. `merge_after` writes of one level are merged into one of the next, which bounds
+    what a read has to sift, while a row is rewritten only once per level.
     """
 
     def __init__(
-        self, dataset: Dataset, keys: Sequence[str], schema: StructType, merge_after: int = MERGE_AFTER_BATCHES
+        self,
+        dataset: Dataset,
+        keys: Sequence[str],
+        schema: StructType,
+        found_by: Sequence[str] | None = None,
+        merge_after: int = MERGE_AFTER_BATCHES,
     ):
         self.dataset = dataset
         self.keys = list(keys)
+        self.found_by = list(found_by or keys)
         self.columns = schema.names
         self.merge_after = merge_after
-        self._stored = StructType([*schema.fields, StructField("batch_id", LongType())])
+        self._stored = StructType([*schema, *schema_of(batch_id=LONG, bucket=LONG)])
+        self._levels = [dataset, *(Dataset(dataset.folder / f"level_{level}") for level in range(1, LEVELS))]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, one per key, unless that was done before; returns them as stored."""
-        earlier = self.dataset.current()
-        if len(earlier) > self.merge_after and not self.dataset.tagged(batch_tag(batch_id)):
-            self.dataset.replace(self._latest(earlier))
-        stamped = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        return self.dataset.append(stamped, batch_tag(batch_id)).select(*self.columns)
+        if not self.dataset.tagged(batch_tag(batch_id)):
+            self._merge_full_levels()
+        stamped = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"), self._bucket())
+        return self.dataset.append(stamped.sortWithinPartitions("bucket"), batch_tag(batch_id)).select(*self.columns)
 
-    def read(self) -> DataFrame:
-        return self._latest(self.dataset.current()).select(*self.columns)
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of the stored frame `touched` in the `found_by` columns."""
+        return self._latest(self._writes(), touched).select(*self.columns)
 
     def before(self, batch_id: int, touched: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the keys in `touched`, as they were before the running batch, replayed or not."""
-        earlier = [version for version in self.dataset.current() if version.tag != batch_tag(batch_id)]
+        """What `read` gave before the running batch, replayed or not."""
+        earlier = [version for version in self._writes() if version.tag != batch_tag(batch_id)]
         return self._latest(earlier, touched).select(*self.columns)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.found_by), F.lit(BUCKETS)).alias("bucket")
+
+    def _writes(self) -> list[Version]:
+        return [version for level in self._levels for version in _parts(level)]
+
+    def _merge_full_levels(self) -> None:
+        """A stop in between leaves rows on two levels, which does no harm."""
+        for level, above in pairwise(self._levels):
+            if len(parts := _parts(level)) < self.merge_after:
+                return
+            above.append(self._latest(parts).orderBy("bucket"))
+            level.replace(no_rows(level.spark, self._stored))
+
     def _latest(self, versions: list[Version], touched: DataFrame | None = None) -> DataFrame:
         rows = self.dataset.read(self._stored, versions)
-        if touched is not None:
-            rows = rows.join(touched.select(*self.keys), self.keys, "left_semi")
+        if touched is not None and versions:
+            buckets = [row.bucket for row in touched.select(self._bucket()).take(MAX_WANTED_BUCKETS + 1)]
+            if 0 < len(buckets) <= MAX_WANTED_BUCKETS:
+                rows = rows.where(f"bucket IN ({', '.join(map(str, set(buckets)))})")
+            rows = rows.join(touched.select(*self.found_by), self.found_by, "left_semi")
         if len(versions) <= 1:
             return rows
         values = F.struct(*(column for column in rows.columns if column not in self.keys))
         return rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("_row")).select(*self.keys, "_row.*")
+
+
+def _parts(level: Dataset) -> list[Version]:
+    return [version for version in level.current() if version.kind == PART]

@@ -17,6 +17,7 @@ from hamgam.streaming.keyed_table import KeyedTable
 from hamgam.tables import INVOICE_TABLES, MEMBERSHIPS, PENDING
 
 STATUS_COUNT = schema_of(organization=TEXT, sync_status=TEXT, invoices=LONG)
+DEAL_CANDIDATE = schema_of(invoice_vid=TEXT, item_vid=TEXT, product_id=LONG, funnel_level_id=LONG)
 
 
 def stream_work_units(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -93,12 +94,13 @@ def stream_deal_candidates(spark: SparkSession, data_dir: str, state_dir: str |
     triggers = materialize(trigger_services(store, active_triggers(store)))
     lines = live_lines(job.arrivals("invoice_items", ["idd", "invoice_vid", "item_vid", "product_vid", "is_delete"]))
     sales = stream_lookup(lines.where(F.col("item_vid").isNotNull()), triggers, "product_vid", row_id="idd")
-    new_sales = first_sightings(sales.select("invoice_vid", "item_vid", "product_id", "funnel_level_id"))
+    new_sales = first_sightings(sales.select("invoice_vid", "item_vid", "product_id"))
     candidates = job.dataset("candidates")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        without_deal = unlinked(batch.withColumn("item_key", F.col("item_vid")), store)
-        candidates.append(without_deal.select(*new_sales.columns), batch_tag(batch_id))
+        with_level = materialize(batch).join(active_triggers(store), "product_id")
+        without_deal = unlinked(with_level.withColumn("item_key", F.col("item_vid")), store)
+        candidates.append(without_deal.select(*DEAL_CANDIDATE.names), batch_tag(batch_id))
 
     job.catch_up(new_sales, on_batch)
-    return candidates.read(new_sales.schema)
+    return candidates.read(DEAL_CANDIDATE)

@@ -8,9 +8,9 @@ from hamgam.operators.answers import CALL_KEY, CONFIRM, CREATE, EDIT, answers, r
 from hamgam.operators.joins import lookup, stack
 from hamgam.plans.work import RECORD, open_units
 from hamgam.sources.folders import materialize
-from hamgam.sources.schemas import DAY, INT, LONG, MOMENT, TEXT, schema_of
+from hamgam.sources.schemas import DAY, FLAG, INT, LONG, MOMENT, TEXT, schema_of
 from hamgam.sources.store import Store
-from hamgam.streaming.feeds import StreamJob, batch_tag, first_sightings
+from hamgam.streaming.feeds import StreamJob, first_sightings
 from hamgam.streaming.keyed_table import KeyedTable
 from hamgam.tables import FAILED, INVOICE_TABLES, SERVICES, SYNCED, names
 
@@ -27,7 +27,9 @@ DAILY_HEALTH = schema_of(
     max_ms=INT,
 )
 CONFIRMATION = schema_of(source_table=TEXT, record_key=TEXT, answered_at=MOMENT)
-ALERT = schema_of(response_id=LONG, source_table=TEXT, record_key=TEXT, invoice_id=LONG, accepted_at=MOMENT)
+ALERT = schema_of(
+    response_id=LONG, source_table=TEXT, record_key=TEXT, invoice_id=LONG, accepted_at=MOMENT, is_open=FLAG
+)
 PRODUCT_OUTCOME = schema_of(service_vid=TEXT, call_type=TEXT, response_id=LONG, fetch_status=TEXT, target_id=LONG)
 
 
@@ -36,7 +38,7 @@ def stream_product_answers(spark: SparkSession, data_dir: str, state_dir: str |
     store = Store(spark, data_dir, state_dir)
     job = StreamJob(store, "product_answers")
     units = materialize(open_units(store, SERVICES))
-    replies = job.arrivals("api_responses", REPLY_COLUMNS).where(F.col("source_table") == SERVICES.name)
+    replies = job.arrivals("api_responses", REPLY_COLUMNS, F.col("source_table") == SERVICES.name)
     table = KeyedTable(job.dataset("outcomes"), ["service_vid"], PRODUCT_OUTCOME)
 
     def on_batch(answered: DataFrame, batch_id: int) -> None:
@@ -89,22 +91,26 @@ def stream_unconfirmed_invoices(spark: SparkSession, data_dir: str, state_dir: s
     """Keep a table of the invoices that the CRM accepted and that weren't confirmed within the hour after.
 
     An alert opens with the acceptance and closes when a confirmation in time turns up, however late that is.
+    A batch judges only the records that it brings a reply for.
     """
     job = StreamJob(Store(spark, data_dir, state_dir), "unconfirmed_invoices")
-    replies = job.arrivals("api_responses", REPLY_COLUMNS)
-    of_invoices = replies.where(F.col("source_table").isin(names(INVOICE_TABLES)) & F.col("record_key").isNotNull())
-    successes = read_replies(of_invoices).where("ok").select("response_id", *CALL_KEY, "returned_id", "answered_at")
-    alerts, confirmed = job.dataset("alerts"), job.dataset("confirmations")
+    is_of_invoice = F.col("source_table").isin(names(INVOICE_TABLES)) & F.col("record_key").isNotNull()
+    replies = read_replies(job.arrivals("api_responses", REPLY_COLUMNS, is_of_invoice))
+    successes = replies.where("ok").select("response_id", *CALL_KEY, "returned_id", "answered_at")
+    alerts = KeyedTable(job.dataset("alerts"), ["response_id"], ALERT, found_by=RECORD)
+    confirmed = KeyedTable(job.dataset("confirmations"), CONFIRMATION.names, CONFIRMATION, found_by=RECORD)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        confirmed.append(batch.where(F.col("call_type") == CONFIRM).select(*CONFIRMATION.names), batch_tag(batch_id))
+        batch = materialize(batch)
+        touched = batch.select(*RECORD).distinct()
+        confirmed.upsert(batch.where(F.col("call_type") == CONFIRM).select(*CONFIRMATION.names).distinct(), batch_id)
         accepted = batch.where(F.col("call_type").isin(CREATE, EDIT) & F.col("returned_id").isNotNull())
-        opened = accepted.select("response_id", *RECORD, "returned_id", "answered_at").toDF(*ALERT.names)
-        in_doubt = stack([alerts.read(ALERT), opened]).distinct()
-        alerts.replace(unconfirmed(in_doubt, confirmed.read(CONFIRMATION)), batch_tag(batch_id))
+        opened = accepted.select("response_id", *RECORD, "returned_id", "answered_at", F.lit(True)).toDF(*ALERT.names)
+        in_doubt = stack([alerts.before(batch_id, touched).where("is_open"), opened]).distinct()
+        alerts.upsert(judged(in_doubt, confirmed.read(touched)), batch_id)
 
     job.catch_up(successes, on_batch)
-    return alerts.read(ALERT)
+    return alerts.read().where("is_open").drop("is_open")
 
 
 def confirmed_hours(confirmations: DataFrame) -> DataFrame:
@@ -119,8 +125,8 @@ def confirmed_hours(confirmations: DataFrame) -> DataFrame:
     )
 
 
-def unconfirmed(acceptances: DataFrame, confirmations: DataFrame) -> DataFrame:
-    """The acceptances without a confirmation from `accepted_at` to an hour later, ends included.
+def judged(acceptances: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Set `is_open`: whether an acceptance lacks a confirmation from `accepted_at` to an hour later, ends included.
 
     That span is the end of one clock hour and the start of the next, so one equi-join decides
     it. Acceptances are never paired with confirmations, however many a record has of both.
@@ -129,7 +135,7 @@ def unconfirmed(acceptances: DataFrame, confirmations: DataFrame) -> DataFrame:
     timed = lookup(acceptances.withColumn("hour", _hour_number("accepted_at")), hours, [*RECORD, "hour"])
     deadline = F.col("accepted_at") + F.expr("INTERVAL 1 HOUR")
     is_confirmed = (F.col("last") >= F.col("accepted_at")) | (F.col("next") <= deadline)
-    return timed.where(~is_confirmed.eqNullSafe(True)).select(*acceptances.columns)
+    return timed.withColumn("is_open", ~is_confirmed.eqNullSafe(True))
 
 
 def _hour_number(moment: str) -> Column:

@@ -18,10 +18,13 @@ from hamgam.streaming.records import (
     stream_work_units,
 )
 from hamgam.streaming.replies import stream_api_health, stream_product_answers, stream_unconfirmed_invoices
+from tests.club import LINE, SYNCED_SERVICE, TRIGGER, mappings
 from tests.helpers import (
     INPUT_TABLES,
     NOON,
     assert_same_rows,
+    frame,
+    planned,
     reply,
     rows_of,
     session_settings,
@@ -134,3 +137,31 @@ def test_state_is_partitioned_by_cores_and_not_by_the_sessions_shuffle_setting(s
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     partitions = Path(club.state_dir).glob("streams/*/checkpoint/state/0/[0-9]*")
     assert len(list(partitions)) == spark.sparkContext.defaultParallelism
+
+
+def test_a_lookup_in_a_keyed_table_asks_the_scan_for_its_buckets_only(spark, site):
+    rows = spark.range(1000).selectExpr("string(id) AS key", "id AS value")
+    table = KeyedTable(site().store.dataset("keyed"), ["key"], rows.schema)
+    table.upsert(rows, 0)
+    found = table.read(rows.where("value = 7"))
+    assert rows_of(found) == [("7", 7)]
+    assert "EqualTo(bucket," in planned(found)
+
+
+def test_a_batch_judges_only_the_invoices_that_it_brings_replies_for(site):
+    accepted = [reply("invoice_headers", key, "create", {"id": 700}) for key in ("h1", "h2")]
+    club = site(api_responses=[*accepted, reply("services", "s1", "create", {"id": 600})])
+    club.run(stream_unconfirmed_invoices)
+    club.drop_in_inbox("api_responses", reply("invoice_headers", "h2", "confirm", True, response_id=9))
+    assert rows_of(club.run(stream_unconfirmed_invoices), "record_key") == [("h1",)]
+    judgements = club.written("streams/unconfirmed_invoices/alerts")
+    assert rows_of(judgements, "record_key", "is_open") == [("h1", True), ("h2", False), ("h2", True)]
+    assert club.written("streams/unconfirmed_invoices/backfill/api_responses").count() == 2
+
+
+def test_a_line_is_flagged_once_although_its_trigger_changes_level(spark, site):
+    club = site(id_mappings=mappings(), services=[SYNCED_SERVICE], invoice_items=[LINE], deal_triggers=[TRIGGER])
+    club.run(stream_deal_candidates)
+    club.store.replace_table("deal_triggers", frame(spark, "deal_triggers", [TRIGGER | {"funnel_level_id": 6}]))
+    club.drop_in_inbox("invoice_items", LINE | {"idd": 2}, LINE | {"idd": 3, "item_vid": "l2"})
+    assert rows_of(club.run(stream_deal_candidates)) == [("h1", "l1", 600, 5), ("h1", "l2", 600, 6)]
