@@ -16,7 +16,7 @@ from hamgam.sources.folders import materialize
 MAX_EDITS = 2
 # More names than this on one segment are a crowd.
 CROWD = 12
-# Deletion variants grow with the square of the length, so longer names stay with their segments.
+# Deletion variants grow with the square of the length, so longer names are first split on their other segments.
 LONG_NAME = 60
 
 
@@ -28,7 +28,7 @@ def similar_pairs(rows: DataFrame, crowd: int = CROWD, long_name: int = LONG_NAM
     choose the way to the pairs, never which are found.
     """
     spelled = rows.withColumn("spelling", F.xxhash64("block", "name"))
-    signatures = _signatures(_spread(spelled.select("spelling", "block", "name")).distinct(), crowd, long_name)
+    signatures = name_signatures(_spread(spelled.select("spelling", "block", "name")).distinct(), crowd, long_name)
     sharing = (
         signatures.toDF("spelling_a", "signature")
         .join(signatures.toDF("spelling_b", "signature").hint("merge"), "signature")
@@ -55,18 +55,36 @@ def similar_pairs(rows: DataFrame, crowd: int = CROWD, long_name: int = LONG_NAM
     )
 
 
-def _signatures(spellings: DataFrame, crowd: int, long_name: int) -> DataFrame:
+def name_signatures(spellings: DataFrame, crowd: int = CROWD, long_name: int = LONG_NAME) -> DataFrame:
+    """Rows of `spelling` and `signature` in which close names are sure to meet, and few others do."""
     segments = _segment_signatures(spellings)
-    crowded = materialize(segments.groupBy("signature").count().where(F.col("count") > crowd))
-    if crowded.isEmpty():
+    sizes = segments.groupBy("signature").agg(F.count("*").alias("count"), F.max("length").alias("longest"))
+    crowded = materialize(sizes.where(F.col("count") > crowd))
+    longest = crowded.agg(F.max("longest")).first()[0]
+    if longest is None:
         return segments.select("spelling", "signature")
 
     sized = lookup(segments, crowded, "signature")
     in_crowd, length = F.col("count").isNotNull(), F.col("length")
     # A name just above the limit needs both kinds, to meet close names on either side of it.
-    refined = sized.where(in_crowd & (length <= long_name + MAX_EDITS)).select("spelling").distinct()
-    kept = sized.where(~in_crowd | (length > long_name)).select("spelling", "signature")
-    return stack([kept, _deletion_signatures(_spread(spellings.join(refined, "spelling")))])
+    kept, refined = [sized.where(~in_crowd)], [sized.where(in_crowd & (length <= long_name + MAX_EDITS))]
+    if longest > long_name:
+        split_again = _split_again(sized.where(in_crowd & (length > long_name)), crowd, long_name)
+        kept.append(split_again.where(~F.col("is_crowded")))
+        refined.append(split_again.where("is_crowded"))
+    names = spellings.join(stack(part.select("spelling") for part in refined).distinct(), "spelling")
+    return stack([*(part.select("spelling", "signature") for part in kept), _deletion_signatures(_spread(names))])
+
+
+def _split_again(segments: DataFrame, crowd: int, long_name: int) -> DataFrame:
+    """Signatures for the rest of the names that share a segment, which is again within two edits for close names.
+
+    A signature still `is_crowded` above a limit that grows with the cost of its names' deletion variants.
+    """
+    rests = segments.select("spelling", F.col("signature").alias("block"), F.col("rest").alias("name"))
+    finer = materialize(_segment_signatures(rests).drop("rest"))
+    limit = crowd * F.greatest((F.min("length") / max(long_name, 1)) ** 2, F.lit(1))
+    return lookup(finer, finer.groupBy("signature").agg((F.count("*") > limit).alias("is_crowded")), "signature")
 
 
 def _spread(spellings: DataFrame) -> DataFrame:
@@ -85,13 +103,14 @@ def _segment_signatures(spellings: DataFrame) -> DataFrame:
     shifts = F.sequence(F.greatest(-segment, surplus - later_segments), F.least(segment, surplus + later_segments))
     start, end = (F.floor(cut_length * border / (MAX_EDITS + 1)).cast("int") for border in (segment, segment + 1))
     piece = F.substring("name", start + F.col("shift") + 1, end - start)
+    rest = F.concat(F.left("name", start + F.col("shift")), F.substr("name", end + F.col("shift") + 1)).alias("rest")
     up_to_max_edits = F.lit(list(range(MAX_EDITS + 1)))
     return (
         spellings.withColumn("length", F.length("name"))
         .withColumn("surplus", F.explode(up_to_max_edits))
         .withColumn("segment", F.explode(up_to_max_edits))
         .withColumn("shift", F.explode(shifts))
-        .select("spelling", "length", F.xxhash64("block", cut_length, segment, piece).alias("signature"))
+        .select("spelling", "length", rest, F.xxhash64("block", cut_length, segment, piece).alias("signature"))
     )
 
 

@@ -12,7 +12,7 @@ from hamgam.operators.joins import unused_id
 from hamgam.operators.ordering import id_blocks, numbered, range_blocks, ranked, with_next, with_previous
 from hamgam.operators.paging import Pages, paged
 from hamgam.operators.predicates import Not, contains_pattern, find_newest, matches
-from hamgam.operators.similar_names import similar_pairs
+from hamgam.operators.similar_names import name_signatures, similar_pairs
 from tests.helpers import assert_same_rows, edit_distance, frame, rows_of, session_settings
 
 MANY_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -136,3 +136,10 @@ def test_segments_alone_find_every_close_pair_of_all_short_names(spark):
     pairs = ((a, b, edit_distance(a, b)) for a, b in combinations(sorted(names), 2))
     people = spark.createDataFrame([(name, 0, name) for name in names], "id string, block int, name string")
     assert_same_rows(similar_pairs(people, crowd=10_000), [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_long_names_with_a_common_start_do_not_meet_in_all_pairs(spark):
+    rng = random.Random(0)
+    names = [(n, 0, "x" * 45 + "".join(rng.choices("abcdefgh", k=25))) for n in range(60)]
+    signatures = name_signatures(spark.createDataFrame(names, "spelling long, block int, name string"))
+    assert signatures.distinct().groupBy("signature").count().agg(F.max("count")).first()[0] <= 12
