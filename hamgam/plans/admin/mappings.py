@@ -3,14 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import is_json_object, json_list, parse_object
+from hamgam.functions.json_values import is_json_object, json_list, parse_object, with_quoted_numbers
 from hamgam.functions.text import filled, is_filled, to_integer
 from hamgam.operators.joins import stack
-from hamgam.operators.mappings import MAPPING_KEY, mapping_changes, merge_mappings, saved_mappings
+from hamgam.operators.mappings import (
+    BANK_ACCOUNT,
+    LISTED_CATEGORY,
+    MAPPING_KEY,
+    ORGANIZATION,
+    mapping_changes,
+    merge_mappings,
+    saved_mappings,
+)
 from hamgam.operators.ordering import numbered, range_blocks
 from hamgam.operators.paging import with_page_numbers
 from hamgam.session import constant_rows, run_all
-from hamgam.settings import DEALS_ENABLED, HAND_KEPT, PERSON_LOOKUP_KEY, START_POINT
+from hamgam.settings import (
+    CITY,
+    DEALS_ENABLED,
+    DEFAULTS,
+    HAND_KEPT,
+    PERSON_LOOKUP_KEY,
+    RECEIPT_ACCOUNT,
+    START_POINT,
+    WAREHOUSE,
+)
 from hamgam.sources.folders import materialize
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_HEADERS, SYNCED_TABLES
@@ -27,9 +44,23 @@ MAPPED_COLUMNS = {
 }
 DISCOVERED_TYPES = sorted({map_type for columns in MAPPED_COLUMNS.values() for map_type in columns.values()})
 EDITABLE_TYPES = sorted({entry.map_type for entry in HAND_KEPT}) + DISCOVERED_TYPES
+# The other columns that jobs translate, whose values aren't offered for review.
+FURTHER_COLUMNS = {
+    "memberships": {"gender": "Gender"},
+    "services": {"product_type": "ProductType", "unit_ref": "ProductUnit", "service_group": "ProductCategory"},
+}
+# The default that the rows of each table may need.
+USED_DEFAULTS = {
+    "memberships": CITY,
+    "invoice_headers": WAREHOUSE,
+    "service_invoices": WAREHOUSE,
+    "receipts": RECEIPT_ACCOUNT,
+}
+CRM_LISTS = [LISTED_CATEGORY.map_type, BANK_ACCOUNT.map_type]
+INTEGER_TYPES = [*DISCOVERED_TYPES, "Gender", "ProductType", DEFAULTS, *CRM_LISTS]
 
 
-def discovered_values(store: Store) -> DataFrame:
+def discovered_values(store: Store, mapped: dict[str, dict[str, str]] = MAPPED_COLUMNS) -> DataFrame:
     """`map_type`, `source_id` and `occurrences`, from one scan per table and a shuffle of distinct values."""
 
     def cells(table: str, columns: dict[str, str]) -> DataFrame:
@@ -39,10 +70,24 @@ def discovered_values(store: Store) -> DataFrame:
         )
         return store.table(table).select(F.inline(F.array(*pairs)))
 
-    values = stack(cells(*source) for source in MAPPED_COLUMNS.items()).where(F.col("source_id").isNotNull())
+    values = stack(cells(*source) for source in mapped.items()).where(F.col("source_id").isNotNull())
     return values.groupBy(*MAPPING_KEY).agg(F.count("*").alias("occurrences"))
 
 
+def mapping_uses(store: Store) -> DataFrame:
+    """`map_type`, `source_id` and `occurrences` of everything that some job would look up for a source row."""
+    values = materialize(stack(discovered_values(store, mapped) for mapped in (MAPPED_COLUMNS, FURTHER_COLUMNS)))
+    branches = values.where(F.col("map_type") == ORGANIZATION.map_type)
+    accounts = branches.join(saved_mappings(store.mappings), MAPPING_KEY).select(
+        F.lit(BANK_ACCOUNT.map_type), to_integer("target_value").cast("string"), "occurrences"
+    )
+    defaults = (
+        store.table(table).agg(F.lit(DEFAULTS), F.lit(name), F.count("*")) for table, name in USED_DEFAULTS.items()
+    )
+    uses = stack(part.toDF(*values.columns) for part in (values, accounts, *defaults))
+    return uses.groupBy(*MAPPING_KEY).agg(F.sum("occurrences").alias("occurrences"))
+
+
 def hand_kept_entries(store: Store) -> DataFrame:
     """Each hand-kept entry with its `label`, `default`, `choices` and saved `target_value`, if any."""
     schema = "map_type string, source_id string, label string, default string, choices array<string>"
@@ -87,16 +132,17 @@ def faulty_mappings(spark: SparkSession, data_dir: str, state_dir: str | None =
     """The saved mappings that translate nothing, with how often their value occurs in the source.
 
     The `fault` is 'empty', 'not an integer' or 'unused'. The first two pass for saved in every
-    list, and only show when a run fails on them; the last is often a mistyped source id.
+    list, and only show when a run fails on them; the last is often a mistyped source id. Every
+    type that a job reads as an integer is checked. In the CRM's own lists, unused entries are normal.
     """
     store = Store(spark, data_dir, state_dir)
-    saved = saved_mappings(store.table("id_mappings")).where(F.col("map_type").isin(DISCOVERED_TYPES))
+    saved = saved_mappings(store.table("id_mappings")).where(F.col("map_type").isin(INTEGER_TYPES))
     fault = (
         F.when(F.col("target_value") == "", "empty")
         .when(to_integer("target_value").isNull(), "not an integer")
-        .when(F.col("occurrences") == 0, "unused")
+        .when((F.col("occurrences") == 0) & ~F.col("map_type").isin(CRM_LISTS), "unused")
     )
-    in_use = saved.join(discovered_values(store), MAPPING_KEY, "left").fillna(0, ["occurrences"])
+    in_use = saved.join(mapping_uses(store), MAPPING_KEY, "left").fillna(0, ["occurrences"])
     return in_use.select(*MAPPING_KEY, "target_value", "occurrences", fault.alias("fault")).dropna(subset="fault")
 
 
@@ -168,8 +214,7 @@ def save_mappings(spark: SparkSession, data_dir: str, state_dir: str | None = No
 
 
 def _last_edits(requests: DataFrame) -> DataFrame:
-    # The entries are read a second time as text, which keeps numbers exactly as they were typed.
-    as_typed = F.from_json("body", "mappings array<string>")["mappings"]
+    as_typed = F.from_json(with_quoted_numbers("body"), "mappings array<string>")["mappings"]
     entry = F.from_json("text", "source_id string, source_name string, target_value string")
     return (
         requests.withColumn("are_objects", F.transform("entries", lambda value: is_json_object(value)))
