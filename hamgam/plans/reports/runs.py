@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import json_list, json_string, parse_object
+from hamgam.functions.json_values import json_integer, json_list, json_string, parse_object
 from hamgam.functions.text import is_filled
-from hamgam.operators.joins import lookup, stack
+from hamgam.operators.joins import broadcast_if_small, lookup, stack
 from hamgam.operators.ordering import range_blocks, with_next
 from hamgam.operators.paging import Pages, paged
+from hamgam.sources.folders import materialize
 from hamgam.sources.run_log import FAILURE, STARTED, SUCCESS
 from hamgam.sources.store import Store
 
@@ -18,24 +19,22 @@ KEY_IN_LABEL = r"\(PK: ([0-9A-Fa-f-]{36})\)\z"
 
 
 def entry_details(store: Store) -> DataFrame:
-    """The log's entries with `details` parsed. One whose item lists were spread over parts has a row per part."""
-    entries = store.table("sync_log").withColumn("details", parse_object("details"))
-    if not store.table_paths("sync_log_details"):
-        return entries
-    pointers = entries.withColumn("run_tag", json_string("details", "$.items_under")).drop("details")
-    parts = store.table("sync_log_details").join(pointers, "run_tag").drop("run_tag")
-    return stack([entries, parts.withColumn("details", parse_object("details"))])
+    """The log's entries with `details` parsed, and once more for each of their rows in `sync_log_details`."""
+    entries = store.table("sync_log")
+    items = lookup(store.table("sync_log_details"), entries.drop("details"), "log_id", "inner")
+    return stack([entries, items]).withColumn("details", parse_object("details"))
 
 
-def shown_time(moment: Column | str) -> Column:
-    """A UTC timestamp like 'Mon, Jan 02, 2023 at 01:05 PM UTC'.
+def shown_time(utc_moment: Column | str, time_zone: str = "UTC") -> Column:
+    """A UTC timestamp as the clocks of a zone show it, like 'Mon, Jan 02, 2023 at 01:05 PM UTC'.
 
     The clock is put together by hand: Spark formats through the session's time zone, which
     would shift the times that fall into a daylight-saving gap there.
     """
+    moment = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_moment)
     day, hour = F.date_format(F.to_date(moment), "EEE, MMM dd, yyyy"), F.hour(moment)
     half = F.when(hour < 12, "AM").otherwise("PM")
-    return F.format_string("%s at %02d:%02d %s UTC", day, (hour + 11) % 12 + 1, F.minute(moment), half)
+    return F.format_string("%s at %02d:%02d %s %s", day, (hour + 11) % 12 + 1, F.minute(moment), half, F.lit(time_zone))
 
 
 def run_log_pages(
@@ -45,43 +44,53 @@ def run_log_pages(
     first_page: int = 1,
     last_page: int = 2,
     page_size: int = PAGE_SIZE,
+    time_zone: str = "UTC",
 ) -> DataFrame:
-    """Pages of the run log, newest first, with readable times."""
+    """Pages of the run log, newest first, with readable times in a zone such as Asia/Tehran."""
     log = Store(spark, data_dir, state_dir).table("sync_log")
     return paged(log, [], [F.desc(column) for column in LOG_ORDER], Pages(page_size, first_page, last_page)).select(
         *("log_id", "job_id", "run_status", "message"),
-        shown_time("logged_at").alias("shown_time"),
+        shown_time("logged_at", time_zone).alias("shown_time"),
         *("list_number", "page", "total", "pages"),
     )
 
 
 def latest_job_status(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Each job's last log entry, when it last succeeded, and how often it has failed since."""
+    """Each job's last log entry, when it last succeeded, and how often it has failed since.
+
+    Both passes combine within their tasks, so only a row per job and task is shuffled.
+    """
     log = Store(spark, data_dir, state_dir).table("sync_log").withColumn("place", F.struct(*LOG_ORDER))
     status, last_success = F.col("run_status"), F.col("last_success")
-    successes = log.where(status == SUCCESS).groupBy("job_id").agg(F.max("place").alias("last_success"))
-    is_recent = last_success.isNull() | (F.col("place") > last_success)
-    return (
-        lookup(log, successes, "job_id")
-        .groupBy("job_id")
-        .agg(
+    jobs = materialize(
+        log.groupBy("job_id").agg(
             F.max_by(F.struct("run_status", "logged_at", "message"), "place").alias("last"),
-            F.max(last_success["logged_at"]).alias("last_success_at"),
-            F.count_if((status == FAILURE) & is_recent).alias("failures_since"),
+            F.max(F.when(status == SUCCESS, F.col("place"))).alias("last_success"),
         )
-        .select("job_id", "last.*", "last_success_at", "failures_since")
+    )
+    successes = broadcast_if_small(jobs.select("job_id", "last_success"), F.octet_length("job_id"))
+    failures = log.where(status == FAILURE).join(successes, "job_id")
+    recent = failures.where(last_success.isNull() | (F.col("place") > last_success)).groupBy("job_id").count()
+    return jobs.join(recent, "job_id", "left").select(
+        "job_id",
+        "last.*",
+        last_success["logged_at"].alias("last_success_at"),
+        F.coalesce("count", F.lit(0)).alias("failures_since"),
     )
 
 
 def run_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """One row per run: its start, the entry that ended it, and the lengths of that entry's item lists.
+    """One row per run: its start, the entry that ended it, and that entry's numbers of items.
 
     A start that is followed by another start, or by nothing, is a run that died: UNFINISHED.
     """
-    store = Store(spark, data_dir, state_dir)
-    entry = ["log_id", "job_id", "logged_at", "run_status", "duration_s"]
-    lengths = (F.sum(F.array_size(json_list("details", f"$.{name}"))).cast("int").alias(name) for name in ITEM_LISTS)
-    counted = entry_details(store).groupBy(*entry).agg(*lengths)
+
+    def item_count(name: str) -> Column:
+        listed, stated = json_list("details", f"$.{name}"), json_integer("details", f"$.item_counts.{name}")
+        return F.coalesce(F.array_size(listed), stated.try_cast("int")).alias(name)
+
+    log = Store(spark, data_dir, state_dir).table("sync_log").withColumn("details", parse_object("details"))
+    counted = log.select("log_id", "job_id", "logged_at", "run_status", "duration_s", *map(item_count, ITEM_LISTS))
     entries = counted.withColumn("entry", F.struct("run_status", "logged_at", "duration_s", *ITEM_LISTS))
 
     paired = with_next(range_blocks(entries, ["job_id"], LOG_ORDER), ["job_id"], LOG_ORDER, "entry", "next")

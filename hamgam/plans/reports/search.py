@@ -59,13 +59,20 @@ def searchable_columns(table: str) -> list[str]:
 
 
 def matching_rows(store: Store, search: Search, literal: bool = False, ignore_case: bool = False) -> DataFrame:
-    """The whole rows that a search finds. Searches outside the allow-list, and empty ones, are refused."""
+    """The whole rows that a search finds. Searches outside the allow-list, and empty ones, are refused.
+
+    A log entry is also found by the details of its items, and then shows those of one that matches.
+    """
     table, column, pattern = search
     if column not in (allowed := searchable_columns(table)):
         raise Refused(f"Column {column!r} of {table} can't be searched; choose from {allowed}")
     if not pattern:
         raise Refused("A search needs a pattern")
-    return store.table(table).where(contains_pattern(column, pattern, literal, ignore_case))
+    rows, matches = store.table(table), contains_pattern(column, pattern, literal, ignore_case)
+    if (table, column) == ("sync_log", "details"):
+        items = store.table("sync_log_details").where(matches).groupBy("log_id").agg(F.min("details").alias("item"))
+        rows = rows.join(items, "log_id", "left").withColumn("details", F.coalesce("item", "details")).drop("item")
+    return rows.where(matches)
 
 
 def list_searchable_columns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

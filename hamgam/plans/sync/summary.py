@@ -1,18 +1,15 @@
 """A sync job's final entry in the run log."""
 
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.functions.json_values import to_document
-from hamgam.sources.run_log import FAILURE, SUCCESS, Run
+from hamgam.sources.run_log import FAILURE, SUCCESS
 from hamgam.tables import FAILED, RETRY, SKIPPED, SYNCED, WAITING
 
-ITEMS_PER_LOG_ROW = 1000
-
 
 @dataclass(frozen=True)
 class Summary:
@@ -28,6 +25,14 @@ class Summary:
     def decided(self) -> int:
         return self.successful + self.failed + self.skipped
 
+    @property
+    def details(self) -> dict:
+        """The entry's own details. The items themselves are rows of `sync_log_details`, however few they are."""
+        if not self.decided and not self.waiting:
+            return {"info": "No records found."}
+        counts = {"synced_items": self.successful, "failed_items": self.failed, "skipped_items": self.skipped}
+        return {"item_counts": counts}
+
 
 def summarise(job_id: str, subject: str, outcomes: DataFrame) -> Summary:
     """Count a run's outcomes. One failed unit makes the run a FAILURE."""
@@ -40,29 +45,15 @@ def summarise(job_id: str, subject: str, outcomes: DataFrame) -> Summary:
     return Summary(job_id, successful, failed, skipped, counts[WAITING], FAILURE if failed else SUCCESS, message)
 
 
-def item_details(run: Run, summary: Summary, items: DataFrame) -> dict | DataFrame:
-    """The details of a run's final entry: its synced, failed and skipped items.
-
-    Lists too long for one entry are never cut. Each item then gets a row of `sync_log_details`,
-    in the same JSON layout, and the entry names the tag that they are filed under.
-    """
-    if not summary.decided and not summary.waiting:
-        return {"info": "No records found."}
-    decided = items.where(F.col("outcome") != WAITING)
-    if summary.decided <= ITEMS_PER_LOG_ROW:
-        return decided.agg(_item_lists(lambda item: F.sort_array(F.collect_list(item))))
-    alone = _item_lists(lambda item: F.when(item.isNotNull(), F.array(item)).otherwise(F.array()))
-    run.store.append_to_table("sync_log_details", decided.select(F.lit(run.tag).alias("run_tag"), alone), run.tag)
-    return {"items_under": run.tag}
-
+def item_details(items: DataFrame) -> DataFrame:
+    """One JSON object for each decided item, with the item in one of its three lists."""
 
-def _item_lists(as_list: Callable[[Column], Column]) -> Column:
     def listed(item: Column, *outcomes: str) -> Column:
-        return as_list(F.when(F.col("outcome").isin(*outcomes), item))
+        return F.when(F.col("outcome").isin(*outcomes), F.array(item)).otherwise(F.array())
 
     lists = {
         "synced_items": listed(F.col("item"), SYNCED),
         "failed_items": listed(F.struct("item", F.col("message").alias("error"), "action"), FAILED),
         "skipped_items": listed(F.struct("item", F.col("message").alias("reason"), "action"), SKIPPED, RETRY),
     }
-    return to_document(lists).alias("details")
+    return items.where(F.col("outcome") != WAITING).select(to_document(lists))

@@ -8,11 +8,14 @@ import traceback
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.session import constant_rows
+from hamgam.sources.datasets import PART, Version
+from hamgam.sources.folders import Folder
 from hamgam.sources.schemas import SCHEMAS
 from hamgam.sources.store import Store
 
@@ -33,6 +36,14 @@ class RunSeries:
     def next_tag(self) -> str:
         return f"{self.name}.{self.folder.file_count('*.done') + 1}"
 
+    def is_due(self, larger_run: Folder) -> bool:
+        """Claim the next run as a step of a larger one, unless the run that it claimed before has ended."""
+        upcoming = self.next_tag()
+        if any(claimed != upcoming for claimed in larger_run.glob(f"{self.name}.*")):
+            return False
+        larger_run.touch(upcoming)
+        return True
+
     @contextmanager
     def next_run(self) -> Iterator[str]:
         """Gives the tag for the run's writes, and ends the run unless the block raises."""
@@ -69,6 +80,13 @@ class RunLog:
                 raise
 
 
+class Items(NamedTuple):
+    """Rows for `sync_log_details` that count once the entry with this id is logged."""
+
+    log_id: int
+    rows: Version
+
+
 class Run:
     """One run of one job. Its writes carry `tag`, so that a restart finds them done."""
 
@@ -79,19 +97,24 @@ class Run:
         self._log_ids = log_ids
         self._started = time.monotonic()
 
-    def log(self, status: str, message: str, details: dict | DataFrame | None = None) -> None:
-        """Append an entry to `sync_log`. `details` may be a DataFrame with one cell of JSON text."""
+    def stage_items(self, details: DataFrame) -> Items:
+        """Write rows of JSON text that belong to an entry yet to be logged. There may be any number of them."""
+        log_id = next(self._log_ids)
+        rows = details.toDF("details").select(F.lit(log_id).cast("long").alias("log_id"), "details")
+        return Items(log_id, self.store.table_writes("sync_log_details").stage(rows.write.parquet, PART))
+
+    def log(self, status: str, message: str, details: dict | None = None, items: Items | None = None) -> None:
+        """Append an entry to `sync_log`, and after it its `items`, so that no item is ever without its entry."""
         fields = {
-            "log_id": next(self._log_ids),
+            "log_id": items.log_id if items else next(self._log_ids),
             "job_id": self.job_id,
             "logged_at": datetime.now(UTC).replace(tzinfo=None).isoformat(),
             "run_status": status,
             "message": message,
             "duration_s": None if status == STARTED else time.monotonic() - self._started,
-            "details": json.dumps(details, ensure_ascii=False) if isinstance(details, dict) else None,
+            "details": None if details is None else json.dumps(details, ensure_ascii=False),
         }
-        entry = constant_rows(self.store.spark, [fields], SCHEMAS["sync_log"].toDDL())
-        if isinstance(details, DataFrame):
-            entry = entry.withColumn("details", details.scalar())
-        self.store.append_to_table("sync_log", entry)
+        self.store.append_to_table("sync_log", constant_rows(self.store.spark, [fields], SCHEMAS["sync_log"].toDDL()))
+        if items:
+            items.rows.publish()
         logger.info("%s %s: %s", self.job_id, status, message)
