@@ -39,6 +39,7 @@ from hamgam.plans.sync import (
     products,
     receipts,
     service_invoices,
+    source_changes,
     store_invoices,
 )
 from hamgam.session import build_session
@@ -48,7 +49,7 @@ from hamgam.streaming import records as record_streams
 from hamgam.streaming import replies as reply_streams
 
 SYNC_MODULES = (cycle, duplicates, contacts, products, store_invoices, service_invoices, invoices, receipts, deals)
-TRANSFER_MODULES = (exchange, delivery, crm_lists, extracts, database, migration)
+TRANSFER_MODULES = (exchange, delivery, crm_lists, source_changes, extracts, database, migration)
 ADMIN_MODULES = (mappings, triggers, actions, export, upkeep)
 REPORT_MODULES = (records, readiness, mapping_gaps, dashboard, search, runs, audit, reconciliation, finance)
 ANALYSIS_MODULES = (conversions, estimates, failure_risk, identity, history)
@@ -61,7 +62,9 @@ OPTION_HELP = {
     "crm": "address and login of the CRM",
     "database": "address, login and own names of the source database",
     "hold_back": "pending rows to leave alone: deleted, skipped",
-    "owner_id": "the CRM user who owns the contacts",
+    "owner_id": "the CRM user who owns the contacts; by default the logged-in one",
+    "resend_in_doubt": "also send the creates that a hard stop left without a reply",
+    "versioned_replies": "also read the replies in next_responses, which name their version",
 }
 
 

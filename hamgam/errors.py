@@ -3,3 +3,7 @@
 
 class Refused(ValueError):
     """A job was asked for something that it doesn't allow."""
+
+
+class DeliveryStopped(RuntimeError):
+    """A fault ended a delivery early. The replies up to then are on record, and the next delivery sends the rest."""

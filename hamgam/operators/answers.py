@@ -89,8 +89,10 @@ def answer_to(call_type: str) -> Column:
     return F.col(answer_column(call_type))
 
 
-def answers(replies: DataFrame, call_types: Sequence[str], fields: Sequence[str] = ()) -> DataFrame:
-    """One row per `source_table` and `record_key`, with a struct for the answer to each call.
+def answers(
+    replies: DataFrame, call_types: Sequence[str], fields: Sequence[str] = (), per: Sequence[str] = ()
+) -> DataFrame:
+    """One row per `source_table`, `record_key` and further `per` columns, with a struct for the answer to each call.
 
     Each struct holds `response_id`, `code` and the `fields` of `read_replies` that are asked
     for. Bodies stay behind at the scan. Works on streams too.
@@ -98,8 +100,8 @@ def answers(replies: DataFrame, call_types: Sequence[str], fields: Sequence[str]
     call_type = F.col("call_type")
     return (
         replies.where(F.col("record_key").isNotNull() & call_type.isin(*call_types))
-        .select(*CALL_KEY, "response_id", F.struct("response_id", "code", *fields).alias("reply"))
-        .groupBy("source_table", "record_key")
+        .select(*CALL_KEY, *per, "response_id", F.struct("response_id", "code", *fields).alias("reply"))
+        .groupBy("source_table", "record_key", *per)
         .agg(
             *(
                 F.max_by("reply", F.when(call_type == call, F.col("response_id"))).alias(answer_column(call))

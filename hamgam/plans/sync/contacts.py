@@ -1,13 +1,14 @@
 """People: memberships become CRM contacts."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamgam.functions.jalali import jalali_to_iso
-from hamgam.functions.json_values import record, to_document
+from hamgam.functions.json_values import json_integer, parse_object, record, to_document
 from hamgam.functions.text import filled, is_filled, sentence
 from hamgam.operators.answers import (
     ADDRESS,
@@ -18,14 +19,17 @@ from hamgam.operators.answers import (
     unless_accepted,
     unless_id_given,
 )
+from hamgam.operators.lookups import current_user
 from hamgam.operators.mappings import ACQUAINTANCE, DEFAULT_CITY, GENDER, translate, with_default
 from hamgam.operators.verdicts import first_of, rule
-from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SHOWN_OUTCOME, SyncJob
+from hamgam.plans.sync.job import SHOWN_OUTCOME, SyncJob
 from hamgam.plans.sync.outboxes import write_documents
 from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection, with_answers
+from hamgam.session import no_rows
 from hamgam.sources.folders import materialize
-from hamgam.sources.outbox import Call, as_requests
+from hamgam.sources.outbox import OWNER, OWNER_MEMBER, REQUEST, Call, Outbox, as_requests
+from hamgam.sources.run_log import FAILURE, SUCCESS, RunLog
 from hamgam.sources.store import Store
 from hamgam.tables import FAILED, MEMBERSHIPS, SYNCED, WAITING
 
@@ -72,7 +76,10 @@ CUSTOM_FIELD_SETUP = (
 
 
 class ContactSync(SyncJob):
-    """One contact per person. An edit never falls back to a create, and leaves phone numbers alone."""
+    """One contact per person. An edit never falls back to a create, and leaves phone numbers alone.
+
+    The owner is never guessed, since an edit would hand the contact over to that user.
+    """
 
     job_id = "sync_contacts"
     table = MEMBERSHIPS
@@ -87,6 +94,15 @@ class ContactSync(SyncJob):
     call_types = (CREATE, EDIT, ADDRESS, CUSTOM_FIELDS)
     answer_fields = (*SyncJob.answer_fields, "address_id")
 
+    @cached_property
+    def owner(self) -> int | None:
+        """The user who was named, or else the one whom the CRM last reported as logged in."""
+        return self.owner_id or current_user(self.store.table("lookup_responses"))
+
+    def requests(self, units: DataFrame) -> DataFrame:
+        """Without an owner they are held, until a delivery fills in the user that it logs in as."""
+        return super().requests(units if self.owner else units.withColumn("held_by", F.lit(OWNER)))
+
     def resolve(self, units: DataFrame) -> DataFrame:
         translated = translate(units, self.store.mappings, GENDER, ACQUAINTANCE)
         return with_default(translated, self.store.settings, DEFAULT_CITY)
@@ -130,7 +146,7 @@ class ContactSync(SyncJob):
             "genderID": F.col("gender_id"),
             "acquaintionTypeID": F.col("acquaintance_id"),
             "birthDate": F.col("birth_date"),
-            "ownerUserID": self.owner_id,
+            OWNER_MEMBER: self.owner,
             "introducerName": "",
         }
         if is_edit:
@@ -208,7 +224,7 @@ def sync_contacts(
     spark: SparkSession,
     data_dir: str,
     state_dir: str | None = None,
-    owner_id: int = DEFAULT_OWNER_ID,
+    owner_id: int | None = None,
     batch_size: int | None = None,
     hold_back: Sequence[str] = (),
 ) -> DataFrame:
@@ -218,6 +234,31 @@ def sync_contacts(
     return keyed.select("person_vid", "member_vid", *SHOWN_OUTCOME)
 
 
+def assign_contact_owner(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Write the create or edit of every sendable contact to `contact_outbox/`, owned by the CRM's logged-in user.
+
+    Returns each request's contact and owner as read back. If the CRM's last reply names no user, the outbox is left
+    empty and the run is logged as a FAILURE. No unit changes its status either way.
+    """
+    store = Store(spark, data_dir, state_dir)
+    job, outbox = ContactSync(store), Outbox(store.dataset("contact_outbox"))
+    with RunLog(store).run("assign_contact_owner") as run:
+        if job.owner:
+            outbox.replace(job.requests(job.with_contents(job.sendable())))
+            run.log(SUCCESS, f"Contacts are owned by CRM user {job.owner}.")
+        else:
+            outbox.replace(no_rows(spark, REQUEST))
+            run.log(FAILURE, "The CRM named no logged-in user, so no contact is sent.")
+    document = parse_object("body")
+    return outbox.read().select(
+        F.col("group_key").alias("person_vid"),
+        F.col("version_idd").alias("idd"),
+        "call_type",
+        json_integer(document, "$.id").alias("contact_id"),
+        json_integer(document, f"$.{OWNER_MEMBER}").alias("owner_id"),
+    )
+
+
 def write_back_member_outcomes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the contact job and show its `effect` on every membership row: processed, superseded or none.
 
@@ -232,7 +273,7 @@ def write_back_member_outcomes(spark: SparkSession, data_dir: str, state_dir: st
 
 
 def contact_create_documents(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, owner_id: int = DEFAULT_OWNER_ID
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, owner_id: int | None = None
 ) -> DataFrame:
     """What would be sent for each person who has no contact yet and passes the checks."""
     job = ContactSync(Store(spark, data_dir, state_dir), owner_id)
@@ -245,7 +286,7 @@ def contact_create_documents(
 
 
 def contact_edit_documents(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, owner_id: int = DEFAULT_OWNER_ID
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, owner_id: int | None = None
 ) -> DataFrame:
     """What would be sent to update the core data of each changed person who has a contact.
 

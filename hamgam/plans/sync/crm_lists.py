@@ -3,22 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.functions.json_values import json_id, parse_object, to_document
-from hamgam.functions.text import is_filled
-from hamgam.operators.answers import read_replies
-from hamgam.operators.joins import stack
-from hamgam.operators.mappings import BANK_ACCOUNT, LISTED_CATEGORY, ORGANIZATION, merge_mappings, translate
+from hamgam.functions.json_values import to_document
+from hamgam.operators.joins import stack, unused_id
+from hamgam.operators.lookups import BANK_ACCOUNT_OF, CATEGORIES, bank_accounts, category_list, listed_categories
+from hamgam.operators.mappings import (
+    BANK_ACCOUNT,
+    LISTED_CATEGORY,
+    MAPPING_KEY,
+    ORGANIZATION,
+    mapping_changes,
+    saved_mappings,
+    translate,
+)
 from hamgam.plans.sync.delivery import deliver
 from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.sync.products import TOP_LEVEL
 from hamgam.plans.work import open_units
 from hamgam.sources.crm import Crm
+from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_TABLES
 
-CATEGORY_LIST_CALL = Call("category_list", "GET", "ProductCategory/getList")
-BANK_ACCOUNT_CALL = Call("bank_account", "GET", "InvoiceSetting/getByOrganizationID")
+CATEGORY_LIST_CALL = Call(CATEGORIES, "GET", "ProductCategory/getList")
+BANK_ACCOUNT_CALL = Call(BANK_ACCOUNT_OF, "GET", "InvoiceSetting/getByOrganizationID")
 OUTBOX = "crm_lists"
 
 
@@ -48,40 +56,57 @@ def list_requests(store: Store) -> DataFrame:
     return stack([categories, accounts])
 
 
-def listed_mappings(replies: DataFrame) -> DataFrame:
-    """Mapping edits from the ok replies to `list_requests`. An organization without an account loses its entry."""
+def list_edits(lookups: DataFrame, id_mappings: DataFrame) -> DataFrame:
+    """The edits that bring the saved mappings in line with the replies.
 
-    def given_to(call: Call) -> DataFrame:
-        return replies.where(F.col("ok") & (F.col("call_type") == call.call_type))
-
-    categories = (
-        given_to(CATEGORY_LIST_CALL)
-        .select(F.posexplode(F.from_json("body", "array<struct<id:bigint,title:string>>")).alias("place", "entry"))
-        .where(is_filled("entry.title") & F.col("entry.id").isNotNull())
-        .groupBy("entry.title")
-        .agg(F.max_by("entry.id", "place").alias("id"))
-    )
-    account_id = json_id(parse_object("body"), "$.defaultBankAccountID")
-    return stack(
+    A list of categories replaces all that are saved. An organization's reply sets its account or deletes it.
+    """
+    saved, reply = saved_mappings(id_mappings), materialize(category_list(lookups))
+    titles = saved.where((F.col("map_type") == LISTED_CATEGORY.map_type) & reply.exists()).select("source_id")
+    categories = listed_categories(reply).join(titles.toDF("title"), "title", "full")
+    wanted = stack(
         [
             categories.select(*LISTED_CATEGORY.entry(F.col("title"), F.col("id"))),
-            given_to(BANK_ACCOUNT_CALL).select(*BANK_ACCOUNT.entry(F.col("record_key"), account_id)),
+            bank_accounts(lookups).select(*BANK_ACCOUNT.entry(F.col("organization_id").cast("string"), F.col("id"))),
         ]
     )
+    present = saved.select(*MAPPING_KEY, F.struct("source_name", "target_value").alias("saved"))
+    label = F.when(F.col("saved").isNull(), F.col("source_name")).otherwise(F.col("saved.source_name"))
+    differs = ~F.col("target_value").eqNullSafe(F.col("saved.target_value"))
+    return wanted.join(present, MAPPING_KEY, "left").where(differs).withColumn("source_name", label)
 
 
-def refresh_lists(store: Store, crm: Crm) -> DataFrame:
-    """Ask for both lists, merge them into `id_mappings`, and return the replies. A failed lookup changes nothing."""
+def fetch_lists(store: Store, crm: Crm) -> None:
+    """Ask the CRM for both lists, and add its replies to `lookup_responses`."""
     queue(store, OUTBOX, list_requests(store))
-    replies = read_replies(deliver(store, crm, [OUTBOX]))
-    store.replace_table("id_mappings", merge_mappings(store.table("id_mappings"), listed_mappings(replies)))
-    return replies
-
-
-def refresh_crm_lists(spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm) -> DataFrame:
-    """Copy the CRM's product categories and its organizations' bank accounts; returns how each lookup went."""
-    replies = refresh_lists(Store(spark, data_dir, state_dir), crm)
-    return replies.select("call_type", "record_key", "code", "error_message")
+    lookups = {
+        "lookup_id": unused_id(store.table("lookup_responses"), "lookup_id"),
+        "lookup_type": F.col("call_type"),
+        "organization_id": F.when(F.col("call_type") == BANK_ACCOUNT_OF, F.col("record_key").cast("long")),
+    }
+    store.append_to_table("lookup_responses", deliver(store, crm, [OUTBOX]).withColumns(lookups))
+
+
+def refresh_lists(store: Store, crm: Crm | None = None) -> DataFrame:
+    """Merge the replies on record, after asking the `crm` if there is one, into `id_mappings`; returns the changes."""
+    if crm:
+        fetch_lists(store, crm)
+    saved = store.table("id_mappings")
+    changes = materialize(mapping_changes(saved, list_edits(store.table("lookup_responses"), saved)))
+    store.replace_table("id_mappings", changes.where(F.col("change_type") != "deleted"))
+    return changes
+
+
+def refresh_crm_lists(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, crm: Crm | None = None
+) -> DataFrame:
+    """Copy the CRM's product categories and its organizations' bank accounts into the mappings.
+
+    The newest readable reply to each lookup counts, so a failed one changes nothing. With a `crm`, both are asked for
+    first. Returns every mapping as kept, inserted, updated or deleted.
+    """
+    changes = refresh_lists(Store(spark, data_dir, state_dir), crm)
+    return changes.select(*MAPPING_KEY, "target_value", "change_type")
 
 
 def organization_bank_accounts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

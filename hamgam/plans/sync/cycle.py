@@ -1,6 +1,6 @@
 """The jobs of one night, together."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from hamgam.errors import Refused
 from hamgam.operators.joins import stack
+from hamgam.plans.admin.actions import bulk_action
 from hamgam.plans.sync.contacts import ContactSync
 from hamgam.plans.sync.crm_lists import refresh_lists
 from hamgam.plans.sync.deals import link_answered_deals
 from hamgam.plans.sync.delivery import deliver
 from hamgam.plans.sync.duplicates import DEDUPE_JOB, run_duplicate_marking
-from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
+from hamgam.plans.sync.job import SyncJob
 from hamgam.plans.sync.products import ProductSync
 from hamgam.plans.sync.receipts import ReceiptSync
 from hamgam.plans.sync.runner import run_job
 from hamgam.plans.sync.service_invoices import ServiceInvoiceSync
+from hamgam.plans.sync.source_changes import merge_next_rows
 from hamgam.plans.sync.store_invoices import StoreInvoiceSync
 from hamgam.plans.sync.summary import item_details, summarise
-from hamgam.plans.work import Selection, stacked_rows
+from hamgam.plans.work import ALL_WORK, Selection, stacked_rows
 from hamgam.session import constant_rows, in_parallel
 from hamgam.sources.crm import Crm
 from hamgam.sources.folders import materialize
@@ -30,27 +32,32 @@ from hamgam.sources.store import Store
 
 SYNC_JOBS = (ContactSync, ProductSync, StoreInvoiceSync, ServiceInvoiceSync, ReceiptSync)
 JOB_IDS = (DEDUPE_JOB, *(job.job_id for job in SYNC_JOBS))
+CYCLES = "cycle"
 
 _SUMMARY = "job_id string, successful long, failed long, skipped long, waiting long, run_status string, message string"
 
 
-def run_cycle(store: Store, jobs: dict[str, Callable[[RunLog], object]], crm: Crm | None = None) -> None:
-    """Run jobs, given by id, one after another, each on the state that those before it left.
+def run_cycle(
+    store: Store,
+    job_ids: Sequence[str] = JOB_IDS,
+    crm: Crm | None = None,
+    owner_id: int | None = None,
+    selection: Selection = ALL_WORK,
+) -> None:
+    """Run jobs in the order of JOB_IDS, each on the state that those before it left.
 
-    The cycle notes which run of each job is its own. After a stop it passes over those that
-    have ended, and the interrupted one skips the writes that it had published.
+    After a stop, the cycle passes over the jobs that have ended, and the interrupted one skips
+    the writes that it had published.
     """
-    log, cycles = RunLog(store), RunSeries(store, "cycle")
-    with cycles.next_run() as cycle_tag:
+    log, cycles = RunLog(store), RunSeries(store, CYCLES)
+    with cycles.next_run() as tag:
         if crm:
             refresh_lists(store, crm)
-        own_runs = cycles.folder / cycle_tag
-        for job_id, run in jobs.items():
-            upcoming = RunSeries(store, job_id).next_tag()
-            has_ended = any(noted != upcoming for noted in own_runs.glob(f"{job_id}.*"))
-            if not has_ended:
-                own_runs.touch(upcoming)
-                run(log)
+        runs = {job.job_id: partial(run_job, job(store, owner_id, selection), log, crm) for job in SYNC_JOBS}
+        runs[DEDUPE_JOB] = partial(run_duplicate_marking, store, log)
+        for job_id in JOB_IDS:
+            if job_id in job_ids and RunSeries(store, job_id).is_due(cycles.folder / tag):
+                runs[job_id]()
         if crm:
             deliver(store, crm)
             link_answered_deals(store)
@@ -65,26 +72,47 @@ def nightly_sync_cycle(
     owner_id: int | None = None,
     batch_size: int | None = None,
     hold_back: Sequence[str] = (),
+    versioned_replies: bool = False,
 ) -> DataFrame:
     """Mark duplicates, then sync contacts, products, both kinds of invoice and receipts, or the named `jobs`.
 
     A contact or product settled tonight releases its invoices tonight. With a `crm`, each job
     sends its calls and has their answers before the next starts, and contacts belong to the
     logged-in user unless there is an `owner_id`. Without one, the jobs go by the replies on
-    record and leave the rest in their outboxes. Returns the status and CRM id of every row of
-    the five tables afterwards.
+    record, with `versioned_replies` also those in `next_responses`, and leave the rest in their
+    outboxes. Returns the status and CRM id of every row of the five tables afterwards.
     """
     if unknown := sorted(set(jobs) - set(JOB_IDS)):
         raise Refused(f"Unknown jobs {unknown}; choose from {JOB_IDS}")
+    if crm and versioned_replies:
+        raise Refused("Versioned replies come from a delivery tool of your own, and can't be mixed with direct calls")
     selection = Selection(batch_size, hold_back)
-    store = Store.lasting(spark, data_dir, state_dir) if crm else Store(spark, data_dir, state_dir)
-    if owner_id is None:
-        owner_id = crm.user_id() if crm else DEFAULT_OWNER_ID
-    runs = {job.job_id: partial(run_job, job(store, owner_id, selection), crm=crm) for job in SYNC_JOBS}
-    runs[DEDUPE_JOB] = partial(run_duplicate_marking, store)
-    run_cycle(store, {job_id: runs[job_id] for job_id in JOB_IDS if job_id in jobs}, crm)
-    final_state = stacked_rows(store, ["idd", "fetch_status", "target_id"])
-    return final_state.select("source_table", "idd", "record_key", "fetch_status", "target_id")
+    store = Store.lasting(spark, data_dir, state_dir) if crm else Store(spark, data_dir, state_dir, versioned_replies)
+    run_cycle(store, jobs, crm, owner_id or (crm.user_id() if crm else None), selection)
+    return _final_state(store)
+
+
+def second_night_cycle(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run a night, merge the next read of the source, retry all that failed, and run the night after.
+
+    The second night reads the replies that name their version, so retried units and new versions
+    are sent anew, and a unit that kept waiting repeats no answered call. After a stop it goes on
+    with the step that was interrupted. Returns the final status and CRM id of every row.
+    """
+    first = Store(spark, data_dir, state_dir)
+    second = Store(spark, data_dir, first.state.path, versioned_replies=True)
+    series, nights, days = (RunSeries(first, name) for name in ("two_nights", CYCLES, "day"))
+    with series.next_run() as tag:
+        steps = series.folder / tag
+        if nights.is_due(steps / "first"):
+            run_cycle(first)
+        if days.is_due(steps):
+            with days.next_run():
+                merge_next_rows(first)
+                bulk_action(first, "retry")
+        if nights.is_due(steps / "second"):
+            run_cycle(second)
+    return _final_state(second)
 
 
 def summarise_sync_runs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -99,7 +127,7 @@ def summarise_sync_runs(spark: SparkSession, data_dir: str, state_dir: str | Non
         with log.run(job.job_id, series=f"summary_of_{job.job_id}") as run:
             items = materialize(job.log_items(job.outcomes()))
             summary = summarise(job.job_id, job.subject, items)
-            run.log(summary.run_status, summary.message, item_details(run, summary, items))
+            run.log(summary.run_status, summary.message, summary.details, run.stage_items(item_details(items)))
         return asdict(summary)
 
     return constant_rows(spark, in_parallel(spark, judge, [job(store) for job in SYNC_JOBS]), _SUMMARY)
@@ -117,3 +145,8 @@ def preview_sync_outcomes(spark: SparkSession, data_dir: str, state_dir: str | N
         return decisions.groupBy(*decisions.columns).agg(F.count("*").alias("units"))
 
     return stack(in_parallel(spark, counted, [job(store) for job in SYNC_JOBS]))
+
+
+def _final_state(store: Store) -> DataFrame:
+    rows = stacked_rows(store, ["idd", "fetch_status", "target_id"])
+    return rows.select("source_table", "idd", "record_key", "fetch_status", "target_id")

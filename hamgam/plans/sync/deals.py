@@ -8,12 +8,14 @@ from hamgam.functions.money import times
 from hamgam.functions.text import filled, sentence
 from hamgam.operators.answers import DEAL, answer_to
 from hamgam.operators.dependencies import live_lines
+from hamgam.operators.focus import EVERYTHING, Focus
 from hamgam.operators.joins import lookup, stack, unused_id
 from hamgam.operators.ordering import ranked
 from hamgam.operators.versions import latest, stored_ids
 from hamgam.plans.sync.outboxes import queue
-from hamgam.plans.work import open_answers
+from hamgam.plans.sync.replies import replies_in
 from hamgam.session import run_all
+from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_ITEMS, SERVICE_INVOICES, SourceTable
@@ -67,14 +69,16 @@ def trigger_sales(store: Store, triggers: DataFrame) -> DataFrame:
 
 def unlinked(sales: DataFrame, store: Store) -> DataFrame:
     """The sales that have no deal in the link log."""
-    return lookup(sales, store.table("deal_links").select(*SALE), SALE, "left_anti")
+    links = store.rows_with("deal_links", "item_key", sales.select("item_key"))
+    return lookup(sales, links.select(*SALE), SALE, "left_anti")
 
 
-def deal_answers(store: Store, *tables: SourceTable) -> DataFrame:
+def deal_answers(store: Store, *tables: SourceTable, focus: Focus = EVERYTHING) -> DataFrame:
     """`deal_id`, `created_on` and `response_id` per `source_table` and `item_key` whose deal was opened."""
     answer = answer_to(DEAL)
     return (
-        open_answers(store, tables, [DEAL], ["deal_id", "answered_at"])
+        replies_in(store)
+        .shared_answers(tables, DEAL, ["deal_id", "answered_at"], focus)
         .where(answer["deal_id"].isNotNull())
         .select("source_table", "record_key", answer["deal_id"], answer["answered_at"], answer["response_id"])
         .toDF("source_table", "item_key", "deal_id", "created_on", "response_id")
@@ -92,7 +96,8 @@ def choose_deals(sales: DataFrame, store: Store, item_table: SourceTable) -> Dat
     deal = F.struct(title.alias("title"), amount.alias("amount"), *DEAL_IDS, "invoice_reply")
     triggered = sales.dropna(subset=["item_key", "unit_price", "quantity"]).join(active_triggers(store), "product_id")
     first_versions = triggered.groupBy(*SALE).agg(F.min_by(deal, "idd").alias("deal")).select(*SALE, "deal.*")
-    opened = deal_answers(store, item_table).select("item_key", "deal_id", "created_on")
+    focus = store.focus("api_responses", triggered.select(F.col("item_key").alias("record_key")))
+    opened = deal_answers(store, item_table, focus=focus).select("item_key", "deal_id", "created_on")
     return lookup(unlinked(first_versions, store), opened, "item_key")
 
 
@@ -135,18 +140,25 @@ def open_deals(store: Store, sales: DataFrame, item_table: SourceTable, tag: str
 
 
 def link_answered_deals(store: Store) -> DataFrame:
-    """Link the deals that the CRM opened after their invoice was settled, and return the added links."""
-    of_services = deal_answers(store, SERVICE_INVOICES).withColumn("invoice_vid", F.col("item_key"))
-    of_lines = deal_answers(store, INVOICE_ITEMS)
-    items = store.table("invoice_items").select(F.col("item_vid").alias("item_key"), "invoice_vid", "idd")
+    """Link the deals that the CRM opened after their invoice was settled, and return the added links.
+
+    Each reply is looked at once, so lines and links are read only for the deals that are new since the last call.
+    """
+    seen = store.dataset("linked_deal_replies")
+    replies = deal_answers(store, SERVICE_INVOICES, INVOICE_ITEMS)
+    replies = materialize(replies.join(seen.read(replies.select("response_id").schema), "response_id", "left_anti"))
+    is_of_line = F.col("source_table") == INVOICE_ITEMS.name
+    of_services = replies.where(~is_of_line).withColumn("invoice_vid", F.col("item_key"))
+    of_lines = replies.where(is_of_line)
+    items = store.rows_with("invoice_items", "item_vid", of_lines.select("item_key"))
+    items = items.select(F.col("item_vid").alias("item_key"), "invoice_vid", "idd")
     answered_items = lookup(items, of_lines.select("item_key"), "item_key", "left_semi")
     invoices = latest(answered_items, "item_key").select(*SALE).dropna()
-    opened = (
-        stack([of_services, of_lines.join(invoices, "item_key")])
-        .groupBy(*SALE)
-        .agg(*(F.max_by(column, "response_id").alias(column) for column in ("deal_id", "created_on")))
-    )
-    return append_links(store, opened)
+    placed = materialize(stack([of_services, of_lines.join(invoices, "item_key")]))
+    last = (F.max_by(column, "response_id").alias(column) for column in ("deal_id", "created_on"))
+    links = append_links(store, placed.groupBy(*SALE).agg(*last))
+    seen.append(placed.select("response_id"))
+    return links
 
 
 def append_deal_links(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -1,52 +1,124 @@
-"""Emptying the outboxes into the CRM."""
+"""Emptying the outboxes into the CRM, without ever making a record twice.
+
+Requests go in waves. A wave's creating calls are noted before they are sent, and a note is taken off once its call has
+a reply or is known not to have left. A call that is still noted may have reached the CRM: it is in doubt, and is
+reported instead of being sent again.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hamgam.errors import Refused
+from hamgam.errors import DeliveryStopped, Refused
 from hamgam.operators.answers import CALL_KEY
-from hamgam.operators.joins import stack, unused_id
+from hamgam.operators.joins import lookup, stack, unused_id
 from hamgam.plans.sync.outboxes import outbox, outbox_names
+from hamgam.plans.sync.replies import replies_in
 from hamgam.session import no_rows
-from hamgam.sources.crm import Crm, send_all
+from hamgam.sources.crm import ANSWERED, CREATING_CALLS, IN_DOUBT, RESULT, UNAUTHORIZED, Crm, send_all
+from hamgam.sources.datasets import Dataset
 from hamgam.sources.folders import materialize
-from hamgam.sources.outbox import REQUEST, unanswered
+from hamgam.sources.outbox import OWNER, OWNER_MEMBER, REQUEST
 from hamgam.sources.schemas import SCHEMAS
 from hamgam.sources.store import Store
 
+ATTEMPT = StructType([REQUEST[name] for name in (*CALL_KEY, "after_response_id")])
+# Besides `held_by` and IN_DOUBT, why a request is left out. No reply could be told to be its own.
+NO_KEY = "no record key"
+SAME_CALL = "another request makes the same call"
 
-def undelivered(store: Store, outboxes: Sequence[str] | None = None) -> DataFrame:
-    """One request per call that the named outboxes, or any, list and the CRM hasn't answered.
 
-    Requests without a record key stay behind: no reply could be matched to them, so they would
-    be sent again on every run.
-    """
+def owed_requests(store: Store, outboxes: Sequence[str] | None = None) -> DataFrame:
+    """The unanswered requests of the named outboxes, or of all, with the `obstacle` of each that isn't to be sent."""
     queued = (outbox(store, name).read() for name in outboxes or outbox_names(store))
-    requests = stack([no_rows(store.spark, REQUEST), *queued]).where(F.col("record_key").isNotNull())
-    request = F.struct(*(name for name in REQUEST.names if name not in CALL_KEY))
-    owed = unanswered(requests, store.table("api_responses"))
-    return owed.groupBy(*CALL_KEY).agg(F.max(request).alias("request")).select(*CALL_KEY, "request.*")
+    owed = replies_in(store).unanswered(stack([no_rows(store.spark, REQUEST), *queued]))
+    attempt = F.struct(*ATTEMPT.names).alias("attempt")
+    noted = _attempts(store).read(ATTEMPT).select(attempt, F.lit(IN_DOUBT).alias("doubt")).distinct()
+    obstacle = F.coalesce(F.nullif("held_by", F.lit(OWNER)), F.when(F.col("record_key").isNull(), NO_KEY), "doubt")
+    marked = lookup(owed.select("*", attempt), noted, "attempt").select(*REQUEST.names, obstacle.alias("obstacle"))
+    marked = materialize(marked.distinct())
+
+    rank = F.struct("after_response_id", "version_idd", F.sha2("body", 256).alias("body"), F.xxhash64(*REQUEST.names))
+    chosen = marked.where(F.col("obstacle").isNull()).groupBy(*CALL_KEY).agg(F.max(rank).alias("chosen"))
+    is_passed_over = F.col("obstacle").isNull() & (rank != F.col("chosen"))
+    return (
+        lookup(marked, chosen, CALL_KEY)
+        .where(~(is_passed_over & rank["body"].eqNullSafe(F.col("chosen.body"))))
+        .select(*REQUEST.names, F.coalesce("obstacle", F.when(is_passed_over, SAME_CALL)).alias("obstacle"))
+    )
+
 
+def undelivered(store: Store, outboxes: Sequence[str] | None = None) -> DataFrame:
+    """What a delivery would send: one request per call that the CRM hasn't answered."""
+    return owed_requests(store, outboxes).where(F.col("obstacle").isNull()).drop("obstacle")
+
+
+def deliver(store: Store, crm: Crm, outboxes: Sequence[str] | None = None, resend_in_doubt: bool = False) -> DataFrame:
+    """Send what is `undelivered` wave by wave, add the replies to `api_responses`, and return them.
 
-def deliver(store: Store, crm: Crm, outboxes: Sequence[str] | None = None) -> DataFrame:
-    """Send what is `undelivered` wave by wave, add the replies to `api_responses`, and return them."""
+    The requests that are left out go to the report `undelivered`, each with its obstacle.
+    """
     if store.spark.conf.get("spark.speculation", "false").lower() == "true":
         raise Refused("Turn spark.speculation off for a delivery: a speculative task would send twice")
     responses = store.table_writes("api_responses")
     earlier_writes = len(responses.versions())
-    newest_replies = store.table("api_responses")
-    for wave in _waves(materialize(undelivered(store, outboxes)), crm.wave_size):
-        replies = send_all(wave, crm).withColumn("response_id", unused_id(newest_replies, "response_id"))
-        newest_replies = store.append_to_table("api_responses", replies)
+    _record_last_wave(store)
+    if resend_in_doubt:
+        _attempts(store).replace(no_rows(store.spark, ATTEMPT))
+
+    owed = materialize(owed_requests(store, outboxes))
+    store.report("undelivered", owed.where(F.col("obstacle").isNotNull()).drop("body"))
+    for wave in _waves(_with_owner(owed.where(F.col("obstacle").isNull()), crm), crm.wave_size):
+        _attempts(store).append(wave.where(F.col("call_type").isin(*CREATING_CALLS)).select(*ATTEMPT.names))
+        results = _wave_results(store).replace(send_all(wave, crm))
+        _record_last_wave(store)
+        if stop := results.select("fault").dropna().first():
+            raise DeliveryStopped(stop.fault)
     return responses.read(SCHEMAS["api_responses"], responses.versions()[earlier_writes:])
 
 
-def deliver_requests(spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm) -> DataFrame:
-    """Send every unanswered request of every outbox and record the replies; a second delivery sends nothing."""
-    return deliver(Store.lasting(spark, data_dir, state_dir), crm)
+def deliver_requests(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, *, crm: Crm, resend_in_doubt: bool = False
+) -> DataFrame:
+    """Send every unanswered request of every outbox and record the replies; a second delivery sends nothing.
+
+    After a hard stop, look up the creates that the report `undelivered` lists as in doubt. Load a
+    reply for each that the CRM has, and send the others with `resend_in_doubt`.
+    """
+    return deliver(Store.lasting(spark, data_dir, state_dir), crm, resend_in_doubt=resend_in_doubt)
+
+
+def _attempts(store: Store) -> Dataset:
+    return store.dataset("delivery/attempts")
+
+
+def _wave_results(store: Store) -> Dataset:
+    return store.dataset("delivery/results")
+
+
+def _record_last_wave(store: Store) -> None:
+    """Store the last wave's replies and take off the notes that it settles, unless that has been done."""
+    for wave in _wave_results(store).current():
+        results, attempts = _wave_results(store).read(RESULT), _attempts(store)
+        # A call that was tried again after a 401 has two replies, and the second must get the larger id.
+        replies = results.where(F.col("fate") == ANSWERED).repartition(*CALL_KEY)
+        replies = replies.sortWithinPartitions(F.desc(F.col("status_code").eqNullSafe(UNAUTHORIZED)), "answered_at")
+        replies = replies.withColumn("response_id", unused_id(store.table("api_responses"), "response_id"))
+        store.append_to_table("api_responses", replies, wave.tag)
+        settled = results.where(F.col("fate") != IN_DOUBT)
+        attempts.replace(attempts.read(ATTEMPT).join(settled, CALL_KEY, "left_anti"), wave.tag)
+
+
+def _with_owner(requests: DataFrame, crm: Crm) -> DataFrame:
+    """Make the logged-in user the owner of the contacts that were queued without one."""
+    lacks_owner = F.col("held_by") == OWNER
+    if requests.where(lacks_owner).isEmpty():
+        return requests
+    owned = F.replace("body", F.lit(f'"{OWNER_MEMBER}":null'), F.lit(f'"{OWNER_MEMBER}":{int(crm.user_id())}'))
+    return requests.withColumn("body", F.when(lacks_owner, owned).otherwise(F.col("body")))
 
 
 def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:

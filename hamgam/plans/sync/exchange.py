@@ -17,24 +17,24 @@ from hamgam.operators.answers import (
 from hamgam.operators.focus import Focus
 from hamgam.operators.joins import stack
 from hamgam.plans.sync.cycle import SYNC_JOBS
-from hamgam.plans.sync.job import DEFAULT_OWNER_ID, SyncJob
-from hamgam.plans.sync.outboxes import outbox, queue
+from hamgam.plans.sync.job import SyncJob
+from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.work import GROUP, RECORD, open_units, with_answers
 from hamgam.session import in_parallel
 from hamgam.sources.folders import materialize
-from hamgam.sources.outbox import Outbox
+from hamgam.sources.outbox import Outbox, as_requests
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_TABLES, SYNCED_TABLES, SourceTable, names
 
 
-def first_requests(store: Store, owner_id: int = DEFAULT_OWNER_ID) -> DataFrame:
+def first_requests(store: Store, owner_id: int | None = None) -> DataFrame:
     """The create or edit of every unit that passes its job's checks, whatever has been answered."""
     jobs = [job(store, owner_id) for job in SYNC_JOBS]
     return stack(in_parallel(store.spark, lambda job: job.requests(job.with_contents(job.sendable())), jobs))
 
 
 def write_request_outbox(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, owner_id: int = DEFAULT_OWNER_ID
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, owner_id: int | None = None
 ) -> DataFrame:
     """Write the first request of every sendable unit to `request_outbox/`, and return it as read back.
 
@@ -94,8 +94,8 @@ def resume_open_calls(spark: SparkSession, data_dir: str, state_dir: str | None
 def reissue_missing_targets(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Track the products and invoices that the CRM has lost, from their old id to their new one.
 
-    Those still to send are queued as creates in the outbox `reissued`. One that fails its job's
-    checks, or is too long, has no request to send and goes to the report `not_reissued` instead.
+    Those still to send are queued as creates in the outbox `reissued`. One that its job's
+    checks stop has no document yet; it is queued with the reason as `held_by`, and isn't delivered.
     """
     store = Store(spark, data_dir, state_dir)
     recreation = answer_to(CREATE)
@@ -119,14 +119,15 @@ def reissue_missing_targets(spark: SparkSession, data_dir: str, state_dir: str |
         )
         to_send = lost.where(F.col("progress") == "to send").select("record_key", "after_response_id")
         job = job_type(store, focus=Focus.on(to_send.select("record_key", F.col("record_key").alias("group_key"))))
-        creates = job.passing(job.units().join(to_send, "record_key")).withColumn("call_type", F.lit(CREATE))
-        requests = job.requests(job.with_contents(creates.where(job.fits_one_request())))
-        return lost.drop("after_response_id"), requests
+        checked = job.resolve(job.units().join(to_send, "record_key"))
+        creates = materialize(checked.withColumns({"call_type": F.lit(CREATE), "held_by": job.checks()["reason"]}))
+        is_held = F.col("held_by").isNotNull()
+        whole = job.requests(job.with_contents(creates.where(~is_held)))
+        held = as_requests(creates.where(is_held), job.create_call.with_body(F.lit(None).cast("string")))
+        tracked = lost.join(creates.select(*RECORD, "held_by"), RECORD, "left").drop("after_response_id")
+        return tracked, stack([whole, held])
 
     job_types = [job_type for job_type in SYNC_JOBS if job_type.table in REISSUED_TABLES]
     tracked, requests = zip(*in_parallel(spark, lost_and_owed, job_types), strict=True)
     queue(store, "reissued", stack(requests))
-    lost = stack(tracked)
-    unqueued = lost.where(F.col("progress") == "to send").join(outbox(store, "reissued").read(), RECORD, "left_anti")
-    store.report("not_reissued", unqueued)
-    return lost
+    return stack(tracked)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamgam.functions.jalali import jalali_stamp
-from hamgam.functions.json_values import record, to_document
+from hamgam.functions.json_values import record, to_document, with_list
 from hamgam.functions.money import whole
 from hamgam.functions.text import sentence
 from hamgam.operators.answers import CONFIRM, CREATE, EDIT, answer_to, unless_accepted, unless_id_given
@@ -64,8 +64,7 @@ ADJUSTMENTS = {INVOICE_HEADERS: (TAX, ADDITION, DEDUCTION), SERVICE_INVOICES: (T
 class InvoiceSync(MoneySync):
     """Issues or edits invoices, confirms them, and hands the synced ones on to deal creation.
 
-    `with_contents` must add `lines`, an array of structs with product_id, unit_id, quantity,
-    unit_price, discount, line_index, title and product_type.
+    `with_contents` must add `lines`: the `line_text` of each line, joined by commas.
     """
 
     item_table: SourceTable
@@ -98,7 +97,6 @@ class InvoiceSync(MoneySync):
         return F.when(F.col("is_sendable"), F.col("answer.returned_id"))
 
     def document(self, is_edit: bool) -> Column:
-        lines = F.transform("lines", line_object)
         invoice = {
             "title": F.col("title"),
             "invoiceType": SALES_INVOICE,
@@ -112,9 +110,9 @@ class InvoiceSync(MoneySync):
             "companyIDs": [],
         }
         if is_edit:
-            edited = {"EditedItems": lines, "NewItems": [], "DeletedItemIDs": []}
-            return to_document({"id": F.col("known_id")} | invoice | edited)
-        return to_document(invoice | {"items": lines, "personIDs": []})
+            edited = to_document({"id": F.col("known_id")} | invoice | {"NewItems": [], "DeletedItemIDs": []})
+            return with_list(edited, "EditedItems", F.col("lines"))
+        return with_list(to_document(invoice | {"personIDs": []}), "items", F.col("lines"))
 
     def follow_ups(self, outcomes: DataFrame) -> list[DataFrame]:
         accepted = outcomes.where(waits_for(CONFIRM))
@@ -166,10 +164,10 @@ def confirmation_requests(invoices: DataFrame) -> DataFrame:
     return as_requests(invoices, CONFIRM_CALL.with_body(to_document(fields)))
 
 
-def line_object(line: Column) -> Column:
-    """One of a unit's `lines` under the CRM's names."""
+def line_text(line: Column) -> Column:
+    """A struct with a line's values as JSON, under the CRM's names."""
     discount_type, discount_amount, discount_percent = discount_fields(line["discount"])
-    return record(
+    return to_document(
         {
             "index": line["line_index"],
             "title": line["title"],

@@ -12,20 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.functions.text import sentence
-from hamgam.operators.answers import CREATE, EDIT, answer_column, answer_to, first_call, with_call
+from hamgam.operators.answers import CREATE, EDIT, answer_column, first_call, with_call
 from hamgam.operators.dependencies import needs_contact, with_contact
 from hamgam.operators.focus import Focus
 from hamgam.operators.joins import stack
 from hamgam.operators.verdicts import first_of, verdict, waits_for
-from hamgam.operators.write_back import apply_outcomes
+from hamgam.operators.write_back import apply_outcomes, changed_states
 from hamgam.plans.sync.outboxes import write_documents
-from hamgam.plans.work import ALL_WORK, Selection, open_units, pending_focus, with_answers
+from hamgam.plans.sync.replies import replies_in
+from hamgam.plans.work import ALL_WORK, Selection, pending_focus
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
 from hamgam.sources.store import Store
 from hamgam.tables import FAILED, SYNCED, SourceTable
 
-DEFAULT_OWNER_ID = 1
 SHOWN_OUTCOME = ["idd", "call_type", "outcome", "reason", "target_id"]
 
 
@@ -50,13 +50,14 @@ class SyncJob(ABC):
     def __init__(
         self,
         store: Store,
-        owner_id: int = DEFAULT_OWNER_ID,
+        owner_id: int | None = None,
         selection: Selection = ALL_WORK,
         focus: Focus | None = None,
     ):
         self.store = store
         self.owner_id = owner_id
         self.selection = selection
+        self.replies = replies_in(store)
         self._focus = focus
 
     @abstractmethod
@@ -87,10 +88,6 @@ class SyncJob(ABC):
         """Add what only documents need, so that it is gathered for the units to be sent alone."""
         return units
 
-    def fits_one_request(self) -> Column:
-        """Whether a resolved unit's contents are few enough to be gathered in one row."""
-        return F.lit(True)
-
     def follow_ups(self, outcomes: DataFrame) -> list[DataFrame]:
         """The requests owed besides creates and edits."""
         return []
@@ -105,7 +102,7 @@ class SyncJob(ABC):
         return self._focus or pending_focus(self.store, self.table)
 
     def units(self) -> DataFrame:
-        return open_units(self.store, self.table, self.columns, self.selection, self.focus)
+        return self.replies.units(self.table, self.columns, self.selection, self.focus)
 
     def passing(self, units: DataFrame) -> DataFrame:
         """Those of `units` that pass the checks, resolved."""
@@ -117,7 +114,7 @@ class SyncJob(ABC):
 
     def outcomes(self) -> DataFrame:
         """The resolved units with `call_type`, `outcome`, `reason`, `message` and `target_id`."""
-        answered = with_answers(self.units(), self.store, self.table, self.call_types, self.answer_fields, self.focus)
+        answered = self.replies.answered(self.units(), self.table, self.call_types, self.answer_fields, self.focus)
         checked = self.resolve(with_call(answered)).withColumn("_refusal", self.checks())
         decided = checked.select(
             "*",
@@ -125,14 +122,13 @@ class SyncJob(ABC):
             first_of(F.col("_refusal"), self.answer_rules(), verdict(SYNCED)).alias("_verdict"),
         )
         is_settled_by_answers = F.col("is_sendable") & F.col("outcome").isin(SYNCED, FAILED)
-        last_reply = F.greatest(*(answer_to(call_type)["response_id"] for call_type in self.call_types))
         return (
             decided.select("*", "_verdict.*")
             .withColumns(
                 {
                     "target_id": F.coalesce(self.given_id(), "known_id"),
                     "spent_key": F.col("record_key"),
-                    "spent_through": F.when(is_settled_by_answers, last_reply),
+                    "spent_through": F.when(is_settled_by_answers, F.col("last_reply")),
                 }
             )
             .drop("_refusal", "_verdict", answer_column(CREATE), answer_column(EDIT))
@@ -148,7 +144,7 @@ class SyncJob(ABC):
 
     def owed_requests(self, outcomes: DataFrame) -> DataFrame:
         """Every call that the outcomes wait for or lead to. None of them has an answer."""
-        unsent = outcomes.where(waits_for(CREATE, EDIT) & self.fits_one_request())
+        unsent = outcomes.where(waits_for(CREATE, EDIT))
         return stack([self.requests(self.with_contents(unsent)), *self.follow_ups(outcomes)])
 
     def write_documents(self, name: str, units: DataFrame) -> DataFrame:
@@ -161,6 +157,15 @@ class SyncJob(ABC):
         in_scope = self.store.settings.in_scope(self.table)
         return apply_outcomes(self.store.table(self.table.name), outcomes, self.table, in_scope)
 
+    def rows_of(self, groups: DataFrame) -> DataFrame:
+        """At least the table's rows that have a `group_key` of `groups`."""
+        return self.store.rows_with(self.table.name, self.table.group_key, groups.select("group_key"))
+
+    def state_changes(self, outcomes: DataFrame) -> DataFrame:
+        """The id and next state of the rows that the outcomes change."""
+        in_scope = self.store.settings.in_scope(self.table)
+        return changed_states(apply_outcomes(self.rows_of(outcomes), outcomes, self.table, in_scope))
+
     def log_items(self, outcomes: DataFrame) -> DataFrame:
         """The outcomes as the run log lists them."""
         action = F.when(F.col("call_type") == EDIT, "UPDATE").otherwise("CREATE")

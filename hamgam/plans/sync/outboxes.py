@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hamgam.operators.answers import ADDRESS, CALL_KEY, CUSTOM_FIELDS, DEAL
 from hamgam.operators.joins import stack
-from hamgam.sources.outbox import Outbox, unanswered
+from hamgam.plans.sync.replies import replies_in
+from hamgam.sources.outbox import Outbox
 from hamgam.sources.store import Store
 
 # Calls that can still be owed when their unit is settled, and so can't be derived again.
@@ -25,7 +26,7 @@ def queue(store: Store, name: str, requests: DataFrame, tag: str | None = None)
     box = outbox(store, name)
     if box.is_written():
         earlier = box.read().where(F.col("call_type").isin(*FOLLOW_UP_CALLS) & F.col("record_key").isNotNull())
-        still_owed = unanswered(earlier, store.table("api_responses"))
+        still_owed = replies_in(store).unanswered(earlier)
         requests = stack([requests, still_owed.join(requests, CALL_KEY, "left_anti")])
     box.replace(requests, tag)
 

@@ -21,8 +21,9 @@ from hamgam.operators.mappings import LISTED_CATEGORY, PRODUCT_TYPE, PRODUCT_UNI
 from hamgam.operators.verdicts import first_of, rule, waits_for
 from hamgam.plans.sync.job import SHOWN_OUTCOME, SyncJob
 from hamgam.plans.sync.outboxes import queue
+from hamgam.plans.sync.replies import replies_in
 from hamgam.plans.sync.runner import run_job
-from hamgam.plans.work import Selection, open_answers, open_units
+from hamgam.plans.work import Selection, open_units
 from hamgam.session import run_all
 from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Call, as_requests
@@ -98,7 +99,7 @@ class ProductSync(SyncJob):
 
 def with_category(rows: DataFrame, store: Store) -> DataFrame:
     """Add `category_id` for `service_group`: from the CRM's list, else from the answer to its creation."""
-    created = open_answers(store, (SERVICES,), [CATEGORY], ["returned_id"]).select(
+    created = replies_in(store).shared_answers((SERVICES,), CATEGORY, ["returned_id"]).select(
         F.col("record_key").alias("service_group"),
         answer_column(CATEGORY),
         F.col("after_response_id").alias("category_asked_after"),

@@ -1,19 +1,22 @@
 """Running a sync job: what is written, and in which order, so that a stop at any point does no harm."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamgam.operators.joins import stack
+from hamgam.operators.versions import is_pending
 from hamgam.plans.sync.delivery import deliver
 from hamgam.plans.sync.job import SyncJob
 from hamgam.plans.sync.outboxes import queue
 from hamgam.plans.sync.summary import item_details, summarise
 from hamgam.plans.work import IN_FLIGHT, SPENT_ANSWER, in_flight, spent_answers
 from hamgam.session import run_all
+from hamgam.sources.blocks import Changes
 from hamgam.sources.crm import Crm
 from hamgam.sources.datasets import PART, Version
 from hamgam.sources.folders import materialize
 from hamgam.sources.run_log import RunLog
-from hamgam.tables import WAITING
+from hamgam.tables import FAILED, SYNCED, WAITING
 
 
 def run_job(job: SyncJob, log: RunLog | None = None, crm: Crm | None = None) -> DataFrame:
@@ -33,17 +36,17 @@ def run_job(job: SyncJob, log: RunLog | None = None, crm: Crm | None = None) ->
             gather_answers(job, crm)
         outcomes = decisions.replace(job.outcomes(), run.tag)
         summary = summarise(job.job_id, job.subject, outcomes)
-        details, write_back, still_out, *_ = run_all(
+        items, write_back, still_out, *_ = run_all(
             store.spark,
-            lambda: item_details(run, summary, job.log_items(outcomes)),
+            lambda: run.stage_items(item_details(job.log_items(outcomes))),
             lambda: _stage_write_back(job, outcomes, run.tag) if summary.decided else [],
-            lambda: _stage_in_flight(job, outcomes.where(F.col("outcome") == WAITING), run.tag),
+            lambda: _stage_in_flight(job, outcomes, F.col("outcome") == WAITING, run.tag),
             lambda: queue(store, job.job_id, job.owed_requests(outcomes), run.tag),
             *job.side_steps(outcomes, run.tag),
         )
         for version in (*write_back, still_out):
             version.publish()
-        run.log(summary.run_status, summary.message, details)
+        run.log(summary.run_status, summary.message, summary.details, items)
     return outcomes
 
 
@@ -51,27 +54,38 @@ def gather_answers(job: SyncJob, crm: Crm) -> None:
     """Send what a job owes, and then what the replies call for, until it owes nothing.
 
     A unit needs three calls in a row at most. The job's table isn't touched meanwhile, so the
-    run that follows rewrites it once.
+    run that follows changes it once.
     """
     while True:
         outcomes = materialize(job.outcomes())
-        _stage_in_flight(job, outcomes).publish()
+        _stage_in_flight(job, outcomes, F.col("is_sendable")).publish()
         queue(job.store, job.job_id, job.owed_requests(outcomes))
         if deliver(job.store, crm, [job.job_id]).isEmpty():
             return
 
 
 def _stage_write_back(job: SyncJob, outcomes: DataFrame, tag: str) -> list[Version]:
-    """The next table state and the answers that it uses up, to be published in this order."""
-    spent = outcomes.select(*SPENT_ANSWER.names).dropna()
-    return run_all(
-        job.store.spark,
-        lambda: job.store.stage_table(job.table.name, job.next_state(outcomes), tag),
-        lambda: spent_answers(job.store, job.table).stage(spent.write.parquet, PART, tag),
+    """The table's changed blocks and the answers that they use up, to be published in this order."""
+    store, spent = job.store, outcomes.select(*SPENT_ANSWER.names).dropna()
+    blocks, used_up = run_all(
+        store.spark,
+        lambda: store.stage_changes(job.table.name, Changes(materialize(job.state_changes(outcomes))), tag=tag),
+        lambda: spent_answers(store, job.table, job.replies.log).stage(spent.write.parquet, PART, tag),
     )
+    return [*blocks, used_up]
 
 
-def _stage_in_flight(job: SyncJob, outcomes: DataFrame, tag: str | None = None) -> Version:
-    """Note these units as in flight, but for those that can't be sent and so would stay there for good."""
-    sent = outcomes.where(F.col("is_sendable") & F.col("record_key").isNotNull() & job.fits_one_request())
-    return in_flight(job.store, job.table).stage(sent.select(*IN_FLIGHT.names).write.parquet, tag=tag)
+def _stage_in_flight(job: SyncJob, outcomes: DataFrame, is_waiting: Column, tag: str | None = None) -> Version:
+    """Note the waiting units. One that can't be sent holds no later version up, since it might wait for good.
+
+    An earlier note stays until its unit is settled or no longer pending, whether or not this run has judged its group.
+    """
+    notes = in_flight(job.store, job.table)
+    sent_through = F.when(F.col("is_sendable") & F.col("record_key").isNotNull(), F.col("newest_idd"))
+    waiting = outcomes.where(is_waiting).withColumn("sent_through", sent_through).select(*IN_FLIGHT.names)
+    if notes.current():
+        renewed_or_settled = outcomes.where(is_waiting | F.col("outcome").isin(SYNCED, FAILED))
+        others = notes.read(IN_FLIGHT).join(renewed_or_settled, "group_key", "left_anti")
+        pending = job.rows_of(others).where(is_pending() & job.store.settings.in_scope(job.table))
+        waiting = stack([waiting, others.join(pending, "idd", "left_semi")])
+    return notes.stage(waiting.write.parquet, tag=tag)

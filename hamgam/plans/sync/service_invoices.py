@@ -12,7 +12,7 @@ from hamgam.operators.answers import EDIT
 from hamgam.operators.dependencies import needs_product, with_product
 from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION, PRODUCT_UNIT, translate
 from hamgam.operators.verdicts import first_of
-from hamgam.plans.sync.invoices import InvoiceSync, needs_bank_account
+from hamgam.plans.sync.invoices import InvoiceSync, line_text, needs_bank_account
 from hamgam.plans.sync.job import SHOWN_OUTCOME
 from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection
@@ -35,7 +35,8 @@ class ServiceInvoiceSync(InvoiceSync):
     )
 
     def resolve(self, units: DataFrame) -> DataFrame:
-        units = with_product(super().resolve(units), self.store.table("services"))
+        services = self.focus.narrow(self.store.table("services"), "service_vid", "product_vid")
+        units = with_product(super().resolve(units), services)
         return translate(units, self.store.mappings, PRODUCT_UNIT)
 
     def checks(self) -> Column:
@@ -60,7 +61,7 @@ class ServiceInvoiceSync(InvoiceSync):
             "title": F.col("service_title"),
             "product_type": F.col("product_type"),
         }
-        return units.withColumn("lines", F.array(record(line)))
+        return units.withColumn("line", record(line)).withColumn("lines", line_text(F.col("line")))
 
     def sales(self, synced: DataFrame) -> DataFrame:
         """Service deals all carry the stand-in for an invoice title, never the invoice's own."""
@@ -90,7 +91,7 @@ def create_service_deals(spark: SparkSession, data_dir: str, state_dir: str | No
 def service_invoice_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """What would be sent for each open service invoice that passes its checks, with its line flattened."""
     job = ServiceInvoiceSync(Store(spark, data_dir, state_dir))
-    invoices = job.write_documents("service_invoices", job.sendable()).withColumn("line", F.col("lines")[0])
+    invoices = job.write_documents("service_invoices", job.sendable())
     return invoices.select(
         F.col("group_key").alias("invoice_vid"),
         F.col("known_id").alias("invoice_id"),

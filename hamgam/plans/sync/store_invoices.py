@@ -1,24 +1,20 @@
 """Shop invoices: a header with any number of lines."""
 
-import logging
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from hamgam.functions.jalali import jalali_stamp
-from hamgam.functions.json_values import to_json_text
 from hamgam.functions.money import count_or_one, whole_or_zero_if_negative
 from hamgam.functions.text import non_zero
-from hamgam.operators.answers import CREATE, EDIT
 from hamgam.operators.dependencies import line_needs_product, needs_lines, with_line_verdict, with_product
-from hamgam.operators.joins import lookup, stack
-from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION, PRODUCT_UNIT, translate
+from hamgam.operators.joins import lookup
+from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION, PRODUCT_UNIT, translate, with_default
 from hamgam.operators.ordering import id_blocks, numbered
-from hamgam.operators.verdicts import first_of, waits_for
-from hamgam.plans.sync.invoices import InvoiceSync, discount_fields, line_object, needs_bank_account
+from hamgam.operators.verdicts import first_of
+from hamgam.plans.sync.invoices import InvoiceSync, discount_fields, line_text, needs_bank_account
 from hamgam.plans.sync.job import SHOWN_OUTCOME
 from hamgam.plans.sync.runner import run_job
 from hamgam.plans.work import Selection, open_lines
@@ -27,10 +23,10 @@ from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_HEADERS, INVOICE_ITEMS
 
 LINE_FIELDS = ["product_id", "unit_id", "quantity", "unit_price", "discount", "line_index", "title", "product_type"]
-# About 25 MB of JSON, which is more than a web server takes in one request.
-MAX_LINES_PER_REQUEST = 100_000
-
-logger = logging.getLogger(__name__)
+LINES_PER_PIECE = 10_000
+# The members of a written line that `store_invoice_documents` shows, and its names for them.
+WRITTEN_LINE = "productID long, productUnitID long, count long, unitPrice long, discountAmount string, index long"
+SHOWN_LINE = "product_id long, unit_id long, quantity long, unit_price long, discount long, line_index long"
 
 
 class StoreInvoiceSync(InvoiceSync):
@@ -46,8 +42,9 @@ class StoreInvoiceSync(InvoiceSync):
     @cached_property
     def lines(self) -> DataFrame:
         """The open lines with their CRM ids, stored once: checks, documents and deals all read them."""
-        lines = with_product(open_lines(self.store, focus=self.focus), self.store.table("services"))
-        resolved = translate(lines, self.store.mappings, PRODUCT_UNIT)
+        lines = open_lines(self.store, focus=self.focus)
+        services = self.store.rows_with("services", "service_vid", lines.select("product_vid"))
+        resolved = translate(with_product(lines, services), self.store.mappings, PRODUCT_UNIT)
         for_messages = ["product_vid", PRODUCT_UNIT.source, PRODUCT_UNIT.text_column]
         return materialize(resolved.select("invoice_vid", "item_vid", "idd", *LINE_FIELDS, *for_messages))
 
@@ -71,46 +68,18 @@ class StoreInvoiceSync(InvoiceSync):
         return materialize(super().passing(units))
 
     def with_contents(self, units: DataFrame) -> DataFrame:
-        """An invoice is one request, so here, and only here, its lines come together in one row."""
-        wanted = lookup(self.lines, units.select(F.col("record_key").alias("invoice_vid")), "invoice_vid", "left_semi")
-        in_order = F.sort_array(F.collect_list(F.struct("idd", F.struct(*LINE_FIELDS).alias("line"))))
-
-        def indexed(element: Column, place: Column) -> Column:
-            line = element["line"]
-            return line.withField("line_index", F.coalesce(line["line_index"], place + 1))
-
-        lines = (
-            with_line_defaults(wanted)
-            .groupBy(F.col("invoice_vid").alias("record_key"))
-            .agg(F.transform(in_order, indexed).alias("lines"))
-        )
-        return units.join(lines, "record_key")
+        """An invoice is one request, so here, and only here, its lines come together in one row.
 
-    def fits_one_request(self) -> Column:
-        return F.col("line_count") <= MAX_LINES_PER_REQUEST
-
-    def side_steps(self, outcomes: DataFrame, tag: str) -> list[Callable[[], object]]:
-        return [*super().side_steps(outcomes, tag), partial(self.write_oversized, outcomes, tag)]
-
-    def write_oversized(self, outcomes: DataFrame, tag: str) -> None:
-        """Write the documents that are too long for one request in pieces, to `oversized_invoices`.
-
-        The piece at `place` 0 is the document with an empty list of lines, and each line follows
-        at its place. Such an invoice stays WAITING until operators import or split it, and
-        meanwhile can't exhaust a task and so hold up all others.
+        They are numbered, written as JSON and joined into pieces by many tasks. All that is left
+        to an invoice's own task is to join its pieces, however long it is.
         """
-        oversized = outcomes.where(waits_for(CREATE, EDIT) & ~self.fits_one_request())
-        pieces = self.store.dataset("oversized_invoices")
-        if oversized.isEmpty() and not pieces.current():
-            return
-        invoices = oversized.select(F.col("record_key").alias("invoice_vid"), "warehouse_id")
-        lines = numbered_lines(lookup(self.lines, invoices, "invoice_vid", "inner"))
-        no_lines = F.array().cast(ArrayType(lines.select(*LINE_FIELDS).schema))
-        frames = self.requests(oversized.withColumn("lines", no_lines)).select("record_key", F.lit(0), "body")
-        contents = lines.select("invoice_vid", "place", to_json_text(line_object(F.struct(*LINE_FIELDS))))
-        written = pieces.replace(stack(part.toDF("invoice_vid", "place", "piece") for part in (frames, contents)), tag)
-        if not written.isEmpty():
-            logger.warning("Some shop invoices are too long to be sent; their documents are in %s", pieces.folder.path)
+        wanted = lookup(self.lines, units.select(F.col("record_key").alias("invoice_vid")), "invoice_vid", "left_semi")
+        lines = with_default(numbered_lines(wanted), self.store.settings, DEFAULT_WAREHOUSE)
+        texts = lines.select("invoice_vid", "place", line_text(F.struct(*LINE_FIELDS)).alias("lines"))
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "lines")))["lines"], ",").alias("lines")
+        pieces = texts.groupBy("invoice_vid", F.floor(F.col("place") / LINES_PER_PIECE).alias("piece")).agg(joined)
+        whole = pieces.toDF("record_key", "place", "lines").groupBy("record_key").agg(joined)
+        return units.join(whole, "record_key")
 
     def sales(self, synced: DataFrame) -> DataFrame:
         named = synced.withColumnsRenamed({"record_key": "invoice_vid", "title": "invoice_title"})
@@ -158,13 +127,14 @@ def create_store_deals(spark: SparkSession, data_dir: str, state_dir: str | None
 def store_invoice_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """What would be sent for each open shop invoice that passes its checks, with its lines in order."""
     job = StoreInvoiceSync(Store(spark, data_dir, state_dir))
+    lines = F.from_json(F.concat(F.lit("["), "lines", F.lit("]")), f"array<struct<{WRITTEN_LINE}>>")
     return job.write_documents("store_invoices", job.sendable()).select(
         F.col("group_key").alias("invoice_vid"),
         F.col("known_id").alias("invoice_id"),
         "title",
         jalali_stamp("issue_date").alias("invoice_date"),
         *("contact_id", "organization_id", "owner_id", "warehouse_id", "bank_account_id"),
-        F.transform("lines", lambda line: line.dropFields("title", "product_type")).alias("line_items"),
+        lines.cast(f"array<struct<{SHOWN_LINE}>>").alias("line_items"),
     )
 
 

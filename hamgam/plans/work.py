@@ -14,18 +14,28 @@ from hamgam.operators.joins import lookup, stack
 from hamgam.operators.predicates import flag_is_unset
 from hamgam.operators.versions import is_pending, keys_of, next_batch, units
 from hamgam.sources.datasets import Dataset
-from hamgam.sources.schemas import LONG, TEXT, schema_of
+from hamgam.sources.schemas import LONG, SCHEMAS, TEXT, schema_of
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_HEADERS, MONEY_TABLES, SYNCED_TABLES, SourceTable, names
 
 RECORD = ["source_table", "record_key"]
 GROUP = ["source_table", "group_key"]
 
+# The replies that name a record, and those that also name its version.
+RECORD_LOG = "api_responses"
+VERSION_LOG = "next_responses"
+
 SPENT_ANSWER = schema_of(source_table=TEXT, spent_key=TEXT, spent_through=LONG)
-IN_FLIGHT = schema_of(group_key=TEXT, newest_idd=LONG)
+IN_FLIGHT = schema_of(
+    group_key=TEXT,
+    record_key=TEXT,
+    idd=LONG,
+    call_type=TEXT,
+    inherited_id=LONG,
+    after_response_id=LONG,
+    sent_through=LONG,
+)
 CAN_BE_HELD_BACK = ("deleted", "skipped")
-# A smaller table is shuffled in less time than it takes to find its pending rows first.
-FOCUS_FROM_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -59,12 +69,12 @@ def stacked_rows(store: Store, columns: Sequence[str], tables: tuple[SourceTable
 
 
 def pending_focus(store: Store, table: SourceTable) -> Focus:
-    """A focus on the records and persons that a table's pending rows name. On a usual night they are few."""
-    if store.table_bytes(table.name) < FOCUS_FROM_BYTES:
+    """A focus on the records, persons and products that a table's pending rows name. On a usual night they are few."""
+    if not store.is_large(table.name):
         return EVERYTHING
     pending = store.table(table.name).where(store.settings.in_scope(table) & is_pending())
-    persons = ["person_ref"] if table in MONEY_TABLES else []
-    return Focus.on(pending.select(*keys_of(table), *persons).drop("source_table"))
+    named = [column for column in ("person_ref", "product_vid") if column in SCHEMAS[table.name].names]
+    return Focus.on(pending.select(*keys_of(table), *named).drop("source_table"))
 
 
 def open_units(
@@ -73,18 +83,21 @@ def open_units(
     carry: Sequence[str] = (),
     selection: Selection = ALL_WORK,
     focus: Focus = EVERYTHING,
+    overtaking: bool = False,
 ) -> DataFrame:
     """A table's units from its start point on.
 
-    A group that is `in_flight` keeps the unit whose calls are out. Its later versions wait until
-    that one is settled, or they would take its answer for their own, or create the record again.
+    A group that is `in_flight` keeps the unit whose calls are out. Unless they are `overtaking`,
+    its later versions wait until that one is settled, or they would take its answer for their
+    own, or create the record again.
     """
     rows, in_scope, pending = store.table(table.name), store.settings.in_scope(table), selection.pending(table)
-    if (sent := in_flight(store, table)).current():
-        marked = lookup(rows, sent.read(IN_FLIGHT).toDF(table.group_key, "sent_through"), table.group_key)
-        rows = marked.where(F.col("idd") <= F.coalesce("sent_through", "idd"))
+    rows = focus.narrow(rows, table.group_key, "group_key")
+    if not overtaking and (sent := in_flight(store, table)).current():
+        marks = sent.read(IN_FLIGHT).select(F.col("group_key").alias(table.group_key), "sent_through")
+        rows = lookup(rows, marks, table.group_key).where(F.col("idd") <= F.coalesce("sent_through", "idd"))
     if selection.batch_size is None:
-        return units(focus.narrow(rows.where(in_scope), table.group_key, "group_key"), table, carry, pending)
+        return units(rows.where(in_scope), table, carry, pending)
     return units(next_batch(rows, table.group_key, in_scope, selection.batch_size, pending), table, carry, pending)
 
 
@@ -102,13 +115,40 @@ def open_lines(store: Store, invoices: DataFrame | None = None, focus: Focus = E
 
 
 def in_flight(store: Store, table: SourceTable) -> Dataset:
-    """The groups that have been queued but not settled, each with the `newest_idd` that it had then."""
+    """The units that runs have left waiting. One whose calls are out has `sent_through`, its group's newest id then."""
     return store.dataset(f"in_flight/{table.name}")
 
 
-def spent_answers(store: Store, table: SourceTable) -> Dataset:
-    """Per run of a table's job, the last reply on which it settled each record."""
-    return store.dataset(f"spent_answers/{table.name}")
+def spent_answers(store: Store, table: SourceTable, log: str = RECORD_LOG) -> Dataset:
+    """Per run of a table's job, the last reply of a log on which it settled each record."""
+    return store.dataset(f"spent_answers/{table.name}" if log == RECORD_LOG else f"spent_answers/{log}/{table.name}")
+
+
+def replies_of(store: Store, tables: tuple[SourceTable, ...], focus: Focus, log: str = RECORD_LOG) -> DataFrame:
+    """The raw replies for the records of some tables that are in focus."""
+    return focus.narrow(store.table(log).where(F.col("source_table").isin(names(tables))), "record_key", "record_key")
+
+
+def with_spent_marks(
+    found: DataFrame, store: Store, tables: tuple[SourceTable, ...], focus: Focus, log: str = RECORD_LOG
+) -> DataFrame:
+    """Add `after_response_id` to `answers`: the last reply on which a run has settled the record."""
+    recorded = [spent.read(SPENT_ANSWER) for table in tables if (spent := spent_answers(store, table, log)).current()]
+    if not recorded:
+        return found.withColumn("after_response_id", F.lit(None).cast("bigint"))
+    in_focus = focus.narrow(stack(recorded), "spent_key", "record_key")
+    last_spent = in_focus.groupBy("source_table", "spent_key").max("spent_through")
+    return found.join(last_spent.toDF(*RECORD, "after_response_id"), RECORD, "left")
+
+
+def without_answers_through(found: DataFrame, call_types: Sequence[str]) -> DataFrame:
+    """Take away the answers up to `after_response_id`."""
+
+    def if_later(call_type: str) -> Column:
+        is_earlier = answer_to(call_type)["response_id"] <= F.col("after_response_id")
+        return F.when(~is_earlier.eqNullSafe(True), answer_to(call_type))
+
+    return found.withColumns({answer_column(call_type): if_later(call_type) for call_type in call_types})
 
 
 def open_answers(
@@ -117,40 +157,27 @@ def open_answers(
     call_types: Sequence[str],
     fields: Sequence[str] = (),
     focus: Focus = EVERYTHING,
+    log: str = RECORD_LOG,
 ) -> DataFrame:
     """The tables' `answers` that no earlier run has acted on.
 
-    Replies name a record and not a version. Once an answer has settled a unit it is spent, or
-    the record's next version, or a retry, would look answered without ever being sent.
-    `after_response_id` is the record's last spent reply.
+    Once an answer has settled a unit it is spent, or the record's next version, or a retry,
+    would look answered without ever being sent. `after_response_id` is the record's last spent reply.
     """
-    raw = store.table("api_responses").where(F.col("source_table").isin(names(tables)))
-    given = answers(read_replies(focus.narrow(raw, "record_key", "record_key")), call_types, fields)
-    recorded = [spent.read(SPENT_ANSWER) for table in tables if (spent := spent_answers(store, table)).current()]
-    if not recorded:
-        return given.withColumn("after_response_id", F.lit(None).cast("bigint"))
+    found = answers(read_replies(replies_of(store, tables, focus, log)), call_types, fields)
+    return without_answers_through(with_spent_marks(found, store, tables, focus, log), call_types)
 
-    def unless_spent(call_type: str) -> Column:
-        is_spent = answer_to(call_type)["response_id"] <= F.col("after_response_id")
-        return F.when(~is_spent.eqNullSafe(True), answer_to(call_type))
 
-    in_focus = focus.narrow(stack(recorded), "spent_key", "record_key")
-    last_spent = in_focus.groupBy("source_table", "spent_key").max("spent_through")
-    marked = given.join(last_spent.toDF(*RECORD, "after_response_id"), RECORD, "left")
-    return marked.withColumns({answer_column(call_type): unless_spent(call_type) for call_type in call_types})
+def beside_answers(rows: DataFrame, found: DataFrame, table: SourceTable) -> DataFrame:
+    """Add what was `found` for each row's `record_key`."""
+    if table.record_key == table.group_key:
+        # One unit per key, already partitioned by it.
+        return rows.join(found.drop("source_table"), "record_key", "left")
+    return lookup(rows, found.drop("source_table"), "record_key")
 
 
 def with_answers(
-    rows: DataFrame,
-    store: Store,
-    table: SourceTable,
-    call_types: Sequence[str],
-    fields: Sequence[str] = (),
-    focus: Focus = EVERYTHING,
+    rows: DataFrame, store: Store, table: SourceTable, call_types: Sequence[str], fields: Sequence[str] = ()
 ) -> DataFrame:
     """Add the `open_answers` for each row's `record_key`."""
-    found = open_answers(store, (table,), call_types, fields, focus).drop("source_table")
-    if table.record_key == table.group_key:
-        # One unit per key, already partitioned by it.
-        return rows.join(found, "record_key", "left")
-    return lookup(rows, found, "record_key")
+    return beside_answers(rows, open_answers(store, (table,), call_types, fields), table)

@@ -12,14 +12,14 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hamgam.operators.answers import CALL_KEY
-from hamgam.sources.schemas import SCHEMAS
+from hamgam.operators.answers import CALL_KEY, CATEGORY, CREATE, DEAL
+from hamgam.sources.schemas import SCHEMAS, TEXT, schema_of
 
 CALL_TIMEOUT_S = 90
 LOGIN_TIMEOUT_S = 15
@@ -28,7 +28,15 @@ OWN_USER_ENDPOINT = "User/getUserByToken"
 
 REPLY = StructType([column for column in SCHEMAS["api_responses"] if column.name != "response_id"])
 
-# This is the only Python that runs on executors. It travels with the tasks, so they need no copy of the package.
+# The calls that make a second record if they are sent again.
+CREATING_CALLS = (CREATE, CATEGORY, DEAL)
+# What can become of a request in a task.
+ANSWERED = "answered"
+UNSENT = "unsent"
+IN_DOUBT = "in doubt"
+RESULT = StructType([*REPLY, *schema_of(fate=TEXT, fault=TEXT)])
+
+# This module runs on executors. It travels with the tasks, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -49,7 +57,7 @@ class Crm:
     """Where the CRM is and how many calls it takes at once.
 
     `credentials` are posted to `login_url` in exchange for an `access_token`. Replies are stored
-    after each wave of about `wave_size` requests, so a stop repeats one wave at most.
+    after each wave of about `wave_size` requests, so a hard stop leaves one wave in doubt at most.
     """
 
     api_url: str
@@ -93,7 +101,7 @@ class Connection:
             try:
                 self.token = self.crm.log_in()
             except (OSError, HTTPException, ValueError):
-                # Failing the task now would lose the replies it holds; the 401 stands as the answer.
+                # The 401 stands as the answer.
                 return replies
             replies.append(self._attempt(request))
         return replies
@@ -118,24 +126,48 @@ class Connection:
         }
 
 
+class Sender:
+    """Sends one task's requests until the first fault."""
+
+    def __init__(self, crm: Crm, is_repeat: bool = False):
+        self.crm = crm
+        self.is_repeat = is_repeat
+        self.connection = None
+        self.has_stopped = False
+
+    def results(self, request: dict) -> list[dict]:
+        call = {key: request[key] for key in CALL_KEY}
+        if self.is_repeat and request["call_type"] in CREATING_CALLS:
+            return [call | {"fate": IN_DOUBT}]
+        if self.has_stopped:
+            return [call | {"fate": UNSENT}]
+        try:
+            self.connection = self.connection or Connection(self.crm)
+            return [reply | {"fate": ANSWERED} for reply in self.connection.send(request)]
+        except Exception as error:
+            self.has_stopped = True
+            return [call | {"fate": IN_DOUBT if self.connection else UNSENT, "fault": repr(error)}]
+
+
 def send_all(requests: DataFrame, crm: Crm) -> DataFrame:
-    """The replies to outbox rows, one task per connection, each in the order of its calls.
+    """A RESULT for each reply to the outbox rows, and for each row that got none; one task per connection.
 
-    Every action on the result sends the requests, so write it once and read that. A task that
-    is retried after a lost executor repeats its calls under the same idempotency keys.
+    Every action on the result sends the requests, so write it once and read that. A fault ends a
+    task's calls and not the task, which keeps the replies so far. A task that is run again after
+    a lost executor can't know how far it had come, and leaves its CREATING_CALLS in doubt.
     """
-    reply_schema = to_arrow_schema(REPLY)
+    result_schema = to_arrow_schema(RESULT)
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connection = None
+        sender = Sender(crm, is_repeat=TaskContext.get().attemptNumber() > 0)
         for batch in batches:
-            connection = connection or Connection(crm)
-            replies = [reply for request in batch.to_pylist() for reply in connection.send(request)]
-            yield pa.RecordBatch.from_pylist(replies, reply_schema)
+            results = [result for request in batch.to_pylist() for result in sender.results(request)]
+            yield pa.RecordBatch.from_pylist(results, result_schema)
 
     key = F.sha2(F.to_json(F.struct(*CALL_KEY, "after_response_id", "body")), 256)
-    keyed = requests.withColumn("idempotency_key", key)
-    return keyed.repartition(crm.connections, "idempotency_key").mapInArrow(send_partition, REPLY)
+    dealt = requests.withColumn("idempotency_key", key).repartition(crm.connections, "idempotency_key")
+    # The sort fetches a task's whole input, so that a failed fetch comes before its first call.
+    return dealt.sortWithinPartitions("idempotency_key").mapInArrow(send_partition, RESULT)
 
 
 def _fault_name(error: Exception) -> str:

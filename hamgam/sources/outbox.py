@@ -12,17 +12,23 @@ from hamgam.sources.datasets import Dataset
 from hamgam.sources.schemas import LONG, TEXT, schema_of
 
 # `body` is the exact text to send, or for a GET its query parameters as a JSON object.
-# Replies up to `after_response_id` belong to earlier requests.
+# Replies up to `after_response_id` belong to earlier requests. `version_idd` is the row that the call is made for.
+# A request with a `held_by` must not be sent as it is; that names what its body lacks.
 REQUEST = schema_of(
     source_table=TEXT,
     group_key=TEXT,
     record_key=TEXT,
     call_type=TEXT,
     after_response_id=LONG,
+    version_idd=LONG,
+    held_by=TEXT,
     body=TEXT,
     endpoint=TEXT,
     http_method=TEXT,
 )
+# What holds a contact whose owner wasn't known, and the member of its body that is null for that reason.
+OWNER = "owner"
+OWNER_MEMBER = "ownerUserID"
 
 
 class Call(NamedTuple):
@@ -38,10 +44,14 @@ class Call(NamedTuple):
 
 def as_requests(rows: DataFrame, request: Column) -> DataFrame:
     """Outbox rows from rows with a unit's keys, given the `Call.with_body` for each."""
-    if "after_response_id" not in rows.columns:
-        rows = rows.withColumn("after_response_id", F.lit(None).cast(LONG))
-    keys = ["source_table", "group_key", "record_key", "after_response_id"]
-    return rows.select(*keys, request.alias("request")).select(*keys, "request.*")
+
+    def if_present(column: str, name: str) -> Column:
+        return (F.col(column) if column in rows.columns else F.lit(None)).cast(REQUEST[name].dataType).alias(name)
+
+    optional = {"after_response_id": "after_response_id", "idd": "version_idd", "held_by": "held_by"}
+    keys = ["source_table", "group_key", "record_key"]
+    listed = rows.select(*keys, *(if_present(*names) for names in optional.items()), request.alias("request"))
+    return listed.select(*keys, *optional.values(), "request.*")
 
 
 def unanswered(requests: DataFrame, api_responses: DataFrame) -> DataFrame:

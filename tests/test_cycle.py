@@ -4,64 +4,19 @@ import json
 
 import pytest
 
-from hamgam.expected import assemble, expected_sql
 from hamgam.plans.admin.actions import retry_all_failed
-from hamgam.plans.sync.contacts import sync_contacts, write_back_member_outcomes
-from hamgam.plans.sync.cycle import JOB_IDS, SYNC_JOBS, nightly_sync_cycle
+from hamgam.plans.sync.contacts import ContactSync, sync_contacts, write_back_member_outcomes
+from hamgam.plans.sync.cycle import JOB_IDS, nightly_sync_cycle
 from hamgam.plans.sync.delivery import deliver_requests, undelivered
 from hamgam.plans.sync.products import sync_products
 from hamgam.plans.sync.store_invoices import sync_store_invoices
-from hamgam.sources.datasets import Version
-from hamgam.tables import MEMBERSHIPS, SYNCED_TABLE_NAMES, SourceTable
+from hamgam.tables import MEMBERSHIPS, SYNCED_TABLE_NAMES
 from tests.club import HEADER, MEMBER, SERVICE, SYNCED_MEMBER, accepted_sale, mappings, new_club, obliging_crm
-from tests.helpers import Site, assert_same_rows, bag, reply, rows_of, sql_tables
+from tests.helpers import Site, Stop, assert_same_rows, bag, reply, rows_of, sql_tables
+from tests.sql_nights import final_state, judge, record_outcomes, run_night
 
 pytestmark = pytest.mark.slow
 
-ALL_ROWS = """-- uses: synced_rows
-SELECT source_table, idd, record_key, fetch_status, target_id, in_scope FROM synced_rows
-"""
-
-
-class Stop(Exception):
-    """A made-up crash."""
-
-
-@pytest.fixture
-def stop_before(monkeypatch):
-    """Makes the next write to a dataset stop with its files written, but not published."""
-    publish = Version.publish
-
-    def arm(name: str) -> None:
-        def failing_once(version: Version) -> Version:
-            if f"/{name}/" in version.path:
-                monkeypatch.setattr(Version, "publish", publish)
-                raise Stop(name)
-            return publish(version)
-
-        monkeypatch.setattr(Version, "publish", failing_once)
-
-    return arm
-
-
-def update_in_sql(tables, job_id: str, table: SourceTable) -> None:
-    """Record a job's outcomes as a database would, noting each row's `effect`."""
-    tables.execute(f"CREATE OR REPLACE TABLE outcomes AS {expected_sql(job_id)}")
-    tables.execute(f"CREATE OR REPLACE TABLE scope AS FROM ({assemble(ALL_ROWS)}) WHERE source_table = '{table.name}'")
-    tables.execute(f"ALTER TABLE {table.name} ADD COLUMN effect VARCHAR DEFAULT 'none'")
-    in_group = f"t.{table.group_key} = o.{table.group_key} AND t.{table.record_key} IS NOT NULL"
-    tables.execute(
-        f"""UPDATE {table.name} t SET fetch_status = 'SUPERSEDED', effect = 'superseded' FROM outcomes o
-        WHERE {in_group} AND outcome IN ('SYNCED', 'FAILED') AND t.idd IN (SELECT idd FROM scope WHERE in_scope)"""
-    )
-    tables.execute(
-        f"""UPDATE {table.name} t
-        SET fetch_status = outcome, effect = 'processed', target_id = if(outcome = 'SKIPPED', t.target_id, o.target_id)
-        FROM outcomes o
-        WHERE {in_group} AND outcome IN ('SYNCED', 'FAILED', 'SKIPPED')
-          AND t.{table.record_key} = o.{table.record_key}"""
-    )
-
 
 def calls_sent(club: Site) -> list[tuple[str, str]]:
     return rows_of(club.run(deliver_requests, crm=obliging_crm()), "record_key", "call_type")
@@ -78,12 +33,8 @@ def test_the_cycle_equals_its_jobs_applied_one_after_another(spark, on_all_table
 
     def check(data_dir: str) -> None:
         tables = sql_tables(data_dir)
-        tables.execute(f"CREATE TABLE marked AS {expected_sql('dedupe_members')}")
-        tables.execute("UPDATE memberships m SET fetch_status = d.fetch_status FROM marked d WHERE d.idd = m.idd")
-        for job in SYNC_JOBS:
-            update_in_sql(tables, job.job_id, job.table)
-        expected = [row[:-1] for row in tables.sql(assemble(ALL_ROWS)).fetchall()]
-        assert_same_rows(nightly_sync_cycle(spark, data_dir), expected)
+        run_night(tables)
+        assert_same_rows(nightly_sync_cycle(spark, data_dir), final_state(tables))
 
     on_all_table_sets(check)
 
@@ -91,7 +42,8 @@ def test_the_cycle_equals_its_jobs_applied_one_after_another(spark, on_all_table
 def test_the_member_write_back_equals_an_update(spark, on_all_table_sets):
     def check(data_dir: str) -> None:
         tables = sql_tables(data_dir)
-        update_in_sql(tables, "sync_contacts", MEMBERSHIPS)
+        judge(tables, ContactSync)
+        record_outcomes(tables, MEMBERSHIPS)
         updated = tables.sql("SELECT idd, fetch_status, target_id, effect, fetch_message FROM memberships ORDER BY idd")
         written = rows_of(write_back_member_outcomes(spark, data_dir))
         for row, (*state, old_message) in zip(written, updated.fetchall(), strict=True):
@@ -105,6 +57,7 @@ def test_the_member_write_back_equals_an_update(spark, on_all_table_sets):
     on_all_table_sets(check)
 
 
+@pytest.mark.usefixtures("small_blocks")
 def test_a_cycle_that_keeps_being_stopped_ends_like_an_undisturbed_one(spark, table_sets, tmp_path, stop_before):
     calm, troubled = (Site(spark, table_sets["awkward"], str(tmp_path / name)) for name in ("calm", "troubled"))
     calm.run(nightly_sync_cycle)

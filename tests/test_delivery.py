@@ -5,16 +5,19 @@ import json
 import urllib.error
 from dataclasses import replace
 from http.client import BadStatusLine
+from pathlib import Path
 
 import pytest
 
+from hamgam.errors import DeliveryStopped
 from hamgam.plans.sync.contacts import sync_contacts
 from hamgam.plans.sync.crm_lists import refresh_crm_lists
 from hamgam.plans.sync.delivery import deliver_requests
-from hamgam.sources.crm import Connection, Crm, http_transport
+from hamgam.plans.sync.receipts import sync_receipts
+from hamgam.sources.crm import Connection, Crm, Sender, http_transport
 from hamgam.sources.store import Store
-from tests.club import HEADER, MEMBER, mappings, obliging_crm
-from tests.helpers import rows_of
+from tests.club import HEADER, MEMBER, RECEIPT, SYNCED_MEMBER, mappings, obliging_crm
+from tests.helpers import Site, Stop, looked_up, reply, rows_of
 
 REQUEST = {
     "source_table": "services",
@@ -47,13 +50,13 @@ def scripted(*outcomes, logins: int = 9) -> tuple[Crm, list]:
 @pytest.mark.parametrize("second_status", [200, 401])
 def test_a_401_leads_to_one_new_login_and_one_more_try(second_status):
     crm, seen = scripted(401, second_status)
-    assert [reply["status_code"] for reply in Connection(crm).send(REQUEST)] == [401, second_status]
+    assert [answer["status_code"] for answer in Connection(crm).send(REQUEST)] == [401, second_status]
     assert seen == [("crm://api/Product/addNew", f"Bearer t{n}", "k1") for n in range(2)]
 
 
 def test_the_401_stands_if_the_new_login_fails():
     crm, _ = scripted(401, logins=1)
-    assert [reply["status_code"] for reply in Connection(crm).send(REQUEST)] == [401]
+    assert [answer["status_code"] for answer in Connection(crm).send(REQUEST)] == [401]
 
 
 def test_nothing_is_sent_without_a_login_and_secrets_are_not_shown():
@@ -73,8 +76,8 @@ def test_nothing_is_sent_without_a_login_and_secrets_are_not_shown():
     ],
 )
 def test_network_faults_are_recorded_and_not_retried(error, name):
-    [reply] = Connection(scripted(error)[0]).send(REQUEST)
-    assert (reply["status_code"], reply["body"], reply["net_error"]) == (None, None, name)
+    [answer] = Connection(scripted(error)[0]).send(REQUEST)
+    assert (answer["status_code"], answer["body"], answer["net_error"]) == (None, None, name)
 
 
 def test_the_http_transport_returns_error_replies(monkeypatch):
@@ -126,11 +129,97 @@ def test_the_crms_lists_are_copied_anew_each_time_and_kept_through_an_outage(sit
         return (200, '{"access_token": "made-up"}') if url.endswith("login") else (503, "{}")
 
     for crm, code in [(obliging_crm(), 200), (Crm("crm://api", "crm://login", {}, unavailable, connections=1), 503)]:
-        assert rows_of(club.run(refresh_crm_lists, crm=crm), "code") == [(code,)] * 3
+        club.run(refresh_crm_lists, crm=crm)
+        assert club.store.table("lookup_responses").where(f"status_code = {code}").count() == 3
         copies = club.store.table("id_mappings").where("map_type IN ('BankAccount', 'ProductCategory')")
-        assert dict(rows_of(copies, "source_id", "target_value")) == {
-            "21": "81",
-            "23": "83",
-            "classes": "51",
-            "drinks": "53",
-        }
+        assert dict(rows_of(copies, "source_id", "target_value")) == {"21": "81", "23": "83", "drinks": "53"}
+
+
+def test_refreshed_mappings_keep_their_ids_and_a_second_refresh_changes_nothing(site):
+    categories = [{"id": 52, "title": "classes"}, {"id": 53, "title": "drinks"}]
+    club = site(
+        id_mappings=mappings(ProductCategory={"classes": "51", "gear": "54"}),
+        lookup_responses=[looked_up("categories", categories), looked_up("categories", {"message": "Down"})],
+    )
+    before = rows_of(club.store.table("id_mappings").where("source_id <> 'gear'"), "mapping_id", "source_id")
+    assert rows_of(club.run(refresh_crm_lists).where("change_type <> 'kept'").drop("map_type")) == [
+        ("classes", "52", "updated"),
+        ("drinks", "53", "inserted"),
+        ("gear", None, "deleted"),
+    ]
+    assert rows_of(club.run(refresh_crm_lists).select("change_type").distinct()) == [("kept",)]
+    *old, new = rows_of(club.store.table("id_mappings"), "mapping_id", "source_id")
+    assert old == before and new[1] == "drinks"
+
+
+def booking_crm(ledger: Path, breaks_after: int | None = None) -> Crm:
+    """Notes each call that it accepts as a line of `ledger`. Its made-up fault is no network error."""
+    accept = obliging_crm().transport
+    ledger.touch()
+
+    def transport(method, url, body, headers, timeout):
+        if "Idempotency-Key" in headers:
+            if len(ledger.read_text().splitlines()) == breaks_after:
+                raise RuntimeError("made-up fault")
+            with ledger.open("a") as booked:
+                print(json.dumps(json.loads(body)), file=booked)
+        return accept(method, url, body, headers, timeout)
+
+    return replace(obliging_crm(), transport=transport, connections=1)
+
+
+@pytest.fixture
+def queued_receipts(site) -> Site:
+    receipts = [RECEIPT | {"receipt_vid": f"r{n}", "amount": n + 1} for n in range(30)]
+    club = site(id_mappings=mappings(), memberships=[SYNCED_MEMBER], receipts=receipts)
+    club.run(sync_receipts)
+    return club
+
+
+def test_a_fault_inside_a_wave_keeps_the_replies_so_far_and_repeats_no_call(queued_receipts, tmp_path):
+    club, ledger = queued_receipts, tmp_path / "ledger"
+    with pytest.raises(DeliveryStopped, match="made-up fault"):
+        club.run(deliver_requests, crm=booking_crm(ledger, breaks_after=20))
+    assert club.store.table("api_responses").count() == 20
+
+    assert club.run(deliver_requests, crm=booking_crm(ledger)).count() == 9
+    assert rows_of(club.written("reports/undelivered"), "obstacle") == [("in doubt",)]
+    assert club.run(deliver_requests, crm=booking_crm(ledger), resend_in_doubt=True).count() == 1
+    booked = ledger.read_text().splitlines()
+    assert len(booked) == len(set(booked)) == 30
+
+
+def test_after_a_hard_stop_the_waves_creates_are_reported_and_not_sent_again(queued_receipts, tmp_path, stop_before):
+    club, ledger = queued_receipts, tmp_path / "ledger"
+    stop_before("delivery/results")
+    with pytest.raises(Stop):
+        club.run(deliver_requests, crm=booking_crm(ledger))
+    club.add("api_responses", reply("receipts", "r7", "create", {"addedIncomes": [{"id": 9}]}, response_id=1))
+    assert club.run(deliver_requests, crm=booking_crm(ledger)).isEmpty()
+    assert rows_of(club.written("reports/undelivered"), "obstacle") == [("in doubt",)] * 29
+    assert len(ledger.read_text().splitlines()) == 30
+
+
+def test_a_task_that_is_run_again_repeats_edits_but_no_creates():
+    crm, seen = scripted(200)
+    sender = Sender(crm, is_repeat=True)
+    results = [*sender.results(REQUEST), *sender.results(REQUEST | {"call_type": "edit"})]
+    assert [result["fate"] for result in results] == ["in doubt", "answered"] and len(seen) == 1
+
+
+def test_a_refused_login_leaves_nothing_in_doubt():
+    sender = Sender(scripted(logins=0)[0])
+    assert [result["fate"] for _ in range(2) for result in sender.results(REQUEST)] == ["unsent", "unsent"]
+
+
+def test_a_delivery_names_the_owner_and_reports_what_it_leaves_out(site, tmp_path):
+    others = [{"person_vid": "same key", "first_name": "Mina"}, {"person_vid": "keyless", "member_vid": None}]
+    club = site(id_mappings=mappings(), memberships=[MEMBER, *(MEMBER | changes for changes in others)])
+    club.run(sync_contacts)
+    club.run(deliver_requests, crm=booking_crm(tmp_path / "ledger"))
+    [sent] = map(json.loads, (tmp_path / "ledger").read_text().splitlines())
+    assert (sent["name"], sent["ownerUserID"]) == ("Mina", 8)
+    assert rows_of(club.written("reports/undelivered"), "group_key", "obstacle") == [
+        ("keyless", "no record key"),
+        ("p1", "another request makes the same call"),
+    ]

@@ -8,11 +8,20 @@ from pathlib import Path
 import pytest
 
 from hamgam.expected import assemble
-from hamgam.plans.sync import store_invoices
-from hamgam.plans.sync.contacts import contact_address_updates, contact_create_documents, contact_custom_fields
+from hamgam.plans.sync.contacts import (
+    contact_address_updates,
+    contact_create_documents,
+    contact_custom_fields,
+    contact_edit_documents,
+)
+from hamgam.plans.sync.delivery import undelivered
 from hamgam.plans.sync.exchange import reissue_missing_targets, write_request_outbox
 from hamgam.plans.sync.invoices import invoice_confirmations
-from hamgam.plans.sync.products import resolve_product_categories
+from hamgam.plans.sync.outboxes import outbox
+from hamgam.plans.sync.products import product_documents, resolve_product_categories
+from hamgam.plans.sync.receipts import receipt_income_documents
+from hamgam.plans.sync.service_invoices import service_invoice_documents
+from hamgam.plans.sync.store_invoices import store_invoice_documents, sync_store_invoices
 from tests.club import HEADER, LINE, MEMBER, RECEIPT, SERVICE, SERVICE_INVOICE, SYNCED_MEMBER, SYNCED_SERVICE, mappings
 from tests.helpers import assert_same_rows, reply, rows_of, sql_tables
 
@@ -255,29 +264,52 @@ def test_lost_records_are_sent_again_without_their_id(site):
     assert reissued["h1", "create"]["items"] == [INVOICE_LINE]
 
 
-def test_a_lost_record_that_fails_a_check_is_reported_and_not_queued(site):
+def test_a_lost_record_that_fails_a_check_is_queued_as_held_and_not_delivered(site):
     gone = reply("services", "s1", "edit", {}, 404)
     club = site(id_mappings=mappings(ProductUnit={}), services=[SERVICE | {"target_id": 600}], api_responses=[gone])
-    club.run(reissue_missing_targets)
-    assert club.requests("outbox/reissued") == {}
-    assert rows_of(club.written("reports/not_reissued"), "record_key", "lost_id") == [("s1", 600)]
+    assert rows_of(club.run(reissue_missing_targets)) == [("services", "s1", 600, None, "to send", "ProductUnit")]
+    queued = outbox(club.store, "reissued").read()
+    assert rows_of(queued, "record_key", "call_type", "held_by", "body") == [("s1", "create", "ProductUnit", None)]
+    assert undelivered(club.store).isEmpty()
 
 
-def test_the_pieces_of_an_oversized_invoice_make_up_its_whole_document(site, monkeypatch):
-    odd = [{"line_index": 9}, {"title": None}, {"quantity": 0, "discount": Decimal("7.5")}, {"unit_price": None}]
+def test_an_invoice_of_any_length_is_queued_whole(site):
+    n_lines = 100_001
     club = site(
         id_mappings=mappings(),
         memberships=[SYNCED_MEMBER],
         services=[SYNCED_SERVICE],
-        invoice_headers=[HEADER, HEADER | {"invoice_vid": "short"}],
-        invoice_items=[LINE | {"invoice_vid": "short"}, *(LINE | changes for changes in odd)],
+        invoice_headers=[HEADER | {"target_id": 700}],
+        invoice_items=[LINE | {"idd": 30 * n, "unit_price": n} for n in reversed(range(n_lines))],
+        api_responses=[reply("invoice_headers", "h1", "edit", {}, 404)],
     )
-    with monkeypatch.context() as patch:
-        patch.setattr(store_invoices, "MAX_LINES_PER_REQUEST", 3)
-        assert rows_of(club.run(store_invoices.sync_store_invoices), "outcome") == [("WAITING",)] * 2
-    assert list(club.requests("outbox/sync_store_invoices")) == [("short", "create")]
-    frame, *lines = (json.loads(piece) for _, piece in rows_of(club.written("oversized_invoices"), "place", "piece"))
-
-    club.run(store_invoices.sync_store_invoices)
-    assert club.requests("outbox/sync_store_invoices")["h1", "create"] == frame | {"items": lines}
-    assert club.written("oversized_invoices").isEmpty()
+    expected = [INVOICE_LINE | {"index": n + 1, "unitPrice": n} for n in range(n_lines)]
+    for job, name in [(sync_store_invoices, "sync_store_invoices"), (reissue_missing_targets, "reissued")]:
+        club.run(job)
+        is_whole = club.requests(f"outbox/{name}")["h1", "create"]["items"] == expected
+        assert is_whole
+
+
+def test_the_previews_write_the_very_documents_that_would_be_sent(site):
+    club = site(
+        id_mappings=mappings(),
+        memberships=[MEMBER | {"target_id": 500}],
+        services=[SERVICE | {"target_id": 600}],
+        invoice_headers=[HEADER],
+        invoice_items=[LINE],
+        service_invoices=[SERVICE_INVOICE],
+        receipts=[RECEIPT],
+    )
+    previews = {
+        "contact_edit": contact_edit_documents,
+        "products": product_documents,
+        "store_invoices": store_invoice_documents,
+        "service_invoices": service_invoice_documents,
+        "incomes": receipt_income_documents,
+    }
+    written = {}
+    for name, job in previews.items():
+        club.run(job)
+        written |= club.requests(f"documents/{name}")
+    club.run(write_request_outbox)
+    assert len(written) == 5 and written == club.requests("request_outbox")

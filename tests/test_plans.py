@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.cli import jobs
@@ -14,11 +14,17 @@ from hamgam.operators.joins import stream_lookup
 from hamgam.operators.versions import units
 from hamgam.operators.write_back import apply_outcomes
 from hamgam.plans.reports.dashboard import problem_record_pages
+from hamgam.plans.reports.runs import latest_job_status
+from hamgam.plans.sync.delivery import undelivered
+from hamgam.plans.sync.service_invoices import sync_service_invoices
+from hamgam.plans.sync.store_invoices import sync_store_invoices
 from hamgam.plans.work import open_units
 from hamgam.session import in_parallel
+from hamgam.sources.blocks import Changes
+from hamgam.sources.folders import materialize
 from hamgam.tables import MEMBERSHIPS, SERVICES
-from tests.club import mappings
-from tests.helpers import assert_same_rows, executed_plan, rows_of, session_settings
+from tests.club import SERVICE_INVOICE, accepted_sale, mappings
+from tests.helpers import assert_same_rows, executed_plan, planned, reply, rows_of, session_settings
 
 # Limits so low that a few rows are treated like large tables.
 AS_IF_LARGE = {
@@ -41,25 +47,12 @@ def members(spark) -> DataFrame:
     )
 
 
-def planned(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.slow
-def test_no_job_pairs_all_rows_runs_python_or_broadcasts_unchecked(spark, table_sets, monkeypatch):
+def test_no_job_pairs_all_rows_runs_python_or_broadcasts_unchecked(spark, table_sets, monkeypatch, written_plans):
     """Covers what the jobs write on the way too. Two jobs broadcast keys whose number they have bounded."""
-    plans = []
-
-    def noting_plan(write):
-        def note_then_write(writer, *arguments, **options):
-            plans.append(planned(writer._df))
-            write(writer, *arguments, **options)
-
-        return note_then_write
-
-    for file_format in ("parquet", "json", "csv"):
-        monkeypatch.setattr(DataFrameWriter, file_format, noting_plan(getattr(DataFrameWriter, file_format)))
+    plans = written_plans
     monkeypatch.setattr("hamgam.sources.store.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("hamgam.operators.joins.MAX_BROADCAST_BYTES", -1)
     counting = ("next_work_batch", "reissue_missing_targets")
     checked = [jobs()[name] for name in statement_files() if name not in counting]
     with session_settings(spark, AS_IF_LARGE):
@@ -107,3 +100,41 @@ def test_units_take_one_shuffle_of_merged_versions_from_a_narrow_scan(site):
 
 def test_each_task_cuts_its_rows_to_the_wanted_pages_before_the_shuffle(site):
     assert re.search(r"WindowGroupLimit .* 30, Partial", planned(site().run(problem_record_pages)))
+
+
+def test_history_is_narrowed_at_its_scans_before_anything_is_shuffled(spark, site, start_focusing, written_plans):
+    start_focusing()
+    club = site(**accepted_sale(), service_invoices=[SERVICE_INVOICE])
+    club.add("api_responses", reply("invoice_items", "l1", "deal", 801, response_id=9))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        club.run(sync_store_invoices)
+        club.run(sync_service_invoices)
+        undelivered(club.store)
+
+    scans = {"api_responses": 0, "deal_links": 0, "services": 0}
+    for lines in map(str.splitlines, written_plans):
+        for place, line in enumerate(lines):
+            scanned = re.search(r"FileScan parquet \[[^]]*_(?:key|vid)#.*/data/(\w+)\.parquet", line)
+            if scanned and scanned[1] in scans:
+                scans[scanned[1]] += 1
+                assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftSemi", "".join(lines[place - 3 : place])), line
+    assert all(scans.values())
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20], ids=["many changes", "few changes"])
+def test_rows_that_do_not_change_are_not_shuffled(spark, members, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("hamgam.operators.joins.MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    changes = Changes(materialize(members.where("idd % 100 = 0").select("idd", F.lit("SYNCED").alias("fetch_status"))))
+    with session_settings(spark, AS_IF_LARGE):
+        rows = changes.applied_to(members.withColumn("read_by", F.spark_partition_id()))
+        tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("read_by"), F.count("*")).collect()
+    assert sum(n_rows for _, n_readers, n_rows in tasks if n_readers > 1) < 1000
+    assert rows_of(rows.groupBy("fetch_status").count()) == [(None, 59_400), ("SYNCED", 600)]
+
+
+def test_the_log_is_combined_before_every_shuffle_of_the_latest_statuses(spark, site, written_plans):
+    with session_settings(spark, AS_IF_LARGE):
+        plans = [planned(site().run(latest_job_status)), *written_plans]
+    for plan in plans:
+        after_last_shuffle = plan[: plan.index("FileScan parquet [log_id")].rpartition("Exchange hashpartitioning")[2]
+        assert "partial_" in after_last_shuffle.splitlines()[1]

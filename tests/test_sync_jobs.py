@@ -6,14 +6,14 @@ import pytest
 
 from hamgam.plans.reports.records import work_units
 from hamgam.plans.reports.runs import repeat_failures, run_history
-from hamgam.plans.sync import summary
-from hamgam.plans.sync.contacts import sync_contacts, write_back_member_outcomes
+from hamgam.plans.reports.search import explorer_search
+from hamgam.plans.sync.contacts import assign_contact_owner, sync_contacts, write_back_member_outcomes
 from hamgam.plans.sync.cycle import summarise_sync_runs
 from hamgam.plans.sync.deals import append_deal_links
 from hamgam.plans.sync.duplicates import dedupe_members
 from hamgam.plans.sync.products import sync_products
 from hamgam.plans.sync.receipts import sync_receipts
-from hamgam.plans.sync.service_invoices import sync_service_invoices
+from hamgam.plans.sync.service_invoices import create_service_deals, sync_service_invoices
 from hamgam.plans.sync.store_invoices import create_store_deals, sync_store_invoices
 from hamgam.plans.work import Selection, open_units
 from hamgam.tables import RECEIPTS
@@ -28,7 +28,14 @@ from tests.club import (
     accepted_sale,
     mappings,
 )
-from tests.helpers import Site, assert_same_rows, reply, rows_of
+from tests.helpers import Site, assert_same_rows, looked_up, reply, rows_of
+
+NO_ACTIVE_TRIGGER = {
+    "switched off": {"id_mappings": mappings(SystemSettings={"DealCreationEnabled": "0"})},
+    "no triggers": {"deal_triggers": []},
+    "another product": {"deal_triggers": [TRIGGER | {"product_id": 601}]},
+    "no funnel level": {"deal_triggers": [TRIGGER | {"funnel_level_id": 0}]},
+}
 
 
 @pytest.mark.parametrize(("start_point", "open_services"), [("", 5), ("3", 3), ("6", 0), ("-3", 5), ("3 ", 5)])
@@ -139,7 +146,8 @@ def test_business_columns_pass_through_a_job_unchanged(spark, table_sets, tmp_pa
     state = ["fetch_status", "fetch_message", "target_id"]
     before = club.store.table("service_invoices")
     club.run(sync_service_invoices)
-    assert_same_rows(club.written("tables/service_invoices").drop(*state), before.drop(*state))
+    assert club.store.table_writes("service_invoices").versions()
+    assert_same_rows(club.store.table("service_invoices").drop(*state), before.drop(*state))
 
 
 def test_duplicate_marking_logs_its_passes_and_a_rerun_marks_nothing(site):
@@ -167,16 +175,7 @@ def test_duplicates_can_be_compared_like_a_case_blind_database(site):
     assert rows_of(club.run(dedupe_members, collation="UTF8_LCASE_RTRIM"), "fetch_status") == [(None,), ("SKIPPED",)]
 
 
-@pytest.mark.parametrize(
-    "change",
-    [
-        {"id_mappings": mappings(SystemSettings={"DealCreationEnabled": "0"})},
-        {"deal_triggers": []},
-        {"deal_triggers": [TRIGGER | {"product_id": 601}]},
-        {"deal_triggers": [TRIGGER | {"funnel_level_id": 0}]},
-    ],
-    ids=["switched off", "no triggers", "another product", "no funnel level"],
-)
+@pytest.mark.parametrize("change", NO_ACTIVE_TRIGGER.values(), ids=NO_ACTIVE_TRIGGER)
 def test_no_deal_without_an_active_trigger(site, change):
     club = site(**accepted_sale() | change)
     assert rows_of(club.run(sync_store_invoices), "outcome") == [("SYNCED",)]
@@ -241,20 +240,102 @@ def test_the_final_log_entry_lists_the_items(site):
     assert (started.run_status, started.duration_s, final.run_status) == ("STARTED", None, "SUCCESS")
     assert final.duration_s > 0 and final.logged_at > started.logged_at
     reason = "No mapping found for type 'Gender' with source ID '9'."
-    assert json.loads(final.details) == {
-        "synced_items": ["'سارا نمونه' (PK: m1)"],
-        "failed_items": [],
-        "skipped_items": [{"item": "'سارا None' (PK: m2)", "reason": reason, "action": "CREATE"}],
-    }
+    assert json.loads(final.details) == {"item_counts": {"synced_items": 1, "failed_items": 0, "skipped_items": 1}}
+    items = rows_of(club.store.table("sync_log_details").where(f"log_id = {final.log_id}"), "details")
+    no_items = {"synced_items": [], "failed_items": [], "skipped_items": []}
+    assert [json.loads(details) for details, in items] == [
+        no_items | {"synced_items": ["'سارا نمونه' (PK: m1)"]},
+        no_items | {"skipped_items": [{"item": "'سارا None' (PK: m2)", "reason": reason, "action": "CREATE"}]},
+    ]
 
 
-def test_long_item_lists_are_spread_over_rows_and_still_read_whole(site, monkeypatch):
-    monkeypatch.setattr(summary, "ITEMS_PER_LOG_ROW", 10)
+@pytest.mark.parametrize("size", [5, 5000])
+def test_runs_of_any_size_are_logged_alike_and_found_by_their_items(site, size):
+    keys = [f"{n:036d}" for n in range(size)]
     club = site(
-        services=[SERVICE | {"service_vid": f"{n:036d}"} for n in range(45)], id_mappings=mappings(ProductUnit={})
+        id_mappings=mappings(),
+        services=[SERVICE | {"service_vid": key, "unit_ref": 9} for key in keys[1:]] + [SERVICE],
+        api_responses=[reply("services", "s1", "create", {"message": "Down"}, 503)],
     )
     club.run(sync_products)
     club.run(sync_products)
-    assert club.store.table("sync_log_details").count() == 2 * 45
-    assert rows_of(club.run(run_history), "outcome", "synced_items", "skipped_items") == [("SUCCESS", 0, 45)] * 2
-    assert rows_of(club.run(repeat_failures), "runs", "skipped_runs") == [(2, 2)] * 45
+    assert rows_of(club.store.table("sync_log_details").groupBy("log_id").count()) == [(2, size), (4, size - 1)]
+    assert rows_of(club.run(run_history), "failed_items", "skipped_items") == [(0, size - 1), (1, size - 1)]
+    assert rows_of(club.run(repeat_failures), "runs", "skipped_runs") == [(2, 2)] * (size - 1)
+    [found] = club.run(explorer_search, searches=[("sync_log", "details", "API Error (5")]).collect()
+    assert found.row_id == 2 and "API Error (503): Down" in found.cell_text
+
+
+def test_a_throttled_run_does_not_forget_the_calls_of_other_groups(site):
+    club = site(id_mappings=mappings(), services=[SERVICE, SERVICE | {"service_vid": "s2"}])
+    club.run(sync_products)
+    club.add("api_responses", reply("services", "s2", "create", {"id": 602}, response_id=1))
+    club.add("services", SERVICE | {"idd": 3, "service_vid": "s2", "price": 950})
+    assert rows_of(club.run(sync_products, batch_size=1), "service_vid") == [("s1",)]
+    club.run(sync_products)
+    assert club.states("services")[1:] == [("SYNCED", None, 602), (None, None, None)]
+    club.run(sync_products)
+    assert club.requests("outbox/sync_products")["s2", "edit"]["sellPrice"] == 950
+
+
+def test_a_late_reply_to_a_follow_up_does_not_answer_the_next_version(site):
+    club = site(
+        id_mappings=mappings(),
+        memberships=[SYNCED_MEMBER, MEMBER | {"wallet": 1}],
+        api_responses=[reply("memberships", "m1", "edit", {})],
+    )
+    assert rows_of(club.run(sync_contacts), "outcome") == [("SYNCED",)]
+    club.add("api_responses", reply("memberships", "m1", "custom_fields", True, response_id=2))
+    club.add("memberships", MEMBER | {"idd": 3, "wallet": 999})
+    club.run(sync_contacts)
+    club.add("api_responses", reply("memberships", "m1", "edit", {}, response_id=3))
+    assert rows_of(club.run(sync_contacts), "idd", "outcome") == [(3, "SYNCED")]
+    [field] = club.requests("outbox/sync_contacts")["m1", "custom_fields"]["customFieldDtos"]
+    assert field["longValue"] == 999
+
+
+def test_contacts_belong_to_the_last_logged_in_user_and_to_nobody_else(site):
+    users = [looked_up("current_user", {"id": 7}), looked_up("current_user", {"id": 8})]
+    people = [MEMBER, MEMBER | {"person_vid": "p2", "member_vid": "m2", "target_id": 500}]
+    club = site(id_mappings=mappings(), memberships=people, lookup_responses=users)
+    for _ in range(2):
+        assert rows_of(club.run(assign_contact_owner)) == [("p1", 1, "create", None, 8), ("p2", 2, "edit", 500, 8)]
+    club.run(sync_contacts)
+    assert {body["ownerUserID"] for body in club.requests("outbox/sync_contacts").values()} == {8}
+
+    club.add("lookup_responses", looked_up("current_user", {"message": "Down"}, 503, lookup_id=3))
+    assert club.run(assign_contact_owner).isEmpty() and club.requests("contact_outbox") == {}
+    assert rows_of(club.store.table("sync_log"), "log_id", "run_status")[-1][1] == "FAILURE"
+    assert club.states("memberships") == [(None, None, None), (None, None, 500)]
+
+
+def accepted_service_sale() -> dict[str, list[dict]]:
+    replies = [reply("service_invoices", "v1", "create", {"id": 700}), reply("service_invoices", "v1", "confirm", True)]
+    invoice = SERVICE_INVOICE | {"service_title": "Yoga"}
+    return accepted_sale() | {"service_invoices": [invoice], "api_responses": replies}
+
+
+@pytest.mark.parametrize("change", NO_ACTIVE_TRIGGER.values(), ids=NO_ACTIVE_TRIGGER)
+def test_no_service_deal_without_an_active_trigger(site, change):
+    club = site(**accepted_service_sale() | change)
+    assert club.run(create_service_deals).isEmpty()
+    assert club.requests("outbox/deals_of_service_invoices") == {}
+
+
+def test_a_service_sale_opens_one_deal_and_never_a_second(site):
+    club = site(**accepted_service_sale())
+    club.run(create_service_deals)
+    deal = club.requests("outbox/deals_of_service_invoices")["v1", "deal"]
+    assert {name: value for name, value in deal.items() if value != []} == {
+        "title": "فرصت فروش برای محصول: Yoga - از فاکتور شماره: خدمات",
+        "amount": 1800,
+        "funnelLevelID": 5,
+        "personContectIDs": [500],
+        "productIDs": [600],
+        "ownerUserID": 31,
+        "description": "Automatically generated from source invoice VID: v1",
+    }
+    club.add("api_responses", reply("service_invoices", "v1", "deal", 801, response_id=9))
+    assert rows_of(club.run(create_service_deals), "deal_id") == [(801,)]
+    assert club.run(create_service_deals).isEmpty()
+    assert rows_of(club.store.table("deal_links"), "invoice_vid", "item_key", "deal_id") == [("v1", "v1", 801)]
