@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hamgam.llm.frames import DOCUMENT
 from hamgam.llm.parcels import PARCEL, bucket_count, pack, unpack
 from hamgam.llm.words import Words, sliced, starts_run, window_hashes
 
@@ -54,7 +55,8 @@ def repeated_paths(texts: DataFrame, k: int, fingerprint_bits: int) -> DataFrame
         stretches = np.concatenate([found, unpack(parcels, STRETCH, "stretches")])
         return pa.table({name: stretches[name] for name in STRETCH.names})
 
-    parcels = texts.select("doc_id", "text").mapInArrow(of_partition, PARCEL)
+    # Sorted, a task that is run again cuts the same slices, so its parcels fit those that buckets have already read.
+    parcels = texts.sortWithinPartitions(*DOCUMENT).select("doc_id", "text").mapInArrow(of_partition, PARCEL)
     schema = ", ".join(f"{name} long" for name in STRETCH.names)
     return _compacted(parcels.groupBy("bucket").applyInArrow(of_bucket, schema))
 
