@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 # Settings that only take effect when a session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, even with nobody to show it to.
+    "spark.sql.ui.explainMode": "simple",
     # Plans here have thousands of expressions, and noting a call site for each doubles the time to build them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs and micro-batches have many stages in common, which these two let them compile once.
+    # Jobs and micro-batches have many stages in common, which these three let them compile once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
