@@ -1,9 +1,11 @@
 """Keeping the state folder quick to read and small. Run these while no other job does."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.plans.work import SPENT_ANSWER, spent_answers
+from hamgam.plans.work import RECORD_LOG, SPENT_ANSWER, VERSION_LOG, spent_answers
 from hamgam.session import constant_rows
 from hamgam.sources.blocks import block_folders
 from hamgam.sources.datasets import VERSION_FOLDERS
@@ -29,12 +31,12 @@ def compact_tables(
         if (parts := len(store.table_versions(name))) > max_parts:
             store.replace_table(name, store.table(name))
             merged.append({"dataset": f"tables/{name}", "parts": parts})
-    for table in SYNCED_TABLES:
-        spent = spent_answers(store, table)
+    for table, log in product(SYNCED_TABLES, (RECORD_LOG, VERSION_LOG)):
+        spent = spent_answers(store, table, log)
         if (parts := len(spent.current())) > max_parts:
             by_record = spent.read(SPENT_ANSWER).groupBy("source_table", "spent_key")
             spent.replace(by_record.agg(F.max("spent_through").alias("spent_through")))
-            merged.append({"dataset": f"spent_answers/{table.name}", "parts": parts})
+            merged.append({"dataset": spent.folder.path.removeprefix(f"{store.state.path}/"), "parts": parts})
     return constant_rows(spark, merged, "dataset string, parts int")
 
 
