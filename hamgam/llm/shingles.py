@@ -18,7 +18,7 @@ from hamgam.operators.joins import lookup
 # A block weighs about this much, and a document its shingles plus DOCUMENT_WEIGHT. That bounds both texts and rows.
 BLOCK_WEIGHT = 2**18
 DOCUMENT_WEIGHT = 200
-MATRIX_COLUMNS = 2048
+MATRIX_CELLS = 2**22
 
 SIGHTING = np.dtype([("shingle", np.uint64), ("text_id", np.int64)])
 SEVERAL = -1
@@ -54,8 +54,9 @@ class ShingleSets:
         matters = (on_left > 0) & (on_right > 0) & (np.bincount(self.ids) > 1)
         rows, columns = self.rows[matters[self.ids]], (np.cumsum(matters) - 1)[self.ids[matters[self.ids]]]
         shared = np.zeros((left.sum(), right.sum()), np.int64)
-        for first in range(0, matters.sum(), MATRIX_COLUMNS):
-            within = (columns >= first) & (columns < first + MATRIX_COLUMNS)
+        at_once = MATRIX_CELLS // len(left) + 1
+        for first in range(0, matters.sum(), at_once):
+            within = (columns >= first) & (columns < first + at_once)
             holds = np.zeros((len(left), columns[within].max() - first + 1), np.float32)
             holds[rows[within], columns[within] - first] = 1
             shared += (holds[left] @ holds[right].T).astype(np.int64)

@@ -73,7 +73,7 @@ def test_no_link_is_lost_in_crowded_buckets(spark, rng, monkeypatch):
     """Copies scatter around the threshold without their original, drift in a chain, or share a template."""
     monkeypatch.setattr(near_duplicates, "CROWDED", 8)
     monkeypatch.setattr("hamgam.llm.shingles.BLOCK_WEIGHT", 6000)
-    monkeypatch.setattr("hamgam.llm.shingles.MATRIX_COLUMNS", 50)
+    monkeypatch.setattr("hamgam.llm.shingles.MATRIX_CELLS", 2000)
     monkeypatch.setattr("hamgam.operators.joins.MAX_BROADCAST_BYTES", -1)
     page, template, chain = prose(rng, 75), prose(rng, 100), [prose(rng, 60)]
     for _ in range(12):
