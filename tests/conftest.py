@@ -10,12 +10,14 @@ from hamgam.sources.datasets import Version
 from tests.awkward_tables import VARIANTS, write_awkward_tables
 from tests.helpers import Site, Stop, planned, write_tables
 
+pytest_plugins = ["tests.workers"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with an odd offset and daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",

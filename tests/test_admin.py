@@ -199,7 +199,8 @@ def test_jobs_go_on_as_before_once_tables_are_compacted_and_obsolete_folders_gon
     club.run(sync_products)
 
     merged = rows_of(club.run(compact_tables, max_parts=1))
-    assert merged == [("spent_answers/services", 2), ("tables/api_responses", 2), ("tables/sync_log", 5)]
+    logs = [("tables/api_responses", 2), ("tables/sync_log", 5), ("tables/sync_log_details", 2)]
+    assert merged == [("spent_answers/services", 2), *logs]
     obsolete = club.run(obsolete_folders).collect()
     assert [row.dataset for row in obsolete].count("tables/services") == 2
     for row in obsolete:

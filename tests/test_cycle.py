@@ -157,7 +157,7 @@ def test_one_night_with_a_crm_takes_a_new_club_all_the_way(site):
     club = site(**new_club())
     assert rows_of(club.run(nightly_sync_cycle, crm=obliging_crm()), "fetch_status") == [("SYNCED",)] * 5
     calls = [row[1:] for row in rows_of(club.store.table("api_responses"), "response_id", "record_key", "call_type")]
-    assert sorted(calls[:2]) == [("0", "category_list"), ("21", "bank_account")]
+    assert sorted(calls[:2]) == [("0", "categories"), ("21", "bank_account")]
     assert calls[2:-2] == [
         ("m1", "create"),
         ("classes", "category"),
