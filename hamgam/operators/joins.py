@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamgam.operators.bloom import BlockedBloom
+
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_BYTES = 48
@@ -28,13 +30,39 @@ def fits_broadcast(n_rows: int, payload_bytes: int = 0) -> bool:
     return n_rows * ROW_BYTES + payload_bytes <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Mark a stored table for broadcast if it measures small enough. A larger one is shuffled like any other.
+def is_small(stored: DataFrame, payload_bytes: Column | int = 0) -> bool:
+    """Whether a stored table measures small enough to be broadcast.
 
     `payload_bytes` is what a row holds in arrays and strings, which file sizes would understate.
     """
     n_rows, payload = stored.agg(F.count("*"), F.sum(F.lit(payload_bytes))).first()
-    return F.broadcast(stored) if fits_broadcast(n_rows, payload or 0) else stored
+    return fits_broadcast(n_rows, payload or 0)
+
+
+def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    return F.broadcast(stored) if is_small(stored, payload_bytes) else stored
+
+
+def join_sparse(
+    rows: DataFrame, stored: DataFrame, on: list[str], how: str = "inner", payload_bytes: Column | int = 0
+) -> DataFrame:
+    """Join wide rows to a stored table that only some of them match, without shuffling the others.
+
+    A small table is broadcast. Of a larger one a Bloom filter is, and only the rows that pass it go through the join.
+    """
+    if is_small(stored, payload_bytes):
+        return rows.join(F.broadcast(stored), on, how)
+    return join_filtered(rows, stored, on, how)
+
+
+def join_filtered(rows: DataFrame, stored: DataFrame, on: list[str], how: str) -> DataFrame:
+    """An inner or left join of any kind behind a Bloom filter. The keys must have the same types on both sides."""
+    hashed = F.xxhash64(*on)
+    partners = BlockedBloom.of(stored, hashed)
+    joined = partners.possible_hits(rows, hashed).join(stored, on, how)
+    if how in ("left", "left_anti"):
+        return joined.unionByName(partners.sure_misses(rows, hashed), allowMissingColumns=True)
+    return joined
 
 
 def stream_lookup(

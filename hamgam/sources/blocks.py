@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hamgam.operators.bloom import BlockedBloom
-from hamgam.operators.joins import fits_broadcast, stack
+from hamgam.operators.joins import fits_broadcast, join_filtered
 from hamgam.sources.folders import Folder
 from hamgam.sources.schemas import TEXT
 
@@ -81,14 +80,9 @@ class Changes:
             return table
         columns = [name for name in self.rows.columns if name != "idd"]
         new_values, new = self.rows.select("idd", F.struct(*columns).alias("_new")), F.col("_new")
-
-        def updated(joined: DataFrame) -> DataFrame:
-            values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
-            return joined.withColumns(values).select(*table.columns)
-
         if self._are_few:
-            return updated(table.join(F.broadcast(new_values), "idd", "left"))
-        hashed = F.xxhash64("idd")
-        changing = BlockedBloom.of(self.rows, hashed)
-        joined = changing.possible_hits(table, hashed).join(new_values, "idd", "left")
-        return stack([updated(joined), changing.sure_misses(table, hashed)])
+            joined = table.join(F.broadcast(new_values), "idd", "left")
+        else:
+            joined = join_filtered(table, new_values, ["idd"], "left")
+        values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
+        return joined.withColumns(values).select(*table.columns)
