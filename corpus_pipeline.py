@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamgam.llm.decontamination import drop_contaminated
-from hamgam.llm.frames import unboxed
+from hamgam.llm.frames import boxed, unboxed
 from hamgam.llm.language_id import fit_languages, keep_known_languages
 from hamgam.llm.mixing import mix_documents
 from hamgam.llm.near_duplicates import drop_near_duplicates
@@ -33,7 +33,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that three or more documents share. A document that has no other lines goes."""
     tune(spark)
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = drop_repeated_lines(boxed(docs, "doc_id", "text"))
     return _recounted(unboxed(cleaned.where(F.col("n_dropped") < F.col("n_lines")), text=F.col("text")))
 
 
