@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hamgam.llm.columns import BLANK_RUN, whole_text
 from hamgam.llm.frames import DOCUMENT, texts_of
-from hamgam.operators.joins import broadcast_if_small, lookup
+from hamgam.operators.joins import broadcast_if_small, join_sparse, lookup
 from hamgam.sources.folders import materialize
 
 
@@ -45,7 +45,7 @@ def group_exact_duplicates(
     shared = broadcast_if_small(shared, F.length("digest"))
 
     suspects = materialize(lookup(digests, shared, "digest", "left_semi").distinct())
-    copies = contents.join(broadcast_if_small(suspects, F.length("digest")), "document")
+    copies = join_sparse(contents, suspects, ["document"], payload_bytes=F.length("digest"))
     # The salt follows the partition, so that all copies in a task combine. It is stored, since a rerun may deal anew.
     salt = F.spark_partition_id() % int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = materialize(copies.select("document.doc_id", "length", "digest", "content", salt.alias("salt")))

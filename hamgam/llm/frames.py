@@ -1,16 +1,15 @@
 """Taking texts out of a caller's rows, and bringing findings back to them."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import text_key, whole_text
-from hamgam.operators.joins import broadcast_if_small
+from hamgam.operators.joins import join_sparse
 from hamgam.sources.folders import materialize
 
 # What a finding belongs to. Repeated rows share it, and different texts under one id don't.
 DOCUMENT = ["doc_id", "text_key"]
+OWN = "own_"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -18,19 +17,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), whole_text().alias("text"))
 
 
-def boxed(rows: DataFrame) -> DataFrame:
-    """All columns inside the one column `row`, where no working name can clash with them."""
-    return rows.select(F.struct("*").alias("row"))
+def boxed(rows: DataFrame, *also: str) -> DataFrame:
+    """All columns under the prefix OWN, which no working name has, and `also` some under their plain names."""
+    return rows.toDF(*(OWN + name for name in rows.columns)).withColumns({name: F.col(OWN + name) for name in also})
 
 
 def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The columns inside `row`, with `columns` added or put in place of their namesakes."""
-    row = reduce(lambda fields, name: fields.withField(name, columns[name]), columns, F.col("row"))
-    return rows.select(row.alias("row")).select("row.*")
+    """The boxed columns under their old names, with `columns` added or put in place of their namesakes."""
+    rows = rows.withColumns({OWN + name: value for name, value in columns.items()})
+    rows = rows.drop(*(name for name in rows.columns if not name.startswith(OWN)))
+    return rows.toDF(*(name.removeprefix(OWN) for name in rows.columns))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Each row of `docs`, boxed, beside the one row that `findings` has for its DOCUMENT, or beside nulls."""
-    findings = broadcast_if_small(materialize(findings), payload_bytes)
-    same_document = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (text_key("row.text") == F.col("text_key"))
-    return boxed(docs).join(findings, same_document, "left")
+    document = F.struct(F.col("own_doc_id").cast("long").alias("doc_id"), text_key("own_text").alias("text_key"))
+    found = materialize(findings).withColumn("document", F.struct(*DOCUMENT))
+    return join_sparse(boxed(docs).withColumn("document", document), found, ["document"], "left", payload_bytes)

@@ -64,11 +64,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: a row for each piece of `plan_mix`, with its `text`, `shard`, `epoch` and words `taken`."""
-    planned = plan_mix(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), weights, recipe)
-    pieces = planned.select("row", "size", F.inline("pieces"))
-    spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD}(?:{BLANK_RUN})?"), 0)
+    planned = plan_mix(boxed(docs, "doc_id", "text", "source"), weights, recipe)
+    pieces = planned.select("*", F.inline("pieces"))
+    spaced_words = F.regexp_extract_all("own_text", F.lit(f"{WORD}(?:{BLANK_RUN})?"), 0)
     part = F.array_join(F.slice(spaced_words, (F.col("first_word") + 1).cast("int"), F.col("words").cast("int")), "")
-    text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(part)
+    text = F.when(F.col("words") == F.col("size"), F.col("own_text")).otherwise(part)
     return unboxed(pieces, text=text, shard=F.col("shard"), epoch=F.col("epoch"), taken=F.col("words"))
 
 
@@ -102,9 +102,9 @@ def _source_key(source: Column) -> Column:
 def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
     """Each row with its seeded `draw`, whose first bits name a `stretch` of about sqrt(n) rows."""
     bits = max(docs.count().bit_length() // 2, 1)
-    draw = F.xxhash64(F.lit(seed), "row.doc_id", text_key("row.text"))
+    draw = F.xxhash64(F.lit(seed), "own_doc_id", text_key("own_text"))
     rows = boxed(docs).select(
-        "row", _source_key(F.col("row.source")), word_count("row.text").alias("size"), draw.alias("draw")
+        "*", _source_key(F.col("own_source")), word_count("own_text").alias("size"), draw.alias("draw")
     )
     return rows.withColumn("stretch", F.shiftright("draw", 64 - bits))
 
@@ -113,7 +113,7 @@ def _with_offsets(placed: DataFrame, stretches: DataFrame) -> DataFrame:
     """Add `offset`, the words before a row in its source's line. No window holds more than about sqrt(n) rows."""
     stretch = ["source", "stretch"]
     earlier_stretches = Window.partitionBy("source").orderBy("stretch")
-    earlier_rows = Window.partitionBy(*stretch).orderBy("draw", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_rows = Window.partitionBy(*stretch).orderBy("draw", "own_doc_id").rowsBetween(Window.unboundedPreceding, 0)
     starts = stretches.select(*stretch, (F.sum("words").over(earlier_stretches) - F.col("words")).alias("start"))
     offset = F.col("start") + F.sum("size").over(earlier_rows) - F.col("size")
     return placed.join(starts, stretch).withColumn("offset", offset)

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import digest
-from hamgam.llm.frames import DOCUMENT, texts_of
+from hamgam.llm.frames import DOCUMENT, boxed, texts_of, unboxed
 from hamgam.llm.shingles import ShingleSets, confirmed_links, unshared_counts
 from hamgam.llm.star_components import star_components
 from hamgam.llm.words import GOLDEN, offsets_of, scrambled, sliced
-from hamgam.operators.joins import broadcast_if_small, lookup
+from hamgam.operators.joins import broadcast_if_small, join_sparse, lookup
 from hamgam.sources.folders import materialize
 
 SKETCH = "doc_id long, text_key long, digest binary, n_shingles long, signature array<tinyint>, buckets array<long>"
@@ -83,8 +83,8 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     copy_links = linkable.join(copied, "digest").select("doc_id", "original")
 
     members = materialize(_bucket_members(originals))
-    involved = broadcast_if_small(materialize(members.select(*DOCUMENT).distinct()))
-    texts = texts_of(docs).join(involved, DOCUMENT, "left_semi").distinct()
+    involved = materialize(members.select(*DOCUMENT).distinct())
+    texts = join_sparse(texts_of(docs), involved, DOCUMENT, "left_semi").distinct()
     texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
 
     def confirmed(groups: DataFrame) -> DataFrame:
@@ -102,10 +102,10 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """The rows that `group_near_duplicates` keeps, as they are. Of rows that repeat an id and a text, one stays."""
     ids = group_near_duplicates(docs, minhash).groupBy("doc_id", "kept").count()
     ids = materialize(ids.where(~F.col("kept") | (F.col("count") > 1)))
-    repeated = ids.where("kept")
-    single = docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
-    several = docs.join(broadcast_if_small(repeated), docs["doc_id"] == repeated["doc_id"], "left_semi")
-    return single.union(several.dropDuplicates(["doc_id", "text"]))
+    rows = boxed(docs).withColumn("doc_id", F.col("own_doc_id").cast("long"))
+    single = join_sparse(rows, ids, ["doc_id"], "left_anti")
+    several = join_sparse(rows, ids.where("kept"), ["doc_id"], "left_semi")
+    return unboxed(single).union(unboxed(several).dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:

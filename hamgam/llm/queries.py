@@ -18,7 +18,7 @@ from hamgam.llm.secret_scan import BASE_DETECTORS, EXAMPLE, LIVE, scan_secrets
 from hamgam.llm.tables import read_table
 from hamgam.llm.toxicity import fit_toxicity
 from hamgam.llm.url_filter import ALLOW, BLOCK, judge_urls
-from hamgam.operators.joins import broadcast_if_small
+from hamgam.operators.joins import join_sparse
 from hamgam.operators.ordering import ranked
 from hamgam.session import constant_rows
 
@@ -117,7 +117,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never sees the labels of the `held_out` fifth."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(_fold(5) != 0)
-    rating = fit_toxicity(docs.join(broadcast_if_small(labels), "doc_id")).rate()
+    rating = fit_toxicity(join_sparse(docs, labels, ["doc_id"])).rate()
     sentences = F.transform(rating["offending"], lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
     return docs.select(
         "doc_id",

@@ -53,8 +53,8 @@ def _without_dropped(rows: DataFrame) -> DataFrame:
     lines, dropped = F.col("lines"), F.col("dropped")
     remaining = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda at: lines[at])
     return unboxed(
-        rows.withColumn("lines", F.split(whole_text("row.text"), "\n")),
-        text=F.when(dropped.isNull(), F.col("row.text")).otherwise(F.array_join(remaining, "\n")),
+        rows.withColumn("lines", F.split(whole_text("own_text"), "\n")),
+        text=F.when(dropped.isNull(), F.col("own_text")).otherwise(F.array_join(remaining, "\n")),
         n_lines=F.size(lines).cast("long"),
         n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     )

@@ -16,7 +16,7 @@ from hamgam.llm.columns import whole_text
 from hamgam.llm.de_bruijn import repeated_paths
 from hamgam.llm.frames import DOCUMENT, texts_of, unboxed, with_findings
 from hamgam.llm.words import Utf8, Words, sliced, slices
-from hamgam.operators.joins import broadcast_if_small, lookup
+from hamgam.operators.joins import join_sparse, lookup
 from hamgam.sources.folders import materialize
 
 PLACE = ["doc_id", "start", "n_edges"]
@@ -43,8 +43,8 @@ def cut_repeated_spans(docs: DataFrame, k: int = 13, fingerprint_bits: int = 40)
     def cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[part], starts[part], lengths[part], k) for part in slices(texts)])
 
-    rows = rows.select("row", F.arrow_udf(cut, CUT)(whole_text("row.text"), "starts", "lengths").alias("cut"))
-    text = F.when(F.col("row.text").isNotNull(), F.col("cut.text"))
+    rows = rows.withColumn("cut", F.arrow_udf(cut, CUT)(whole_text("own_text"), "starts", "lengths"))
+    text = F.when(F.col("own_text").isNotNull(), F.col("cut.text"))
     return unboxed(rows, text=text, **{name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed")})
 
 
@@ -85,7 +85,7 @@ def _digests(places: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     places = materialize(places.distinct())
     parts = places.groupBy("doc_id").agg(F.ceil(F.count("*") / PLACES_PER_ROW).alias("parts"))
     places = lookup(places, parts, "doc_id").withColumn("part", F.pmod(F.xxhash64(*PLACE), "parts"))
-    wanted = broadcast_if_small(materialize(_gathered(places, ["doc_id", "part"])), PLACE_BYTES * F.size("starts"))
+    wanted = materialize(_gathered(places, ["doc_id", "part"]))
     fields = pa.schema({name: pa.int64() for name in (*DOCUMENT, "start", "n_edges")} | {"digest": pa.binary()})
 
     def of_text(row: dict) -> Iterator[dict]:
@@ -100,7 +100,8 @@ def _digests(places: DataFrame, texts: DataFrame, k: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist([place for row in batch.to_pylist() for place in of_text(row)], fields)
 
     schema = "doc_id long, text_key long, start long, n_edges long, digest binary"
-    return texts.join(wanted, "doc_id").mapInArrow(of_partition, schema).distinct()
+    quoted = join_sparse(texts, wanted, ["doc_id"], payload_bytes=PLACE_BYTES * F.size("starts"))
+    return quoted.mapInArrow(of_partition, schema).distinct()
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -57,7 +57,7 @@ def judge_urls(
     best = F.max(F.struct(F.length(rule), F.length("host"), "verdict", rule))
     verdicts = materialize(hits.groupBy("url").agg(best["rule"].alias("rule"), best["verdict"].alias("verdict")))
 
-    url = F.col("row.url")
+    url = F.col("own_url")
     judged = boxed(pages).join(broadcast_if_small(verdicts, 2 * F.octet_length("url")), url == F.col("url"), "left")
     verdict = F.coalesce("verdict", F.lit(ALLOW))
     return unboxed(judged, host=url_host(url), path=url_path(url), rule=F.col("rule"), verdict=verdict)

@@ -32,7 +32,7 @@ ODD_TEXTS += ["a\xa0b\u2003c\x1fd", "😀 İ ß K ſ", "\x00"]
 WORKING_NAMES = """
     row text_key size source_size target taken pieces offset draw stretch shard epoch count digest content salt keep_id
     kept lines dropped n_lines n_dropped batch cut starts lengths n_words removed secrets owner overlaps contaminated
-    component component_id n_shingles group seed score place host path rule verdict _block
+    component component_id n_shingles group seed score place host path rule verdict _block document own_text with.dot
 """.split()
 
 

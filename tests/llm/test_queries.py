@@ -9,7 +9,7 @@ from itertools import cycle
 import pytest
 
 from hamgam.llm import expected, queries
-from tests.helpers import assert_same_rows, stored_rows
+from tests.helpers import assert_same_rows, session_settings, stored_rows
 from tests.llm.corpus import sql_corpus, words_of
 
 STATEMENTS = {
@@ -38,6 +38,22 @@ def test_query_returns_what_its_statement_says(spark, on_all_table_sets, query):
     on_all_table_sets(check)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.benchmark_overlaps, queries.url_verdicts, queries.secret_spans]
+)
+def test_findings_too_many_to_broadcast_give_the_same_rows_and_shuffle_no_text(
+    spark, table_sets, monkeypatch, capsys, query
+):
+    with_broadcasts = query(spark, table_sets["sample"]).collect()
+    monkeypatch.setattr("hamgam.operators.joins.MAX_BROADCAST_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = query(spark, table_sets["sample"])
+        result.explain("formatted")
+        assert_same_rows(result, with_broadcasts)
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not re.findall(r"\b(?:row|text|html)#", "".join(shuffled))
+
+
 def test_the_mix_meets_its_capped_targets(spark, on_all_table_sets):
     def check(data_dir: str) -> None:
         pairs, sizes, taken = beside_documents(queries.source_mix(spark, data_dir), data_dir), Counter(), Counter()
