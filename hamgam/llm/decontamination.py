@@ -72,7 +72,8 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds
 
     Words are compared, and counted, without case and punctuation. An overlap has its `start` and `end` in words, the
     smallest `item_id` that it matches and the fewest `substitutions` of its windows. Each row is judged by its text
-    alone, so repeated rows and null ids are like any others. An empty benchmark contaminates nothing.
+    alone, so repeated rows and null ids are like any others. A null or empty text is clean, an empty benchmark
+    contaminates nothing, and namesakes of the added columns are replaced.
     """
     rows = with_findings(docs, _overlaps(docs, benchmark, seeds), SPAN_BYTES * F.size("overlaps"))
     return unboxed(rows, contaminated=F.col("overlaps").isNotNull(), overlaps=F.coalesce("overlaps", F.array()))

@@ -33,7 +33,8 @@ def group_exact_duplicates(
 
     Rows are equal if `normalise` makes the same content of their texts. Of equal rows, the one with the longest
     original text stays, and of those the smallest doc_id; a null id comes last. `kept` says that `doc_id` is
-    `keep_id`, so a repeated row is counted in `group_size` each time and gets the same answer each time.
+    `keep_id`, so a repeated row is counted in `group_size` each time and gets the same answer each time. A null text
+    equals an empty one, other columns are ignored, and an empty table gives no rows.
     """
     contents = texts_of(docs).select(
         F.struct(*DOCUMENT).alias("document"),

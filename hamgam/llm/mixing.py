@@ -47,6 +47,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Null is a source like any other. A source without a positive weight gets nothing, and one with several gets their
     sum. Rows without words have no pieces. Repeated rows each count, and the same input always gives the same mix.
+    A null doc_id is like any other, an empty table gives no rows, and namesakes of the added columns are replaced.
     """
     placed = _shuffled(docs, recipe.seed)
     stretches = materialize(placed.groupBy("source", "stretch").agg(F.sum("size").alias("words")))

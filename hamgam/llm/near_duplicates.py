@@ -74,6 +74,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     Every link is confirmed on the full sets. A text without words is linked with nothing. Rows that share a doc_id
     are one document with the links of all its texts. A row without an id is linked with nothing and is kept.
+    Other columns are ignored, and an empty table gives no rows.
     """
     sketches = materialize(_sketches(docs, minhash))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))

@@ -19,7 +19,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3
     number changes no result.
 
     A null or empty text is one empty line and stays as it is. Rows that share a doc_id count as one document. A row
-    without one counts as none, and never is the keeper of a common line.
+    without one counts as none, and never is the keeper of a common line. An empty table gives no rows, and namesakes
+    of the two added columns are replaced.
     """
     lines = materialize(_line_hashes(docs, min_length, _batch_number(docs, batches)), partition_by=["batch"])
     with LineIndex(docs.sparkSession, min_docs) as index:

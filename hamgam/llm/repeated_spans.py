@@ -33,7 +33,8 @@ def cut_repeated_spans(docs: DataFrame, k: int = 13, fingerprint_bits: int = 40)
     went. Fewer `fingerprint_bits` mean less to shuffle and more to settle, and never change the result.
 
     What a document repeats only of itself stays. Rows that share a doc_id take nothing from each other. A row without
-    an id neither loses words nor costs others any. A null text stays null.
+    an id neither loses words nor costs others any. A null text stays null, an empty table gives no rows, and
+    namesakes of the added columns are replaced.
     """
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     repeats = _verified(materialize(repeated_paths(texts, k, fingerprint_bits)), texts, k)

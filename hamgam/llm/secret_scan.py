@@ -83,7 +83,7 @@ def scan_secrets(
     - WEAK if only one does and it is a placeholder or has little entropy.
 
     All null owners are one owner, and so are an owner's null repositories. Repeated rows add to no count. A null
-    doc_id is like any other.
+    doc_id is like any other. A null or empty text has an empty list, and an existing `secrets` column is replaced.
     """
     find = F.arrow_udf(lambda texts: _candidates_of_all(texts, detectors), f"array<struct<{CANDIDATE}>>")
     holder = F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository")

@@ -133,6 +133,7 @@ def fit_toxicity(
     The sample takes of each label up to `sample_docs` distinct texts and `sample_bytes`, drawn by hash, and is weighted
     back to the labels' shares. Spark picks the `max_cues` cues that lean most to toxic texts, and one task fits their
     weights. Neither the order of rows nor copies change the model. Without toxic examples, all scores are near 0.
+    A null text counts as empty, and other columns are ignored.
     """
     sample = materialize(_sample(labelled, sample_docs, sample_bytes))
     cues = _telling_cues(sample, max_cues)

@@ -45,7 +45,7 @@ def judge_urls(
     leaves out the scheme, `www.`, default ports, a closing slash, tracking parameters, their order and the fragment.
 
     Null and malformed URLs are allowed. Repeated rows get the same verdict. A rule with a null path fits all paths,
-    and entries without a host or a verdict are ignored.
+    and entries without a host or a verdict are ignored. Empty lists allow all, and namesake columns are replaced.
     """
     listed = materialize(_entries(rules, blocked_urls))
     entry_hash = F.xxhash64(*ENTRY)
