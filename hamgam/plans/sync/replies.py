@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from hamgam.operators.answers import CALL_KEY, CREATE, EDIT, answer_column, answer_to, answers, read_replies
 from hamgam.operators.focus import EVERYTHING, Focus
-from hamgam.operators.joins import lookup
 from hamgam.plans.work import (
     IN_FLIGHT,
     RECORD,

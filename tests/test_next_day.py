@@ -4,7 +4,7 @@ import pytest
 
 from hamgam.plans.sync.cycle import JOB_IDS, nightly_sync_cycle, second_night_cycle
 from hamgam.plans.sync.source_changes import merge_source_changes, unsent_source_changes
-from tests.club import HEADER, LINE, SERVICE, SYNCED_SERVICE, accepted_sale, mappings
+from tests.club import HEADER, LINE, SERVICE, SYNCED_SERVICE, accepted_sale
 from tests.helpers import Stop, assert_same_rows, next_row, reply, rows_of, sql_tables
 from tests.sql_nights import final_state, run_two_nights
 
