@@ -31,6 +31,8 @@ STEPS = 300
 STEP_SIZE = 0.2
 # Squared weights cost half this. That spreads the weight over all cues of a text, so that each counts alone too.
 RIDGE = 5.0
+# Plain weights cost this. That leaves at zero the cues that lean by chance, which would add up in a long text.
+LASSO = 0.5
 START_LOG_ODDS = -5.0
 
 
@@ -223,7 +225,7 @@ def _fit_noisy_or(bags: pa.Table, n_cues: int) -> np.ndarray:
         by_sentence = by_document[owners] * _sigmoid(bias + lifts)
         of_bias = by_sentence.sum() - by_document[owners].sum() * _sigmoid(bias)
         of_leak = by_document.sum() * _sigmoid(leak)
-        return np.append(np.bincount(cues, by_sentence[places], n_cues) + RIDGE * weights, [of_bias, of_leak])
+        return np.append(np.bincount(cues, by_sentence[places], n_cues) + RIDGE * weights + LASSO, [of_bias, of_leak])
 
     parameters = _start(n_cues)
     mean, square = np.zeros((2, len(parameters)))
