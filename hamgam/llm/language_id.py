@@ -73,11 +73,16 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 512, sample_bytes: int
     """
     rows = labelled.select("lang", whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     draws = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "draw").distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = materialize(draws.withColumn("place", place).where(F.col("place") <= sample_docs))
-    n_languages = drawn.where(F.col("place") == 1).count()
+    draws = materialize(draws)
+    counts = materialize(draws.groupBy("lang").count())
+    n_languages = counts.count()
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"lang has {n_languages} values, and a model holds {MAX_LANGUAGES} at most")
+    # Draws are spread evenly, so only the lowest stretch of a language's draws has to be sorted.
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * sample_docs + 50) / F.col("count")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("place")
+    lowest = draws.join(F.broadcast(counts), "lang").where(is_low).select("lang", "draw", place)
+    drawn = materialize(lowest.where(F.col("place") <= sample_docs))
     sample_bytes = min(sample_bytes, MAX_MODEL_BYTES // max(n_languages, 1))
 
     start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(1))).cast("int") + 1
