@@ -12,6 +12,12 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
 }
 MIN_TASK_BYTES = 2**20
+# A batch is held several times on its way from the JVM to Python and back, outside the memory that Spark manages.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def tune_for_text(spark: SparkSession) -> SparkSession:
+    return tune(tune(spark), TEXT_SETTINGS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Text is costly per byte. So documents that would be read by fewer tasks than there are cores are dealt out to more.
     """
-    folder = Folder(tune(spark), data_dir) / f"{name}.parquet"
+    folder = Folder(tune_for_text(spark), data_dir) / f"{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(folder.path)
     tasks, cores = folder.size_in_bytes() // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism
     return rows.repartition(min(tasks, cores)) if name == "documents" and 1 < tasks < 4 * cores else rows

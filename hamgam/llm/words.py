@@ -10,23 +10,23 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working on a text takes a few dozen times its size, so tasks take their batches in slices of about this much.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 # The odd constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of SLICE_BYTES plus one text at most."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each of `size` bytes plus one text at most."""
     sizes = pc.binary_length(texts).to_numpy()
-    parts = offsets_of(sizes)[:-1] // SLICE_BYTES
+    parts = offsets_of(sizes)[:-1] // size
     return (slice(start, end) for start, end in pairwise([*np.flatnonzero(starts_run(parts)).tolist(), len(texts)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into `slices` of their `text`."""
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    return (batch[part] for batch in batches for part in slices(batch["text"], size))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
