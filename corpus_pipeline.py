@@ -19,27 +19,27 @@ from hamgam.llm.mixing import mix_documents
 from hamgam.llm.near_duplicates import drop_near_duplicates
 from hamgam.llm.queries import cycled_weights
 from hamgam.llm.repeated_lines import drop_repeated_lines
-from hamgam.llm.tables import read_table
-from hamgam.session import build_session, tune
+from hamgam.llm.tables import read_table, tune_for_text
+from hamgam.session import build_session
 from hamgam.sources.folders import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the documents that are in none of them."""
-    tune(spark)
+    tune_for_text(spark)
     return keep_known_languages(docs, fit_languages(docs))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that three or more documents share. A document that has no other lines goes."""
-    tune(spark)
+    tune_for_text(spark)
     cleaned = drop_repeated_lines(boxed(docs, "doc_id", "text"))
     return _recounted(unboxed(cleaned.where(F.col("n_dropped") < F.col("n_lines")), text=F.col("text")))
 
 
 def dedupe_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
-    tune(spark)
+    tune_for_text(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,7 +50,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each time that the mix takes a document, with its `shard`, its `epoch` and the words `taken`."""
-    tune(spark)
+    tune_for_text(spark)
     return _recounted(mix_documents(docs, cycled_weights(docs)))
 
 
