@@ -10,12 +10,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hamgam.llm.frames import DOCUMENT
 from hamgam.llm.parcels import PARCEL, bucket_count, pack, unpack
 from hamgam.llm.words import Words, sliced, starts_run, window_hashes
+from hamgam.sources.folders import materialize
 
 # One document's walk along one source, `shift` words further on there.
 WALK = ["doc_id", "source_id", "shift"]
@@ -24,6 +26,8 @@ EDGE = np.dtype([("fingerprint", np.uint64), ("doc_id", np.int64), ("position",
 # The repeated edges of a WALK among 64 positions: bit i of `leaving` is the edge that leaves node 64 * stretch + i.
 STRETCH = np.dtype([(name, np.int64) for name in (*WALK, "stretch", "leaving")])
 BYTES_PER_WORD = 6
+# Larger slices find more repeats before the shuffle and fill the parcels better.
+SLICE_BYTES = 2 * 2**20
 
 
 def repeated_paths(texts: DataFrame, k: int, fingerprint_bits: int) -> DataFrame:
@@ -36,8 +40,7 @@ def repeated_paths(texts: DataFrame, k: int, fingerprint_bits: int) -> DataFrame
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sends each distinct edge of a slice once, however many of its documents have it."""
-        for batch in sliced(batches):
-            batch = batch.sort_by("doc_id")
+        for batch in sliced(batches, SLICE_BYTES):
             words = Words.of(batch["text"])
             rows, ids, starts = words.distinct_windows(k)
             hashes = window_hashes(words.hashes(), starts, range(k))
@@ -50,15 +53,24 @@ def repeated_paths(texts: DataFrame, k: int, fingerprint_bits: int) -> DataFrame
             stretches = _stretches(edges.take(repeats), edges.take(new[ids[repeats]]))
             yield pack(stretches, stretches["doc_id"] % buckets, "stretches")
 
-    def of_bucket(parcels: pa.Table) -> pa.Table:
-        found = _stretches(*_with_sources(unpack(parcels, EDGE, "edges")))
-        stretches = np.concatenate([found, unpack(parcels, STRETCH, "stretches")])
+    def of_edges(parcels: pa.Table) -> pa.Table:
+        """Finds the repeats across slices, and passes on those from within one."""
+        stretches = _stretches(*_with_sources(unpack(parcels, EDGE, "edges")))
+        found = pa.table(pack(stretches, stretches["doc_id"] % buckets, "stretches"))
+        return pa.concat_tables([found, parcels.filter(pc.field("kind") == "stretches").cast(found.schema)])
+
+    def of_documents(parcels: pa.Table) -> pa.Table:
+        stretches = unpack(parcels, STRETCH, "stretches")
+        *keys, leaving = (stretches[name] for name in STRETCH.names)
+        order = np.lexsort(keys[::-1])
+        stretches = _merged([key[order] for key in keys], leaving[order])
         return pa.table({name: stretches[name] for name in STRETCH.names})
 
     # Sorted, a task that is run again cuts the same slices, so its parcels fit those that buckets have already read.
     parcels = texts.sortWithinPartitions(*DOCUMENT).select("doc_id", "text").mapInArrow(of_partition, PARCEL)
+    parcels = parcels.groupBy("bucket").applyInArrow(of_edges, PARCEL)
     schema = ", ".join(f"{name} long" for name in STRETCH.names)
-    return _compacted(parcels.groupBy("bucket").applyInArrow(of_bucket, schema))
+    return _compacted(materialize(parcels.groupBy("bucket").applyInArrow(of_documents, schema)))
 
 
 def _with_sources(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +84,15 @@ def _with_sources(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stretches(edges: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """Repeated edges as STRETCH records, one for all neighbours in the array that belong to the same."""
     positions = edges["position"].astype(np.int64)
-    keys = edges["doc_id"], sources["doc_id"], sources["position"] - positions, positions >> 6
+    keys = [edges["doc_id"], sources["doc_id"], sources["position"] - positions, positions >> 6]
+    return _merged(keys, 1 << (positions & 63))
+
+
+def _merged(keys: list[np.ndarray], leaving: np.ndarray) -> np.ndarray:
+    """One STRETCH record for each run of rows with the same keys."""
     firsts = np.flatnonzero(starts_run(*keys))
-    leaving = np.bitwise_or.reduceat(1 << (positions & 63), firsts)
-    return np.rec.fromarrays([*(key[firsts] for key in keys), leaving], STRETCH)
+    return np.rec.fromarrays([*(key[firsts] for key in keys), np.bitwise_or.reduceat(leaving, firsts)], STRETCH)
 
 
 def _compacted(stretches: DataFrame) -> DataFrame:
@@ -85,10 +100,9 @@ def _compacted(stretches: DataFrame) -> DataFrame:
 
     A node that has both is inside a path and disappears. The others are, in turn, the first and last nodes of paths.
     """
-    leaving = stretches.groupBy(*WALK, "stretch").agg(F.bit_or("leaving").alias("leaving"))
     last_edge = F.shiftrightunsigned("leaving", 63).alias("crossing")
-    crossing = leaving.select(*WALK, (F.col("stretch") + 1).alias("stretch"), last_edge).where(F.col("crossing") == 1)
-    nodes = leaving.join(crossing, [*WALK, "stretch"], "full").fillna(0, ["leaving", "crossing"])
+    crossing = stretches.select(*WALK, (F.col("stretch") + 1).alias("stretch"), last_edge).where("crossing = 1")
+    nodes = stretches.join(crossing, [*WALK, "stretch"], "full").fillna(0, ["leaving", "crossing"])
 
     entering = F.shiftleft("leaving", 1).bitwiseOR(F.col("crossing"))
     nodes = nodes.select(*WALK, "stretch", entering.bitwiseXOR(F.col("leaving")).alias("ends")).where("ends != 0")

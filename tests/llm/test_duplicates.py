@@ -154,7 +154,7 @@ def test_the_line_index_compacts_its_runs_and_merges_them_without_a_shuffle(spar
 
 @pytest.mark.parametrize("fingerprint_bits", [40, 3], ids=["broadcast", "shuffled, with colliding fingerprints"])
 def test_repeated_spans_equal_a_search_of_all_windows(spark, rng, monkeypatch, fingerprint_bits):
-    monkeypatch.setattr("hamgam.llm.words.SLICE_BYTES", 3000)
+    monkeypatch.setattr("hamgam.llm.de_bruijn.SLICE_BYTES", 3000)
     monkeypatch.setattr("hamgam.llm.parcels.RECORDS_PER_BUCKET", 10_000)
     monkeypatch.setattr("hamgam.llm.repeated_spans.PLACES_PER_ROW", 500)
     if fingerprint_bits < 40:
