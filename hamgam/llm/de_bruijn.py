@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hamgam.llm.frames import DOCUMENT
 from hamgam.llm.parcels import PARCEL, bucket_count, pack, unpack
-from hamgam.llm.words import Words, sliced, starts_run, window_hashes
+from hamgam.llm.words import Words, scrambled, sliced, starts_run, window_hashes
 from hamgam.sources.folders import materialize
 
 # One document's walk along one source, `shift` words further on there.
@@ -38,25 +38,28 @@ def repeated_paths(texts: DataFrame, k: int, fingerprint_bits: int) -> DataFrame
     """
     buckets = bucket_count((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD)
 
+    def by_document(stretches: np.ndarray) -> pa.RecordBatch:
+        return pack(stretches, scrambled(stretches["doc_id"].astype(np.uint64)) % buckets, "stretches")
+
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sends each distinct edge of a slice once, however many of its documents have it."""
         for batch in sliced(batches, SLICE_BYTES):
+            batch = batch.filter(starts_run(*(batch[name].to_numpy() for name in DOCUMENT)))
             words = Words.of(batch["text"])
             rows, ids, starts = words.distinct_windows(k)
             hashes = window_hashes(words.hashes(), starts, range(k))
             columns = hashes >> (64 - fingerprint_bits), batch["doc_id"].to_numpy()[rows], starts - words.borders[rows]
             edges = np.rec.fromarrays(columns, EDGE)
 
-            is_new = starts_run(np.maximum.accumulate(ids))
+            firsts = np.flatnonzero(starts_run(np.maximum.accumulate(ids)))[ids]
+            is_new = edges["doc_id"] == edges["doc_id"][firsts]
             new, repeats = np.flatnonzero(is_new), np.flatnonzero(~is_new)
             yield pack(edges.take(new), hashes[new] % buckets, "edges")
-            stretches = _stretches(edges.take(repeats), edges.take(new[ids[repeats]]))
-            yield pack(stretches, stretches["doc_id"] % buckets, "stretches")
+            yield by_document(_stretches(edges.take(repeats), edges.take(firsts[repeats])))
 
     def of_edges(parcels: pa.Table) -> pa.Table:
         """Finds the repeats across slices, and passes on those from within one."""
-        stretches = _stretches(*_with_sources(unpack(parcels, EDGE, "edges")))
-        found = pa.table(pack(stretches, stretches["doc_id"] % buckets, "stretches"))
+        found = pa.table(by_document(_stretches(*_with_sources(unpack(parcels, EDGE, "edges")))))
         return pa.concat_tables([found, parcels.filter(pc.field("kind") == "stretches").cast(found.schema)])
 
     def of_documents(parcels: pa.Table) -> pa.Table:
@@ -67,7 +70,7 @@ def repeated_paths(texts: DataFrame, k: int, fingerprint_bits: int) -> DataFrame
         return pa.table({name: stretches[name] for name in STRETCH.names})
 
     # Sorted, a task that is run again cuts the same slices, so its parcels fit those that buckets have already read.
-    parcels = texts.sortWithinPartitions(*DOCUMENT).select("doc_id", "text").mapInArrow(of_partition, PARCEL)
+    parcels = texts.sortWithinPartitions(*DOCUMENT).mapInArrow(of_partition, PARCEL)
     parcels = parcels.groupBy("bucket").applyInArrow(of_edges, PARCEL)
     schema = ", ".join(f"{name} long" for name in STRETCH.names)
     return _compacted(materialize(parcels.groupBy("bucket").applyInArrow(of_documents, schema)))
