@@ -26,7 +26,7 @@ LINE_FIELDS = ["product_id", "unit_id", "quantity", "unit_price", "discount", "l
 LINES_PER_PIECE = 10_000
 # The members of a written line that `store_invoice_documents` shows, and its names for them.
 WRITTEN_LINE = "productID long, productUnitID long, count long, unitPrice long, discountAmount string, index long"
-SHOWN_LINE = "product_id long, unit_id long, quantity long, unit_price long, discount long, line_index long"
+SHOWN_LINE = "product_id long, unit_id long, quantity long, unit_price long, discount decimal(38,0), line_index long"
 
 
 class StoreInvoiceSync(InvoiceSync):
