@@ -7,7 +7,8 @@ pairs are never listed:
 2. Each member of a bucket is compared with two leaders, the smallest id and the smallest set: first by signature,
    then on the full sets. Near copies join the first, and pages that are mostly one template join the second.
 3. Only buckets that still span several components are open. In crowded ones, documents with too many shingles of
-   their own are ruled out. Whoever is then outside the bucket's largest component is compared with all the rest.
+   their own to be linked even with the bucket's smallest set are ruled out. Of the others, a part that holds an end
+   of every missing link is compared with all the rest.
 """
 
 import math
@@ -18,7 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.llm.columns import digest
@@ -169,40 +170,56 @@ def _leader_groups(members: DataFrame, originals: DataFrame, minhash: MinHash) -
 
 
 def _open_groups(members: DataFrame, components: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """A group for each bucket in which a link may be missing. Buckets with the same members are one group."""
+    """A group for each bucket in which a link may be missing. Buckets with the same members are one group.
+
+    A missing link has an end outside the bucket's largest component, and its smaller end could be linked with a set of
+    its own size. So it is enough that either kind of member probes, and the rarer kind does.
+    """
     members = members.where(F.col("population") > 2).drop("leaders").withColumn("component", F.col("doc_id"))
     members = _moved(members, broadcast_if_small(components))
-    is_open = F.min("component") != F.max("component")
-    open_buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    members = _without_loners(materialize(lookup(members, open_buckets, "bucket", "left_semi")), texts, minhash)
+    is_open = (F.min("component") != F.max("component")).alias("is_open")
+    open_buckets = members.groupBy("bucket").agg(is_open, F.min("n_shingles").alias("smallest")).where("is_open")
+    members = materialize(lookup(members, open_buckets.drop("is_open"), "bucket", "inner"))
+    members = _with_shared_counts(members, texts, minhash.width).where(_may_link(F.col("smallest"), minhash.ratio))
+    may_be_smaller_end = _may_link(F.col("n_shingles"), minhash.ratio)
 
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64(*DOCUMENT)).alias("roster")
+        F.count("*").alias("size"),
+        F.count_if(may_be_smaller_end).alias("smaller_ends"),
+        F.bit_xor(F.xxhash64(*DOCUMENT)).alias("roster"),
     )
     buckets = parts.groupBy("bucket").agg(
-        is_open.alias("is_open"),
+        is_open,
         F.max(F.struct("size", "component"))["component"].alias("largest"),
+        (F.sum("smaller_ends") < F.sum("size") - F.max("size")).alias("smaller_ends_probe"),
         F.bit_xor("roster").alias("group"),
     )
-    probing = (F.col("component") != F.col("largest")).alias("probing")
+    probing = F.when(F.col("smaller_ends_probe"), may_be_smaller_end).otherwise(F.col("component") != F.col("largest"))
     grouped = lookup(members, buckets.where("is_open"), "bucket", "inner")
-    return grouped.select("group", *DOCUMENT, "n_shingles", "component", probing).distinct()
+    return grouped.select("group", *DOCUMENT, "n_shingles", "component", probing.alias("probing")).distinct()
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Take out of crowded buckets the documents that can have no link there.
+def _with_shared_counts(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add `n_shared`, the most shingles that a member can have in common with another of its bucket.
 
-    A link needs `threshold` of a document's shingles to be in its partner, so they must be in some other document.
+    In a crowded bucket those are the ones that some other document of a crowded bucket has too; elsewhere, all.
     """
-    is_crowded = F.col("population") > CROWDED
-    if members.where(is_crowded).isEmpty():
-        return members
-    crowd = members.where(is_crowded).select(*DOCUMENT, "n_shingles").distinct().join(texts, DOCUMENT)
-    size, ratio = F.col("n_shingles"), minhash.ratio
-    unshared = unshared_counts(crowd.select("text_id", "text"), minhash.width, crowd.agg(F.sum(size)).first()[0])
-    shares_too_few = (size - F.col("n_unshared")) * ratio.denominator < size * ratio.numerator
-    loners = materialize(crowd.join(unshared, "text_id").where(shares_too_few).select(*DOCUMENT))
-    return members.where(~is_crowded).unionByName(members.where(is_crowded).join(loners, DOCUMENT, "left_anti"))
+    is_crowded, size = F.col("population") > CROWDED, F.col("n_shingles")
+    crowded, sparse = members.where(is_crowded), members.where(~is_crowded).withColumn("n_shared", size)
+    if crowded.isEmpty():
+        return sparse
+    crowd = crowded.select(*DOCUMENT, size).distinct().join(texts, DOCUMENT)
+    unshared = unshared_counts(crowd.select("text_id", "text"), width, crowd.agg(F.sum(size)).first()[0])
+    unshared = materialize(texts.join(unshared, "text_id").select(*DOCUMENT, "n_unshared"))
+    counted = crowded.join(unshared, DOCUMENT, "left").withColumn("n_shared", size - F.coalesce("n_unshared", F.lit(0)))
+    return sparse.unionByName(counted.drop("n_unshared"))
+
+
+def _may_link(partner_size: Column, threshold: Fraction) -> Column:
+    """Whether a member's `n_shared` shingles are enough for a link with some set of `partner_size` or more."""
+    shared = F.col("n_shared")
+    union = F.col("n_shingles") + F.greatest(partner_size, shared) - shared
+    return shared * threshold.denominator >= union * threshold.numerator
 
 
 def _moved(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -90,12 +90,18 @@ def test_no_link_is_lost_in_crowded_buckets(spark, rng, monkeypatch):
     assert_same_rows(group_near_duplicates(documents(spark, rows)), expected)
 
 
-def test_neither_near_copies_nor_pages_of_one_template_are_compared_in_pairs(spark, rng, monkeypatch):
-    compared, confirm = [], near_duplicates.confirmed_links
+@pytest.fixture
+def compared(monkeypatch) -> list:
+    """The groups that are compared on their full sets from now on, with every bucket of three taken for crowded."""
+    groups, confirm = [], near_duplicates.confirmed_links
     monkeypatch.setattr(near_duplicates, "CROWDED", 2)
     monkeypatch.setattr(
-        near_duplicates, "confirmed_links", lambda members, *rest: compared.append(members) or confirm(members, *rest)
+        near_duplicates, "confirmed_links", lambda members, *rest: groups.append(members) or confirm(members, *rest)
     )
+    return groups
+
+
+def test_neither_near_copies_nor_pages_of_one_template_are_compared_in_pairs(spark, rng, compared):
     page, template = prose(rng, 200), prose(rng, 100)
     texts = [*(mistyped(rng, page, 1) for _ in range(500)), *(f"{template} {prose(rng, 50)}" for _ in range(500))]
     assert group_near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == 1 + 500
@@ -103,6 +109,25 @@ def test_neither_near_copies_nor_pages_of_one_template_are_compared_in_pairs(spa
     assert with_leaders.count() < 10 * len(texts) and in_open_buckets.isEmpty()
 
 
+def filled_in(template: str, n_pages: int, own_words: int) -> list[str]:
+    return [" ".join([template, *(f"own{page}.{word}" for word in range(own_words))]) for page in range(n_pages)]
+
+
+def test_pages_just_under_the_threshold_of_each_other_are_not_compared_in_pairs(spark, rng, compared):
+    pages = filled_in(prose(rng, 104), n_pages=300, own_words=13)
+    assert group_near_duplicates(documents(spark, enumerate(pages))).where("kept").count() == 300
+    assert compared[-1].isEmpty()
+
+
+def test_a_few_odd_pages_among_such_are_all_that_probe(spark, rng, compared):
+    template = prose(rng, 104)
+    pages = filled_in(template, n_pages=300, own_words=13)
+    cut_short, near_copy = " ".join(template.split()[:90]), f"{pages[7]} more"
+    groups = group_near_duplicates(documents(spark, enumerate([*pages, cut_short, near_copy])))
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(301, 7)]
+    assert set(rows_of(compared[-1].where("probing"), "doc_id")) <= {(7,), (300,), (301,)}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rng):
     page, other = prose(rng, 100), prose(rng, 100)
     rows = [(2, page), (2, page), (3, mistyped(rng, page, 1)), (None, page), (4, other), (5, None), (6, None)]
