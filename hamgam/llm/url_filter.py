@@ -1,7 +1,8 @@
 """Judging URLs by lists of any length, with column functions and joins only.
 
 Each URL is spelled out as the few list entries that could fit it. A blocked Bloom filter of the list discards nearly
-all of those where they are read, and an exact hash join removes the false positives among the rest.
+all of those where they are read, and an exact hash join removes the false positives among the rest. Pages
+that no entry fits are hardly ever shuffled, however many others have a verdict.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from hamgam.llm.columns import fold_ascii
 from hamgam.llm.frames import boxed, unboxed
 from hamgam.operators.bloom import BlockedBloom
-from hamgam.operators.joins import broadcast_if_small
+from hamgam.operators.joins import join_sparse
 from hamgam.sources.folders import materialize
 
 ALLOW = "allow"
@@ -58,7 +59,7 @@ def judge_urls(
     verdicts = materialize(hits.groupBy("url").agg(best["rule"].alias("rule"), best["verdict"].alias("verdict")))
 
     url = F.col("own_url")
-    judged = boxed(pages).join(broadcast_if_small(verdicts, 2 * F.octet_length("url")), url == F.col("url"), "left")
+    judged = join_sparse(boxed(pages, "url"), verdicts, ["url"], "left", 2 * F.octet_length("url"))
     verdict = F.coalesce("verdict", F.lit(ALLOW))
     return unboxed(judged, host=url_host(url), path=url_path(url), rule=F.col("rule"), verdict=verdict)
 

@@ -45,6 +45,15 @@ def test_false_positives_of_the_filter_never_block(spark, bits_per_entry):
     ]
 
 
+def test_pages_that_no_entry_fits_bypass_the_join_with_verdicts_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("hamgam.operators.joins.MAX_BROADCAST_BYTES", -1)
+    url = "CASE id % 3 WHEN 0 THEN 'http://ads.test/' WHEN 1 THEN concat('http://site.test/', id) END AS url"
+    pages = with_clashing_columns(spark.range(3000).selectExpr(url, "'page' AS html"))
+    judged = judge_urls(pages, spark.createDataFrame([("ads.test", "/", "block")], RULES))
+    assert rows_of(judged.groupBy("html", "verdict").count()) == [("page", "allow", 2000), ("page", "block", 1000)]
+    assert re.search("BroadcastHashJoin.*LeftAnti", planned(judged))
+
+
 def test_a_secrets_verdict_follows_who_else_has_it(spark):
     def holding(value: str, *holders: tuple) -> list[tuple]:
         return [(doc_id, f"password = {value}", None, owner) for doc_id, owner in holders]
