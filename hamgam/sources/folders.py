@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def absolute(self) -> "Folder":
+        """The same folder by its full address. The catalog would look for a relative one in the warehouse."""
+        file_system, path = self._resolve()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
