@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from hamgam.functions.json_values import record
 from hamgam.operators.corrections import CORRECTED, UNCHANGED
 from hamgam.operators.joins import lookup, stack
-from hamgam.operators.versions import is_pending, keys_of, newest
+from hamgam.operators.versions import has_real_id, is_pending, keys_of, newest
+from hamgam.plans.work import RECORD, RECORD_LOG, SPENT_ANSWER, VERSION_LOG, spent_answers
 from hamgam.session import in_parallel
+from hamgam.sources.blocks import Changes
+from hamgam.sources.folders import materialize
 from hamgam.sources.merging import find_changes, merge_changes
 from hamgam.sources.store import Store
 from hamgam.tables import (
     INVOICE_HEADERS,
     INVOICE_ITEMS,
+    RECEIPTS,
     SOURCE_TABLES,
     STATE_COLUMNS,
     SYNCED,
@@ -21,6 +25,7 @@ from hamgam.tables import (
 )
 
 LINE_EVENTS = ("lines_added", "lines_removed", "lines_corrected")
+REOPENED_MESSAGE = "Reopened after a change in the source"
 
 
 def next_changes(store: Store, table: SourceTable) -> DataFrame:
@@ -58,7 +63,42 @@ def unsent_source_changes(spark: SparkSession, data_dir: str, state_dir: str | N
     Those are records whose newest row is corrected in place, and shop invoices that gain, lose or have corrected
     lines, unless they also have open work. Run it before `merge_source_changes`; it changes nothing itself.
     """
+    return _outdated_records(Store(spark, data_dir, state_dir)).drop("record_key")
+
+
+def resend_outdated_records(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the next read of the source, and reopen the `unsent_source_changes` so that the next run edits them.
+
+    Returns each of those records and whether it was `reopened`. Receipts aren't, and neither are rows without a real
+    id or a record key: the CRM can't edit them, and would get them twice. They are added to `reports/to_mend_by_hand`.
+    The merge comes last, since it leaves no trace of what was outdated.
+    """
     store = Store(spark, data_dir, state_dir)
+    can_be_edited = (F.col("source_table") != RECEIPTS.name) & has_real_id() & F.col("record_key").isNotNull()
+    outdated = materialize(_outdated_records(store).withColumn("reopened", can_be_edited))
+    store.dataset("reports/to_mend_by_hand").append(outdated.where(~F.col("reopened")).drop("reopened"))
+    editable = [table for table in SYNCED_TABLES if table != RECEIPTS]
+    in_parallel(spark, lambda table: _reopen(store, table, outdated.where("reopened")), editable)
+    merge_next_rows(store)
+    return outdated.select("source_table", "group_key", "idd", "target_id", "reopened")
+
+
+def _reopen(store: Store, table: SourceTable, records: DataFrame) -> None:
+    """Make the table's `records` pending. Their replies so far are spent first, or those would settle them again."""
+    records = records.where(F.col("source_table") == table.name)
+    state = {"fetch_status": F.lit(None).cast("string"), "fetch_message": F.lit(REOPENED_MESSAGE)}
+    changes = Changes(records.select("idd").withColumns(state))
+    if not changes.count:
+        return
+    for log in (RECORD_LOG, VERSION_LOG):
+        replies = store.rows_with(log, "record_key", records.select("record_key"))
+        last = replies.where(F.col("source_table") == table.name).groupBy(*RECORD).max("response_id")
+        spent_answers(store, table, log).append(last.join(records, RECORD, "left_semi").toDF(*SPENT_ANSWER.names))
+    store.change_table(table.name, changes)
+
+
+def _outdated_records(store: Store) -> DataFrame:
+    """The rows of `unsent_source_changes`, each with its `record_key`."""
 
     def outdated(table: SourceTable) -> DataFrame:
         changes = next_changes(store, table)
@@ -70,16 +110,17 @@ def unsent_source_changes(spark: SparkSession, data_dir: str, state_dir: str | N
 
         stored = store.rows_with(table.name, table.group_key, touched.select("group_key"))
         rows = lookup(_merged(stored, changes, table), touched, "group_key", "inner")
-        last = newest(F.struct("idd", "target_id", is_corrected.alias("row_corrected"), "fetch_status"))
+        last = newest(F.struct("record_key", "idd", "target_id", is_corrected.alias("row_corrected"), "fetch_status"))
         groups = rows.where(store.settings.in_scope(table)).groupBy("source_table", "group_key", *LINE_EVENTS)
         return (
             groups.agg(last.alias("last"), F.bool_or(is_pending()).alias("has_unit"))
             .where((F.col("last.fetch_status") == SYNCED) & ~F.col("has_unit"))
-            .select("source_table", "group_key", "last.idd", "last.target_id", "last.row_corrected", *LINE_EVENTS)
+            .select("source_table", "group_key", "last.*", *LINE_EVENTS)
+            .drop("fetch_status")
             .where(F.col("row_corrected") | (F.greatest(*LINE_EVENTS) > 0))
         )
 
-    return stack(in_parallel(spark, outdated, SYNCED_TABLES))
+    return stack(in_parallel(store.spark, outdated, SYNCED_TABLES))
 
 
 def _merged(stored: DataFrame, changes: DataFrame, table: SourceTable) -> DataFrame:

@@ -3,8 +3,9 @@
 import pytest
 
 from hamgam.plans.sync.cycle import JOB_IDS, nightly_sync_cycle, second_night_cycle
-from hamgam.plans.sync.source_changes import merge_source_changes, unsent_source_changes
-from tests.club import HEADER, LINE, SERVICE, SYNCED_SERVICE, accepted_sale
+from hamgam.plans.sync.products import sync_products
+from hamgam.plans.sync.source_changes import merge_source_changes, resend_outdated_records, unsent_source_changes
+from tests.club import HEADER, LINE, RECEIPT, SERVICE, SYNCED_SERVICE, accepted_sale, mappings
 from tests.helpers import Stop, assert_same_rows, next_row, reply, rows_of, sql_tables
 from tests.sql_nights import final_state, run_two_nights
 
@@ -50,6 +51,31 @@ def test_changes_that_no_run_would_send_are_found(site):
     ]
 
 
+def test_outdated_records_are_edited_anew_and_never_created_twice(site):
+    without_id = SYNCED_SERVICE | {"service_vid": "s2", "target_id": 1}
+    club = site(
+        id_mappings=mappings(),
+        services=[SYNCED_SERVICE, without_id],
+        receipts=[RECEIPT | {"fetch_status": "SYNCED", "target_id": 800}],
+        api_responses=[reply("services", "s1", "edit", {"id": 600})],
+        next_rows=[
+            next_row("services", 1, SERVICE | {"price": 950}),
+            next_row("services", 2, without_id | {"price": 950}),
+            next_row("receipts", 1, RECEIPT | {"amount": 1900}),
+        ],
+    )
+    assert rows_of(club.run(resend_outdated_records)) == [
+        ("receipts", "r1", 1, 800, False),
+        ("services", "s1", 1, 600, True),
+        ("services", "s2", 2, 1, False),
+    ]
+    assert rows_of(club.written("reports/to_mend_by_hand"), "group_key") == [("r1",), ("s2",)]
+    assert rows_of(club.store.table("receipts"), "amount", "fetch_status") == [(1900, "SYNCED")]
+    assert rows_of(club.store.table("services"), "idd", "price", "fetch_status") == [(1, 950, None), (2, 950, "SYNCED")]
+    assert rows_of(club.run(sync_products), "idd", "outcome") == [(1, "WAITING")]
+    assert rows_of(club.written("in_flight/services"), "record_key", "call_type") == [("s1", "edit")]
+
+
 @pytest.mark.slow
 def test_two_nights_equal_their_steps_in_sql(spark, on_all_table_sets, small_blocks):
     def check(data_dir: str) -> None:
