@@ -2,17 +2,23 @@
 
 import uuid
 from collections import defaultdict
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamgam.sources.folders import scratch
+from hamgam.sources.datasets import PART, Dataset
+from hamgam.sources.folders import Folder, scratch
+
+CLAIM = "struct<seniority: int, keeper: long>"
+ENTRY = f"line_hash binary, n_docs long, claim {CLAIM}"
 
 
 class Run(NamedTuple):
     table: str
     path: str
+    first_batch: int
 
 
 class LineIndex:
@@ -24,9 +30,12 @@ class LineIndex:
 
     A line's `keeper` is the largest doc_id that holds it in the first batch that has it. Use the index in a `with`
     block, whose end takes its tables out of the catalog.
+
+    With a `folder` the runs are kept there, and a later index with the same `min_docs` goes on from them. A run counts
+    only once it is complete, so a stop never counts a batch in part or twice. Compacted runs are left in place.
     """
 
-    def __init__(self, spark: SparkSession, min_docs: int, fan_in: int = 3):
+    def __init__(self, spark: SparkSession, min_docs: int, fan_in: int = 3, folder: str | None = None):
         if fan_in < 2:
             raise ValueError("Compaction needs two runs at least")
         self.spark = spark
@@ -35,8 +44,11 @@ class LineIndex:
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: dict[int, list[Run]] = defaultdict(list)
         self.batches = 0
+        self.kept = Dataset(Folder(spark, folder).absolute() / f"min-docs-{min_docs}") if folder else None
 
     def __enter__(self) -> "LineIndex":
+        if self.kept:
+            self._open_kept_runs()
         return self
 
     def __exit__(self, *_) -> None:
@@ -56,11 +68,12 @@ class LineIndex:
 
     def add(self, lines: DataFrame) -> None:
         """Take in the lines of some documents, none of which was in an earlier batch."""
-        self._write_run(self.open_entries(lines), level=0)
+        self._write_run(self.open_entries(lines), 0, range(self.batches, self.batches + 1))
         self.batches += 1
         level = 0
         while len(self.levels[level]) >= self.fan_in:
-            self._write_run(self._merged(self.levels[level]), level + 1)
+            runs = self.levels[level]
+            self._write_run(self._merged(runs), level + 1, range(runs[0].first_batch, self.batches))
             self._drop(self.levels.pop(level))
             level += 1
 
@@ -68,16 +81,49 @@ class LineIndex:
         """`line_hash` and `keeper` of the lines in `min_docs` documents or more, once a batch has been added."""
         return self._merged(self.runs()).where(F.col("n_docs") >= self.min_docs).select("line_hash", "claim.keeper")
 
+    def common_among(self, lines: DataFrame) -> DataFrame:
+        """The `common_lines` that are among `lines`. They are merged with each run in turn, and no run is shuffled."""
+        nothing_known = {"n_docs": F.lit(0), "claim": F.lit(None).cast(CLAIM)}
+        summed = {"n_docs": F.col("n_docs") + F.coalesce("more_docs", F.lit(0)), "claim": F.greatest("claim", "rival")}
+        known = lines.select("line_hash").distinct().withColumns(nothing_known)
+        for run in self.runs():
+            entries = self.spark.table(run.table).toDF("line_hash", "more_docs", "rival").hint("merge")
+            known = known.join(entries, "line_hash", "left").withColumns(summed).drop("more_docs", "rival")
+        return known.where(F.col("n_docs") >= self.min_docs).select("line_hash", "claim.keeper")
+
     def _merged(self, runs: list[Run]) -> DataFrame:
         # Read as plain files: on a union of bucketed tables, Spark 4.1 aggregates each table on its own.
-        entries = self.spark.read.schema(self.spark.table(runs[0].table).schema).parquet(*(run.path for run in runs))
+        entries = self.spark.read.schema(ENTRY).parquet(*(run.path for run in runs))
         return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("claim").alias("claim"))
 
-    def _write_run(self, entries: DataFrame, level: int) -> None:
-        table = f"hamgam_line_run_{uuid.uuid4().hex}"
+    def _write_run(self, entries: DataFrame, level: int, batches: range) -> None:
+        table = _new_table_name()
+        write = partial(self._save, entries, table)
+        tag = f"{batches.start}-{batches.stop}-{level}-{self.buckets}"
+        path = self.kept.commit(write, PART, tag).path if self.kept else scratch(self.spark, write)
+        self.levels[level].append(Run(table, path, batches.start))
+
+    def _save(self, entries: DataFrame, table: str, path: str) -> None:
         writer = entries.write.format("parquet").bucketBy(self.buckets, "line_hash").sortBy("line_hash")
-        self.levels[level].append(Run(table, scratch(self.spark, lambda path: writer.saveAsTable(table, path=path))))
+        writer.saveAsTable(table, path=path)
+
+    def _open_kept_runs(self) -> None:
+        """Of the runs that start at one batch, the last written has taken in the others."""
+        latest = {}
+        for version in self.kept.versions():
+            first_batch, *layout = map(int, version.tag.split("-"))
+            latest[first_batch] = version.path, *layout
+        while self.batches in latest:
+            path, end, level, buckets = latest[self.batches]
+            table, order = _new_table_name(), f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {buckets} BUCKETS"
+            self.spark.sql(f"CREATE TABLE {table} ({ENTRY}) USING parquet {order} LOCATION {{path}}", path=path)
+            self.levels[level].append(Run(table, path, self.batches))
+            self.batches = end
 
     def _drop(self, runs: list[Run]) -> None:
         for run in runs:
             self.spark.sql(f"DROP TABLE {run.table}")
+
+
+def _new_table_name() -> str:
+    return f"hamgam_line_run_{uuid.uuid4().hex}"

@@ -27,7 +27,30 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3
         for batch in range(batches):
             index.add(lines.where(F.col("batch") == batch))
         common = materialize(index.common_lines())
+    return _without_common(docs, lines, common)
 
+
+def drop_repeated_lines_of_batch(
+    docs: DataFrame, batch: int, index_dir: str, min_length: int = 20, min_docs: int = 3
+) -> DataFrame:
+    """`drop_repeated_lines` for a corpus that arrives over time, as in `foreachBatch`, without rereading old texts.
+
+    Batches are numbered from 0 and share no doc_id, and `index_dir` keeps their LineIndex from one call to the next. A
+    key is common once `min_docs` documents of this batch and the earlier ones hold it. Its keeper is in the first batch
+    that has it, and what earlier batches kept stays. The last batch may be given again after a stop, and then counts
+    once and gets the same result. Any other number is refused.
+    """
+    with LineIndex(docs.sparkSession, min_docs, folder=index_dir) as index:
+        if batch not in (max(index.batches - 1, 0), index.batches):
+            raise ValueError(f"The index holds {index.batches} batches, so batch {batch} can't be next")
+        lines = materialize(_line_hashes(docs, min_length, F.lit(batch)))
+        if batch == index.batches:
+            index.add(lines.where(F.col("doc_id").isNotNull()))
+        common = materialize(index.common_among(lines))
+    return _without_common(docs, lines, common)
+
+
+def _without_common(docs: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
     surplus = lines.join(broadcast_if_small(common, F.length("line_hash")), "line_hash")
     surplus = surplus.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     dropped = surplus.groupBy(*DOCUMENT).agg(F.collect_set("number").alias("dropped"))

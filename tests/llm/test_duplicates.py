@@ -11,10 +11,10 @@ from hamgam.llm import near_duplicates
 from hamgam.llm.exact_duplicates import group_exact_duplicates, without_blanks
 from hamgam.llm.line_index import LineIndex
 from hamgam.llm.near_duplicates import MinHash, drop_near_duplicates, group_near_duplicates
-from hamgam.llm.repeated_lines import drop_repeated_lines
+from hamgam.llm.repeated_lines import drop_repeated_lines, drop_repeated_lines_of_batch
 from hamgam.llm.repeated_spans import cut_repeated_spans
 from hamgam.llm.star_components import star_components
-from tests.helpers import assert_same_rows, planned, rows_of
+from tests.helpers import Stop, assert_same_rows, planned, rows_of
 from tests.llm.corpus import awkward_texts, documents, mistyped, prose, with_clashing_columns, words_of
 
 
@@ -177,6 +177,29 @@ def test_the_line_index_compacts_its_runs_and_merges_them_without_a_shuffle(spar
     assert not spark.catalog.listTables(pattern="hamgam_line_run_*")
 
 
+def test_a_kept_line_index_goes_on_from_call_to_call_and_counts_a_stopped_batch_once(spark, tmp_path, stop_before):
+    menu, twice = "Home, news and contact us", "A line of just two documents"
+    index_dir = str(tmp_path / "line index")
+
+    def cleaned(batch: int, *rows: tuple) -> list[tuple]:
+        return rows_of(drop_repeated_lines_of_batch(documents(spark, rows), batch, index_dir), "doc_id", "text")
+
+    assert cleaned(0, (1, menu), (2, menu), (None, menu)) == [(None, menu), (1, menu), (2, menu)]
+    assert cleaned(1) == []
+    third = [(3, f"{menu}\n{twice}"), (4, twice), (5, None)]
+    stop_before("min-docs-3")
+    with pytest.raises(Stop):
+        cleaned(2, *third)
+    assert cleaned(2, *third) == cleaned(2, *third) == [(3, twice), (4, twice), (5, None)]
+    assert cleaned(3, (6, f"{twice}\nown\n{menu}")) == [(6, "own")]
+    with pytest.raises(ValueError, match="holds 4 batches"):
+        cleaned(1)
+    with LineIndex(spark, min_docs=3, folder=index_dir) as index:
+        assert {level: [run.first_batch for run in runs] for level, runs in index.levels.items()} == {1: [0], 0: [3]}
+        plan = planned(index.common_among(spark.createDataFrame([(b"new",)], "line_hash binary")))
+        assert plan.count("Bucketed: true") == 2 and plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("fingerprint_bits", [40, 3], ids=["broadcast", "shuffled, with colliding fingerprints"])
 def test_repeated_spans_equal_a_search_of_all_windows(spark, rng, monkeypatch, fingerprint_bits):
     monkeypatch.setattr("hamgam.llm.de_bruijn.SLICE_BYTES", 3000)
