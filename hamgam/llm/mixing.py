@@ -19,7 +19,6 @@ from hamgam.operators.ordering import ranked
 from hamgam.sources.folders import materialize
 
 BLOCKS_OF_SMALLEST_SOURCE = 200
-MAX_BLOCKS = 2**20
 RANGE_BYTES = 48
 
 
@@ -27,8 +26,8 @@ RANGE_BYTES = 48
 class Recipe:
     """A mix of `share` times the corpus's words, in which no word comes more than `max_epochs` times.
 
-    Without `block_words`, blocks are so small that the smallest target is BLOCKS_OF_SMALLEST_SOURCE of them, unless
-    that would make more than MAX_BLOCKS.
+    Without `block_words`, blocks are so small that the smallest target is BLOCKS_OF_SMALLEST_SOURCE of them, or else
+    single words.
     """
 
     share: float = 1.0
@@ -76,23 +75,70 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 def apportion(claims: DataFrame, blocks: int, shards: int) -> DataFrame:
     """`source`, `shard` and `quota`: the blocks of each shard, dealt by the highest Sainte-Laguë quotients.
 
-    `claims` has each `source`'s positive `target` and its `max_blocks`. Equal quotients go by source. Only the
-    quotients above some floor are ranked, and the floor is lowered until they are enough.
+    `claims` has each `source`'s positive `target` and its `max_blocks`. Equal quotients go by source. The end of each
+    shard is enclosed by two divisors. Quotients above both are only counted and those between them are ranked, so the
+    work grows with sources times shards, however many blocks there are.
     """
-    total, capacity = claims.agg(F.sum("target"), F.sum("max_blocks")).first()
-    floor, within_reach = (total or 1) / (2 * blocks + 1), F.lit(0).cast("long")
-    while blocks and capacity:
-        floor *= 0.8
-        within_reach = F.least(F.floor((F.col("target") / floor + 1) / 2), "max_blocks")
-        if claims.agg(F.sum(within_reach)).first()[0] >= min(blocks, capacity):
-            break
-    claims = claims.where(within_reach > 0)
-    held = F.explode(F.sequence(F.lit(0), within_reach - 1)).alias("held")
-    quotient = (F.col("target") / (2 * F.col("held") + 1)).alias("quotient")
-    quotients = claims.select("source", "target", held).select("source", quotient)
-    seats = ranked(quotients, [], [F.desc("quotient"), "source"], "seat").where(F.col("seat") <= blocks)
-    shard = F.floor((F.col("seat") - 1) * shards / max(blocks, 1)).cast("int")
-    return seats.groupBy("source", shard.alias("shard")).agg(F.count("*").alias("quota"))
+    n_sources, total, capacity = claims.agg(F.count("*"), F.sum("target"), F.sum("max_blocks")).first()
+    if not (blocks and capacity):
+        return claims.select("source", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("quota")).limit(0)
+    borders = [min((blocks * (shard + 1) + shards - 1) // shards, capacity) for shard in range(shards)]
+    enclosures = zip(*_enclosing_divisors(claims, borders, n_sources, total))
+    upper, lower, open_seats = (F.lit(list(values))[F.col("shard")] for values in enclosures)
+
+    bounds = claims.withColumn("shard", F.explode(F.lit(list(range(shards)))))
+    bounds = bounds.withColumns({"sure": _seats(upper), "possible": _seats(lower)})
+    held = F.explode(F.sequence("sure", F.col("possible") - 1))
+    contested = bounds.where(F.col("possible") > F.col("sure")).withColumn("held", held)
+    quotients = contested.select("source", "shard", _quotient(F.col("held")).alias("quotient"))
+    won = ranked(quotients, ["shard"], [F.desc("quotient"), "source"], "seat").where(F.col("seat") <= open_seats)
+
+    seats = bounds.select("source", "shard", "sure").union(won.select("source", "shard", F.lit(1)))
+    dealt = seats.groupBy("source", "shard").agg(F.sum("sure").alias("dealt"))
+    quota = F.col("dealt") - F.lag("dealt", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
+    return dealt.select("source", "shard", quota.alias("quota")).where(F.col("quota") > 0)
+
+
+def _quotient(held: Column) -> Column:
+    return F.col("target") / (2 * held + 1)
+
+
+def _seats(divisor: Column) -> Column:
+    """How many of a claim's quotients reach half the divisor: target / divisor, rounded, and `max_blocks` at most."""
+    # The last quotient itself decides on the rounding, so that counting and ranking agree to the last bit.
+    whole = F.floor(F.least(F.col("target") / divisor, "max_blocks"))
+    return F.least(whole + (_quotient(whole) >= divisor / 2).cast("long"), "max_blocks")
+
+
+def _enclosing_divisors(
+    claims: DataFrame, borders: list[int], n_sources: int, total: float
+) -> list[tuple[float, float, int]]:
+    """For each border, divisors that deal at most and at least so many seats, and the seats that the first leaves open.
+
+    The two are about two seats per source apart at most. The divisor total / aim deals `aim` seats, give or take half a
+    seat per source, so one pass is enough unless `max_blocks` hold seats back. Then aims are raised and bisected.
+    """
+
+    def divisor(aim: float) -> float:
+        return total / aim if aim > 0 else math.inf
+
+    margin, dealt = n_sources / 2 + 1, {0: 0}
+    aims = {border + side * margin for border in borders for side in (-1, 1)}
+    while aims:
+        tried = claims.withColumn("divisor", F.explode(F.lit(list(set(map(divisor, aims))))))
+        seats = dict(tried.groupBy("divisor").agg(F.sum(_seats(F.col("divisor")))).collect())
+        dealt |= {aim: seats[divisor(aim)] for aim in aims}
+        aims, enclosures = set(), []
+        for border in borders:
+            low = max(aim for aim in dealt if dealt[aim] <= border)
+            high = min((aim for aim in dealt if dealt[aim] >= border), default=None)
+            if high is None:
+                aims.add(border + 4 * (low - border))
+            elif dealt[high] - dealt[low] > 4 * margin:
+                aims.add((low + high) / 2)
+            else:
+                enclosures.append((divisor(low), divisor(high), border - dealt[low]))
+    return enclosures
 
 
 def _source_key(source: Column) -> Column:
@@ -138,7 +184,7 @@ def _shard_ranges(targets: DataFrame, recipe: Recipe) -> DataFrame:
     """`source` and `ranges`: for each shard, the words `low` to `high` of the source's line that its quota covers."""
     claims = targets.where(F.col("target") > 0).withColumn("limit", recipe.max_epochs * F.col("source_size"))
     total, smallest = (round(value or 0) for value in claims.agg(F.sum("target"), F.min("target")).first())
-    block_words = recipe.block_words or max(smallest // BLOCKS_OF_SMALLEST_SOURCE, math.ceil(total / MAX_BLOCKS), 1)
+    block_words = recipe.block_words or max(smallest // BLOCKS_OF_SMALLEST_SOURCE, 1)
     claims = claims.withColumn("max_blocks", F.ceil(F.col("limit") / block_words))
     quotas = apportion(claims, round(total / block_words), recipe.shards).join(claims, "source")
 

@@ -24,6 +24,30 @@ def test_quotas_equal_dealing_block_after_block(spark, rng):
     assert_same_rows(quotas, [(*key, quota) for key, quota in expected.items()])
 
 
+@pytest.mark.parametrize("blocks", [0, 3, 101, 700, 5000])
+def test_quotas_hold_with_ties_uneven_shards_and_claims_that_run_out(spark, blocks):
+    claims = [("capped", 1e5, 40), ("faint", 0.01, 900), *((f"s{n}", 0.1 * (1 + n % 3 * 2), 30) for n in range(9))]
+    seats = sorted((-target / (2 * held + 1), source) for source, target, most in claims for held in range(most))
+    expected = Counter((source, seat * 7 // blocks) for seat, (_, source) in enumerate(seats[:blocks]))
+    quotas = apportion(spark.createDataFrame(claims, "source string, target double, max_blocks long"), blocks, shards=7)
+    assert_same_rows(quotas, [(*key, quota) for key, quota in expected.items()])
+
+
+def test_billions_of_blocks_are_dealt_exactly(spark):
+    targets = {"huge": 4_700_000_000, "tiny": 1200}
+    claims = [(source, float(target), target) for source, target in targets.items()]
+    claims = spark.createDataFrame(claims, "source string, target double, max_blocks long")
+    expected = [(source, shard, target // 16) for source, target in targets.items() for shard in range(16)]
+    assert_same_rows(apportion(claims, sum(targets.values()), shards=16), expected)
+
+
+def test_a_tiny_source_beside_a_huge_one_gets_its_target(spark):
+    huge = spark.range(4000).selectExpr("id AS doc_id", "repeat('a ', 2000) AS text", "'huge' AS source")
+    docs = huge.union(spark.createDataFrame([(-1, "alone", "tiny")], huge.schema))
+    weights = spark.createDataFrame([("huge", 1), ("tiny", 1)], "source string, weight int")
+    assert rows_of(mix_documents(docs, weights).groupBy("source").sum("taken")) == [("huge", 7_999_998), ("tiny", 3)]
+
+
 def test_every_shard_holds_its_quotas_and_no_word_comes_too_often(spark, rng):
     sizes = {"large": 1900, "small": 100, None: 600, "unweighted": 200}
     rows = [
