@@ -14,7 +14,7 @@ from hamgam.llm.mixing import plan_mix
 from hamgam.llm.near_duplicates import MinHash, group_near_duplicates
 from hamgam.llm.repeated_lines import drop_repeated_lines
 from hamgam.llm.repeated_spans import cut_repeated_spans
-from hamgam.llm.secret_scan import BASE_DETECTORS, EXAMPLE, LIVE, scan_secrets
+from hamgam.llm.secret_scan import BASE_DETECTORS, EXAMPLE, LIVE, SHARED, WEAK, scan_secrets
 from hamgam.llm.tables import read_table
 from hamgam.llm.toxicity import fit_toxicity
 from hamgam.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -62,7 +62,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, with the document as the repository and its source as the owner.
 
-    `spans` lists all matches of the base detectors and, as LIVE spans, the values of any detector to be revoked.
+    `spans` lists all matches of the base detectors by kind, and the values of all detectors by verdict.
     """
 
     def secrets(field: str, *values: str) -> Column:
@@ -76,16 +76,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kinds = [detector.kind for detector in BASE_DETECTORS]
     base = F.transform(secrets("kind", *kinds), lambda each, at: span(each["start"], at, each["kind"], each["end"]))
-    live = F.transform(
-        secrets("verdict", LIVE), lambda each: span(each["value_start"], F.size("secrets"), F.lit(LIVE), each["end"])
+    values = F.transform(
+        "secrets", lambda each: span(each["value_start"], F.size("secrets"), each["verdict"], each["end"])
     )
     return scan_secrets(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source").select(
         "doc_id",
         *(F.size(secrets("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(F.array_join(base["name"], ","), 256).alias("base_sha256"),
-        F.array_join(F.array_distinct(F.sort_array(F.concat(base, live))["name"]), ",").alias("spans"),
+        F.array_join(F.array_distinct(F.sort_array(F.concat(base, values))["name"]), ",").alias("spans"),
         n_values(LIVE),
         n_values(EXAMPLE),
+        n_values(SHARED),
+        n_values(WEAK),
     )
 
 

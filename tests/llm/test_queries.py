@@ -10,7 +10,7 @@ import pytest
 
 from hamgam.llm import expected, queries
 from tests.helpers import assert_same_rows, session_settings, stored_rows
-from tests.llm.corpus import sql_corpus, words_of
+from tests.llm.corpus import sql_corpus, words_of, write_corpus
 
 STATEMENTS = {
     queries.url_verdicts: expected.URL_VERDICTS_SQL,
@@ -86,19 +86,43 @@ def test_secret_spans_equal_a_plain_search(spark, on_all_table_sets):
     def check(data_dir: str) -> None:
         for doc, row in beside_documents(queries.secret_spans(spark, data_dir), data_dir):
             found = sorted(
-                (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+                (match.start(), rank, f"{match.start(1)}:{match.end()}", f"{kind}:{match.start()}:{match.end()}")
                 for rank, (kind, (pattern, length)) in enumerate(patterns.items())
                 for match in re.finditer(pattern, doc["text"] or "")
                 if len(match[1]) >= length
             )
             base = [span for *_, span in found]
             assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-            assert [span for span in row.spans.split(",") if span and not span.startswith("live:")] == base
+            judged = re.findall(r"(?:live|weak|shared|example):\d+:\d+", row.spans)
+            assert [span for span in row.spans.split(",") if span and span not in judged] == base
+            assert {value for *_, value, _ in found} <= {span.partition(":")[2] for span in judged}
             assert row[1:4] == tuple(sum(span.startswith(kind) for span in base) for kind in patterns)
 
     on_all_table_sets(check)
 
 
+def test_secret_spans_list_the_values_of_every_detector_under_every_verdict(spark, tmp_path):
+    # All credentials here are made up for the test.
+    noise = "q8Zr2LmX0vTbJd93kQpw7Xz1"
+    cases = [
+        (f"ghp_1{noise}", 1, "live:0:29"),
+        (f"ghp_2{noise}", 2, "shared:0:29"),
+        (f"ghp_3{noise}", 3, "example:0:29"),
+        ("ghp_" + "x" * 25, 1, "weak:0:29"),
+        (f"eyJ{noise}.eyJx.y", 2, "shared:0:34"),
+        (f"Bearer 4{noise}", 2, "shared:7:32"),
+        (f"db://app:5{noise}@host", 2, "shared:9:35"),
+        (f"PRIVATE KEY-----\n{noise * 3}", 2, "shared:17:89"),
+    ]
+    copies = [(text, f"owner{owner}", span) for text, n_owners, span in cases for owner in range(n_owners)]
+    docs = [{"doc_id": n, "text": text, "source": owner} for n, (text, owner, _) in enumerate(copies)]
+    result = queries.secret_spans(spark, write_corpus(tmp_path, documents=docs))
+    assert_same_rows(result.select("doc_id", "spans"), [(n, span) for n, (*_, span) in enumerate(copies)])
+    for row in result.collect():
+        for verdict in ("live", "weak", "shared", "example"):
+            assert row[f"n_{verdict}"] == row.spans.count(verdict)
+
+
 def test_documents_that_quote_a_benchmark_item_are_flagged_and_no_others(spark, on_all_table_sets):
     def check(data_dir: str) -> None:
         items = [words_of(item["text"]) for item in stored_rows(data_dir, "benchmark")]
