@@ -21,7 +21,7 @@ from hamgam.operators.bloom import BITS_PER_CHOICE, WORDS_PER_BLOCK, BlockedBloo
 from hamgam.operators.joins import broadcast_if_small
 from hamgam.sources.folders import materialize
 
-SEED_ROW = "doc_id long, text_key long, n_words long, position long, seed long, context array<long>"
+SEED_ROW = "doc_id long, text_key long, n_words long, position long, mask int, seed long, context array<long>"
 # Stands in a context for the places before a text's first word and after its last.
 OUTSIDE = 0
 BITS_PER_SEED = 64
@@ -32,35 +32,41 @@ def _places(mask: str) -> list[int]:
     return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
+def _check_lossless(masks: tuple[str, ...], window: int, substitutions: int) -> None:
+    placements = [
+        {shift + place for place in _places(mask)} for mask in masks for shift in range(window - len(mask) + 1)
+    ]
+    for swapped in combinations(range(window), substitutions):
+        if not any(placement.isdisjoint(swapped) for placement in placements):
+            raise ValueError(f"No mask finds a window of {window} words with substitutions at {swapped}")
+
+
 @dataclass(frozen=True)
 class Seeds:
     """An overlap is `window` consecutive words that match an item's in all but `substitutions` places.
 
     The masks must be lossless: wherever the substitutions fall, one mask fits into the window without touching any. An
-    item shorter than the window must occur whole and unchanged, and one under `min_words` is too common to count.
+    item shorter than the window must occur whole, in all but `short_substitutions` places, and is found by the
+    `short_masks`, which must be lossless for `min_words`. An item under `min_words` is too common to count.
     """
 
     masks: tuple[str, ...] = ("#######", "###-#--###", "##--###--##")
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
+    short_masks: tuple[str, ...] = ("######", "##--####", "####--##")
+    short_substitutions: int = 1
 
     def __post_init__(self):
-        placements = [
-            {shift + place for place in _places(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for swapped in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(swapped) for placement in placements):
-                raise ValueError(f"No mask finds a window with substitutions at {swapped}")
-        if self.min_words < min(map(len, self.masks)) or self.context > 62:
-            raise ValueError("A mask must fit into min_words, and the context of a hit into 62 words")
+        _check_lossless(self.masks, self.window, self.substitutions)
+        _check_lossless(self.short_masks, self.min_words, self.short_substitutions)
+        if self.min_words < min(map(len, self.short_masks)) or self.context > 62:
+            raise ValueError("A short mask must fit into min_words, and the context of a hit into 62 words")
 
     @property
     def lead(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return max(self.window - min(map(len, self.masks)), self.window - 1 - min(map(len, self.short_masks)))
 
     @property
     def context(self) -> int:
@@ -86,14 +92,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
-    items = _seed_rows(benchmark.select(F.col("item_id").alias("doc_id"), "text"), seeds)
+    masks = seeds.masks + seeds.short_masks
+    items = _seed_rows(benchmark.select(F.col("item_id").alias("doc_id"), "text"), seeds, masks)
+    is_short_item, is_short_mask = F.col("n_words") < seeds.window, F.col("mask") >= len(seeds.masks)
     # Items that share a template meet a document once, not once each.
     items = materialize(
-        items.where(F.col("n_words") >= seeds.min_words)
+        items.where((F.col("n_words") >= seeds.min_words) & (is_short_item == is_short_mask))
         .groupBy("seed", F.col("context").alias("item_context"), F.least("n_words", F.lit(seeds.window)).alias("width"))
         .agg(F.min("doc_id").alias("item_id"))
     )
-    candidates = _seed_rows(docs, seeds, _broadcast(BlockedBloom.of(items, F.col("seed"), BITS_PER_SEED)))
+    if items.where(F.col("width") < seeds.window).isEmpty():
+        masks = seeds.masks
+    candidates = _seed_rows(docs, seeds, masks, _broadcast(BlockedBloom.of(items, F.col("seed"), BITS_PER_SEED)))
     hits = candidates.join(broadcast_if_small(items, 8 * seeds.context), "seed")
     return _merged(_verified_windows(hits, seeds))
 
@@ -117,7 +127,7 @@ def _verified_windows(hits: DataFrame, seeds: Seeds) -> DataFrame:
     def in_window(bits: str) -> Column:
         return F.bit_count(F.expr(f"shiftright({bits}, shift) & (shiftleft(1L, int(width)) - 1)"))
 
-    allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.when(F.col("width") == seeds.window, seeds.substitutions).otherwise(seeds.short_substitutions)
     start = F.col("position") - seeds.lead + F.col("shift")
     return (
         compared.where((in_window("outside") == 0) & (in_window("different") <= allowed))
@@ -160,14 +170,14 @@ def _passing(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places
 
 
-def _seed_rows(docs: DataFrame, seeds: Seeds, bloom: Broadcast | None = None) -> DataFrame:
+def _seed_rows(docs: DataFrame, seeds: Seeds, masks: tuple[str, ...], bloom: Broadcast | None = None) -> DataFrame:
     """A SEED_ROW for each mask and position that passes `bloom`, with the hashes of the words around it."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = Words.of(batch["text"]).bare()
             hashes, owners = words.hashes() | 1, words.owners()
-            for number, mask in enumerate(seeds.masks):
+            for number, mask in enumerate(masks):
                 starts = words.window_starts(len(mask))
                 values = window_hashes(hashes, starts, _places(mask)).view(np.int64) ^ number
                 chosen = _passing(bloom.value, values) if bloom else slice(None)
@@ -179,7 +189,13 @@ def _seed_rows(docs: DataFrame, seeds: Seeds, bloom: Broadcast | None = None) ->
                 context = hashes.view(np.int64).take(around, mode="clip")
                 context[(around < first[:, None]) | (around >= end[:, None])] = OUTSIDE
                 context = pa.FixedSizeListArray.from_arrays(context.ravel(), seeds.context).cast(pa.list_(pa.int64()))
-                found = {"n_words": end - first, "position": starts - first, "seed": values, "context": context}
+                found = {
+                    "n_words": end - first,
+                    "position": starts - first,
+                    "mask": np.full(len(starts), number, np.int32),
+                    "seed": values,
+                    "context": context,
+                }
                 yield pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT} | found)
 
     return texts_of(docs).mapInArrow(of_partition, SEED_ROW)

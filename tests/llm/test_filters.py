@@ -98,6 +98,8 @@ def test_secrets_are_located_in_code_points_anywhere_in_the_text(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask"):
         Seeds(masks=("#######",))
+    with pytest.raises(ValueError, match="No mask"):
+        Seeds(short_masks=("######",))
 
 
 def test_any_two_words_of_a_window_may_be_swapped_but_not_three(spark, rng):
@@ -114,12 +116,30 @@ def test_any_two_words_of_a_window_may_be_swapped_but_not_three(spark, rng):
     assert_same_rows(found.select("doc_id", "overlaps"), expected)
 
 
+def test_any_one_word_of_a_short_item_may_be_swapped_but_not_two(spark, rng):
+    # The items and their corrupted quotes are made up for the test.
+    items = {n_words: [f"item{n_words}word{place}" for place in range(n_words)] for n_words in range(8, 13)}
+    texts, expected = [], []
+    for n_words, item in items.items():
+        for swapped in (swapped for count in range(3) for swapped in combinations(range(n_words), count)):
+            quote = " ".join("swapped" if place in swapped else word for place, word in enumerate(item))
+            start = rng.choice([0, 9])
+            texts.append(f"{prose(rng, start)} {quote} {prose(rng, rng.choice([0, 9]))}")
+            expected.append([(start, start + n_words, n_words, len(swapped))] if len(swapped) < 2 else [])
+    benchmark = [(0, prose(rng, 30, "east")), *((n_words, " ".join(item)) for n_words, item in items.items())]
+    benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
+    found = find_benchmark_overlaps(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(found.select("doc_id", "overlaps"), enumerate(expected))
+
+
 def test_quotes_are_found_through_case_and_punctuation_and_short_items_only_whole(spark, rng, monkeypatch):
     monkeypatch.setattr("hamgam.operators.joins.MAX_BROADCAST_BYTES", -1)
     long, short, tiny = (prose(rng, n_words, "east").split() for n_words in (40, 9, 7))
     items = [(1, " ".join(long)), (1, " ".join(long)), (None, " ".join(short)), (3, " ".join(tiny)), (4, None)]
     dirty = [", - ".join(long[20:35]).upper(), f"{prose(rng, 50_000)} {' '.join(short)}"]
-    clean = [" ".join(long[:12]), " ".join([*short[:-1], "other"]), " ".join(tiny), *ODD_TEXTS]
+    dirty += [" ".join([*short[:-1], "other"])]
+    clean = [" ".join(long[:12]), " ".join([*short[:-2], "other", "other"]), " ".join(tiny), *ODD_TEXTS]
+    clean += [" ".join(short[:-1])]
     rows = [*enumerate([*dirty, *clean]), (None, dirty[0]), (None, clean[0]), (0, clean[0])]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
