@@ -23,13 +23,22 @@ class Focus:
     @classmethod
     def on(cls, keys: DataFrame, max_rows: int = MAX_FOCUS_ROWS) -> "Focus":
         """A focus on the values in each column of `keys`, or on everything if they are too many to broadcast."""
+        focus = cls.on_stored(keys, max_rows)
+        return focus if focus is EVERYTHING else cls(materialize(focus.hashes))
+
+    @classmethod
+    def on_stored(cls, keys: DataFrame, max_rows: int = MAX_FOCUS_ROWS) -> "Focus":
+        """Like `on`, but nothing is written: each use reads the keys from where they are stored."""
         if keys.count() > max_rows:
             return EVERYTHING
-        return cls(materialize(keys.select(*(F.xxhash64(name).alias(name) for name in keys.columns))))
+        return cls(keys.select(*(F.xxhash64(name).alias(name) for name in keys.columns)))
+
+    def has(self, column: str) -> bool:
+        return self.hashes is not None and column in self.hashes.columns
 
     def narrow(self, history: DataFrame, key: str, named_in: str) -> DataFrame:
         """At least the rows whose `key` occurs in the column `named_in`; all of them if there is no such column."""
-        if self.hashes is None or named_in not in self.hashes.columns:
+        if not self.has(named_in):
             return history
         wanted = F.broadcast(self.hashes.select(F.col(named_in).alias("_wanted")))
         return history.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")

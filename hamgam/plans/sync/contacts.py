@@ -1,7 +1,8 @@
 """People: memberships become CRM contacts."""
 
+import operator
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -183,8 +184,9 @@ def with_gregorian_dates(members: DataFrame) -> DataFrame:
 def custom_field_requests(units: DataFrame) -> DataFrame:
     """One update per unit that has a contact and at least one custom field."""
     body = to_document({"entityId": F.col("known_id"), "fieldType": 1, "place": 4, "customFieldDtos": F.col("fields")})
-    listed = units.where(F.col("known_id").isNotNull()).withColumn("fields", _custom_field_objects())
-    return as_requests(listed.where(F.size("fields") > 0), CUSTOM_FIELDS_CALL.with_body(body))
+    has_field = reduce(operator.or_, (_value_of(field).isNotNull() for field in CUSTOM_FIELD_SETUP))
+    listed = units.where(F.col("known_id").isNotNull() & has_field).withColumn("fields", _custom_field_objects())
+    return as_requests(listed, CUSTOM_FIELDS_CALL.with_body(body))
 
 
 def address_requests(units: DataFrame) -> DataFrame:

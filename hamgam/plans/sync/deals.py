@@ -96,7 +96,8 @@ def choose_deals(sales: DataFrame, store: Store, item_table: SourceTable) -> Dat
     deal = F.struct(title.alias("title"), amount.alias("amount"), *DEAL_IDS, "invoice_reply")
     triggered = sales.dropna(subset=["item_key", "unit_price", "quantity"]).join(active_triggers(store), "product_id")
     first_versions = triggered.groupBy(*SALE).agg(F.min_by(deal, "idd").alias("deal")).select(*SALE, "deal.*")
-    focus = store.focus("api_responses", triggered.select(F.col("item_key").alias("record_key")))
+    first_versions = materialize(first_versions)
+    focus = store.focus("api_responses", first_versions.select(F.col("item_key").alias("record_key")), stored=True)
     opened = deal_answers(store, item_table, focus=focus).select("item_key", "deal_id", "created_on")
     return lookup(unlinked(first_versions, store), opened, "item_key")
 

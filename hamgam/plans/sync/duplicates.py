@@ -20,7 +20,7 @@ from hamgam.sources.blocks import Changes
 from hamgam.sources.folders import materialize
 from hamgam.sources.run_log import SUCCESS, RunLog
 from hamgam.sources.store import Store
-from hamgam.tables import STATE_COLUMNS
+from hamgam.tables import INVOICE_TABLES, STATE_COLUMNS
 
 DEDUPE_JOB = "dedupe_members"
 
@@ -48,8 +48,10 @@ def run_duplicate_marking(store: Store, log: RunLog | None = None, collation: st
 
 def stored_contenders(store: Store, *carry: str) -> DataFrame:
     """Each pass reads the contenders twice; stored, they spare the invoice tables those scans."""
-    activity = buyer_activity(store.table("invoice_headers"), store.table("service_invoices"))
-    return materialize(contenders(store.table("memberships"), activity, carry))
+    members = store.table("memberships")
+    focus = store.focus("invoice_headers", members.where(F.isnull("fetch_status")).select("member_vid"), stored=True)
+    invoices = (focus.narrow(store.table(table.name), "person_ref", "member_vid") for table in INVOICE_TABLES)
+    return materialize(contenders(members, buyer_activity(*invoices), carry))
 
 
 def dedupe_members(

@@ -76,7 +76,7 @@ class InvoiceSync(MoneySync):
 
     @abstractmethod
     def sales(self, synced: DataFrame) -> DataFrame:
-        """The lines of the synced invoices, as `choose_deals` reads them."""
+        """The lines of the synced invoices, at least those that sell a trigger, as `choose_deals` reads them."""
 
     def resolve(self, units: DataFrame) -> DataFrame:
         units = translate(super().resolve(units), self.store.mappings, ORGANIZATION, CREATOR, BANK_ACCOUNT)

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamgam.functions.json_values import record
 from hamgam.functions.text import sentence
 from hamgam.operators.answers import CREATE, EDIT, answer_column, first_call, with_call
 from hamgam.operators.dependencies import needs_contact, with_contact
@@ -136,11 +137,12 @@ class SyncJob(ABC):
 
     def requests(self, units: DataFrame) -> DataFrame:
         """One outbox row per unit with its contents: a create or an edit, as its `call_type` says."""
-        request = self.create_call.with_body(self.document(is_edit=False))
+        request = self.create_call.fields(self.document(is_edit=False))
         if self.edit_call:
-            edit = self.edit_call.with_body(self.document(is_edit=True))
-            request = F.when(F.col("call_type") == EDIT, edit).otherwise(request)
-        return as_requests(units, request)
+            # Chosen field by field, so that a plan that asks only for the call writes no document.
+            is_edit, edit = F.col("call_type") == EDIT, self.edit_call.fields(self.document(is_edit=True))
+            request = {name: F.when(is_edit, edit[name]).otherwise(value) for name, value in request.items()}
+        return as_requests(units, record(request))
 
     def owed_requests(self, outcomes: DataFrame) -> DataFrame:
         """Every call that the outcomes wait for or lead to. None of them has an answer."""
@@ -158,8 +160,8 @@ class SyncJob(ABC):
         return apply_outcomes(self.store.table(self.table.name), outcomes, self.table, in_scope)
 
     def rows_of(self, groups: DataFrame) -> DataFrame:
-        """At least the table's rows that have a `group_key` of `groups`."""
-        return self.store.rows_with(self.table.name, self.table.group_key, groups.select("group_key"))
+        """At least the table's rows that have a `group_key` of the stored `groups`."""
+        return self.store.rows_with(self.table.name, self.table.group_key, groups.select("group_key"), stored=True)
 
     def state_changes(self, outcomes: DataFrame) -> DataFrame:
         """The id and next state of the rows that the outcomes change."""

@@ -14,10 +14,11 @@ from hamgam.operators.joins import lookup
 from hamgam.operators.mappings import CREATOR, DEFAULT_WAREHOUSE, ORGANIZATION, PRODUCT_UNIT, translate, with_default
 from hamgam.operators.ordering import id_blocks, numbered
 from hamgam.operators.verdicts import first_of
+from hamgam.plans.sync.deals import active_triggers
 from hamgam.plans.sync.invoices import InvoiceSync, discount_fields, line_text, needs_bank_account
 from hamgam.plans.sync.job import SHOWN_OUTCOME
 from hamgam.plans.sync.runner import run_job
-from hamgam.plans.work import Selection, open_lines
+from hamgam.plans.work import Selection, lines_in_focus, open_lines
 from hamgam.sources.folders import materialize
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_HEADERS, INVOICE_ITEMS
@@ -41,8 +42,8 @@ class StoreInvoiceSync(InvoiceSync):
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The open lines with their CRM ids, stored once: checks, documents and deals all read them."""
-        lines = open_lines(self.store, focus=self.focus)
+        """At least the open lines, with their CRM ids, stored once: checks, documents and deals all read them."""
+        lines = lines_in_focus(self.store, self.focus)
         services = self.store.rows_with("services", "service_vid", lines.select("product_vid"))
         resolved = translate(with_product(lines, services), self.store.mappings, PRODUCT_UNIT)
         for_messages = ["product_vid", PRODUCT_UNIT.source, PRODUCT_UNIT.text_column]
@@ -85,7 +86,8 @@ class StoreInvoiceSync(InvoiceSync):
         named = synced.withColumnsRenamed({"record_key": "invoice_vid", "title": "invoice_title"})
         invoices = named.select("invoice_vid", "invoice_title", "invoice_reply", "contact_id", "owner_id")
         lines = self.lines.withColumnsRenamed({"item_vid": "item_key", "title": "item_title"})
-        return lookup(lines, invoices, "invoice_vid", "inner")
+        triggered = lines.join(active_triggers(self.store), "product_id", "left_semi")
+        return lookup(triggered, invoices, "invoice_vid", "inner")
 
 
 def with_line_defaults(lines: DataFrame) -> DataFrame:

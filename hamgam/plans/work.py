@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from hamgam.errors import Refused
 from hamgam.operators.answers import answer_column, answer_to, answers, read_replies
+from hamgam.operators.bloom import BlockedBloom
 from hamgam.operators.dependencies import live_lines
 from hamgam.operators.focus import EVERYTHING, Focus
 from hamgam.operators.joins import lookup, stack
 from hamgam.operators.predicates import flag_is_unset
 from hamgam.operators.versions import is_pending, keys_of, next_batch, units
 from hamgam.sources.datasets import Dataset
+from hamgam.sources.folders import materialize
 from hamgam.sources.schemas import LONG, SCHEMAS, TEXT, schema_of
 from hamgam.sources.store import Store
 from hamgam.tables import INVOICE_HEADERS, MONEY_TABLES, SYNCED_TABLES, SourceTable, names
@@ -108,11 +110,21 @@ def open_invoice_keys(store: Store) -> DataFrame:
     return store.table(INVOICE_HEADERS.name).where(is_open).select("invoice_vid").distinct()
 
 
-def open_lines(store: Store, invoices: DataFrame | None = None, focus: Focus = EVERYTHING) -> DataFrame:
+def open_lines(store: Store, invoices: DataFrame | None = None) -> DataFrame:
     """The lines of the shop invoice units, or of the `invoices` named in a frame of one column."""
     wanted = open_invoice_keys(store) if invoices is None else invoices.toDF("invoice_vid")
-    lines = focus.narrow(live_lines(store.table("invoice_items")), "invoice_vid", "group_key")
-    return lookup(lines, wanted, "invoice_vid", "left_semi")
+    return lookup(live_lines(store.table("invoice_items")), wanted, "invoice_vid", "left_semi")
+
+
+def lines_in_focus(store: Store, focus: Focus) -> DataFrame:
+    """At least the lines of the shop invoice units in focus. A large table isn't shuffled, however many those are."""
+    lines = live_lines(store.table("invoice_items"))
+    if focus.has("group_key"):
+        return focus.narrow(lines, "invoice_vid", "group_key")
+    if not store.is_large("invoice_items"):
+        return open_lines(store)
+    hashed = F.xxhash64("invoice_vid")
+    return BlockedBloom.of(materialize(open_invoice_keys(store)), hashed).possible_hits(lines, hashed)
 
 
 def in_flight(store: Store, table: SourceTable) -> Dataset:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hamgam.operators.joins import fits_broadcast, join_filtered
+from hamgam.sources.datasets import table_writer
 from hamgam.sources.folders import Folder
 from hamgam.sources.schemas import TEXT
 
@@ -54,7 +55,7 @@ class Blocks:
 
     def write(self, rows: DataFrame, path: str) -> None:
         column = f"{BLOCK_PREFIX}{self.bits}"
-        rows.withColumn(column, self.number).write.parquet(path, partitionBy=column)
+        table_writer(rows.withColumn(column, self.number)).parquet(path, partitionBy=column)
 
 
 def block_folders(written: Folder) -> dict[int, str]:

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from hamgam.session import no_rows
@@ -21,6 +21,14 @@ FULL = "full"
 PART = "part"
 BLOCKS = "blocks"
 VERSION_FOLDERS = "[0-9]*-{full,part,blocks}-*"
+# Most columns hold keys, names and amounts, for which Parquet's dictionaries are slow to build and save little
+# that zstd doesn't. That of the status lets a scan pass over settled rows.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#fetch_status": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -88,7 +96,7 @@ class Dataset:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `rows` the whole contents, as Parquet, and return them as stored."""
-        return self.read(rows.schema, [self.commit(rows.write.parquet, FULL, tag)])
+        return self.read(rows.schema, [self.commit(table_writer(rows).parquet, FULL, tag)])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows` to the contents, as Parquet, and return them as stored."""
@@ -102,6 +110,11 @@ class Dataset:
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for rows that every run writes anew."""
+    return rows.write.options(**PARQUET_OPTIONS)
+
+
 def since_last_full(versions: list[Version]) -> list[Version]:
     start = max((place for place, version in enumerate(versions) if version.kind == FULL), default=0)
     return versions[start:]

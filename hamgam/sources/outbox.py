@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hamgam.functions.json_values import record
 from hamgam.operators.answers import CALL_KEY
 from hamgam.operators.joins import lookup
 from hamgam.session import no_rows
@@ -38,8 +39,11 @@ class Call(NamedTuple):
     http_method: str
     endpoint: str
 
+    def fields(self, body: Column) -> dict[str, Column]:
+        return {name: F.lit(value) for name, value in self._asdict().items()} | {"body": body}
+
     def with_body(self, body: Column) -> Column:
-        return F.struct(*(F.lit(value).alias(name) for name, value in self._asdict().items()), body.alias("body"))
+        return record(self.fields(body))
 
 
 def as_requests(rows: DataFrame, request: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from hamgam.operators.joins import stack
 from hamgam.session import no_rows, tune
 from hamgam.settings import Settings
 from hamgam.sources.blocks import Blocks, Changes, block_folders
-from hamgam.sources.datasets import BLOCKS, FULL, Dataset, Version
+from hamgam.sources.datasets import BLOCKS, FULL, Dataset, Version, table_writer
 from hamgam.sources.folders import Folder, materialize, new_folder
 from hamgam.sources.schemas import SCHEMAS
 
@@ -91,13 +91,18 @@ class Store:
             raise FileNotFoundError(f"No table {name!r} in {self.data.path} or {self.state.path}")
         return self._read(name, layers)
 
-    def focus(self, name: str, keys: DataFrame) -> Focus:
-        """A focus on `keys` for cutting a table down, if that is large enough to be worth it."""
-        return Focus.on(materialize(keys.distinct())) if self.is_large(name) else EVERYTHING
+    def focus(self, name: str, keys: DataFrame, stored: bool = False) -> Focus:
+        """A focus on `keys` for cutting a table down, if that is large enough to be worth it.
 
-    def rows_with(self, name: str, key: str, wanted: DataFrame) -> DataFrame:
+        Keys that are `stored` already, and seldom repeat, are used as they are.
+        """
+        if not self.is_large(name):
+            return EVERYTHING
+        return Focus.on_stored(keys if stored else materialize(keys.distinct()))
+
+    def rows_with(self, name: str, key: str, wanted: DataFrame, stored: bool = False) -> DataFrame:
         """At least the table's rows whose `key` is in the one column of `wanted`, picked without a shuffle."""
-        return self.focus(name, wanted.toDF(key)).narrow(self.table(name), key, key)
+        return self.focus(name, wanted.toDF(key), stored).narrow(self.table(name), key, key)
 
     def dimension(self, name: str) -> DataFrame:
         """A table to look values up in: broadcast while its files are small, joined like any other beyond that."""
@@ -110,7 +115,7 @@ class Store:
 
     def stage_table(self, name: str, rows: DataFrame, tag: str | None = None) -> Version:
         """Write a table's next state without publishing it. Columns that it doesn't declare are left out."""
-        return self.table_writes(name).stage(rows.to(SCHEMAS[name]).write.parquet, FULL, tag)
+        return self.table_writes(name).stage(table_writer(rows.to(SCHEMAS[name])).parquet, FULL, tag)
 
     def replace_table(self, name: str, rows: DataFrame, tag: str | None = None) -> None:
         """Publish a table's next state, all or nothing."""

@@ -16,14 +16,15 @@ from hamgam.operators.write_back import apply_outcomes
 from hamgam.plans.reports.dashboard import problem_record_pages
 from hamgam.plans.reports.runs import latest_job_status
 from hamgam.plans.sync.delivery import undelivered
+from hamgam.plans.sync.duplicates import dedupe_members
 from hamgam.plans.sync.service_invoices import sync_service_invoices
-from hamgam.plans.sync.store_invoices import sync_store_invoices
+from hamgam.plans.sync.store_invoices import StoreInvoiceSync, sync_store_invoices
 from hamgam.plans.work import open_units
 from hamgam.session import in_parallel
 from hamgam.sources.blocks import Changes
 from hamgam.sources.folders import materialize
 from hamgam.tables import MEMBERSHIPS, SERVICES
-from tests.club import SERVICE_INVOICE, accepted_sale, mappings
+from tests.club import HEADER, LINE, MEMBER, SERVICE_INVOICE, SYNCED_SERVICE, accepted_sale, mappings
 from tests.helpers import assert_same_rows, executed_plan, planned, reply, rows_of, session_settings
 
 # Limits so low that a few rows are treated like large tables.
@@ -138,3 +139,37 @@ def test_the_log_is_combined_before_every_shuffle_of_the_latest_statuses(spark,
     for plan in plans:
         after_last_shuffle = plan[: plan.index("FileScan parquet [log_id")].rpartition("Exchange hashpartitioning")[2]
         assert "partial_" in after_last_shuffle.splitlines()[1]
+
+
+def test_lines_are_picked_without_a_shuffle_however_many_invoices_are_open(spark, site, start_focusing, written_plans):
+    start_focusing()
+    headers = [HEADER, HEADER | {"invoice_vid": "settled", "fetch_status": "SYNCED"}]
+    lines = [LINE, LINE | {"invoice_vid": "settled", "item_vid": "l2"}]
+    club = site(**accepted_sale() | {"invoice_headers": headers, "invoice_items": lines})
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_of(StoreInvoiceSync(club.store, focus=EVERYTHING).lines, "item_vid", "product_id") == [("l1", 600)]
+    assert "hashpartitioning(invoice_vid" not in written_plans[-1]
+
+
+def test_only_lines_that_sell_a_trigger_are_joined_to_their_invoices(site):
+    services = [SYNCED_SERVICE, SYNCED_SERVICE | {"service_vid": "s2", "target_id": 601}]
+    lines = [LINE, LINE | {"item_vid": "l2", "product_vid": "s2"}]
+    job = StoreInvoiceSync(site(**accepted_sale() | {"services": services, "invoice_items": lines}).store)
+    assert rows_of(job.sales(job.outcomes().withColumn("invoice_reply", F.lit(1))), "item_key") == [("l1",)]
+
+
+def test_only_the_invoices_of_new_members_are_read_to_rank_duplicates(site, start_focusing, written_plans):
+    start_focusing()
+    # The phone number is made up.
+    twins = [MEMBER | {"member_vid": key, "mobile": "0900"} for key in ("m1", "m2")]
+    marked = site(memberships=twins, invoice_headers=[HEADER]).run(dedupe_members)
+    assert rows_of(marked, "member_vid", "fetch_status") == [("m1", None), ("m2", "SKIPPED")]
+    assert len(re.findall(r"BroadcastHashJoin \[xxhash64\(person_ref.*LeftSemi", "".join(written_plans))) == 2
+
+
+def test_a_focus_writes_its_keys_once_at_most(spark, site, start_focusing, written_plans):
+    start_focusing()
+    store = site(services=[{"title": "wanted"}, {"title": "other"}]).store
+    for stored in (False, True):
+        assert rows_of(store.rows_with("services", "idd", spark.range(2), stored), "title") == [("wanted",)]
+        assert len(written_plans) == 1

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -113,3 +114,12 @@ def test_a_unit_that_is_skipped_again_rewrites_nothing(site):
     for _ in range(2):
         assert rows_of(club.run(sync_products), "outcome") == [("SKIPPED",)]
     assert len(club.store.table_writes("services").versions()) == 1
+
+
+def test_a_table_state_has_a_dictionary_for_its_status_only(site):
+    club = site(services=[SERVICE | {"fetch_status": "FAILED"}] * 50)
+    club.store.replace_table("services", club.store.table("services"))
+    [path] = Path(club.state_dir).glob("tables/services/*/*.parquet")
+    columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    assert [column["path_in_schema"] for column in columns if column["has_dictionary_page"]] == ["fetch_status"]
+    assert {column["compression"] for column in columns} == {"ZSTD"}
