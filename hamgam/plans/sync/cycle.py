@@ -23,7 +23,7 @@ from hamgam.plans.sync.service_invoices import ServiceInvoiceSync
 from hamgam.plans.sync.source_changes import merge_next_rows
 from hamgam.plans.sync.store_invoices import StoreInvoiceSync
 from hamgam.plans.sync.summary import item_details, summarise
-from hamgam.plans.work import ALL_WORK, Selection, stacked_rows
+from hamgam.plans.work import ALL_WORK, RECORD_LOG, VERSION_LOG, Selection, stacked_rows
 from hamgam.session import constant_rows, in_parallel
 from hamgam.sources.crm import Crm
 from hamgam.sources.folders import materialize
@@ -53,6 +53,9 @@ def run_cycle(
     with cycles.next_run() as tag:
         if crm:
             refresh_lists(store, crm)
+        if store.versioned_replies and len(job_ids) > 1:
+            # Every job reads its own share of both logs several times.
+            in_parallel(store.spark, store.split_log, (RECORD_LOG, VERSION_LOG))
         runs = {job.job_id: partial(run_job, job(store, owner_id, selection), log, crm) for job in SYNC_JOBS}
         runs[DEDUPE_JOB] = partial(run_duplicate_marking, store, log)
         for job_id in JOB_IDS:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hamgam.operators.answers import ADDRESS, CALL_KEY, CUSTOM_FIELDS, DEAL
 from hamgam.operators.joins import stack
 from hamgam.plans.sync.replies import replies_in
+from hamgam.sources.folders import materialize
 from hamgam.sources.outbox import Outbox
 from hamgam.sources.store import Store
 
@@ -25,9 +26,11 @@ def queue(store: Store, name: str, requests: DataFrame, tag: str | None = None)
     """Make `requests` the named outbox, along with its earlier follow-ups that are still unanswered."""
     box = outbox(store, name)
     if box.is_written():
-        earlier = box.read().where(F.col("call_type").isin(*FOLLOW_UP_CALLS) & F.col("record_key").isNotNull())
-        still_owed = replies_in(store).unanswered(earlier)
-        requests = stack([requests, still_owed.join(requests, CALL_KEY, "left_anti")])
+        is_follow_up = F.col("call_type").isin(*FOLLOW_UP_CALLS) & F.col("record_key").isNotNull()
+        earlier = materialize(box.read().where(is_follow_up))
+        if not earlier.isEmpty():
+            still_owed = replies_in(store).unanswered(earlier)
+            requests = stack([requests, still_owed.join(requests, CALL_KEY, "left_anti")])
     box.replace(requests, tag)
 
 

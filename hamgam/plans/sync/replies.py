@@ -69,7 +69,10 @@ class RecordReplies:
 
     def unanswered(self, requests: DataFrame) -> DataFrame:
         """Those of the stored `requests` that are still owed."""
-        return unanswered(requests, self.store.rows_with(RECORD_LOG, "record_key", requests.select("record_key")))
+        return unanswered(requests, self._replies_to(requests, RECORD_LOG))
+
+    def _replies_to(self, requests: DataFrame, log: str) -> DataFrame:
+        return self.store.rows_with(log, "record_key", requests.select("record_key"), stored=True)
 
     def _with_bound(self, answered: DataFrame, table: SourceTable, otherwise: Column) -> DataFrame:
         waiting = in_flight(self.store, table).read(IN_FLIGHT)
@@ -91,8 +94,10 @@ class VersionReplies(RecordReplies):
         """A unit that overtakes a waiting create edits the record that this create has made."""
         units = open_units(self.store, table, carry, selection, focus, overtaking=True)
         waiting = in_flight(self.store, table).read(IN_FLIGHT).drop("after_response_id")
-        created = F.when(F.col("call_type") == CREATE, answer_to(CREATE)["returned_id"])
-        earlier = self.answered(waiting, table, [CREATE], ["returned_id"], focus).select(
+        is_create = F.col("call_type") == CREATE
+        creates = self.store.focus(RECORD_LOG, waiting.where(is_create).select("record_key"), stored=True)
+        created = F.when(is_create, answer_to(CREATE)["returned_id"])
+        earlier = self.answered(waiting, table, [CREATE], ["returned_id"], creates).select(
             "group_key", F.struct("idd", created.alias("created"), "inherited_id").alias("_earlier")
         )
         # Such an id is on no row until a unit is settled with it, so it is handed on from run to run.
@@ -134,7 +139,7 @@ class VersionReplies(RecordReplies):
 
     def unanswered(self, requests: DataFrame) -> DataFrame:
         call = F.struct(*CALL_KEY, "version_idd").alias("_call")
-        answered = self.store.rows_with(self.log, "record_key", requests.select("record_key")).select(call).distinct()
+        answered = self._replies_to(requests, self.log).select(call).distinct()
         return super().unanswered(requests).select("*", call).join(answered, "_call", "left_anti").drop("_call")
 
 

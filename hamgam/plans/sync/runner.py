@@ -86,6 +86,6 @@ def _stage_in_flight(job: SyncJob, outcomes: DataFrame, is_waiting: Column, tag:
     if notes.current():
         renewed_or_settled = outcomes.where(is_waiting | F.col("outcome").isin(SYNCED, FAILED))
         others = notes.read(IN_FLIGHT).join(renewed_or_settled, "group_key", "left_anti")
-        pending = job.rows_of(others).where(is_pending() & job.store.settings.in_scope(job.table))
+        pending = job.store.table(job.table.name).where(is_pending() & job.store.settings.in_scope(job.table))
         waiting = stack([waiting, others.join(pending, "idd", "left_semi")])
     return notes.stage(waiting.write.parquet, tag=tag)

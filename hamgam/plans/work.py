@@ -139,7 +139,9 @@ def spent_answers(store: Store, table: SourceTable, log: str = RECORD_LOG) -> Da
 
 def replies_of(store: Store, tables: tuple[SourceTable, ...], focus: Focus, log: str = RECORD_LOG) -> DataFrame:
     """The raw replies for the records of some tables that are in focus."""
-    return focus.narrow(store.table(log).where(F.col("source_table").isin(names(tables))), "record_key", "record_key")
+    replies = focus.narrow(store.rows_about(log, tables), "record_key", "record_key")
+    # Spark drops a constant from the keys of sorts and shuffles, so one table's answers meet its units where they are.
+    return replies.withColumn("source_table", F.lit(tables[0].name)) if len(tables) == 1 else replies
 
 
 def with_spent_marks(

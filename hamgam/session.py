@@ -17,9 +17,8 @@ START_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Plans here have thousands of expressions, and noting a call site for each doubles the time to build them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs and micro-batches have many stages in common, which these three let them compile once.
+    # Jobs and micro-batches have many stages in common, which these two let them compile once.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
@@ -34,6 +33,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # The JVM never compiles a method longer than this. A fused stage that has one is faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Equal stages share their compiled code, wherever they stand in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams keep a row per key for good, which no executor's heap would hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

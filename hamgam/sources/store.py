@@ -15,8 +15,9 @@ from hamgam.session import no_rows, tune
 from hamgam.settings import Settings
 from hamgam.sources.blocks import Blocks, Changes, block_folders
 from hamgam.sources.datasets import BLOCKS, FULL, Dataset, Version, table_writer
-from hamgam.sources.folders import Folder, materialize, new_folder
+from hamgam.sources.folders import Folder, materialize, new_folder, scratch
 from hamgam.sources.schemas import SCHEMAS
+from hamgam.tables import SOURCE_TABLES, SourceTable, names
 
 # The tables that fill up in use, and so are simply empty in a new installation.
 START_EMPTY = (
@@ -44,6 +45,7 @@ class Store:
     ):
         self.spark = tune(spark)
         self.versioned_replies = versioned_replies
+        self._split_logs: dict[tuple[str, ...], DataFrame] = {}
         self.data = Folder(spark, data_dir)
         self.state = Folder(spark, state_dir) if state_dir else new_folder(spark, "state")
         if not state_dir:
@@ -104,6 +106,18 @@ class Store:
         """At least the table's rows whose `key` is in the one column of `wanted`, picked without a shuffle."""
         return self.focus(name, wanted.toDF(key), stored).narrow(self.table(name), key, key)
 
+    def split_log(self, name: str) -> None:
+        """Copy a large log into a scratch folder per source table, ahead of many reads of `rows_about` one table."""
+        if self.is_large(name):
+            paths, rows = tuple(self.table_paths(name)), self.rows_about(name, SOURCE_TABLES)
+            copy = scratch(self.spark, table_writer(rows).partitionBy("source_table").parquet)
+            self._split_logs[paths] = self.spark.read.schema(SCHEMAS[name]).parquet(copy)
+
+    def rows_about(self, name: str, tables: tuple[SourceTable, ...]) -> DataFrame:
+        """A log's rows about some source tables: from its split copy, unless the log has changed since."""
+        copy = self._split_logs.get(tuple(self.table_paths(name))) if self._split_logs else None
+        return (self.table(name) if copy is None else copy).where(F.col("source_table").isin(names(tables)))
+
     def dimension(self, name: str) -> DataFrame:
         """A table to look values up in: broadcast while its files are small, joined like any other beyond that."""
         rows = self.table(name)

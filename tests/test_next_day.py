@@ -5,8 +5,9 @@ import pytest
 from hamgam.plans.sync.cycle import JOB_IDS, nightly_sync_cycle, second_night_cycle
 from hamgam.plans.sync.products import sync_products
 from hamgam.plans.sync.source_changes import merge_source_changes, resend_outdated_records, unsent_source_changes
+from hamgam.tables import SERVICES
 from tests.club import HEADER, LINE, RECEIPT, SERVICE, SYNCED_SERVICE, accepted_sale, mappings
-from tests.helpers import Stop, assert_same_rows, next_row, reply, rows_of, sql_tables
+from tests.helpers import Stop, assert_same_rows, next_row, reply, rows_of, session_settings, sql_tables
 from tests.sql_nights import final_state, run_two_nights
 
 
@@ -125,3 +126,34 @@ def test_the_second_night_asks_anew_for_new_work_only_and_survives_stops(site, s
     club.add("next_responses", reply("services", "overtaken", "edit", {"id": 603}, response_id=9, version_idd=4))
     club.run(nightly_sync_cycle, jobs=["sync_products"], versioned_replies=True)
     assert club.states("services")[2:] == [("SYNCED", None, 603)] * 2
+
+
+def test_the_jobs_of_a_later_night_share_one_read_of_each_reply_log(spark, site, start_focusing, written_plans):
+    start_focusing()
+    club = site(
+        id_mappings=mappings(),
+        services=[SERVICE, SERVICE | {"service_vid": "late"}],
+        next_responses=[reply("services", "s1", "create", {"id": 603}, version_idd=1)],
+    )
+    club.run(sync_products)
+    club.add("services", SERVICE | {"idd": 3, "price": 950})
+    club.add("api_responses", reply("services", "late", "create", {"id": 604}, response_id=1))
+    written_plans.clear()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        club.run(nightly_sync_cycle, jobs=["sync_products", "sync_receipts"], versioned_replies=True)
+
+    for log in ("api_responses", "next_responses"):
+        assert "".join(written_plans).count(f"/data/{log}.parquet") == 1
+    assert club.states("services") == [(None, None, None), ("SYNCED", None, 604), (None, None, None)]
+    owed = {call: (body["id"], body["sellPrice"]) for call, body in club.requests("outbox/sync_products").items()}
+    assert owed == {("s1", "edit"): (603, 950)}
+
+
+def test_a_reply_that_comes_after_the_log_was_split_is_seen(site, start_focusing):
+    start_focusing()
+    club = site(api_responses=[reply(table, "early", "create", {}) for table in ("services", "receipts")])
+    store = club.store
+    store.split_log("api_responses")
+    assert rows_of(store.rows_about("api_responses", (SERVICES,)), "record_key") == [("early",)]
+    club.add("api_responses", reply("services", "late", "create", {}, response_id=3))
+    assert rows_of(store.rows_about("api_responses", (SERVICES,)), "record_key") == [("early",), ("late",)]
